@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ragloom.operators import browsing, golden, reviews
+from ragloom.operators import golden, reviews
 from ragloom.plans import curation
 from ragloom.sources.inputs import input_path, read_input, scratch_copies
 from ragloom.sources.tables import Warehouse
@@ -24,11 +24,6 @@ def submit_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("review_queue").read()
 
 
-def pending_reviews_per_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trace with the number of reviews waiting for it."""
-    return browsing.list_traces(read_input(spark, data_dir, "production_traces"), _queue(spark, data_dir))
-
-
 def review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traces with at least two pending reviews, and the review that wins for each."""
     return reviews.consensus(_queue(spark, data_dir), min_approvals=2)

@@ -68,6 +68,12 @@ def search_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return browsing.count_matches(read_input(spark, data_dir, "production_traces", spread=True), SEARCH_TERMS)
 
 
+def pending_reviews_per_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trace with the number of reviews waiting for it."""
+    flat, queue = read_input(spark, data_dir, "production_traces"), read_input(spark, data_dir, "review_queue")
+    return browsing.list_traces(flat, queue)
+
+
 def browse_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of the trace list that ``PAGE_REQUESTS`` ask for."""
     flat, queue = read_input(spark, data_dir, "production_traces"), read_input(spark, data_dir, "review_queue")
