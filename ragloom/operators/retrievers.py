@@ -34,7 +34,12 @@ class VectorRetriever:
     def over(cls, chunks: DataFrame, model: Embedder, **options: int) -> "VectorRetriever":
         """Embed and index all chunks with non-null content, for as long as the application runs."""
         embedded = _embedded(chunks.select("id", "content").dropna(), model, "content")
-        return cls(CellIndex.build(materialize(embedded), model.dimensions), model, **options)
+        return cls.over_index(materialize(embedded), model, **options)
+
+    @classmethod
+    def over_index(cls, index: DataFrame, model: Embedder, **options: int) -> "VectorRetriever":
+        """Divide a stored index, which ``model`` embedded, into cells."""
+        return cls(CellIndex.build(index.select("id", "content", "embedding"), model.dimensions), model, **options)
 
     def __call__(self, queries: DataFrame) -> DataFrame:
         embedded = _embedded(queries, self.model, "query")

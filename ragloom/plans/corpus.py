@@ -100,29 +100,51 @@ def refresh(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTab
 
 
 def chunk_documents(
-    warehouse: Warehouse, settings: ChunkSettings = ChunkSettings(), tables: CorpusTables = CorpusTables()
+    warehouse: Warehouse,
+    settings: ChunkSettings = ChunkSettings(),
+    tables: CorpusTables = CorpusTables(),
+    *,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the chunk table with the chunks of the stored documents, and return it.
 
-    A document that cannot be chunked is kept apart with its error. Chunks of documents that are stored per
-    host are stored per host too.
+    With ``only``, just the chunks of those ``url`` rows are redone or deleted. A document that cannot be chunked
+    is kept apart with its error. Chunks of documents that are stored per host are stored per host too.
     """
-    source = warehouse.table(tables.documents)
+    source, failures = warehouse.table(tables.documents), warehouse.table(tables.unchunked)
     state = source.version()
     documents = source.read(state)
     per_host = state.partition_by == "host"
     columns = f"host string not null, {chunking.CHUNK_COLUMNS}" if per_host else chunking.CHUNK_COLUMNS
     table = warehouse.table(tables.chunks, "host" if per_host else None).create(columns)
 
-    pages = materialize(chunking.chunk_pages(chunking.current_documents(documents), settings))
-    failed = warehouse.table(tables.unchunked).replace(pages.where(F.isnotnull("error")).select("url", "error"))
-    if pages.where(F.isnull("error")).isEmpty() and (example := failed.first()):
+    def with_untouched(redone: DataFrame, stored: Table) -> DataFrame:
+        return redone if only is None else redone.unionByName(stored.read().join(only, "url", "left_anti"))
+
+    due = documents if only is None else documents.join(only, "url", "left_semi")
+    pages = materialize(chunking.chunk_pages(chunking.current_documents(due), settings))
+    failed = failures.replace(with_untouched(pages.select("url", "error").dropna(), failures))
+    if only is None and pages.where(F.isnull("error")).isEmpty() and (example := failed.first()):
         raise RuntimeError(f"no document could be chunked, for example {example.url}: {example.error}")
     chunks = chunking.chunk_rows(pages).drop("n_tokens")
-    draft = _draft_with_unique_ids(table, _with_host(chunks) if per_host else chunks)
+    draft = _draft_with_unique_ids(table, with_untouched(_with_host(chunks) if per_host else chunks, table))
     return table.replace(draft, {_SOURCE_VERSION: state.number})
 
 
+def refresh_corpus(
+    warehouse: Warehouse, crawl: Crawl, settings: ChunkSettings = ChunkSettings(), tables: CorpusTables = CorpusTables()
+) -> DataFrame:
+    """Refresh the documents and redo only the outdated chunks, with the settings that the others were cut by.
+
+    If the chunk table lagged behind the documents already, as after a stop, all chunks are redone.
+    """
+    before = warehouse.table(tables.documents).version()
+    in_step = before is not None and warehouse.table(tables.chunks).note(_SOURCE_VERSION) == before.number
+    refresh(warehouse, crawl, tables)
+    outdated = warehouse.table(tables.outdated).read()
+    return chunk_documents(warehouse, settings, tables, only=outdated if in_step else None)
+
+
 def prepare_corpus(
     warehouse: Warehouse,
     crawl: Crawl,

@@ -27,6 +27,14 @@ _CENTRES_VERSION = "centres_version"
 _PROBE_TOKENS = 30
 
 
+def indexable_chunks(warehouse: Warehouse, table: str) -> DataFrame:
+    """A stored chunk table with a ``retriever`` column: its own, or else each chunk's host or the table's name."""
+    chunks = warehouse.table(table).read()
+    if "retriever" in chunks.columns:
+        return chunks
+    return chunks.withColumn("retriever", F.col("host") if "host" in chunks.columns else F.lit(table)).drop("host")
+
+
 def build_index(
     warehouse: Warehouse,
     chunks: DataFrame,
@@ -142,8 +150,8 @@ def crawl_to_search(
     Started again with the same ``run_id``, the job goes on at the first task that has not finished.
     """
     index = warehouse.table(index_table)
-    chunks = prepare_corpus(warehouse, crawl, run_id=run_id, settings=settings, tables=tables)
-    chunks, version = chunks.withColumnRenamed("host", "retriever"), warehouse.table(tables.chunks).version().number
+    prepare_corpus(warehouse, crawl, run_id=run_id, settings=settings, tables=tables)
+    chunks, version = indexable_chunks(warehouse, tables.chunks), warehouse.table(tables.chunks).version().number
     if index.note(_CHUNKS_VERSION) != version or index.note(_MODEL) != model.name:
         sync_index(warehouse, chunks, model, table=index_table, notes={_CHUNKS_VERSION: version})
 

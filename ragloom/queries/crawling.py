@@ -59,6 +59,13 @@ def refresh_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.refresh(scratch_copies(spark, data_dir, "raw_docs"), recorded_crawl(spark, data_dir))
 
 
+def refresh_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunk table of the stored documents after a new crawl, for which only changed pages are cut again."""
+    warehouse = scratch_copies(spark, data_dir, "raw_docs")
+    corpus.chunk_documents(warehouse)
+    return corpus.refresh_corpus(warehouse, recorded_crawl(spark, data_dir))
+
+
 def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's chunks after ingest and chunking."""
     return corpus.prepare_corpus(Warehouse.scratch(spark), recorded_crawl(spark, data_dir), run_id="first")

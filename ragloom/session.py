@@ -27,6 +27,13 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _prepared = WeakSet()
 
 
@@ -35,8 +42,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("ragloom")
     if master:
         builder = builder.master(master)
-    options = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    return prepare_session(builder.config(map=options).getOrCreate())
+    return prepare_session(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:

@@ -8,12 +8,19 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ragloom.sources.schemas import SCHEMAS
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
 def data_dir(name: str) -> str:
     """One of the folders of tables under TEST_DATA_DIR."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -24,6 +31,22 @@ def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
+    """A time in March 2025, UTC."""
+    return datetime(2025, 3, day, hour, minute, tzinfo=UTC)
+
+
+def arrow_table(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    """Dicts or tuples as an Arrow table with the given DDL columns, all of them nullable."""
+    schema = to_arrow_schema(StructType.fromDDL(columns).toNullable())
+    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame_of(spark: SparkSession, columns: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
+    """Dicts or tuples as a DataFrame with the given DDL columns."""
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the given columns of them, as sorted tuples of plain values."""
     return in_order((frame.select(*columns) if columns else frame).toArrow().to_pylist())
