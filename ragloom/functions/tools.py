@@ -52,8 +52,9 @@ class Tool:
             spark.udf.register(self.name, F.udf(self.body, self.returns, useArrow=True))
             return
         signature = ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.parameters.items())
-        head = f"CREATE OR REPLACE TEMPORARY FUNCTION `{self.name}`({signature})"
-        spark.sql(f"{head} RETURNS {self.returns} RETURN {self.body}")
+        # CREATE OR REPLACE refuses to take the place of a Python function.
+        spark.sql(f"DROP TEMPORARY FUNCTION IF EXISTS `{self.name}`")
+        spark.sql(f"CREATE TEMPORARY FUNCTION `{self.name}`({signature}) RETURNS {self.returns} RETURN {self.body}")
 
 
 def deploy_tools(spark: SparkSession, tools: Sequence[Tool]) -> list[str]:

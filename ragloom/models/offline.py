@@ -3,7 +3,8 @@
 import hashlib
 
 from ragloom.functions.tokenizing import split_tokens
-from ragloom.models.chat import ChatRequest, ToolCall
+from ragloom.models.chat import ChatModel, ChatRequest, ToolCall
+from ragloom.models.embedding import HashingEmbedder
 from ragloom.models.prompts import QUESTION_HEADING, TOOL_HEADING
 
 # The word by which a question shows the stand-in judge that it needs a tool.
@@ -66,3 +67,8 @@ def keyword_agent(request: ChatRequest) -> str | list[ToolCall]:
 
 def _last_text(request: ChatRequest) -> str:
     return request.messages[-1]["content"]
+
+
+# Ready-made stand-ins for a retrieving agent, which the command line can name.
+EMBEDDER = HashingEmbedder(dimensions=256)
+EXTRACTIVE_MODEL = ChatModel(question_and_first_passage)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.models import offline
-from ragloom.models.chat import ChatModel
 from ragloom.operators import judging, recorded_runs
 from ragloom.operators.learned_judges import ResultRelevance
 from ragloom.operators.scoring import ExpectationScorer, word_f1
@@ -19,7 +18,7 @@ EXAMPLE_SCORERS = [ExpectationScorer("contains_expected", F.contains), Expectati
 
 def evaluate_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A retrieving agent's hits, answer, relevance and groundedness for every golden and supplied question."""
-    agent = evaluation.RetrievingAgent(corpus_retriever(spark, data_dir), ChatModel(offline.question_and_first_passage))
+    agent = evaluation.RetrievingAgent(corpus_retriever(spark, data_dir), offline.EXTRACTIVE_MODEL)
     warehouse = scratch_copies(spark, data_dir, "golden_set")
     return evaluation.evaluate(warehouse, input_path(data_dir, "eval_questions"), agent, run_id="first").select(
         "question",

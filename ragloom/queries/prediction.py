@@ -9,7 +9,6 @@ from ragloom.functions.text import token_count
 from ragloom.functions.tools import Tool
 from ragloom.models import offline
 from ragloom.models.chat import ChatModel
-from ragloom.models.embedding import HashingEmbedder
 from ragloom.operators.agents import Agent, FunctionTool, RetrieverTool, supervised
 from ragloom.operators.golden import golden_questions
 from ragloom.operators.prediction import run_stages
@@ -32,7 +31,7 @@ _SUMMARIZE = Tool(
 
 def corpus_retriever(spark: SparkSession, data_dir: str) -> VectorRetriever:
     """A retriever over the chunks of all retrievers, with a hashing model for embeddings."""
-    return VectorRetriever.over(read_input(spark, data_dir, "doc_chunks", spread=True), HashingEmbedder(256))
+    return VectorRetriever.over(read_input(spark, data_dir, "doc_chunks", spread=True), offline.EMBEDDER)
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
