@@ -1,10 +1,9 @@
 """How text is measured. A tokenizer is any picklable function from a list of texts to their token counts."""
 
-import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -15,13 +14,17 @@ from ragloom.functions.text import WHITE_SPACE, token_count
 Tokenizer = Callable[[list[str]], list[int]]
 
 _TOKEN = re.compile(f"[^{WHITE_SPACE}]+")
-# str.split is much faster than a pattern, but it also cuts at these four, which are not white space.
-_INFORMATION_SEPARATOR = re.compile("[\x1c-\x1f]")
+# Every kind of white space between letters, digits and punctuation, to see what a vocabulary makes of it.
+_PROBE = "".join(space.join(["of", "The", "1", "2.", "(it", "'s", "", ""]) for space in WHITE_SPACE)
+_REMEMBERED_WORDS = 1 << 18
 
 
 def split_tokens(text: str) -> list[str]:
     """The runs without white space."""
-    return _TOKEN.findall(text) if _INFORMATION_SEPARATOR.search(text) else text.split()
+    # str.split is much faster than a pattern, but it also cuts at these four, which are not white space.
+    if "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text:
+        return _TOKEN.findall(text)
+    return text.split()
 
 
 def whitespace_tokenizer(texts: list[str]) -> list[int]:
@@ -39,8 +42,7 @@ class SubwordTokenizer:
     vocabulary: str
 
     def __call__(self, texts: list[str]) -> list[int]:
-        encodings = _load(self.vocabulary).encode_batch_fast(texts, add_special_tokens=False)
-        return [len(encoding) for encoding in encodings]
+        return list(map(_counter(self.vocabulary), texts))
 
 
 def count_tokens(text: Column, tokenizer: Tokenizer) -> Column:
@@ -57,12 +59,21 @@ def count_tokens(text: Column, tokenizer: Tokenizer) -> Column:
 
 
 @cache
-def _load(vocabulary: str):
-    # Spark runs one worker per core already, so more threads would only compete with the other tasks.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def _counter(vocabulary: str) -> Callable[[str], int]:
+    """Loaded once per worker. Where white space only separates, a text is the sum of its remembered words."""
     import tokenizers
 
     tokenizer = tokenizers.Tokenizer.from_file(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    def count(text: str) -> int:
+        return len(encode(text))
+
+    if encode(_PROBE) != [token for word in split_tokens(_PROBE) for token in encode(word)]:
+        return count
+    count_word = lru_cache(_REMEMBERED_WORDS)(count)
+    return lambda text: sum(map(count_word, split_tokens(text)))

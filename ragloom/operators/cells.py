@@ -1,11 +1,10 @@
 """Cells of similar direction, and the approximate search that visits only a question's nearest cells.
 
 This is the inverted file of Jégou et al. (2011), with k-means on unit vectors. Centres are seeded on a bounded
-sample and then refined over all rows, which takes two or three scans where an unseeded run takes twenty.
+sample and then refined over all rows, so the slow early iterations never scan the whole index.
 Neither step depends on row order or partitioning, so the same vectors always give the same cells.
 """
 
-import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -16,24 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import as_vectors, is_usable, unit_rows
-from ragloom.operators.topk import SCORE_DECIMALS, SearchLimits, top_k
+from ragloom.operators.topk import SearchLimits, top_k
 from ragloom.operators.vector_search import NUM_RESULTS, cosine_scorer, nearest_chunks
 from ragloom.sources.scratch import materialize
 from ragloom.validation import require_at_least
 
-log = logging.getLogger(__name__)
-
 # The centres travel with every task, so their number is bounded.
 MAX_CELLS = 4096
 
 _SEED_ROWS_PER_CELL = 32
 _LEAST_SEED_ROWS = 8192
 _SEED_ITERATIONS = 50
-_MAX_SCANS = 20
 # Refinement ends when at most this share of the rows is nearer to another cell's mean than to its own.
 _SETTLED = 0.03
 # Vectors are added up as integers at this scale, because a sum of doubles depends on its order.
 _FIXED_POINT = 1 << 24
+_ROUNDING_NOISE = 1e-12
 _ROWS_AT_ONCE = 1024
 _CALIBRATION_QUESTIONS = 512
 
@@ -100,8 +97,8 @@ class CellIndex:
 
     @classmethod
     def build(cls, index: DataFrame, dimensions: int, n_cells: int | None = None) -> "CellIndex":
-        """Train cells on an index, and keep the assigned rows for as long as the application runs."""
-        cells = train_cells(index, dimensions, n_cells)
+        """Divide an index for as long as the application runs. Unrefined centres serve a search just as well."""
+        cells = train_cells(index, dimensions, n_cells, max_refinements=0)
         return cls(cells, materialize(cells.assign(index)))
 
     def search(
@@ -132,15 +129,14 @@ class CellIndex:
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
         dimensions = self.cells.dimensions
-        sample = _sample(_usable(questions, dimensions), "question_id", _CALIBRATION_QUESTIONS)
-        order = self.cells.to_probe(F.col("embedding"), len(self.cells.sizes))
-        sample = materialize(sample.select("question_id", "embedding", order.alias("order")))
+        sample = materialize(_sample(_usable(questions, dimensions), "question_id", _CALIBRATION_QUESTIONS))
+        order = self.cells.to_probe(F.col("embedding"), len(self.cells.sizes)).alias("order")
         hits = nearest_chunks(sample, self.rows, dimensions=dimensions, k=k, columns=["cell"], within=None)
-        located = hits.join(F.broadcast(sample.drop("embedding")), "question_id")
+        located = hits.join(F.broadcast(sample.select("question_id", order)), "question_id")
         return located.agg(F.percentile_approx(F.array_position("order", F.col("cell")), recall)).first()[0] or 1
 
 
-def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None) -> Cells:
+def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None, max_refinements: int = 50) -> Cells:
     """Cluster an index's usable embeddings into at most ``n_cells``, by default the square root of their number."""
     if n_cells is not None and not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, not {n_cells}")
@@ -153,14 +149,13 @@ def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None) -
     seeds = _seed_centres(unit_rows(sample.toArrow()["embedding"].combine_chunks()), n_cells)
 
     cells, _ = _scan(vectors, seeds, seeds)
-    for _ in range(_MAX_SCANS):
+    for _ in range(max_refinements):
         if np.allclose(cells.centres, cells.means, rtol=0, atol=1 / _FIXED_POINT):
-            return cells
+            break
         refined, moved = _scan(vectors, cells.means, cells.centres)
         if moved <= _SETTLED * n_rows:
-            return cells
+            break
         cells = refined
-    log.warning("the cells had not settled after %d scans", _MAX_SCANS)
     return cells
 
 
@@ -202,7 +197,7 @@ def _seed_centres(points: np.ndarray, n_cells: int) -> np.ndarray:
     random = np.random.default_rng(0)
     picked, gaps = [0], np.full(len(points), np.inf)
     while len(picked) < n_cells:
-        gaps = np.minimum(gaps, np.round(1 - points @ points[picked[-1]], SCORE_DECIMALS * 2).clip(0))
+        gaps = np.minimum(gaps, (1 - _ROUNDING_NOISE - points @ points[picked[-1]]).clip(0))
         if not gaps.any():
             break
         picked.append(random.choice(len(points), p=gaps / gaps.sum()))

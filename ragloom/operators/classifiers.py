@@ -17,8 +17,10 @@ MAX_TERMS = 4096
 
 # The chi-squared value that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
+# The test means nothing for a term that fewer examples hold.
+_LEAST_EXAMPLES = 3
 _MAX_ITERATIONS = 100
-_TOLERANCE = 1e-4
+_TOLERANCE = 1e-3
 
 # How many rows there are of each class, from 0, for each label column.
 ClassCounts = Mapping[str, Sequence[int]]
@@ -100,7 +102,8 @@ def _telling_terms(examples: DataFrame, counts: ClassCounts) -> list[str]:
         n_rows, in_class = float(sum(counts[label])), float(counts[label][value])
         with_term = sum(F.col(label)[other] for other in range(len(counts[label]))).cast("double")
         deviation = F.col(label)[value] * n_rows - with_term * in_class
-        return F.try_divide(n_rows * deviation**2, with_term * (n_rows - with_term) * in_class * (n_rows - in_class))
+        margins = with_term * (n_rows - with_term) * (in_class * (n_rows - in_class))
+        return F.when(with_term >= _LEAST_EXAMPLES, F.try_divide(n_rows * deviation**2, margins))
 
     tests = [dependence(label, value) for label, classes in counts.items() for value in range(len(classes))]
     strongest = (

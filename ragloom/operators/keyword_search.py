@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.text import word_sequence, words
 from ragloom.operators.joins import skew_safe_join
-from ragloom.operators.topk import SearchLimits, top_k
+from ragloom.operators.topk import SearchLimits, ranking_score, top_k
 from ragloom.operators.vector_search import NUM_RESULTS, with_chunk_columns
 from ragloom.sources.scratch import materialize
 
@@ -77,7 +77,8 @@ class KeywordIndex:
         items = self.chunks.dropna(subset=["content"]).select("id", group, terms.alias("vector"))
 
         scorer = partial(_bm25_scorer, mean_length=mean_length or 1.0)
-        return with_chunk_columns(top_k(queries, items, scorer, keys=keys, k=k, limits=limits), self.chunks, columns)
+        hits = top_k(queries, items, scorer, keys=keys, k=k, limits=limits).withColumn("score", ranking_score())
+        return with_chunk_columns(hits, self.chunks, columns)
 
 
 def _bm25_scorer(chunk_terms: pa.Array, mean_length: float) -> Callable[[pa.Array], np.ndarray]:

@@ -68,8 +68,9 @@ def thread_events(events: DataFrame) -> DataFrame:
     A request without a conversation id is a thread of its own.
     """
     thread_id = F.coalesce("conversation_id", "request_id").alias("thread_id")
-    messages = _whole_messages(events).select(thread_id, "request_id", "seq", "event_ts", "message_id", "role", "content")
-    return messages.dropDuplicates(["request_id", "seq"])
+    kept = _whole_messages(events).select(thread_id, "request_id", "seq", "event_ts", "message_id", "role", "content")
+    # A stream's state should hold the key alone. In a batch, whole rows are hashed where keys would be sorted.
+    return kept.dropDuplicates(["request_id", "seq"]) if kept.isStreaming else kept.distinct()
 
 
 def thread_histories(threaded: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,7 +26,7 @@ from ragloom.validation import require_at_least
 Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray]]
 
 # Scores are ranked at this many decimals and then by id, so that rounding noise cannot reorder equal items.
-SCORE_DECIMALS = 6
+_SCORE_DECIMALS = 6
 
 _SCORES_AT_ONCE = 2 << 20
 _SEGMENT = 64
@@ -68,11 +68,16 @@ def top_k(
         finalists = _search_in_place(_present(queries), _present(items), best, schema)
     else:
         finalists = _search_in_tiles(queries, items, best, schema, keys, limits)
-    order = Window.partitionBy(*keys).orderBy(F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "id")
+    order = Window.partitionBy(*keys).orderBy(ranking_score().desc(), "id")
     ranked = finalists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(*keys, "rank", "id", "score")
 
 
+def ranking_score() -> Column:
+    """The ``score`` at the precision at which it is ranked, so that it never rises with the rank."""
+    return F.rint(F.col("score") * 10**_SCORE_DECIMALS) / 10**_SCORE_DECIMALS
+
+
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("vector"))
 
@@ -163,5 +168,5 @@ def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
 
 def _leftmost_greatest(scores: np.ndarray, k: int) -> np.ndarray:
     width = scores.shape[1]
-    order = np.arange(width) - np.rint(scores * 10**SCORE_DECIMALS) * width
+    order = np.arange(width) - np.rint(scores * 10**_SCORE_DECIMALS) * width
     return np.argpartition(order, min(k, width) - 1, axis=1)[:, :k]

@@ -55,10 +55,10 @@ class MergeReport:
 
 @dataclass(frozen=True)
 class UpsertReport:
-    """The size of the golden set, and ``question, expected_response, origin`` of each of its records."""
+    """The size of the golden set, and ``question, origin`` of its records: inserted, updated or kept."""
 
     total: int
-    records: DataFrame
+    origins: DataFrame
 
 
 def load_traces(
@@ -161,10 +161,10 @@ def upsert_golden_set(
     set_aside = warehouse.table(tables.set_aside)
     if set_aside.note(table.path) != state.number:
         set_aside.append(golden.without_question(stored, supplied), {table.path: state.number})
-    merged = materialize(golden.merge_supplied(stored, supplied))
+    merged = golden.merge_supplied(stored, supplied)
     table.replace(golden.to_records(merged.drop("origin")), only=state)
 
-    report = UpsertReport(table.read().count(), merged)
+    report = UpsertReport(table.read().count(), merged.select("question", "origin"))
     log.info("%s holds %d records", tables.golden, report.total)
     return report
 
@@ -210,8 +210,10 @@ def _has_applied(table: Table, ledger: Table) -> bool:
 
 
 def _merge_report(candidates: int, inserted: int, queue: Table) -> MergeReport:
-    known = queue.read().where(F.col("status").isin(reviews.PENDING, reviews.MERGED))
-    per_status = {status: (rows, ids) for status, rows, ids in reviews.queue_summary(known).collect()}
+    # Stray statuses are counted together, which keeps the report to three rows.
+    status = F.when(F.col("status").isin(reviews.PENDING, reviews.MERGED), F.col("status")).otherwise("other")
+    summary = reviews.queue_summary(queue.read().withColumn("status", status))
+    per_status = {row.status: (row.total_rows, row.unique_traces) for row in sorted(summary.collect())}
     report = MergeReport(candidates, inserted, per_status)
     log.info("merged reviews: %s", report)
     return report

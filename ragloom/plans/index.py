@@ -10,6 +10,7 @@ from ragloom.models.embedding import Embedder
 from ragloom.operators import indexing
 from ragloom.operators.cells import CellIndex, Cells, train_cells
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
+from ragloom.operators.topk import ranking_score
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
 from ragloom.plans.corpus import CorpusTables, Crawl, prepare_corpus
 from ragloom.sources.schemas import SCHEMAS
@@ -162,7 +163,7 @@ def crawl_to_search(
     hits = nearest_chunks(
         probes, index.read(), dimensions=model.dimensions, k=k, columns=["url", "chunk_no"], keys=["probe_url"]
     )
-    return hits.drop("id")
+    return hits.drop("id").withColumn("score", ranking_score())
 
 
 def _require_key(chunks: DataFrame, key: str) -> None:

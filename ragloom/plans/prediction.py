@@ -27,7 +27,8 @@ def store_replies(
     if table.exists():
         rows = rows.join(table.read().select(*keys), list(keys), "left_anti")
     for installment in range(installments):
-        table.append(ask(rows.where(F.pmod(F.xxhash64(*keys), F.lit(installments)) == installment)))
+        is_due = F.pmod(F.xxhash64(*keys), F.lit(installments)) == installment
+        table.append(ask(rows.where(is_due) if installments > 1 else rows))
     return table.read()
 
 

@@ -73,5 +73,5 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sitemap_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best hits for each page's opening words, in an index that is built from the sitemaps on."""
-    model = HashingEmbedder(dimensions=512, word_pairs=True)
+    model = HashingEmbedder(dimensions=256, word_pairs=True)
     return crawl_to_search(Warehouse.scratch(spark), recorded_crawl(spark, data_dir), model, run_id="first")

@@ -85,7 +85,8 @@ def traces_to_golden_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_golden_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The golden set after the supplied questions have been merged in, with each record's origin."""
     warehouse = scratch_copies(spark, data_dir, "golden_set")
-    return curation.upsert_golden_set(warehouse, input_path(data_dir, "eval_questions")).records
+    report = curation.upsert_golden_set(warehouse, input_path(data_dir, "eval_questions"))
+    return golden.from_records(warehouse.table("golden_set").read()).join(report.origins, "question")
 
 
 def golden_records_sample(spark: SparkSession, data_dir: str) -> DataFrame:

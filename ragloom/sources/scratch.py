@@ -1,10 +1,12 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ragloom.sources import files
+from ragloom.sources import files, parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,8 +22,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark))
+    """The path of a new folder in the shared folder. What is written there lasts as long as the application."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,6 +32,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage of iterative jobs and keeps costly steps from running once per consumer.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(spark)
+    parquet.writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return files.make_temporary_folder(spark, shared)

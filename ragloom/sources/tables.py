@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ragloom.session import prepare_session
-from ragloom.sources import files
+from ragloom.sources import files, parquet
 from ragloom.sources.scratch import scratch_folder
 from ragloom.validation import require_identifier, require_names
 
@@ -105,13 +105,13 @@ class Table:
         """Write ``rows`` without publishing them. They must have the table's columns, if it exists."""
         version = self.version() or self._unpublished(rows.schema.toNullable())
         rows = _conform(rows, StructType.fromJson(version.schema))
-        folder = f"{self.path}/write={uuid4().hex}"
+        folder = f"write={uuid4().hex}"
         if version.partition_by:
             # Rebalancing gives a small partition one file, and splits a hot one over many tasks.
             keyed = rows.withColumn(_PARTITION, _folder_name(F.col(version.partition_by)))
-            keyed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(folder)
+            parquet.writer(keyed.hint("rebalance", _PARTITION)).partitionBy(_PARTITION).save(self._locate(folder))
         else:
-            rows.write.parquet(folder)
+            parquet.writer(rows).save(self._locate(folder))
         return Draft(folder, self._scan(version, [folder]).drop(_PARTITION))
 
     def append(self, rows: DataFrame | Draft, notes: Notes | None = None) -> DataFrame:
@@ -158,7 +158,11 @@ class Table:
         schema, reader = StructType.fromJson(version.schema), self.spark.read
         if version.partition_by:
             schema, reader = schema.add(_PARTITION, "string"), reader.option("basePath", self.path)
-        return reader.schema(schema).parquet(*folders).select(schema.names)
+        return reader.schema(schema).parquet(*map(self._locate, folders)).select(schema.names)
+
+    def _locate(self, folder: str) -> str:
+        """Seed files have a full path. The table's own folders do not, so that a warehouse can be moved."""
+        return folder if "/" in folder else f"{self.path}/{folder}"
 
 
 class Warehouse:

@@ -10,7 +10,6 @@ from ragloom.functions.packing import ChunkSettings
 from ragloom.models.embedding import Embedder
 from ragloom.operators import chunking, indexing
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
-from ragloom.sources.scratch import materialize
 from ragloom.sources.tables import Warehouse
 from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, start, start_upserts
 
@@ -57,6 +56,7 @@ class LiveIndex:
     def start(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Merge each batch into the index. A row whose content is unchanged keeps its embedding."""
         decided = indexing.deciding_changes(changes).drop("commit_version")
+        decided = decided.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
         self._index.create(indexing.with_embeddings(decided, self._model))
         return start(decided, self._index.table, self._merge, options, "update")
 
@@ -65,8 +65,8 @@ class LiveIndex:
         return self._index.read().where(~F.col("deleted")).drop("deleted")
 
     def _merge(self, batch: Batch) -> None:
-        changed = materialize(batch.rows.withColumn("content", F.when(~F.col("deleted"), F.col("content"))))
-        self._index.upsert(indexing.synced(changed, self._index.read(keys_of=changed), self._model), batch)
+        with batch.cached() as changed:
+            self._index.upsert(indexing.synced(changed, self._index.read(keys_of=changed), self._model), batch)
 
 
 class LiveHits:

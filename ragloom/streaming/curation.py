@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.operators import reviews, traces
 from ragloom.sources.schemas import SCHEMAS
-from ragloom.sources.scratch import materialize
 from ragloom.sources.tables import Warehouse
 from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, start, start_upserts
 
@@ -34,10 +33,10 @@ class LiveTraces:
         return self._dropped.read()
 
     def _append(self, batch: Batch) -> None:
-        flattened = materialize(batch.rows)
-        if not batch.is_in(self._dropped):
-            self._dropped.append(traces.dropped(flattened), batch.receipt)
-        self._traces.append(traces.complete(flattened), batch.receipt)
+        with batch.cached() as flattened:
+            if not batch.is_in(self._dropped):
+                self._dropped.append(traces.dropped(flattened), batch.receipt)
+            self._traces.append(traces.complete(flattened), batch.receipt)
 
 
 class LiveConsensus:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from ragloom.session import prepare_session
-from ragloom.sources import files
+from ragloom.sources import files, parquet
 from ragloom.sources.inputs import input_path, read_input
 from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.scratch import scratch_folder
@@ -29,8 +29,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
     require_at_least(1, batches=batches)
     folder, rows = input_path(data_dir, name), read_input(spark, data_dir, name)
     if len(rows.inputFiles()) < max(batches, 2):
-        folder = f"{scratch_folder(spark)}/{name}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        folder = scratch_folder(spark)
+        parquet.writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches)).save(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     return arriving_files(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches))
 

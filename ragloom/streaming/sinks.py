@@ -1,6 +1,7 @@
 """Writing micro-batches to stored tables exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -48,6 +49,14 @@ class Batch:
         last = table.note(self.stream)
         return last is not None and last >= self.number
 
+    @contextmanager
+    def cached(self) -> Iterator[DataFrame]:
+        """The rows, computed once for a block that reads them several times."""
+        try:
+            yield self.rows.persist()
+        finally:
+            self.rows.unpersist()
+
 
 class KeyedTable:
     """A stored table with one current row per key.

@@ -105,7 +105,7 @@ def test_merging_a_question_file_again_changes_nothing(warehouse, table, tmp_pat
     table("eval_questions", supplied).write.parquet(str(tmp_path / "questions"))
     for origins in (["inserted", "inserted"], ["updated", "kept"]):
         report = curation.upsert_golden_set(warehouse, str(tmp_path / "questions"))
-        assert (report.total, [row[2] for row in tuples(report.records)]) == (2, origins)
+        assert (report.total, [origin for _, origin in tuples(report.origins)]) == (2, origins)
         assert stored_golden(warehouse) == [("a", "answer"), ("b", None)]
     assert set(tuples(warehouse.table("golden_set_aside").read())) == {("supplied", "no question")}
 

@@ -171,7 +171,7 @@ def test_keyword_search_equals_brute_force(table, limits):
     expected = []
     for number, question in enumerate(asked):
         scores = {key: float(sum(gain(word, text) for word in set(question))) for key, text in enumerate(texts)}
-        expected += [(number, rank, key, scores[key]) for rank, key in enumerate(best(scores), 1)]
+        expected += [(number, rank, key, round(scores[key], 6)) for rank, key in enumerate(best(scores), 1)]
     chunks = table("doc_chunks", [(-1, "r"), *((key, "r", None, " ".join(text)) for key, text in enumerate(texts))])
     rows = [(number, " ".join(question).upper(), None, "r") for number, question in enumerate(asked)]
     questions = table("eval_questions", [*rows, (-1, None, None, "r")])
