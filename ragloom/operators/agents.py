@@ -26,6 +26,7 @@ from ragloom.validation import require_at_least, require_identifier
 
 _HAND_OFF = "transfer_to_"
 _CALLS = "array<struct<id:string,name:string,arguments:string>>"
+_TURN = f"struct<content:string,calls:{_CALLS},next_agent:string>"
 _MESSAGE_FIELDS = {
     "role": "string",
     "name": "string",
@@ -186,17 +187,17 @@ def _ask_models(conversations: DataFrame, team: Sequence[Agent]) -> DataFrame:
     # Tools may hold DataFrames, so only their descriptions travel to the executors.
     briefs = {agent.name: (replace(agent, tools=()), offers(agent)) for agent in team}
     turns = partial(attempt_all, partial(_take_turn, briefs), threads=min(agent.model.threads for agent in team))
-    turn = guarded_batches(turns, F.struct("agent", "messages"), f"struct<content:string,calls:{_CALLS},next_agent:string>")
+    turn = guarded_batches(turns, F.struct("agent", "messages"), _TURN)
     asked = conversations.withColumn("turn", turn).select(*conversations.columns, "turn.result.*", "turn.error")
 
     said = _message(role=F.lit("assistant"), name=F.col("agent"), content=F.col("content"), tool_calls=F.col("calls"))
     messages = F.when(F.isnull("error"), F.concat("messages", F.array(said))).otherwise(F.col("messages"))
-    steps_taken = F.size(F.filter("messages", lambda it: (it.role == "assistant") & (it["name"] == F.col("next_agent"))))
+    steps_taken = F.filter("messages", lambda it: (it.role == "assistant") & (it["name"] == F.col("next_agent")))
     max_steps = F.create_map(*[F.lit(value) for agent in team for value in (agent.name, agent.max_steps)])
     outcome = (
         F.when(F.isnotnull("error"), "model_error")
         .when(F.isnull("next_agent"), "answered")
-        .when(steps_taken >= max_steps[F.col("next_agent")], "step_limit")
+        .when(F.size(steps_taken) >= max_steps[F.col("next_agent")], "step_limit")
     )
     return asked.withColumn("messages", messages).withColumn("outcome", outcome)
 

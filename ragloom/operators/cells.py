@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import as_vectors, is_usable, unit_rows
@@ -33,6 +33,8 @@ _FIXED_POINT = 1 << 24
 _ROUNDING_NOISE = 1e-12
 _ROWS_AT_ONCE = 1024
 _CALIBRATION_QUESTIONS = 512
+# A cell is searched for copies if it is this many times as large as the average one.
+_SWOLLEN = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -118,8 +120,9 @@ class CellIndex:
         vector = F.col("embedding").alias("vector")
         visited = self.cells.to_probe(F.col("embedding"), probes, min_rows=k).alias("cells")
         routed = materialize(_usable(questions, self.cells.dimensions).select(*keys, vector, visited))
-        items = self.rows.select("id", F.col("cell").alias("group"), vector)
-        return top_k(routed.withColumn("group", F.explode("cells")), items, cosine_scorer, keys=keys, k=k, limits=limits)
+        queries = routed.withColumn("group", F.explode("cells"))
+        items = self._contenders(k, limits).select("id", F.col("cell").alias("group"), vector)
+        return top_k(queries, items, cosine_scorer, keys=keys, k=k, limits=limits)
 
     def probes_for_recall(self, questions: DataFrame, recall: float, k: int = NUM_RESULTS) -> int:
         """The fewest probes that find a share ``recall`` of the true hits.
@@ -135,6 +138,21 @@ class CellIndex:
         located = hits.join(F.broadcast(sample.select("question_id", order)), "question_id")
         return located.agg(F.percentile_approx(F.array_position("order", F.col("cell")), recall)).first()[0] or 1
 
+    def _contenders(self, k: int, limits: SearchLimits) -> DataFrame:
+        """The rows that can be among a question's best ``k``.
+
+        No clustering can divide the copies of one vector, so they may swell a cell without bound. Ties go to the
+        smaller id, which rules out all but the first ``k`` copies. Only swollen cells are shuffled to find those.
+        """
+        sizes = self.cells.sizes
+        swollen = np.flatnonzero(sizes > max(limits.tile_items, _SWOLLEN * sizes.mean())).tolist()
+        if not swollen:
+            return self.rows
+        rows, is_swollen = self.rows.select("id", "cell", "embedding"), F.col("cell").isin(swollen)
+        copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
+        first_copies = rows.where(is_swollen).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
+        return rows.where(~is_swollen).unionByName(materialize(first_copies.drop("copy_no")))
+
 
 def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None, max_refinements: int = 50) -> Cells:
     """Cluster an index's usable embeddings into at most ``n_cells``, by default the square root of their number."""

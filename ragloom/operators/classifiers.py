@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -50,6 +51,7 @@ def fit_text_model(examples: DataFrame, labels: Sequence[str], n_classes: int, *
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
     vectors = vectorizer.transform(examples)
 
+    @inheritable_thread_target(examples.sparkSession)
     def fit(label: str) -> LogisticRegressionModel:
         return fit_classifier(vectors, label, counts[label], n_features=len(vocabulary), balanced=balanced)
 

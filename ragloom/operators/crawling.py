@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ragloom.functions.guarded import guarded
 from ragloom.functions.markup import first_element
 from ragloom.functions.text import digest, host_of
-from ragloom.operators.chunking import current_documents
 from ragloom.operators.joins import skew_safe_join
 from ragloom.sources.scratch import materialize
 from ragloom.sources.sitemaps import listed_urls
@@ -53,11 +52,11 @@ def usable_documents(extracted: DataFrame) -> DataFrame:
     return extracted.where(F.isnotnull("text")).select("url", "text")
 
 
-def lost_pages(extracted: DataFrame) -> DataFrame:
-    """``url, reason, detail`` of the other pages."""
+def lost_pages(fetched: DataFrame, documents: DataFrame) -> DataFrame:
+    """``url, reason, detail`` of the fetched pages that gave no document. Neither side's text is read."""
     reason = F.when(F.col("outcome") == "ok", "no_content").otherwise(F.col("outcome"))
     detail = F.coalesce("error", F.format_string("status %d", "status"))
-    return extracted.where(F.isnull("text")).select("url", reason.alias("reason"), detail.alias("detail"))
+    return fetched.join(documents, "url", "left_anti").select("url", reason.alias("reason"), detail.alias("detail"))
 
 
 def loss_by_host(listings: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -79,16 +78,14 @@ def loss_by_host(listings: DataFrame, extracted: DataFrame) -> DataFrame:
     )
 
 
-def document_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """``url, change, text``: whether each document is new, changed, unchanged or removed, with its fresh text."""
-    before = current_documents(stored).select("url", digest(F.col("text")).alias("stored_digest"))
-    change = (
-        F.when(F.isnull("stored_digest"), "new")
-        .when(F.isnull("text"), "removed")
-        .when(digest(F.col("text")) == F.col("stored_digest"), "unchanged")
-        .otherwise("changed")
+def changed_urls(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """``url, change`` of the documents that are new, changed or removed. Each side has one ``text`` per URL."""
+    after, before = F.col("after"), F.col("before")
+    digests = fresh.select("url", digest(F.col("text")).alias("after")).join(
+        stored.select("url", digest(F.col("text")).alias("before")), "url", "full"
     )
-    return fresh.join(before, "url", "full").select("url", change.alias("change"), "text")
+    change = F.when(before.isNull(), "new").when(after.isNull(), "removed").otherwise("changed")
+    return digests.where(~after.eqNullSafe(before)).select("url", change.alias("change"))
 
 
 def reachable_urls(parsed: DataFrame, root_suffix: str = "/sitemap.xml") -> DataFrame:

@@ -6,7 +6,7 @@ be dropped to survive it. Scoring inside the top-k join keeps every word, and th
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from ragloom.sources.scratch import materialize
 # BM25's customary parameters: how soon repeats of a word stop counting, and how much a chunk's length matters.
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
-# From this share of the chunks on, adding a word's whole row of scores is faster than indexing into it.
-_DENSE_SHARE = 1 / 8
+# A word counts as common, for the sake of speed only, if this share of a task's chunks holds it.
+_COMMON_SHARE = 1 / 4
 
 
 def learn_vocabulary(chunks: DataFrame) -> DataFrame:
@@ -76,34 +76,49 @@ class KeywordIndex:
         terms = F.transform(word_sequence(F.col("content")), lambda word: F.xxhash64(word))
         items = self.chunks.dropna(subset=["content"]).select("id", group, terms.alias("vector"))
 
-        scorer = partial(_bm25_scorer, mean_length=mean_length or 1.0)
+        scorer = partial(_Bm25Scorer, mean_length=mean_length or 1.0)
         hits = top_k(queries, items, scorer, keys=keys, k=k, limits=limits).withColumn("score", ranking_score())
         return with_chunk_columns(hits, self.chunks, columns)
 
 
-def _bm25_scorer(chunk_terms: pa.Array, mean_length: float) -> Callable[[pa.Array], np.ndarray]:
-    n_chunks = len(chunk_terms)
-    terms = chunk_terms.flatten().to_numpy()
-    order = np.argsort(terms)
-    terms, holders = terms[order], pc.list_parent_indices(chunk_terms).to_numpy()[order]
-    lengths = chunk_terms.value_lengths().to_numpy()
-    damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths / mean_length)
-
-    @cache
-    def gains(term: int, weight: float) -> tuple[np.ndarray | slice, np.ndarray]:
-        places = slice(np.searchsorted(terms, term), np.searchsorted(terms, term, side="right"))
-        chunks, counts = np.unique(holders[places], return_counts=True)
-        gain = weight * (_SATURATION + 1) * counts / (counts + damping[chunks])
-        if len(chunks) < _DENSE_SHARE * n_chunks:
-            return chunks, gain
-        return slice(None), np.bincount(chunks, gain, n_chunks)
-
-    def score(queries: pa.Array) -> np.ndarray:
-        scores = np.zeros((len(queries), n_chunks))
-        for row, entries in zip(scores, queries.to_pylist()):
-            for entry in entries:
-                chunks, gain = gains(entry["term"], entry["weight"])
-                row[chunks] += gain
-        return scores
-
-    return score
+class _Bm25Scorer:
+    """The posting lists of the chunks that one task holds."""
+
+    def __init__(self, chunk_terms: pa.Array, mean_length: float):
+        encoded = chunk_terms.flatten().dictionary_encode()
+        self._terms, self._n_chunks = encoded.dictionary, len(chunk_terms)
+        occurrences = encoded.indices.to_numpy().astype(np.int64) * self._n_chunks + _owners(chunk_terms)
+        postings, counts = np.unique(occurrences, return_counts=True)
+        terms, self._chunks = np.divmod(postings, self._n_chunks)
+        self._sizes = np.bincount(terms)
+        self._ends = np.cumsum(self._sizes)
+        lengths = chunk_terms.value_lengths().to_numpy()[self._chunks]
+        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths / mean_length)
+        self._gains = (_SATURATION + 1) * counts / (counts + damping)
+
+    def __call__(self, queries: pa.Array) -> np.ndarray:
+        """Rare words are added up posting by posting, and common ones by a matrix product."""
+        entries = queries.flatten()
+        places = pc.index_in(entries.field("term"), self._terms)
+        known = pa.table([_owners(queries), places, entries.field("weight")], ["row", "term", "weight"]).drop_null()
+        rows, terms, weights = (column.to_numpy() for column in known.columns)
+        rare = self._sizes[terms] < _COMMON_SHARE * self._n_chunks
+        scores = self._add_up(len(queries), rows[rare], terms[rare], weights[rare])
+
+        common, columns = np.unique(terms[~rare], return_inverse=True)
+        asked = np.zeros((len(queries), len(common)))
+        asked[rows[~rare], columns] = weights[~rare]
+        return scores + asked @ self._add_up(len(common), np.arange(len(common)), common, np.ones(len(common)))
+
+    def _add_up(self, n_rows: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """A matrix with one column per chunk, to whose ``rows`` the weighted posting lists of ``terms`` are added."""
+        sizes = self._sizes[terms]
+        postings = np.repeat(self._ends[terms] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        slots = np.repeat(rows * self._n_chunks, sizes) + self._chunks[postings]
+        gains = np.repeat(weights, sizes) * self._gains[postings]
+        return np.bincount(slots, gains, n_rows * self._n_chunks).reshape(n_rows, self._n_chunks)
+
+
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each value of the flattened lists, the number of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())

@@ -75,7 +75,8 @@ def thread_events(events: DataFrame) -> DataFrame:
 
 def thread_histories(threaded: DataFrame) -> DataFrame:
     """Every message of ``thread_events`` with its ``position`` in its thread, however long that is."""
-    numbered = number_within_groups(_thread_messages(threaded).drop("opens", "last_ts"), "thread_id", ["place"], "position")
+    placed = _thread_messages(threaded).drop("opens", "last_ts")
+    numbered = number_within_groups(placed, "thread_id", ["place"], "position")
     return numbered.select("thread_id", "position", "message_id", "role", "content", "n_versions")
 
 

@@ -20,7 +20,9 @@ def with_context(questions: DataFrame, hits: DataFrame, key: str) -> DataFrame:
     return joined.withColumns(lists).drop("ranked")
 
 
-def answer(questions: DataFrame, model: ChatModel, *, question: str = "question", passages: str | None = None) -> DataFrame:
+def answer(
+    questions: DataFrame, model: ChatModel, *, question: str = "question", passages: str | None = None
+) -> DataFrame:
     """Add the ``answer`` to each non-null question, sent as one user message with its ``passages``, if any."""
     messages = F.when(F.isnotnull(question), user_message(F.col(question)))
     return _with_reply(questions, model.reply(messages, F.col(passages) if passages else None), "answer")

@@ -32,10 +32,10 @@ def run_feedback(
     own_spans = skew_safe_join(spans.where(F.col("span_type").isin(RETRIEVER, TOOL)), members, "trace_id", "left_semi")
     own_spans = materialize(own_spans)
 
-    per_span = judging.span_relevance(own_spans, relevance.judge)
+    per_trace = judging.span_relevance(own_spans, relevance.judge).groupBy("trace_id")
     grounded = judging.trace_groundedness(recorded, own_spans, groundedness.judge)
     scores = {
-        relevance.name: per_span.groupBy("trace_id").agg(F.avg("relevance").alias("score"), F.max("error").alias("error")),
+        relevance.name: per_trace.agg(F.avg("relevance").alias("score"), F.max("error").alias("error")),
         groundedness.name: grounded.withColumnRenamed("grounded", "score"),
         TOOL_USAGE: usage_verdicts(recorded, own_spans).withColumnRenamed("passed", "score"),
     }
@@ -54,19 +54,19 @@ def compare_runs(
     tags = [tag(name).alias(name) for name in ("run_id", "record_id")]
     members = raw_traces.select(F.col("request_id").alias("trace_id"), *tags).dropna().distinct()
     judged = judging.span_relevance(skew_safe_join(spans, members, "trace_id", "left_semi"), judge)
-    per_trace = judged.groupBy("trace_id").agg(F.sum("n_relevant").alias("relevant"), F.sum("n_results").alias("results"))
-    totals = [F.sum(name).cast("decimal(19,0)").alias(name) for name in ("relevant", "results")]
+    totals = [F.sum(name).cast("decimal(19,0)").alias(name) for name in ("n_relevant", "n_results")]
+    per_trace = judged.groupBy("trace_id").agg(*totals)
     scores = materialize(members.join(per_trace, "trace_id", "left").groupBy("run_id", "record_id").agg(*totals))
 
     runs = number_rows(scores.select("run_id").distinct(), ["run_id"], "place")
     earlier_runs = runs.select(F.col("run_id").alias("previous_run_id"), (F.col("place") + 1).alias("place"))
     steps = runs.join(earlier_runs, "place").drop("place")
 
-    score = F.when(F.col("results") > 0, F.struct("relevant", "results"))
+    score = F.when(F.col("n_results") > 0, F.struct("n_relevant", "n_results"))
     later = skew_safe_join(scores.select("run_id", "record_id", score.alias("after")), steps, "run_id")
     earlier = scores.select(F.col("run_id").alias("previous_run_id"), "record_id", score.alias("before"))
     before, after = F.col("before"), F.col("after")
-    gain = after.relevant * before.results - before.relevant * after.results
+    gain = after.n_relevant * before.n_results - before.n_relevant * after.n_results
     means = {"mean_before": before, "mean_after": after}
     return (
         later.join(earlier, ["previous_run_id", "record_id"], "left")
@@ -77,7 +77,7 @@ def compare_runs(
             F.count_if(gain < 0).alias("n_worse"),
             F.count_if(gain == 0).alias("n_same"),
             *[
-                F.avg(F.when(gain.isNotNull(), side.relevant.cast("double") / side.results)).alias(name)
+                F.avg(F.when(gain.isNotNull(), side.n_relevant.cast("double") / side.n_results)).alias(name)
                 for name, side in means.items()
             ],
         )

@@ -1,7 +1,6 @@
 """Corpus jobs: crawl the sites that sitemaps list, store their documents, and cut them into chunks."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,14 +10,16 @@ from ragloom.functions.packing import ChunkSettings
 from ragloom.functions.text import host_of
 from ragloom.operators import chunking, crawling
 from ragloom.sources import sitemaps
+from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.scratch import materialize
-from ragloom.sources.tables import Draft, Table, Warehouse
+from ragloom.sources.tables import Draft, Notes, Table, Version, Warehouse
 from ragloom.sources.web import HttpTransport, Transport, fetch_pages
-from ragloom.validation import require_names
+from ragloom.validation import require_identifier, require_names
 
 log = logging.getLogger(__name__)
 
 _SOURCE_VERSION = "source_version"
+_CRAWLED_VERSION = "crawled_version"
 _MAX_REHASHES = 3
 
 
@@ -52,7 +53,8 @@ class CorpusTables:
     unchunked: str = "chunk_failures"
 
     def __post_init__(self) -> None:
-        require_names(**vars(self))
+        for name in vars(self).values():
+            require_identifier(name)
 
 
 def store_sitemaps(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTables()) -> DataFrame:
@@ -75,7 +77,7 @@ def ingest(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTabl
     if table.has_rows():
         log.info("%s has rows, so nothing is fetched", tables.documents)
         return table.read()
-    return table.replace(_require_documents(_crawl(warehouse, crawl, tables), crawl))
+    return table.replace(_require_documents(_crawl(warehouse, crawl, tables, table), crawl), _crawled(table))
 
 
 def report_losses(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTables()) -> DataFrame:
@@ -90,13 +92,12 @@ def refresh(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTab
 
     The URLs whose chunks must be redone or deleted are stored first, so a stop cannot lose track of them.
     """
-    table = warehouse.table(tables.documents).create("url string, text string")
-    stored = table.read()
-    fresh = _require_documents(_crawl(warehouse, crawl, tables), crawl)
-    changes = materialize(crawling.document_changes(fresh, stored))
-    warehouse.table(tables.outdated).replace(changes.where(F.col("change") != "unchanged").drop("text"))
-    table.replace(_with_host(fresh).select(stored.columns))
-    return changes
+    table = warehouse.table(tables.documents).create(SCHEMAS["raw_docs"])
+    stored = _one_per_url(table, table.version())
+    fresh = _require_documents(_crawl(warehouse, crawl, tables, table), crawl)
+    outdated = warehouse.table(tables.outdated).replace(crawling.changed_urls(fresh.rows, stored))
+    documents = table.replace(fresh, _crawled(table))
+    return documents.join(outdated, "url", "full").fillna("unchanged", ["change"]).select("url", "change", "text")
 
 
 def chunk_documents(
@@ -113,7 +114,7 @@ def chunk_documents(
     """
     source, failures = warehouse.table(tables.documents), warehouse.table(tables.unchunked)
     state = source.version()
-    documents = source.read(state)
+    documents = _one_per_url(source, state)
     per_host = state.partition_by == "host"
     columns = f"host string not null, {chunking.CHUNK_COLUMNS}" if per_host else chunking.CHUNK_COLUMNS
     table = warehouse.table(tables.chunks, "host" if per_host else None).create(columns)
@@ -122,12 +123,12 @@ def chunk_documents(
         return redone if only is None else redone.unionByName(stored.read().join(only, "url", "left_anti"))
 
     due = documents if only is None else documents.join(only, "url", "left_semi")
-    pages = materialize(chunking.chunk_pages(chunking.current_documents(due), settings))
+    pages = materialize(chunking.chunk_pages(due, settings))
     failed = failures.replace(with_untouched(pages.select("url", "error").dropna(), failures))
     if only is None and pages.where(F.isnull("error")).isEmpty() and (example := failed.first()):
         raise RuntimeError(f"no document could be chunked, for example {example.url}: {example.error}")
     chunks = chunking.chunk_rows(pages).drop("n_tokens")
-    draft = _draft_with_unique_ids(table, with_untouched(_with_host(chunks) if per_host else chunks, table))
+    draft = _draft_with_unique_ids(table, with_untouched(_laid_out_for(table, chunks), table))
     return table.replace(draft, {_SOURCE_VERSION: state.number})
 
 
@@ -176,41 +177,54 @@ def ingest_new_hosts(
         return table
     if table.has_rows():
         known = table.read().select("host").distinct()
-        documents = _crawl(warehouse, crawl, tables, lambda urls: crawling.outside_hosts(urls, known))
+        table.append(_crawl(warehouse, crawl, tables, table, skipped_hosts=known), {step: 1})
     else:
-        documents = _require_documents(_crawl(warehouse, crawl, tables), crawl)
-    table.append(_with_host(documents), {step: 1})
+        first = _require_documents(_crawl(warehouse, crawl, tables, table), crawl)
+        table.replace(first, {step: 1, **_crawled(table)})
     return table
 
 
 def _crawl(
-    warehouse: Warehouse,
-    crawl: Crawl,
-    tables: CorpusTables,
-    choose: Callable[[DataFrame], DataFrame] = lambda urls: urls,
-) -> DataFrame:
-    """``url, text`` of the chosen listings. Everything that gave no document is stored with its reason."""
+    warehouse: Warehouse, crawl: Crawl, tables: CorpusTables, target: Table, skipped_hosts: DataFrame | None = None
+) -> Draft:
+    """The listed pages' documents as a draft for ``target``. Whatever gave none is stored with its reason."""
     parsed = store_sitemaps(warehouse, crawl, tables)
-    fetched = store_pages(warehouse, choose(sitemaps.listed_urls(parsed)), crawl.transport, tables)
-    extracted = materialize(crawling.extract_pages(fetched, crawl.selector))
-    failures = crawling.lost_pages(extracted).unionByName(sitemaps.malformed_sitemaps(parsed))
+    urls = sitemaps.listed_urls(parsed)
+    if skipped_hosts is not None:
+        urls = crawling.outside_hosts(urls, skipped_hosts)
+    fetched = store_pages(warehouse, urls, crawl.transport, tables)
+    documents = crawling.usable_documents(crawling.extract_pages(fetched, crawl.selector))
+    draft = target.draft(_laid_out_for(target, documents))
+    failures = crawling.lost_pages(fetched, draft.rows).unionByName(sitemaps.malformed_sitemaps(parsed))
     warehouse.table(tables.failures).replace(failures)
-    return crawling.usable_documents(extracted)
+    return draft
 
 
-def _require_documents(documents: DataFrame, crawl: Crawl) -> DataFrame:
-    if documents.isEmpty():
+def _require_documents(draft: Draft, crawl: Crawl) -> Draft:
+    if draft.rows.isEmpty():
         raise EmptyCrawlError(f"no page listed by {crawl.source} could be fetched and matched {crawl.selector}")
-    return documents
+    return draft
+
+
+def _crawled(table: Table) -> Notes:
+    """The note by which the table's next version, and no later one, is known to hold one crawl and nothing else."""
+    current = table.version()
+    return {_CRAWLED_VERSION: current.number + 1 if current else 1}
+
+
+def _one_per_url(table: Table, version: Version) -> DataFrame:
+    """The documents of a version. Those that a crawl wrote need no shuffle to remove repeated URLs."""
+    documents = table.read(version)
+    return documents if version.notes.get(_CRAWLED_VERSION) == version.number else chunking.current_documents(documents)
 
 
-def _with_host(rows: DataFrame) -> DataFrame:
-    return rows.select(host_of(F.col("url")).alias("host"), "*")
+def _laid_out_for(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.select(host_of(F.col("url")).alias("host"), "*") if table.partition_by == "host" else rows
 
 
 def _draft_with_unique_ids(table: Table, chunks: DataFrame) -> Draft:
     for _ in range(1 + _MAX_REHASHES):
-        draft = table.draft(chunks)
+        draft = table.draft(chunks, grouped=True)
         clashes = chunking.clashing_ids(draft.rows)
         if clashes.isEmpty():
             return draft

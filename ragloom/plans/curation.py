@@ -12,7 +12,7 @@ from ragloom.sources.inputs import TraceColumns, read_question_file
 from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.scratch import materialize
 from ragloom.sources.tables import Table, Warehouse
-from ragloom.validation import require_at_least, require_names
+from ragloom.validation import require_at_least, require_identifier, require_names
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,8 @@ class CurationTables:
     set_aside: str = "golden_set_aside"
 
     def __post_init__(self) -> None:
-        require_names(**vars(self))
+        for name in vars(self).values():
+            require_identifier(name)
 
 
 @dataclass(frozen=True)

@@ -119,6 +119,7 @@ def judge_tool_requirements(
     """Store the judge's reply for each distinct ``question`` and tool, and read the verdicts from the stored ones."""
     pairs = tool_usage.requirement_prompts(questions, tools)
     ask = partial(prediction.answer, model=judge, question="prompt")
-    verdicts = tool_usage.read_requirements(store_replies(warehouse.table(table), pairs, ["question", "tool_name"], ask))
+    replies = store_replies(warehouse.table(table), pairs, ["question", "tool_name"], ask)
+    verdicts = tool_usage.read_requirements(replies)
     log.info("%d verdicts and %d judge errors", *verdicts.agg(F.count("required"), F.count("error")).first())
     return verdicts

@@ -48,7 +48,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_thread_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation's summary after the log has arrived as a stream."""
-    return _after_replay(spark, data_dir, LiveThreads(Warehouse.scratch(spark)))
+    return _after_replay(spark, data_dir, LiveThreads(Warehouse.scratch(spark), summarize_every=2))
 
 
 def _after_replay(spark: SparkSession, data_dir: str, live: LiveMessages | LiveThreads) -> DataFrame:

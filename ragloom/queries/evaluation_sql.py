@@ -22,7 +22,8 @@ SELECT trace_id, span_no, len(shared)::INT AS n_results,
        len(list_filter(shared, lambda n: n >= 1 AND 2 * n >= len(asked))) / nullif(len(shared), 0) AS relevance
 FROM (
     SELECT *, CASE WHEN query IS NOT NULL
-                   THEN list_transform(results, lambda result: len(list_intersect(asked, {_RESULT_WORDS}))) END AS shared
+                   THEN list_transform(results, lambda result: len(list_intersect(asked, {_RESULT_WORDS}))) END
+              AS shared
     FROM (SELECT *, {words("query")} AS asked FROM ({RETRIEVALS}))
 )
 """
@@ -51,7 +52,8 @@ WITH records AS (
     JOIN (SELECT inputs.question, max(expectations.expected_response) AS expected FROM golden_set GROUP BY ALL)
         USING (question)
 )
-SELECT trace_id, 'contains_expected' AS scorer, contains(response, expected)::DOUBLE AS score, expected IS NULL AS failed
+SELECT trace_id, 'contains_expected' AS scorer, contains(response, expected)::DOUBLE AS score,
+       expected IS NULL AS failed
 FROM records
 UNION ALL
 SELECT trace_id, 'word_f1',
@@ -96,7 +98,8 @@ steps AS (
     SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS previous_run_id FROM (SELECT DISTINCT run_id FROM members)
 ),
 pairs AS (
-    SELECT steps.run_id, earlier.relevant / earlier.results AS score_before, later.relevant / later.results AS score_after,
+    SELECT steps.run_id, earlier.relevant / earlier.results AS score_before,
+           later.relevant / later.results AS score_after,
            later.relevant * earlier.results - earlier.relevant * later.results AS gain
     FROM steps
     JOIN scores later ON later.run_id = steps.run_id

@@ -36,7 +36,7 @@ def _with_role(path: str) -> str:
 TRACES_BY_TAG = """
 SELECT request_id, row_number() OVER (ORDER BY timestamp_ms DESC, request_id) AS position,
        timestamp_ms, status, request, response
-FROM (SELECT DISTINCT request_id, timestamp_ms, status, request, response FROM raw_traces WHERE tags['run_id'] = 'run-02')
+FROM (SELECT DISTINCT * EXCLUDE (tags, assessments) FROM raw_traces WHERE tags['run_id'] = 'run-02')
 """
 
 EXTRACT_QUESTIONS = _reading(

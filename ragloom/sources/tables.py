@@ -51,6 +51,12 @@ class Table:
         self.path = path
         self._partition_by = partition_by
 
+    @property
+    def partition_by(self) -> str | None:
+        """The column that the table is partitioned by, or will be once it is written."""
+        current = self.version()
+        return current.partition_by if current else self._partition_by
+
     def version(self, number: int | None = None) -> Version | None:
         """The given or else the latest version; None if there is none."""
         name = "*" if number is None else f"{number:012d}"
@@ -101,15 +107,19 @@ class Table:
         wanted = (F.col(_PARTITION) == _folder_name(F.lit(value))) & (F.col(version.partition_by) == value)
         return self._scan(version, version.folders).where(wanted).drop(_PARTITION)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write ``rows`` without publishing them. They must have the table's columns, if it exists."""
+    def draft(self, rows: DataFrame, *, grouped: bool = False) -> Draft:
+        """Write ``rows`` without publishing them. They must have the table's columns, if it exists.
+
+        Say ``grouped`` if they come partition by partition already, which saves a partitioned table its shuffle.
+        """
         version = self.version() or self._unpublished(rows.schema.toNullable())
         rows = _conform(rows, StructType.fromJson(version.schema))
         folder = f"write={uuid4().hex}"
         if version.partition_by:
-            # Rebalancing gives a small partition one file, and splits a hot one over many tasks.
             keyed = rows.withColumn(_PARTITION, _folder_name(F.col(version.partition_by)))
-            parquet.writer(keyed.hint("rebalance", _PARTITION)).partitionBy(_PARTITION).save(self._locate(folder))
+            # Rebalancing gives a small partition one file, and splits a hot one over many tasks.
+            keyed = keyed if grouped else keyed.hint("rebalance", _PARTITION)
+            parquet.writer(keyed).partitionBy(_PARTITION).save(self._locate(folder))
         else:
             parquet.writer(rows).save(self._locate(folder))
         return Draft(folder, self._scan(version, [folder]).drop(_PARTITION))

@@ -5,8 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.operators import messages
 from ragloom.operators.joins import skew_safe_join
-from ragloom.sources.tables import Warehouse
+from ragloom.sources.tables import Version, Warehouse
 from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, start, start_upserts
+from ragloom.validation import require_at_least
+
+_EVENTS_VERSION = "events_version"
 
 
 class LiveMessages:
@@ -31,33 +34,52 @@ class LiveMessages:
 class LiveThreads:
     """Every thread's messages and its summary, from a stream of the agent's log.
 
-    A late event can move a whole request within its thread, so a summary has to be worked out from the thread's
-    messages. They are rows of a table and not one value of the stream's state, so a thread may be of any length.
+    Messages are rows of a table and not one value of the stream's state, so a thread may be of any length. A late
+    event can move a whole request within its thread, so a summary has to be worked out from all of the thread's
+    messages. To spare a hot thread that work in every batch, summaries are stored only every ``summarize_every``
+    batches, and a reader works out those of the threads that were touched since.
     """
 
-    def __init__(self, warehouse: Warehouse, table: str = "live_threads", events_table: str = "thread_events"):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: str = "live_threads",
+        events_table: str = "thread_events",
+        summarize_every: int = 16,
+    ):
+        require_at_least(1, summarize_every=summarize_every)
         self._summaries = KeyedTable(warehouse.table(table), ["thread_id"])
         self._events = warehouse.table(events_table)
+        self._summarize_every = summarize_every
 
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
-        """Store each event once, and summarise the threads that a batch touches anew."""
+        """Store each event once. The stream's state holds the keys of those that it has seen."""
         threaded = messages.thread_events(events)
         self._events.create(threaded.schema.toNullable().toDDL())
         self._summaries.create(messages.thread_summaries(self._events.read()))
-        return start(threaded, self._summaries.table, self._update, options)
+        return start(threaded, self._events, self._store, options)
 
     def read(self) -> DataFrame:
         """The current result of ``messages.thread_summaries``."""
-        return self._summaries.read()
+        touched = self._touched_threads()
+        return self._summaries.read().join(touched, "thread_id", "left_anti").unionByName(self._summarize(touched))
 
     def histories(self) -> DataFrame:
         """The current result of ``messages.thread_histories``."""
         return messages.thread_histories(self._events.read())
 
-    def _update(self, batch: Batch) -> None:
-        arrived = self._events.draft(batch.rows)
-        if not batch.is_in(self._events):
-            self._events.append(arrived, batch.receipt)
-        touched = arrived.rows.select("thread_id").distinct()
-        their_events = skew_safe_join(self._events.read(), touched, "thread_id", "left_semi")
-        self._summaries.upsert(messages.thread_summaries(their_events), batch)
+    def _store(self, batch: Batch) -> None:
+        self._events.append(batch.rows, batch.receipt)
+        newest = self._events.version().number
+        if newest - self._summarized().number >= self._summarize_every:
+            self._summaries.upsert(self._summarize(self._touched_threads()), {_EVENTS_VERSION: newest})
+
+    def _summarized(self) -> Version:
+        """The version of the events that the stored summaries reflect. The first version has no events."""
+        return self._events.version(self._summaries.table.note(_EVENTS_VERSION) or 1)
+
+    def _touched_threads(self) -> DataFrame:
+        return self._events.written_since(self._summarized()).select("thread_id").distinct()
+
+    def _summarize(self, threads: DataFrame) -> DataFrame:
+        return messages.thread_summaries(skew_safe_join(self._events.read(), threads, "thread_id", "left_semi"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.functions.packing import ChunkSettings
-from ragloom.models.embedding import Embedder
+from ragloom.functions.text import digest, is_blank
+from ragloom.models.embedding import Embedder, embed
 from ragloom.operators import chunking, indexing
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
 from ragloom.sources.tables import Warehouse
@@ -27,7 +28,8 @@ class LiveChunks:
         self, documents: DataFrame, options: StreamOptions, settings: ChunkSettings = ChunkSettings()
     ) -> StreamingQuery:
         """Chunk the winning text of each page that a batch touches."""
-        return start_upserts(chunking.chunk_pages(chunking.current_documents(documents), settings), self._pages, options)
+        pages = chunking.chunk_pages(chunking.current_documents(documents), settings)
+        return start_upserts(pages, self._pages, options)
 
     def read(self) -> DataFrame:
         """``id, url, chunk_no, content`` of the current chunks."""
@@ -42,31 +44,38 @@ class LiveIndex:
     """A vector index that follows the chunk table's change feed.
 
     The stream's state holds each id's newest change, deletes included, so a late and older change does nothing.
+    To tell which contents are new, a batch reads only the ids and content digests of the index.
     """
 
     def __init__(self, warehouse: Warehouse, model: Embedder, table: str = "live_index"):
-        self._index = KeyedTable(warehouse.table(table), ["id"])
+        self._index = KeyedTable(warehouse.table(table), ["id"], sticky=["embedding"])
         self._model = model
 
     def build(self, chunks: DataFrame) -> None:
         """Index the chunks that the feed starts from, unless the index has been started already."""
         if not self._index.table.has_rows():
-            self._index.upsert(indexing.with_embeddings(chunks.withColumn("deleted", F.lit(False)), self._model))
+            rows = chunks.withColumns({"deleted": F.lit(False), "digest": digest(F.col("content"))})
+            self._index.upsert(indexing.with_embeddings(rows, self._model))
 
     def start(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Merge each batch into the index. A row whose content is unchanged keeps its embedding."""
+        content = F.when(~F.col("deleted"), F.col("content"))
         decided = indexing.deciding_changes(changes).drop("commit_version")
-        decided = decided.withColumn("content", F.when(~F.col("deleted"), F.col("content")))
+        decided = decided.withColumns({"content": content, "digest": digest(content)})
         self._index.create(indexing.with_embeddings(decided, self._model))
         return start(decided, self._index.table, self._merge, options, "update")
 
     def read(self) -> DataFrame:
         """``id, retriever, url, content, embedding`` of the current index."""
-        return self._index.read().where(~F.col("deleted")).drop("deleted")
+        embedding = F.when(~is_blank(F.col("content")), F.col("embedding")).alias("embedding")
+        return self._index.read().where(~F.col("deleted")).select("id", *indexing.CHUNK_VALUES, embedding)
 
     def _merge(self, batch: Batch) -> None:
         with batch.cached() as changed:
-            self._index.upsert(indexing.synced(changed, self._index.read(keys_of=changed), self._model), batch)
+            stored = self._index.read(keys_of=changed).select("id", F.col("digest").alias("stored_digest"))
+            new_content = F.when(~F.col("digest").eqNullSafe(F.col("stored_digest")), F.col("content"))
+            rows = changed.join(stored, "id", "left").withColumn("embedding", embed(new_content, self._model))
+            self._index.upsert(rows.drop("stored_digest"), batch.receipt)
 
 
 class LiveHits:

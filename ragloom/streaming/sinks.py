@@ -4,14 +4,15 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ragloom.sources.tables import Table
+from ragloom.sources.tables import Notes, Table
 from ragloom.validation import require_names
 
 _REVISION = "_revision"
+_ANY_PARTITIONS = 2**31 - 1
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -52,35 +53,39 @@ class Batch:
     @contextmanager
     def cached(self) -> Iterator[DataFrame]:
         """The rows, computed once for a block that reads them several times."""
+        # Spark cannot join a cached plan with itself while it claims a sort order. Coalescing drops that claim.
+        rows = self.rows.coalesce(_ANY_PARTITIONS).persist()
         try:
-            yield self.rows.persist()
+            yield rows
         finally:
-            self.rows.unpersist()
+            rows.unpersist()
 
 
 class KeyedTable:
     """A stored table with one current row per key.
 
-    A batch appends only the rows that changed, and readers take each key's latest row. After
-    ``compact_after`` appends the superseded rows are left behind, which spreads that cost over as many batches.
+    A batch appends only the rows that changed, and readers take each key's latest row. A null in one of the
+    ``sticky`` columns leaves the earlier value in place. After ``compact_after`` appends the superseded rows are
+    left behind, which spreads the cost of a rewrite over as many batches.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 64):
+    def __init__(self, table: Table, keys: Sequence[str], sticky: Sequence[str] = (), compact_after: int = 64):
         self.table = table
         self._keys = list(keys)
+        self._sticky = sticky
         self._compact_after = compact_after
 
     def create(self, like: DataFrame) -> None:
         """Create the table with the columns of ``like``, unless it exists."""
         self.table.create(like.schema.toNullable().add(_REVISION, "long").toDDL())
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows``, which have distinct keys, the current rows of those keys."""
         self.create(rows)
         version = self.table.version()
         if len(version.folders) >= self._compact_after:
             self.table.replace(self._latest(self.table.read(version)), only=version)
-        self.table.append(rows.withColumn(_REVISION, F.lit(version.number).cast("long")), batch and batch.receipt)
+        self.table.append(rows.withColumn(_REVISION, F.lit(version.number).cast("long")), notes)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the non-null keys that occur in ``keys_of``."""
@@ -89,8 +94,13 @@ class KeyedTable:
         return self._latest(wanted).select(stored.columns).drop(_REVISION)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in rows.columns if name not in self._keys])
-        return rows.groupBy(self._keys).agg(F.max_by(values, _REVISION).alias("_row")).select(*self._keys, "_row.*")
+        """One aggregate per column, so that a reader scans only the columns that it uses."""
+
+        def latest(name: str) -> Column:
+            revision = F.when(F.isnotnull(name), F.col(_REVISION)) if name in self._sticky else _REVISION
+            return F.max_by(name, revision).alias(name)
+
+        return rows.groupBy(self._keys).agg(*[latest(name) for name in rows.columns if name not in self._keys])
 
 
 def start(
@@ -121,4 +131,4 @@ def start(
 def start_upserts(updates: DataFrame, target: KeyedTable, options: StreamOptions) -> StreamingQuery:
     """Keep a keyed table equal to a streaming aggregation, writing only the keys that each batch touched."""
     target.create(updates)
-    return start(updates, target.table, lambda batch: target.upsert(batch.rows, batch), options, "update")
+    return start(updates, target.table, lambda batch: target.upsert(batch.rows, batch.receipt), options, "update")

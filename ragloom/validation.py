@@ -19,6 +19,7 @@ def require_at_least(minimum: int, **numbers: int) -> None:
 
 def require_identifier(name: str | None) -> str:
     """Return the name if it is safe as a folder name and in SQL, and refuse it otherwise."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name or ""):
+    require_names(name=name)
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"a name must be a letter followed by letters, digits or underscores, not {name!r}")
     return name

@@ -121,6 +121,14 @@ def test_a_stored_cell_index_is_exact_when_all_cells_are_probed(warehouse, frame
     assert stored.search(questions, probes=1).count() == len(exact)
 
 
+def test_copies_of_a_vector_are_not_all_scored(frame):
+    index, questions = frame(INDEX, random_rows(900, 1)), frame(QUESTIONS, random_rows(20, 2))
+    divided, limits = cells.CellIndex.build(index, 4), topk.SearchLimits(tile_items=100)
+    assert divided._contenders(5, limits).count() == 900 - 300 + 5
+    exact = tuples(nearest_chunks(questions, index, dimensions=4, within=None))
+    assert_same_rows(divided.search(questions, probes=30, limits=limits), exact)
+
+
 def test_retrieve_top_k_approx(spark, folder):
     chunks, questions = usable(folder, "chunk_index", "id"), usable(folder, "eval_questions", "question_id")
     hits = defaultdict(dict)

@@ -159,9 +159,14 @@ def test_messages(warehouse, deliver, options):
     assert tuples(live.read(), "seq", "content") == [(2, "original"), (5, "x"), (6, "x")]
 
 
-def test_threads(warehouse, deliver, options, crashing):
-    live = LiveThreads(warehouse)
-    first = [event("a", 0, "m", "from a", day=5), event("b", 0, "m", "from b", day=6), event("c", 0, "m", "own", thread=None)]
+@pytest.mark.parametrize("summarize_every", [1, 16])
+def test_threads(warehouse, deliver, options, crashing, summarize_every):
+    live = LiveThreads(warehouse, summarize_every=summarize_every)
+    first = [
+        event("a", 0, "m", "from a", day=5),
+        event("b", 0, "m", "from b", day=6),
+        event("c", 0, "m", "own", thread=None),
+    ]
     events = deliver("agent_events", first)
     crashing(lambda: live.start(events, options))
     assert tuples(live.read(), "thread_id", "first_content") == [("c", "own"), ("thread", "from b")]
