@@ -25,7 +25,8 @@ MAX_CELLS = 4096
 
 _SEED_ROWS_PER_CELL = 32
 _LEAST_SEED_ROWS = 8192
-_SEED_ITERATIONS = 50
+_SEED_CANDIDATES = 6
+_SEED_ITERATIONS = 30
 # Refinement ends when at most this share of the rows is nearer to another cell's mean than to its own.
 _SETTLED = 0.03
 # Vectors are added up as integers at this scale, because a sum of doubles depends on its order.
@@ -211,14 +212,19 @@ def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarr
 
 
 def _seed_centres(points: np.ndarray, n_cells: int) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's iterations on the sample."""
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's iterations on the sample."""
+
+    def gaps_to(rows: Sequence[int]) -> np.ndarray:
+        return (1 - _ROUNDING_NOISE - points[rows] @ points.T).clip(0)
+
     random = np.random.default_rng(0)
-    picked, gaps = [0], np.full(len(points), np.inf)
-    while len(picked) < n_cells:
-        gaps = np.minimum(gaps, (1 - _ROUNDING_NOISE - points @ points[picked[-1]]).clip(0))
-        if not gaps.any():
-            break
-        picked.append(random.choice(len(points), p=gaps / gaps.sum()))
+    picked, (gaps,) = [0], gaps_to([0])
+    while len(picked) < n_cells and gaps.any():
+        candidates = random.choice(len(points), _SEED_CANDIDATES, p=gaps / gaps.sum())
+        remaining = np.minimum(gaps, gaps_to(candidates))
+        best = remaining.sum(axis=1).argmin()
+        picked.append(candidates[best])
+        gaps = remaining[best]
     centres = points[picked]
     for _ in range(_SEED_ITERATIONS):
         cell = _nearest(points, centres)

@@ -23,8 +23,16 @@ _RULES = {
     "production_traces": ([], [], True),
     "review_queue": ([], [], True),
     "golden_set": (["inputs", "expectations"], ["inputs"], True),
-    "eval_questions": (["request", "expected_response", "retriever", "source_url", "embedding"], ["question_id"], False),
-    "agent_events": (["conversation_id", "message_id", "role", "content", "custom_inputs"], ["request_id", "seq"], True),
+    "eval_questions": (
+        ["request", "expected_response", "retriever", "source_url", "embedding"],
+        ["question_id"],
+        False,
+    ),
+    "agent_events": (
+        ["conversation_id", "message_id", "role", "content", "custom_inputs"],
+        ["request_id", "seq"],
+        True,
+    ),
 }
 
 

@@ -39,7 +39,8 @@ def at(day: int, hour: int = 0, minute: int = 0) -> datetime:
 def arrow_table(columns: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     """Dicts or tuples as an Arrow table with the given DDL columns, all of them nullable."""
     schema = to_arrow_schema(StructType.fromDDL(columns).toNullable())
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def frame_of(spark: SparkSession, columns: str, rows: Iterable[Mapping | tuple]) -> DataFrame:

@@ -40,7 +40,8 @@ def test_tools_run_in_order_and_their_errors_go_back_to_the_model(frame):
 
 
 def test_a_supervisor_hands_over_and_has_the_last_word(frame, table):
-    retriever = KeywordRetriever.over(table("doc_chunks", [(1, "r", None, "ships sail"), (2, "r", None, "x")]), num_results=1)
+    chunks = table("doc_chunks", [(1, "r", None, "ships sail"), (2, "r", None, "x")])
+    retriever = KeywordRetriever.over(chunks, num_results=1)
     model = ChatModel(offline.keyword_agent)
     team = supervised(Agent("lead", model), [Agent("research", model, [RetrieverTool(retriever)]), signing("idle")])
     [row] = run_agents(frame("question string", [("Ships?",)]), team).collect()
@@ -64,7 +65,9 @@ def test_a_team_that_cannot_work_is_refused(frame):
             run_agents(frame("question string", []), team)
 
 
-@pytest.mark.parametrize(("query", "calls_per_tool"), [(prediction.batch_tool_loop, 1), (prediction.supervised_tool_loop, 2)])
+@pytest.mark.parametrize(
+    ("query", "calls_per_tool"), [(prediction.batch_tool_loop, 1), (prediction.supervised_tool_loop, 2)]
+)
 def test_every_golden_question_is_answered_from_the_corpus(spark, folder, query, calls_per_tool):
     questions = {(row["inputs"] or {}).get("question") for row in read_rows(folder, "golden_set")} - {None}
     openings = tuple(row["content"].partition(". ")[0] for row in read_rows(folder, "doc_chunks") if row["content"])

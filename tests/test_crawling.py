@@ -38,7 +38,8 @@ def site(table):
 
     def build(pages):
         rows = [("https://a/sitemap.xml", 1, 200, "application/xml", sitemap(*pages))]
-        rows += [(url, 1, 200 if text else 404, "text/html", f"<main>{text}</main>".encode()) for url, text in pages.items()]
+        for url, text in pages.items():
+            rows.append((url, 1, 200 if text else 404, "text/html", f"<main>{text}</main>".encode()))
         return corpus.Crawl("https://a/sitemap.xml", RecordedTransport(table("web_responses", rows)), Selector("main"))
 
     return build
@@ -168,7 +169,8 @@ def test_ingest_loss_report(spark, folder, responses):
 
 
 def test_refresh_documents(spark, folder, responses):
-    fresh, stored = brute_force.crawled_documents(responses), brute_force.stored_documents(read_rows(folder, "raw_docs"))
+    fresh = brute_force.crawled_documents(responses)
+    stored = brute_force.stored_documents(read_rows(folder, "raw_docs"))
     changes = dict.fromkeys(stored, "removed") | dict.fromkeys(fresh, "new")
     changes |= {url: "unchanged" if fresh[url] == stored[url] else "changed" for url in fresh.keys() & stored.keys()}
     expected = [(url, change, fresh.get(url)) for url, change in changes.items()]

@@ -125,7 +125,8 @@ def test_curation_resumes_and_still_accounts_for_its_candidates(warehouse, table
 
 
 def test_a_replay_carries_reviews_over_until_the_threshold(table):
-    queue = table("review_queue", [("a", "kim", f"day {day}", at(day, 12), "merged") for day in (1, 2, 4, 4, 5, 6, 9, 20)])
+    days = (1, 2, 4, 4, 5, 6, 9, 20)
+    queue = table("review_queue", [("a", "kim", f"day {day}", at(day, 12), "merged") for day in days])
     merges = [(day.day, count, answer) for _, day, count, answer in tuples(reviews.replay_merges(queue, 3))]
     assert merges == [(5, 4, "day 4"), (10, 3, "day 9")]
 

@@ -64,7 +64,8 @@ def test_empty_names_are_refused_before_any_work(warehouse, options):
 
 
 def test_scoring_a_run_again_replaces_only_that_run(warehouse, table):
-    traces = [judged_trace(trace, response="apples", run_id=run) for trace, run in (("a", "v1"), ("b", "v2"), ("c", "v2"))]
+    runs = {"a": "v1", "b": "v2", "c": "v2"}
+    traces = [judged_trace(trace, response="apples", run_id=run) for trace, run in runs.items()]
     spans = table("trace_spans", [retriever_span(trace, 0, "apples", "apples", "pears") for trace in "abc"])
     evaluation.score_recorded_runs(warehouse, table("raw_traces", traces), spans)
     results = evaluation.score_recorded_runs(warehouse, table("raw_traces", traces[1:2]), spans.limit(0))
@@ -81,9 +82,11 @@ def test_scoring_a_run_again_replaces_only_that_run(warehouse, table):
 
 def test_a_model_can_judge_relevance(table):
     def judge(request):
-        return {"yes": "[[relevant]]", "no": "[[not_relevant]]", "vague": "?"}[request.messages[1]["content"].split()[-1]]
+        passage = request.messages[1]["content"].split()[-1]
+        return {"yes": "[[relevant]]", "no": "[[not_relevant]]", "vague": "?"}[passage]
 
-    rows = [retriever_span("t", 0, "q", "yes", "no", None, "vague"), retriever_span("t", 1, "q", "crash"), retriever_span("t", 2, "q")]
+    results = [["yes", "no", None, "vague"], ["crash"], []]
+    rows = [retriever_span("t", span_no, "q", *passages) for span_no, passages in enumerate(results)]
     judged = judging.span_relevance(table("trace_spans", rows), judging.ModelRelevanceJudge(ChatModel(judge)))
     assert tuples(judged.drop("trace_id")) == [
         (0, 3, 1, 1 / 3, "the reply holds no label"),
@@ -95,12 +98,13 @@ def test_a_model_can_judge_relevance(table):
 
 def test_a_model_can_judge_groundedness(table):
     def judge(request):
-        return "[[grounded]]" if request.messages[1]["content"] == "Context: a\n\nb\n\nAnswer: ab" else "[[not_grounded]]"
+        sees_both = request.messages[1]["content"] == "Context: a\n\nb\n\nAnswer: ab"
+        return "[[grounded]]" if sees_both else "[[not_grounded]]"
 
     answers = {"both": "ab", "empty": "ab", "long": "ab", "silent": None, "no retrieval": "ab"}
     traces = table("raw_traces", [judged_trace(trace, response=answer) for trace, answer in answers.items()])
-    retrieved = [("both", 0, "q", "b"), ("both", 1, "q", "a", "b"), ("empty", 0, "q"), ("long", 0, "q", "x" * 11), ("silent", 0, "q")]
-    spans = table("trace_spans", [retriever_span(*span) for span in retrieved])
+    retrieved = [("both", ["b"]), ("both", ["a", "b"]), ("empty", []), ("long", ["x" * 11]), ("silent", [])]
+    spans = table("trace_spans", [retriever_span(trace, n, "q", *found) for n, (trace, found) in enumerate(retrieved)])
     judged = judging.trace_groundedness(traces, spans, judging.ModelGroundednessJudge(ChatModel(judge), 10))
     assert tuples(judged) == [
         ("both", True, None),

@@ -45,9 +45,9 @@ def test_a_much_reviewed_trace_is_reduced_first_and_marked_in_parts(lopsided):
 def test_numbering_spreads_a_hot_group_and_leaves_no_gaps(lopsided, monkeypatch):
     frozen, freeze = [], numbering._freeze_ranges
     monkeypatch.setattr(numbering, "_freeze_ranges", lambda rows: frozen.append(freeze(rows)) or frozen[-1])
-    numbered = tuples(numbering.number_within_groups(lopsided, "trace_id", ["text"], "place"), "trace_id", "text", "place")
+    numbered = numbering.number_within_groups(lopsided, "trace_id", ["text"], "place")
     seen = Counter()
-    for group, _, place in numbered:
+    for group, _, place in tuples(numbered, "trace_id", "text", "place"):
         assert place == seen[group]
         seen[group] += 1
     assert seen.total() == 30_000 and max(count for _, count in tuples(frozen[0].groupBy("_range").count())) < 6_000

@@ -110,7 +110,8 @@ def test_a_change_feed_can_be_applied_twice(warehouse, table):
         (3, "update_postimage", 2, None),
         (3, "update_preimage", 9, "ignored"),
     ]
-    changes = table("chunk_changes", [(key, "r", None, text, kind, version, at(1)) for key, kind, version, text in feed])
+    rows = [(key, "r", None, text, kind, version, at(1)) for key, kind, version, text in feed]
+    changes = table("chunk_changes", rows)
     for _ in range(2):
         merged = jobs.apply_change_feed(warehouse, changes)
         assert tuples(merged, "id", "content", "commit_version") == [(1, "back", 5), (3, None, 2)]

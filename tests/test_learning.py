@@ -21,7 +21,8 @@ def traces(folder):
 
 
 def recorded_label(trace, name, label, result_no=None):
-    replies = [it["reply"] for it in trace["assessments"] or () if it["name"] == name and result_no in (None, it["result_no"])]
+    named = [entry for entry in trace["assessments"] or () if entry["name"] == name]
+    replies = [entry["reply"] for entry in named if result_no in (None, entry["result_no"])]
     found = re.search(rf"\[\[(not_)?{label}\]\]", replies and replies[-1] or "")
     return found and not found[1]
 
@@ -31,7 +32,8 @@ def is_held_out(trace_id):
 
 
 def balanced_accuracy(rows):
-    return mean(mean(row.predicted == label for row in rows if row.held_out and row.label is label) for label in (True, False))
+    held_out = [row for row in rows if row.held_out]
+    return mean(mean(row.predicted == label for row in held_out if row.label is label) for label in (True, False))
 
 
 def test_learn_tool_requirements(spark, folder, traces):
@@ -69,8 +71,8 @@ def test_learn_relevance_judge(spark, folder, traces):
 def test_held_out_labels_change_the_report_but_not_the_stored_model(warehouse, table):
     def examples(held_out_branch):
         # Made-up requests. Ids that end in 0 are held out.
-        rows = [(f"{n}{end}", 0, "OK", text, None, [("branch", branch)]) for n in range(20) for end, text, branch in (
-            ("a", "my invoice", "billing"), ("b", "find pages", "search"), ("0", "find it", held_out_branch))]
+        kinds = [("a", "my invoice", "billing"), ("b", "find pages", "search"), ("0", "find it", held_out_branch)]
+        rows = [(f"{n}{end}", 0, "OK", text, None, [("branch", tag)]) for n in range(20) for end, text, tag in kinds]
         return task.examples(table("raw_traces", rows))
 
     task = Router(BRANCHES)

@@ -21,7 +21,7 @@ def read_all(frame, reader, raws):
 
 def test_questions(frame):
     expected = WITHOUT_MESSAGES | {
-        '[{"role":"system","content":"s"},{"role":"user","content":" a "},{"role":"user","content":"b"}]': ("list", "a"),
+        '[{"role":"system"},{"role":"user","content":" a "},{"role":"user","content":"b"}]': ("list", "a"),
         '{"input":[{"role":"user","content":[{"text":"a"},3,{},["x"],{"text":"b"}]}]}': ("input", "a  b"),
         '{"input":[],"messages":[{"role":"user","content":"m"}]}': ("messages", "m"),
         '{"messages":[{"role":"user","content":"m"}],"input":["x",{"role":"user","content":"i"}]}': ("input", "i"),
@@ -60,7 +60,12 @@ def test_messages(frame):
 
 
 def test_flattening_says_why_it_drops_a_trace(table):
-    rows = [("a", 1, "OK", "q", "r"), ("b", 1, "OK", "null", "r"), ("c", 1, "OK", "q", ""), ("d", 2**62, "OK", "q", "r")]
+    rows = [
+        ("a", 1, "OK", "q", "r"),
+        ("b", 1, "OK", "null", "r"),
+        ("c", 1, "OK", "q", ""),
+        ("d", 2**62, "OK", "q", "r"),
+    ]
     flat = traces.flatten(table("raw_traces", rows * 2))
     assert tuples(traces.complete(flat), "trace_id") == [("a",)]
     assert tuples(traces.dropped(flat)) == [("b", "no_question"), ("c", "no_response"), ("d", "no_time")]

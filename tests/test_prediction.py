@@ -13,7 +13,8 @@ def test_the_model_gets_one_user_message_the_context_and_its_settings(warehouse,
     def describe(request):
         return repr((request.messages, request.context, request.max_tokens, request.temperature))
 
-    index = table("chunk_index", [(1, "r", None, "far", [0.0, 1]), (2, "r", None, "near", [1.0, 0]), (3, "r", None, None, [1.0, 0])])
+    chunks = [("far", [0.0, 1]), ("near", [1.0, 0]), (None, [1.0, 0])]
+    index = table("chunk_index", [(key, "r", None, *chunk) for key, chunk in enumerate(chunks)])
     questions = table("eval_questions", [(1, "Why?", None, "r", None, [1.0, 0])])
     stored = prediction.predict_with_context(warehouse, questions, index, ChatModel(describe), dimensions=2)
     assert stored.first().answer == repr(([{"role": "user", "content": "Why?"}], ["near", "far"], 512, 0.01))
@@ -27,7 +28,8 @@ def test_a_failed_call_fails_only_its_row(warehouse, frame, threads):
     rows = frame("id int, text string", enumerate(["fine", "crash", "number", "surrogate", None]))
     stored = prediction.ask_column(warehouse, rows, ChatModel(moody, threads=threads), key="id", text="text")
     outcomes = [(answer, error and error.partition(":")[0]) for _, _, answer, error in tuples(stored)]
-    assert outcomes == [("ok", None), (None, "KeyError"), (None, "TypeError"), (None, "UnicodeEncodeError"), (None, None)]
+    failures = [(None, error) for error in ("KeyError", "TypeError", "UnicodeEncodeError")]
+    assert outcomes == [("ok", None), *failures, (None, None)]
 
 
 def test_after_a_stop_only_the_missing_answers_are_asked_for(spark, warehouse, stop_before):
@@ -67,7 +69,12 @@ def test_a_chain_stops_at_a_failed_stage_and_asks_each_model_once(frame):
         "second": ChatModel(lambda request: f"saw {len(request.messages)}"),
     }
     chain = operators.run_stages(frame("question string", [("",), ("q",)]), stages)
-    replies = [(question, stage, text, bool(error)) for question, number, stage, _, text, error in tuples(chain) if number]
-    assert replies == [("", "first", None, True), ("", "second", None, True), ("q", "first", "1", False), ("q", "second", "saw 2", False)]
+    replies = tuples(chain.where("message_no > 0").select("question", "stage", "content", F.isnotnull("error")))
+    assert replies == [
+        ("", "first", None, True),
+        ("", "second", None, True),
+        ("q", "first", "1", False),
+        ("q", "second", "saw 2", False),
+    ]
     plan = final_plan(chain)
     assert plan.count("ArrowEvalPython") == 2 and "Exchange" not in plan

@@ -24,7 +24,8 @@ def unit(vector):
 
 def usable(folder, name, key):
     """``key -> (retriever, unit vector)`` of a table's usable rows."""
-    rows = [row for row in read_rows(folder, name) if len(row["embedding"] or ()) == 64 and None not in row["embedding"]]
+    rows = [row for row in read_rows(folder, name) if len(row["embedding"] or ()) == 64]
+    rows = [row for row in rows if None not in row["embedding"]]
     rows = [row for row in rows if all(map(math.isfinite, row["embedding"])) and any(row["embedding"])]
     return {row[key]: (row["retriever"], unit(row["embedding"])) for row in rows}
 
@@ -106,7 +107,8 @@ def test_cells_settle_on_all_rows_whatever_their_order(frame, monkeypatch):
     rows = random_rows(2000, 3)
     index = frame(INDEX, rows)
     trained = cells.train_cells(index, 4, 6)
-    np.testing.assert_array_equal(trained.centres, cells.train_cells(frame(INDEX, rows[::-1]).coalesce(3), 4, 6).centres)
+    reordered = frame(INDEX, rows[::-1]).coalesce(3)
+    np.testing.assert_array_equal(trained.centres, cells.train_cells(reordered, 4, 6).centres)
     vectors, cell, distance = map(np.array, zip(*tuples(trained.assign(index), "embedding", "cell", "distance")))
     assert_good_cells(np.array([unit(vector) for vector in vectors]), cell, distance)
 
@@ -196,8 +198,10 @@ def test_retrieve_by_text_finds_the_source_page(spark, folder):
 
 @pytest.mark.parametrize("kind", ["vector", "keyword"])
 def test_retrievers_answer_every_query_even_a_blank_one(table, frame, kind):
-    chunks = table("doc_chunks", [(1, "a", None, "upload quota"), (2, "b", None, "ships"), (3, "a", None, " "), (4, "a")])
+    contents = {1: "upload quota", 2: "ships", 3: " ", 4: None}
+    chunks = table("doc_chunks", [(key, f"retriever {key}", None, content) for key, content in contents.items()])
     retriever = VectorRetriever.over(chunks, HashingEmbedder()) if kind == "vector" else KeywordRetriever.over(chunks)
     hits = tuples(retriever(frame("query string", [("Ships?",), ("",)])), "query", "rank", "id", "content")
-    assert sorted((query, key) for query, _, key, _ in hits) == [(query, key) for query in ("", "Ships?") for key in (1, 2, 3)]
+    for asked in ("", "Ships?"):
+        assert sorted(key for query, _, key, _ in hits if query == asked) == [1, 2, 3]
     assert ("Ships?", 1, 2, "ships") in hits

@@ -59,8 +59,9 @@ def crashing(monkeypatch):
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, folder, options):
     sizes = []
-    writer = replay(spark, folder, "review_queue", batches=4).writeStream.option("checkpointLocation", options.checkpoint)
-    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).trigger(availableNow=True).start().awaitTermination()
+    stream = replay(spark, folder, "review_queue", batches=4)
+    writer = stream.writeStream.option("checkpointLocation", options.checkpoint).trigger(availableNow=True)
+    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).start().awaitTermination()
     assert len(sizes) == 4 and sum(sizes) == len(read_rows(folder, "review_queue"))
 
 
@@ -75,7 +76,7 @@ def test_consensus(warehouse, deliver, options, crashing):
     live = LiveConsensus(warehouse)
     live.start(deliver("review_queue", []), options, 2).awaitTermination()
     assert tuples(live.read()) == []
-    queue = deliver("review_queue", [("a", "kim", "newest", at(20), "pending")] * 2 + [("b", "kim", "x", at(20), "pending")])
+    queue = deliver("review_queue", [(trace, "kim", "newest", at(20), "pending") for trace in "aab"])
     crashing(lambda: live.start(queue, options, 2))
     live.start(deliver("review_queue", [("a", "lee", "late", at(1), "pending")]), options, 2).awaitTermination()
     assert tuples(live.read()) == [("a", "newest", "kim", at(20), 3)]
@@ -100,7 +101,8 @@ def test_chunks(warehouse, deliver, options):
 
 def test_index(warehouse, table, deliver, options, crashing):
     def changes(*rows):
-        return deliver("chunk_changes", [(key, "moved", None, text, kind, version, at(1)) for key, text, kind, version in rows])
+        moved = [(key, "moved", None, text, kind, version, at(1)) for key, text, kind, version in rows]
+        return deliver("chunk_changes", moved)
 
     chunks = table("doc_chunks", [(1, "r", None, "same"), (2, "r", None, "old"), (3, "r", None, "gone")])
     LiveIndex(warehouse, strict_model("same", "old", "gone")).build(chunks)
@@ -118,7 +120,8 @@ def test_index(warehouse, table, deliver, options, crashing):
 
 
 def test_hits(warehouse, table, deliver, options, crashing):
-    live, index = LiveHits(warehouse), table("chunk_index", [(1, "r", None, "x", [1.0, 0]), (2, "r", None, "y", [0.0, 1])])
+    live = LiveHits(warehouse)
+    index = table("chunk_index", [(1, "r", None, "x", [1.0, 0]), (2, "r", None, "y", [0.0, 1])])
 
     def start(questions):
         return live.start(questions, index, options, dimensions=2, k=1, columns=["content"])
@@ -151,7 +154,8 @@ def test_tool_failures(warehouse, deliver, options, crashing):
 
 
 def test_messages(warehouse, deliver, options):
-    live, first = LiveMessages(warehouse), [event("r", 3, "echo", "hi"), event("r", 4, "m", "again"), event("r", 5, None, "x")]
+    live = LiveMessages(warehouse)
+    first = [event("r", 3, "echo", "hi"), event("r", 4, "m", "again"), event("r", 5, None, "x")]
     live.start(deliver("agent_events", first), options).awaitTermination()
     assert live.read().count() == 3
     late = [event("r", 9, "echo", "hi", kind=INPUT), event("r", 2, "m", "original"), event("r", 6, None, "x")]

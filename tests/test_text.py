@@ -52,7 +52,8 @@ def test_search_terms(spark):
 
 def test_the_first_label_decides(frame):
     replies = ["x [[yes]] [[not_yes]]", "[[not_yes]] [[yes]]", "[[Yes]] [yes]", "", None]
-    assert applied(frame, lambda reply: text.first_label(reply, "yes", "not_yes"), replies) == [True, False] + [None] * 3
+    labels = applied(frame, lambda reply: text.first_label(reply, "yes", "not_yes"), replies)
+    assert labels == [True, False, None, None, None]
 
 
 def test_hosts(frame):

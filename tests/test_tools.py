@@ -28,9 +28,11 @@ def test_calls_are_sorted_and_counted(warehouse, table):
     judged = [judged_trace(trace, required) for trace, (required, _, _) in CASES.items()]
     traces = table("raw_traces", [*judged, {"request_id": "unjudged"}] * 2)
     calls = [tool_span(trace, n, *call) for trace, (_, made, _) in CASES.items() for n, call in enumerate(made)]
-    spans = table("trace_spans", [*calls, tool_span("unjudged", 0, "summarize"), tool_span("orphan", 0, "summarize")] * 2)
+    calls += [tool_span("unjudged", 0, "summarize"), tool_span("orphan", 0, "summarize")]
+    spans = table("trace_spans", calls * 2)
 
-    totals = tool_usage.match_usage(traces, spans).groupBy("trace_id").sum("n_correct", "n_incorrect", "n_failed", "n_missing")
+    matched = tool_usage.match_usage(traces, spans)
+    totals = matched.groupBy("trace_id").sum("n_correct", "n_incorrect", "n_failed", "n_missing")
     assert tuples(totals) == sorted((trace, *counts) for trace, (*_, counts) in CASES.items() if any(counts))
 
     feedback = score_tool_usage(warehouse, traces, spans)
