@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.expressions import let
 from ragloom.functions.text import word_sequence
+from ragloom.sources.scratch import materialize
 
 MAX_TERMS = 4096
 
@@ -49,48 +50,44 @@ def fit_text_model(examples: DataFrame, labels: Sequence[str], n_classes: int, *
     # The empty term never occurs. It keeps the vocabulary valid when no other term is informative.
     vocabulary = ["", *_telling_terms(examples, counts)]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
-    vectors = vectorizer.transform(examples)
+    fitted = fit_classifiers(vectorizer.transform(examples), counts, n_features=len(vocabulary), balanced=balanced)
+    return PipelineModel([vectorizer, *fitted])
 
-    @inheritable_thread_target(examples.sparkSession)
-    def fit(label: str) -> LogisticRegressionModel:
-        return fit_classifier(vectors, label, counts[label], n_features=len(vocabulary), balanced=balanced)
-
-    with ThreadPoolExecutor(len(labels)) as pool:
-        return PipelineModel([vectorizer, *pool.map(fit, labels)])
 
-
-def fit_classifier(
-    examples: DataFrame, label: str, counts: Sequence[int], *, n_features: int, balanced: bool, penalty: float = 1.0
-) -> LogisticRegressionModel:
-    """Learn ``label`` from the ``features`` vector. The model adds ``<label>_probabilities`` and ``<label>_class``.
+def fit_classifiers(
+    examples: DataFrame, counts: ClassCounts, *, n_features: int, balanced: bool, penalty: float = 1.0
+) -> list[LogisticRegressionModel]:
+    """Learn each label column from the ``features`` vector. Its model adds the column ``<label>_probabilities``.
 
     With ``balanced``, every class weighs the same however rare it is. Each class also gets one example without
     features, so that the fit is defined even for a class, or a table, that has no rows.
     """
-    n_rows = sum(counts) + len(counts)
-    weights = [n_rows / (len(counts) * (count + 1)) if balanced else 1.0 for count in counts]
+    spark, n_classes = examples.sparkSession, max(map(len, counts.values()))
     blank = array_to_vector(F.array_repeat(F.lit(0.0), n_features)).alias("features")
-    priors = examples.sparkSession.range(0, len(counts), 1, 1).select(blank, F.col("id").cast("int").alias(label))
-    # Equal examples become one weighted row, which shrinks what every iteration has to read.
-    weighted = (
-        examples.select("features", label)
-        .dropna(subset=[label])
-        .unionByName(priors)
-        .groupBy("features", label)
-        .agg((F.count("*") * F.lit(weights)[F.col(label)]).alias("weight"))
-    )
-    learner = LogisticRegression(
-        labelCol=label,
-        weightCol="weight",
-        probabilityCol=f"{label}_probabilities",
-        predictionCol=f"{label}_class",
-        rawPredictionCol=f"{label}_margins",
-        regParam=penalty / n_rows,
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=_TOLERANCE,
-    )
-    return learner.fit(weighted)
+    priors = spark.range(0, n_classes, 1, 1).select(blank, *[F.col("id").cast("int").alias(name) for name in counts])
+    # Equal examples become one counted row, which shrinks what every iteration has to read.
+    counted = materialize(examples.select(priors.columns).unionByName(priors).groupBy(priors.columns).count())
+
+    def fit(label: str) -> LogisticRegressionModel:
+        n_rows = sum(counts[label]) + n_classes
+        class_weights = [n_rows / (n_classes * (count + 1)) if balanced else 1.0 for count in counts[label]]
+        weight = F.col("count") * F.lit(class_weights)[F.col(label)]
+        learner = LogisticRegression(
+            labelCol=label,
+            weightCol="weight",
+            probabilityCol=f"{label}_probabilities",
+            predictionCol=f"{label}_class",
+            rawPredictionCol=f"{label}_margins",
+            regParam=penalty / n_rows,
+            standardization=False,
+            maxIter=_MAX_ITERATIONS,
+            tol=_TOLERANCE,
+        )
+        return learner.fit(counted.dropna(subset=[label]).withColumn("weight", weight))
+
+    with ThreadPoolExecutor(len(counts)) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(fit), label) for label in counts]
+    return [fitting.result() for fitting in fits]
 
 
 def _tallies(label: str, n_classes: int) -> Column:

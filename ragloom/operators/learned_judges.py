@@ -128,11 +128,11 @@ class ResultRelevance:
         """With so few features, a light penalty is enough."""
         names = list(_overlap_features())
         assembler = VectorAssembler(inputCols=names, outputCol="features")
-        counts = classifiers.class_counts(training, ["relevant"], 2)["relevant"]
-        classifier = classifiers.fit_classifier(
-            assembler.transform(training), "relevant", counts, n_features=len(names), balanced=True, penalty=0.01
+        counts = classifiers.class_counts(training, ["relevant"], 2)
+        fitted = classifiers.fit_classifiers(
+            assembler.transform(training), counts, n_features=len(names), balanced=True, penalty=0.01
         )
-        return PipelineModel([assembler, classifier])
+        return PipelineModel([assembler, *fitted])
 
     def predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """``trace_id, result_no, label, held_out, probability, predicted``."""

@@ -111,7 +111,7 @@ def _thread_messages(threaded: DataFrame) -> DataFrame:
     place = F.struct("started", "request_id", "seq")
     return (
         skew_safe_join(threaded, starts, request)
-        .groupBy("thread_id", "message_id", F.when(F.isnull("message_id"), place).alias("unnamed"))
+        .groupBy("message_id", "thread_id", F.when(F.isnull("message_id"), place).alias("unnamed"))
         .agg(
             F.min(place).alias("place"),
             F.max_by(F.struct("role", "content"), place).alias("last"),

@@ -27,6 +27,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# With one task per core, the files of a hot partition would be packed into a single one.
+_SCAN_TASKS_PER_CORE = 4
+
 _STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -48,7 +51,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare_session(spark: SparkSession) -> SparkSession:
     """Apply ``RUNTIME_SETTINGS`` and send this package to the executors. Repeated calls do nothing."""
     if spark not in _prepared:
-        for key, value in RUNTIME_SETTINGS.items():
+        scan_tasks = _SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        for key, value in {**RUNTIME_SETTINGS, "spark.sql.files.minPartitionNum": scan_tasks}.items():
             if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         _prepared.add(spark)

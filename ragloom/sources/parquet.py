@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 _OPTIONS = {
     # Readers do much work per row, and cannot share a row group between tasks.
-    "parquet.block.size": 16 << 20,
+    "parquet.block.size": 4 << 20,
     # A folder counts once its write has returned or a table names it, so nothing looks for a marker file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
 }
