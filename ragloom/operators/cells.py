@@ -25,6 +25,7 @@ MAX_CELLS = 4096
 
 _SEED_ROWS_PER_CELL = 32
 _LEAST_SEED_ROWS = 8192
+_MAX_SEED_VALUES = 8 << 20
 _SEED_CANDIDATES = 6
 _SEED_ITERATIONS = 30
 # Refinement ends when at most this share of the rows is nearer to another cell's mean than to its own.
@@ -100,8 +101,8 @@ class CellIndex:
 
     @classmethod
     def build(cls, index: DataFrame, dimensions: int, n_cells: int | None = None) -> "CellIndex":
-        """Divide an index for as long as the application runs. Unrefined centres serve a search just as well."""
-        cells = train_cells(index, dimensions, n_cells, max_refinements=0)
+        """Divide an index for as long as the application runs. A search does not need fully settled cells."""
+        cells = train_cells(index, dimensions, n_cells, max_refinements=2)
         return cls(cells, materialize(cells.assign(index)))
 
     def search(
@@ -164,7 +165,8 @@ def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None, m
     if not n_rows:
         return Cells(np.zeros((1, dimensions)), np.zeros((1, dimensions)), np.zeros(1, np.int64))
     n_cells = n_cells or min(math.isqrt(n_rows), MAX_CELLS)
-    sample = _sample(vectors, "id", max(n_cells * _SEED_ROWS_PER_CELL, _LEAST_SEED_ROWS), n_rows)
+    sample_size = min(max(n_cells * _SEED_ROWS_PER_CELL, _LEAST_SEED_ROWS), _MAX_SEED_VALUES // dimensions)
+    sample = _sample(vectors, "id", sample_size, n_rows)
     seeds = _seed_centres(unit_rows(sample.toArrow()["embedding"].combine_chunks()), n_cells)
 
     cells, _ = _scan(vectors, seeds, seeds)

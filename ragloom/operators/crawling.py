@@ -1,7 +1,8 @@
 """From listed URLs and fetched pages to documents, and an account of what was lost on the way."""
 
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from ragloom.sources.scratch import materialize
 from ragloom.sources.sitemaps import listed_urls
 from ragloom.validation import require_names
 
+# The levels of a sitemap walk are gathered this often, so that a deep one does not grow its plan without bound.
+_LEVELS_PER_PLAN = 8
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -103,13 +107,14 @@ def reachable_urls(parsed: DataFrame, root_suffix: str = "/sitemap.xml") -> Data
         return linked.groupBy("root_url", "url").agg((F.min("depth") + 1).alias("depth"))
 
     roots = sitemaps.where(F.col("url").endswith(root_suffix))
-    levels = [roots.select(F.col("url").alias("root_url"), "url", F.lit(0).alias("depth"))]
-    nesting = materialize(links.where("is_sitemap"))
-    while True:
-        visited = reduce(DataFrame.unionByName, levels)
-        level = materialize(follow(levels[-1], nesting).join(visited, ["root_url", "url"], "left_anti"))
+    level = roots.select(F.col("url").alias("root_url"), "url", F.lit(0).alias("depth"))
+    visited, nesting = level, materialize(links.where("is_sitemap"))
+    for depth in count(1):
+        level = materialize(follow(level, nesting).join(visited, ["root_url", "url"], "left_anti"))
         if level.isEmpty():
             break
-        levels.append(level)
+        visited = visited.unionByName(level)
+        if depth % _LEVELS_PER_PLAN == 0:
+            visited = materialize(visited)
     pages = follow(visited, links.where(~F.col("is_sitemap")))
     return visited.withColumn("is_sitemap", F.lit(True)).unionByName(pages.withColumn("is_sitemap", F.lit(False)))

@@ -29,7 +29,10 @@ class EmptyCrawlError(RuntimeError):
 
 @dataclass(frozen=True)
 class Crawl:
-    """What to crawl and how. ``source`` is anything that ``read_sitemaps`` accepts."""
+    """What to crawl and how. ``source`` is anything that ``read_sitemaps`` accepts.
+
+    Every listed URL is fetched as a page, so a sitemap that is only listed by another one is not followed.
+    """
 
     source: str
     transport: Transport = HttpTransport()

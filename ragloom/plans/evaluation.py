@@ -90,8 +90,8 @@ def evaluate(
     upsert_golden_set(warehouse, question_file, tables=tables)
     records = golden.from_records(warehouse.table(tables.golden).read())
     records = records.select(F.lit(run_id).alias("run_id"), F.sha2("question", 256).alias("record_id"), "*")
-    all_runs = store_replies(table, records, ["run_id", "record_id"], agent, installments)
-    predictions = all_runs.where(F.col("run_id") == run_id)
+    store_replies(table, records, ["run_id", "record_id"], agent, installments)
+    predictions = table.read().where(F.col("run_id") == run_id)
 
     answered = predictions.where(F.isnull("error")).withColumn("outputs", F.struct(F.col("answer").alias("response")))
     feedback = scoring.score_records(golden.to_records(answered), scorers)

@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ragloom.functions.text import digest
 from ragloom.models.chat import ChatModel
 from ragloom.operators import agents, prediction, tool_usage
+from ragloom.operators.joins import skew_safe_join
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
 from ragloom.sources.tables import Table, Warehouse
 from ragloom.validation import require_at_least
@@ -19,17 +21,19 @@ log = logging.getLogger(__name__)
 def store_replies(
     table: Table, rows: DataFrame, keys: Sequence[str], ask: Callable[[DataFrame], DataFrame], installments: int = 1
 ) -> DataFrame:
-    """Append ``ask`` of the rows whose keys the table lacks, and return the table. A failed call counts as stored.
+    """Append ``ask`` of the rows whose keys the table lacks, and return the stored replies to all of ``rows``.
 
-    The rows are worked off in ``installments`` that are stored one by one, so a stop loses one of them at most.
+    A failed call counts as stored. The rows are worked off in ``installments`` that are stored one by one, so a
+    stop loses one of them at most.
     """
     require_at_least(1, installments=installments)
-    if table.exists():
-        rows = rows.join(table.read().select(*keys), list(keys), "left_anti")
+    resumed = table.exists()
+    missing = rows.join(table.read(), list(keys), "left_anti") if resumed else rows
     for installment in range(installments):
         is_due = F.pmod(F.xxhash64(*keys), F.lit(installments)) == installment
-        table.append(ask(rows.where(is_due) if installments > 1 else rows))
-    return table.read()
+        table.append(ask(missing.where(is_due) if installments > 1 else missing))
+    stored = table.read()
+    return stored.join(rows, list(keys), "left_semi").select(stored.columns) if resumed else stored
 
 
 def predict_with_context(
@@ -56,11 +60,10 @@ def predict_with_context(
 
 
 def ask_column(
-    warehouse: Warehouse, rows: DataFrame, model: ChatModel, *, key: str, text: str, table: str = "replies"
+    warehouse: Warehouse, rows: DataFrame, model: ChatModel, *, text: str, table: str = "replies"
 ) -> DataFrame:
-    """Store ``key, text, answer, error``: the model's reply to each row's text, without retrieval."""
-    ask = partial(prediction.answer, model=model, question=text)
-    return store_replies(warehouse.table(table), rows.select(key, text), [key], ask)
+    """Add the stored ``answer`` to each row's text, given without retrieval, or the call's ``error``."""
+    return _with_reply_to_text(warehouse.table(table), rows, text, prediction.answer, model, question=text)
 
 
 def summarize_column(
@@ -69,13 +72,12 @@ def summarize_column(
     model: ChatModel,
     *,
     max_words: int,
-    key: str = "id",
     text: str = "content",
     table: str = "summaries",
 ) -> DataFrame:
-    """Store ``key, text, summary, error`` for each row."""
-    ask = partial(prediction.summarize, model=model, max_words=max_words, text=text)
-    return store_replies(warehouse.table(table), rows.select(key, text), [key], ask)
+    """Add the stored ``summary`` of each row's text, or the call's ``error``."""
+    options = {"text": text, "max_words": max_words}
+    return _with_reply_to_text(warehouse.table(table), rows, text, prediction.summarize, model, **options)
 
 
 def translate_column(
@@ -84,14 +86,12 @@ def translate_column(
     model: ChatModel,
     *,
     language: str,
-    key: str = "id",
     text: str = "content",
     table: str = "translations",
 ) -> DataFrame:
-    """Store ``key, language, text, translation, error`` for each row. One table can hold several languages."""
-    ask = partial(prediction.translate, model=model, language=language, text=text)
-    wanted = rows.select(key, F.lit(language).alias("language"), text)
-    return store_replies(warehouse.table(table), wanted, [key, "language"], ask).where(F.col("language") == language)
+    """Add the stored ``translation`` of each row's text, or the call's ``error``."""
+    options = {"text": text, "language": language}
+    return _with_reply_to_text(warehouse.table(table), rows, text, prediction.translate, model, **options)
 
 
 def answer_with_agents(
@@ -119,7 +119,17 @@ def judge_tool_requirements(
     """Store the judge's reply for each distinct ``question`` and tool, and read the verdicts from the stored ones."""
     pairs = tool_usage.requirement_prompts(questions, tools)
     ask = partial(prediction.answer, model=judge, question="prompt")
-    replies = store_replies(warehouse.table(table), pairs, ["question", "tool_name"], ask)
+    replies = store_replies(warehouse.table(table), pairs, ["prompt"], ask)
     verdicts = tool_usage.read_requirements(replies)
     log.info("%d verdicts and %d judge errors", *verdicts.agg(F.count("required"), F.count("error")).first())
     return verdicts
+
+
+def _with_reply_to_text(
+    table: Table, rows: DataFrame, column: str, operator: Callable[..., DataFrame], model: ChatModel, **options: object
+) -> DataFrame:
+    """Ask once per distinct text and options, so that boilerplate costs one call and a changed text a new one."""
+    keyed = rows.withColumn("request_key", digest(F.concat_ws("\n", F.lit(repr(options)), column)))
+    requests = keyed.select("request_key", column).distinct()
+    replies = store_replies(table, requests, ["request_key"], partial(operator, model=model, **options))
+    return skew_safe_join(keyed, replies.drop(column), "request_key").drop("request_key")

@@ -53,21 +53,22 @@ def staged_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of at most 30 words for every chunk."""
-    chunks, model = read_input(spark, data_dir, "doc_chunks", spread=True), ChatModel(offline.opening_words)
+    chunks, model = read_input(spark, data_dir, "doc_chunks"), ChatModel(offline.opening_words)
     stored = prediction.summarize_column(Warehouse.scratch(spark), chunks, model, max_words=_SUMMARY_WORDS)
     return stored.select("id", F.zeroifnull(token_count(F.col("content"))).alias("n_words"), "summary")
 
 
 def translate_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A translation of every chunk, or the error of its model call."""
-    chunks, model = read_input(spark, data_dir, "doc_chunks", spread=True), ChatModel(offline.mirrored_words)
+    chunks, model = read_input(spark, data_dir, "doc_chunks").select("id", "content"), ChatModel(offline.mirrored_words)
     return prediction.translate_column(Warehouse.scratch(spark), chunks, model, language="mirror writing")
 
 
 def ask_model_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's reply to every supplied question, without retrieval, or the error of its call."""
-    questions, model = read_input(spark, data_dir, "eval_questions"), ChatModel(offline.acknowledgement)
-    return prediction.ask_column(Warehouse.scratch(spark), questions, model, key="question_id", text="request")
+    questions = read_input(spark, data_dir, "eval_questions").select("question_id", "request")
+    model = ChatModel(offline.acknowledgement)
+    return prediction.ask_column(Warehouse.scratch(spark), questions, model, text="request")
 
 
 def batch_tool_loop(spark: SparkSession, data_dir: str) -> DataFrame:

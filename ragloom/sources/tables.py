@@ -142,7 +142,7 @@ class Table:
         if not replaced <= set(current.folders):
             raise RuntimeError(f"{self.path} was replaced by another job after it was read")
         kept = [folder for folder in current.folders if folder not in replaced]
-        self._publish(current, [draft.folder, *kept], notes)
+        self._publish(current, [*kept, draft.folder], notes)
         return draft.rows
 
     def _latest(self) -> Version:

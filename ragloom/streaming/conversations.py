@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ragloom.operators import messages
 from ragloom.operators.joins import skew_safe_join
 from ragloom.sources.tables import Version, Warehouse
-from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, start, start_upserts
+from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, append_and_merge, start, start_upserts
 from ragloom.validation import require_at_least
 
 _EVENTS_VERSION = "events_version"
@@ -69,7 +69,7 @@ class LiveThreads:
         return messages.thread_histories(self._events.read())
 
     def _store(self, batch: Batch) -> None:
-        self._events.append(batch.rows, batch.receipt)
+        append_and_merge(self._events, batch.rows, batch.receipt)
         newest = self._events.version().number
         if newest - self._summarized().number >= self._summarize_every:
             self._summaries.upsert(self._summarize(self._touched_threads()), {_EVENTS_VERSION: newest})

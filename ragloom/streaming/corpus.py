@@ -12,7 +12,7 @@ from ragloom.models.embedding import Embedder, embed
 from ragloom.operators import chunking, indexing
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
 from ragloom.sources.tables import Warehouse
-from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, start, start_upserts
+from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, append_and_merge, start, start_upserts
 
 
 class LiveChunks:
@@ -98,7 +98,7 @@ class LiveHits:
 
         def append_hits(batch: Batch) -> None:
             hits = nearest_chunks(batch.rows, index, dimensions=dimensions, k=k, columns=columns)
-            self._hits.append(hits, batch.receipt)
+            append_and_merge(self._hits, hits, batch.receipt)
 
         returned = index.select(*dict.fromkeys(["id", *columns])).schema.toNullable().toDDL()
         self._hits.create(f"question_id bigint, rank int, {returned}, score double")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ragloom.operators import reviews, traces
 from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.tables import Warehouse
-from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, start, start_upserts
+from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, append_and_merge, start, start_upserts
 
 
 class LiveTraces:
@@ -35,8 +35,8 @@ class LiveTraces:
     def _append(self, batch: Batch) -> None:
         with batch.cached() as flattened:
             if not batch.is_in(self._dropped):
-                self._dropped.append(traces.dropped(flattened), batch.receipt)
-            self._traces.append(traces.complete(flattened), batch.receipt)
+                append_and_merge(self._dropped, traces.dropped(flattened), batch.receipt)
+            append_and_merge(self._traces, traces.complete(flattened), batch.receipt)
 
 
 class LiveConsensus:

@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.sources.tables import Notes, Table
-from ragloom.validation import require_names
+from ragloom.validation import require_at_least, require_names
 
+FAN_IN = 16
+
+_APPENDS = "appends"
 _REVISION = "_revision"
 _ANY_PARTITIONS = 2**31 - 1
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -61,19 +64,41 @@ class Batch:
             rows.unpersist()
 
 
+def append_and_merge(
+    table: Table,
+    rows: DataFrame,
+    notes: Notes | None = None,
+    *,
+    fan_in: int = FAN_IN,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Append rows, and keep the table from falling apart into as many folders as there were batches.
+
+    Every ``fan_in`` appends are merged into one folder, every ``fan_in`` of those into another, and so on. Both the
+    number of folders and the times that a row is rewritten grow only with the logarithm of the number of batches.
+    """
+    appends = (table.note(_APPENDS) or 0) + 1
+    table.append(rows, {**(notes or {}), _APPENDS: appends})
+    while appends % fan_in == 0:
+        version = table.version()
+        newest = replace(version, folders=version.folders[-fan_in:])
+        table.replace(condense(table.read(newest)), only=newest)
+        appends //= fan_in
+
+
 class KeyedTable:
     """A stored table with one current row per key.
 
-    A batch appends only the rows that changed, and readers take each key's latest row. A null in one of the
-    ``sticky`` columns leaves the earlier value in place. After ``compact_after`` appends the superseded rows are
-    left behind, which spreads the cost of a rewrite over as many batches.
+    A batch appends only the rows that changed, readers take each key's latest row, and merging folders leaves the
+    superseded rows behind. A null in one of the ``sticky`` columns leaves the earlier value in place.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], sticky: Sequence[str] = (), compact_after: int = 64):
+    def __init__(self, table: Table, keys: Sequence[str], sticky: Sequence[str] = (), fan_in: int = FAN_IN):
+        require_at_least(2, fan_in=fan_in)
         self.table = table
         self._keys = list(keys)
         self._sticky = sticky
-        self._compact_after = compact_after
+        self._fan_in = fan_in
 
     def create(self, like: DataFrame) -> None:
         """Create the table with the columns of ``like``, unless it exists."""
@@ -82,10 +107,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows``, which have distinct keys, the current rows of those keys."""
         self.create(rows)
-        version = self.table.version()
-        if len(version.folders) >= self._compact_after:
-            self.table.replace(self._latest(self.table.read(version)), only=version)
-        self.table.append(rows.withColumn(_REVISION, F.lit(version.number).cast("long")), notes)
+        revised = rows.withColumn(_REVISION, F.lit(self.table.version().number).cast("long"))
+        append_and_merge(self.table, revised, notes, fan_in=self._fan_in, condense=self._latest)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the non-null keys that occur in ``keys_of``."""

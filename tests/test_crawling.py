@@ -76,7 +76,8 @@ def test_sitemap_index_walk(spark, folder, responses):
     assert_same_rows(crawling.sitemap_index_walk(spark, folder), walk(brute_force.sitemaps(responses)))
 
 
-def test_the_walk_survives_cycles_and_takes_the_shortest_way(frame):
+def test_the_walk_survives_cycles_and_takes_the_shortest_way(frame, monkeypatch):
+    monkeypatch.setattr("ragloom.operators.crawling._LEVELS_PER_PLAN", 2)
     listed = {
         "a/sitemap.xml": ["a/sitemap.xml", "one", "one", "broken"],
         "one": ["two", "near", "b/sitemap.xml"],

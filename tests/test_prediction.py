@@ -1,3 +1,5 @@
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def test_a_failed_call_fails_only_its_row(warehouse, frame, threads):
         return {"fine": "ok", "number": 7, "surrogate": "\ud800"}[request.messages[0]["content"]]
 
     rows = frame("id int, text string", enumerate(["fine", "crash", "number", "surrogate", None]))
-    stored = prediction.ask_column(warehouse, rows, ChatModel(moody, threads=threads), key="id", text="text")
+    stored = prediction.ask_column(warehouse, rows, ChatModel(moody, threads=threads), text="text")
     outcomes = [(answer, error and error.partition(":")[0]) for _, _, answer, error in tuples(stored)]
     failures = [(None, error) for error in ("KeyError", "TypeError", "UnicodeEncodeError")]
     assert outcomes == [("ok", None), *failures, (None, None)]
@@ -57,6 +59,24 @@ def test_summaries_keep_to_the_limit_and_skip_blank_texts(warehouse, table):
     assert tuples(stored, "id", "summary", "error") == [(1, "one two", None), (2, None, None), (3, None, None)]
 
 
+def test_equal_texts_share_one_call(warehouse, table):
+    chunks = table("doc_chunks", [(key, "r", None, "the same notice") for key in range(20)])
+    stored = prediction.summarize_column(warehouse, chunks, ChatModel(lambda request: uuid4().hex), max_words=2)
+    summaries = tuples(stored, "summary")
+    assert len(summaries) == 20 and len(set(summaries)) == 1
+
+
+def test_only_a_changed_text_or_language_is_translated_again(warehouse, table):
+    def run(reply, language, *texts):
+        chunks = table("doc_chunks", [(key, "r", None, text) for key, text in enumerate(texts)])
+        stored = prediction.translate_column(warehouse, chunks, ChatModel(lambda request: reply), language=language)
+        return tuples(stored, "id", "translation")
+
+    run("first", "German", "same", "old", None)
+    assert run("second", "German", "same", "edited", None) == [(0, "first"), (1, "second"), (2, None)]
+    assert run("third", "French", "same") == [(0, "third")]
+
+
 def test_translate_chunks_can_be_translated_back(spark, folder):
     translations = dict(tuples(translate_chunks(spark, folder), "id", "translation"))
     back = {key: [word[::-1] for word in brute_force.tokens(text or "")] for key, text in translations.items()}

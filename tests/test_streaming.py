@@ -65,11 +65,14 @@ def test_a_replay_delivers_every_row_in_several_batches(spark, folder, options):
     assert len(sizes) == 4 and sum(sizes) == len(read_rows(folder, "review_queue"))
 
 
-def test_compaction_keeps_the_latest_row_of_each_key(warehouse, frame):
-    keyed = KeyedTable(warehouse.table("keyed"), ["key"], compact_after=2)
-    for value, keys in enumerate([["a", "b", None], ["a"], ["b"], ["a", None]]):
-        keyed.upsert(frame("value int, key string", [(value, key) for key in keys]))
-    assert tuples(keyed.read()) == [(2, "b"), (3, None), (3, "a")] and len(keyed.table.version().folders) == 2
+def test_merging_folders_keeps_the_latest_row_of_each_key(warehouse, frame):
+    keyed = KeyedTable(warehouse.table("keyed"), ["key"], sticky=["sticky"], fan_in=2)
+    batches = [[(0, "a", "x"), (0, "b", "y"), (0, None, None)], [(1, "a", None)], [(None, "b", None)], [(3, None, "z")]]
+    folders = []
+    for rows in batches:
+        keyed.upsert(frame("value int, key string, sticky string", rows))
+        folders.append(len(keyed.table.version().folders))
+    assert tuples(keyed.read()) == [(None, "b", "y"), (1, "a", "x"), (3, None, "z")] and folders == [1, 1, 2, 1]
 
 
 def test_consensus(warehouse, deliver, options, crashing):
