@@ -22,7 +22,7 @@ _RULES = {
     "trace_spans": (["parent_no", "inputs", "outputs"], ["trace_id", "span_no"], True),
     "production_traces": ([], [], True),
     "review_queue": ([], [], True),
-    "golden_set": (["inputs", "expectations"], ["inputs"], True),
+    "golden_set": (["inputs", "expectations"], ["inputs", "expectations"], True),
     "eval_questions": (
         ["request", "expected_response", "retriever", "source_url", "embedding"],
         ["question_id"],
@@ -97,6 +97,55 @@ _ODD_ROWS = {
     ],
 }
 
+_TEXTS = ["", "a", "A", "a ", "\uffee", "\U0001f642"]
+_OPTIONAL_TEXTS = [None, *_TEXTS]
+_TIMES = [at(1, 1), at(1, 2), at(2, 2), at(30)]
+_VECTORS = [[0.5] * 64, [4.0] * 64, [-1.0] * 64, [1.0, -1.0] * 32]
+_CHUNKS = {"id": range(-140, -100), "retriever": ["api", "tied"], "url": [None, "a"], "content": _OPTIONAL_TEXTS}
+
+# Random rows are drawn from these few values, so that keys collide and every rule for ties is needed.
+_CROWDED_VALUES = {
+    "doc_chunks": _CHUNKS,
+    "chunk_index": {**_CHUNKS, "embedding": _VECTORS},
+    "chunk_changes": {
+        **_CHUNKS,
+        "change_type": ["insert", "update_preimage", "update_postimage", "delete", "Delete"],
+        "commit_version": [-1, 0, 1],
+        "commit_ts": _TIMES,
+    },
+    "production_traces": {"trace_id": [*_TEXTS, *"bcdef"], "question": _TEXTS, "response": _TEXTS, "ts": _TIMES},
+    "review_queue": {
+        "trace_id": [*_TEXTS, *"defghijklmnopq"],
+        "reviewer": _TEXTS,
+        "expected_response": _TEXTS,
+        "submitted_at": _TIMES,
+        "status": ["pending", "merged"],
+    },
+    "golden_set": {
+        "inputs": [{"question": text} for text in (None, "", "a")],
+        "expectations": [{"expected_response": text} for text in _OPTIONAL_TEXTS],
+    },
+    "eval_questions": {
+        "question_id": range(-120, -100),
+        "request": _OPTIONAL_TEXTS,
+        "expected_response": _OPTIONAL_TEXTS,
+        "retriever": _CHUNKS["retriever"],
+        "source_url": _CHUNKS["url"],
+        "embedding": _VECTORS,
+    },
+    "agent_events": {
+        "request_id": _TEXTS,
+        "seq": range(-3, 15),
+        "conversation_id": [None, "", "a"],
+        "event_ts": _TIMES,
+        "event_type": ["input", "response.output_item.done", "response.output_text.delta"],
+        "message_id": _OPTIONAL_TEXTS,
+        "role": _OPTIONAL_TEXTS,
+        "content": _OPTIONAL_TEXTS,
+        "custom_inputs": [None, None, "", "{}"],
+    },
+}
+
 
 def write_tables(source: str, target: Path) -> None:
     """Write the harder copy of every table in ``source`` to ``target``."""
@@ -104,12 +153,19 @@ def write_tables(source: str, target: Path) -> None:
         original = pq.read_table(f"{source}/{name}.parquet")
         rows = [_with_nulls(name, row, nullable, key) for row in original.to_pylist()] + _ODD_ROWS.get(name, [])
         dice = random.Random(name)
+        if name in _CROWDED_VALUES:
+            rows += _crowded_rows(_CROWDED_VALUES[name], key, dice)
         if repeats:
             rows += dice.choices(rows, k=len(rows) // 10)
         dice.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, original.schema), target / f"{name}.parquet")
 
 
+def _crowded_rows(values: dict, key: list[str], dice: random.Random) -> list[dict]:
+    drawn = [{column: dice.choice(choices) for column, choices in values.items()} for _ in range(150)]
+    return list({repr([row[column] for column in key or values]): row for row in drawn}.values())
+
+
 def _with_nulls(name: str, row: dict, nullable: list[str], key: list[str]) -> dict:
     dice = random.Random(repr([name, *(row[column] for column in key)]))
     return row | {column: None for column in nullable if dice.random() < 0.03}

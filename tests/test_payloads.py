@@ -1,3 +1,6 @@
+import json
+import random
+
 from pyspark.sql import functions as F
 
 from ragloom.functions import payloads
@@ -59,6 +62,46 @@ def test_messages(frame):
     assert read_all(frame, payloads.read_messages, expected) == expected
 
 
+def random_json(dice, depth=5):
+    kind = dice.random()
+    if depth == 0 or kind < 0.15:
+        return dice.choice([None, True, 7, -2.5, "", " a\xa0", "user", '["quoted"]', "\U0001f642"])
+    if kind < 0.55:
+        return [random_json(dice, depth - 1) for _ in range(dice.randrange(4))]
+    fields = {name: random_json(dice, depth - 1) for name in dice.sample(["content", "input", "messages", "text"], 2)}
+    return fields | {"role": dice.choice(["user", "user", "system", ["user"], None])}
+
+
+def question_in(raw):
+    try:
+        payload = json.loads(raw or "null")
+    except ValueError:
+        return "text", raw
+    nested = payload if isinstance(payload, dict) else {}
+    for shape, entries in (("list", payload), ("input", nested.get("input")), ("messages", nested.get("messages"))):
+        for entry in entries if isinstance(entries, list) else ():
+            if isinstance(entry, dict) and entry["role"] == "user":
+                content = entry.get("content")
+                parts = content if isinstance(content, list) else [{"text": content}]
+                texts = [as_text(part.get("text")) for part in parts if isinstance(part, dict)]
+                return shape, " ".join(texts).strip() or None
+    return ("none", None) if payload is None else ("unknown", raw)
+
+
+def as_text(value):
+    if value is None or isinstance(value, str):
+        return value or ""
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+
+
+def test_random_requests_are_read_as_plain_python_reads_them(frame):
+    dice = random.Random(0)
+    whole = [json.dumps(random_json(dice), indent=dice.choice([None, 1])) for _ in range(2000)]
+    damaged = [raw[: dice.randrange(len(raw) + 1)] + dice.choice(["", "]", "}", ",1", " x"]) for raw in whole]
+    expected = {raw: question_in(raw) for raw in whole + damaged}
+    assert read_all(frame, payloads.read_question, expected) == expected
+
+
 def test_flattening_says_why_it_drops_a_trace(table):
     rows = [
         ("a", 1, "OK", "q", "r"),
