@@ -1,8 +1,8 @@
-"""Cells of similar direction, and the approximate search that visits only a question's nearest cells.
+"""Dividing an index into cells of similar direction, by k-means on unit vectors.
 
-This is the inverted file of Jégou et al. (2011), with k-means on unit vectors. Centres are seeded on a bounded
-sample and then refined over all rows, so the slow early iterations never scan the whole index.
-Neither step depends on row order or partitioning, so the same vectors always give the same cells.
+Centres are seeded on a bounded sample and then refined by Spark passes over all rows, so the slow early iterations
+never scan the whole index. Unlike MLlib's k-means, neither step depends on row order or partitioning, so the same
+vectors always give the same cells.
 """
 
 import math
@@ -11,14 +11,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import as_vectors, is_usable, unit_rows
-from ragloom.operators.topk import SearchLimits, top_k
-from ragloom.operators.vector_search import NUM_RESULTS, cosine_scorer, nearest_chunks
-from ragloom.sources.scratch import materialize
-from ragloom.validation import require_at_least
 
 # The centres travel with every task, so their number is bounded.
 MAX_CELLS = 4096
@@ -34,9 +30,6 @@ _SETTLED = 0.03
 _FIXED_POINT = 1 << 24
 _ROUNDING_NOISE = 1e-12
 _ROWS_AT_ONCE = 1024
-_CALIBRATION_QUESTIONS = 512
-# A cell is searched for copies if it is this many times as large as the average one.
-_SWOLLEN = 4
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,7 +55,7 @@ class Cells:
             distance = np.square(points - self.means[cell]).sum(axis=1)
             return pa.StructArray.from_arrays([cell.astype(np.int32), distance], ["cell", "distance"])
 
-        placed = _usable(index, self.dimensions).withColumn("place", place("embedding"))
+        placed = usable_rows(index, self.dimensions).withColumn("place", place("embedding"))
         return placed.select(*index.columns, "place.*")
 
     def to_probe(self, embedding: Column, probes: int, min_rows: int = 0) -> Column:
@@ -92,81 +85,17 @@ class Cells:
         return cls(*(np.array(rows[name].to_pylist()) for name in ("centre", "mean", "size")))
 
 
-@dataclass(frozen=True)
-class CellIndex:
-    """Stored index rows with their ``cell``, and the cells that they were assigned by."""
-
-    cells: Cells
-    rows: DataFrame
-
-    @classmethod
-    def build(cls, index: DataFrame, dimensions: int, n_cells: int | None = None) -> "CellIndex":
-        """Divide an index for as long as the application runs. A search does not need fully settled cells."""
-        cells = train_cells(index, dimensions, n_cells, max_refinements=2)
-        return cls(cells, materialize(cells.assign(index)))
-
-    def search(
-        self,
-        questions: DataFrame,
-        *,
-        probes: int,
-        k: int = NUM_RESULTS,
-        keys: Sequence[str] = ("question_id",),
-        limits: SearchLimits = SearchLimits(),
-    ) -> DataFrame:
-        """``*keys, rank, id, score`` of the best ``k`` chunks in each question's ``probes`` nearest cells.
-
-        Further cells are searched where those hold fewer than ``k`` chunks, so no result list comes up short.
-        """
-        require_at_least(1, probes=probes)
-        vector = F.col("embedding").alias("vector")
-        visited = self.cells.to_probe(F.col("embedding"), probes, min_rows=k).alias("cells")
-        routed = materialize(_usable(questions, self.cells.dimensions).select(*keys, vector, visited))
-        queries = routed.withColumn("group", F.explode("cells"))
-        items = self._contenders(k, limits).select("id", F.col("cell").alias("group"), vector)
-        return top_k(queries, items, cosine_scorer, keys=keys, k=k, limits=limits)
-
-    def probes_for_recall(self, questions: DataFrame, recall: float, k: int = NUM_RESULTS) -> int:
-        """The fewest probes that find a share ``recall`` of the true hits.
-
-        It is measured by an exact search for a bounded sample of the questions, at the cost of one index scan.
-        """
-        if not 0 < recall <= 1:
-            raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-        dimensions = self.cells.dimensions
-        sample = materialize(_sample(_usable(questions, dimensions), "question_id", _CALIBRATION_QUESTIONS))
-        order = self.cells.to_probe(F.col("embedding"), len(self.cells.sizes)).alias("order")
-        hits = nearest_chunks(sample, self.rows, dimensions=dimensions, k=k, columns=["cell"], within=None)
-        located = hits.join(F.broadcast(sample.select("question_id", order)), "question_id")
-        return located.agg(F.percentile_approx(F.array_position("order", F.col("cell")), recall)).first()[0] or 1
-
-    def _contenders(self, k: int, limits: SearchLimits) -> DataFrame:
-        """The rows that can be among a question's best ``k``.
-
-        No clustering can divide the copies of one vector, so they may swell a cell without bound. Ties go to the
-        smaller id, which rules out all but the first ``k`` copies. Only swollen cells are shuffled to find those.
-        """
-        sizes = self.cells.sizes
-        swollen = np.flatnonzero(sizes > max(limits.tile_items, _SWOLLEN * sizes.mean())).tolist()
-        if not swollen:
-            return self.rows
-        rows, is_swollen = self.rows.select("id", "cell", "embedding"), F.col("cell").isin(swollen)
-        copy_no = F.row_number().over(Window.partitionBy("embedding").orderBy("id"))
-        first_copies = rows.where(is_swollen).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
-        return rows.where(~is_swollen).unionByName(materialize(first_copies.drop("copy_no")))
-
-
 def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None, max_refinements: int = 50) -> Cells:
     """Cluster an index's usable embeddings into at most ``n_cells``, by default the square root of their number."""
     if n_cells is not None and not 1 <= n_cells <= MAX_CELLS:
         raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    vectors = _usable(index, dimensions).select("id", "embedding")
+    vectors = usable_rows(index, dimensions).select("id", "embedding")
     n_rows = vectors.count()
     if not n_rows:
         return Cells(np.zeros((1, dimensions)), np.zeros((1, dimensions)), np.zeros(1, np.int64))
     n_cells = n_cells or min(math.isqrt(n_rows), MAX_CELLS)
     sample_size = min(max(n_cells * _SEED_ROWS_PER_CELL, _LEAST_SEED_ROWS), _MAX_SEED_VALUES // dimensions)
-    sample = _sample(vectors, "id", sample_size, n_rows)
+    sample = repeatable_sample(vectors, "id", sample_size, n_rows)
     seeds = _seed_centres(unit_rows(sample.toArrow()["embedding"].combine_chunks()), n_cells)
 
     cells, _ = _scan(vectors, seeds, seeds)
@@ -180,11 +109,12 @@ def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None, m
     return cells
 
 
-def _usable(rows: DataFrame, dimensions: int) -> DataFrame:
+def usable_rows(rows: DataFrame, dimensions: int) -> DataFrame:
+    """The rows whose ``embedding`` has a direction."""
     return rows.where(is_usable(F.col("embedding"), dimensions))
 
 
-def _sample(rows: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:
+def repeatable_sample(rows: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:
     """The ``size`` rows whose keys hash lowest. Knowing ``n_rows``, tasks skip those that stand no chance."""
     lot = F.xxhash64(key) / 2.0**64 + 0.5
     likely = rows.where(lot <= 2 * size / n_rows) if n_rows else rows

@@ -1,7 +1,8 @@
 """Retrieval for questions without a vector: BM25 (Robertson and Zaragoza, 2009), learned from the corpus.
 
 A join on words would emit a row for every question and chunk that share one, and common words would have to
-be dropped to survive it. Scoring inside the top-k join keeps every word, and the ranking exact.
+be dropped to survive it. Instead each task builds posting lists for its own chunks, like a shard of a search
+engine, and the top-k join merges the shards' winners. That keeps every word, and the ranking exact.
 """
 
 from collections.abc import Sequence

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ragloom.functions.vectors import is_usable
-from ragloom.operators.cells import CellIndex
+from ragloom.operators.cell_search import CellIndex
+from ragloom.operators.cells import usable_rows
 from ragloom.operators.spans import retrieved_results
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
 from ragloom.sources.scratch import materialize
@@ -14,7 +14,7 @@ from ragloom.sources.scratch import materialize
 
 def hit_rates(questions: DataFrame, index: DataFrame, *, dimensions: int, k: int = NUM_RESULTS) -> DataFrame:
     """Per retriever, how often a question's ``source_url`` is among its hits, and the mean reciprocal rank."""
-    labelled = questions.dropna(subset=["retriever", "source_url"]).where(is_usable(F.col("embedding"), dimensions))
+    labelled = usable_rows(questions, dimensions).dropna(subset=["retriever", "source_url"])
     hits = nearest_chunks(labelled, index, dimensions=dimensions, k=k, columns=["url"])
     first_ranks = (
         labelled.join(hits, "question_id", "left")
@@ -37,8 +37,7 @@ def recall_by_probes(questions: DataFrame, index: CellIndex, probes: Sequence[in
     """
     dimensions = index.cells.dimensions
     order = index.cells.to_probe(F.col("embedding"), len(index.cells.sizes)).alias("order")
-    usable = questions.where(is_usable(F.col("embedding"), dimensions))
-    asked = materialize(usable.select("question_id", "retriever", "embedding", order))
+    asked = materialize(usable_rows(questions, dimensions).select("question_id", "retriever", "embedding", order))
 
     true_hits = nearest_chunks(asked, index.rows, dimensions=dimensions, k=k, columns=["cell"])
     hits = true_hits.join(asked, "question_id").select(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.models.embedding import Embedder
-from ragloom.operators.cells import CellIndex
+from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.indexing import with_embeddings
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
 from ragloom.operators.vector_search import NUM_RESULTS, with_chunk_columns
@@ -23,7 +23,7 @@ class Retriever(Protocol):
 
 @dataclass(frozen=True)
 class VectorRetriever:
-    """Approximate search by embedding. Its work per query grows with the square root of the corpus."""
+    """Approximate search by embedding. A query is compared only with the chunks of its ``probes`` nearest cells."""
 
     index: CellIndex
     model: Embedder

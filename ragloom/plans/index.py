@@ -8,10 +8,11 @@ from ragloom.functions.packing import ChunkSettings
 from ragloom.functions.text import first_tokens
 from ragloom.models.embedding import Embedder
 from ragloom.operators import indexing
-from ragloom.operators.cells import CellIndex, Cells, train_cells
+from ragloom.operators.cell_search import CellIndex
+from ragloom.operators.cells import Cells, train_cells
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
 from ragloom.operators.topk import ranking_score
-from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
+from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks, with_chunk_columns
 from ragloom.plans.corpus import CorpusTables, Crawl, prepare_corpus
 from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.scratch import materialize
@@ -141,6 +142,7 @@ def crawl_to_search(
     *,
     run_id: str,
     k: int = NUM_RESULTS,
+    cells_to_search: int | None = None,
     settings: ChunkSettings = ChunkSettings(),
     tables: CorpusTables = CorpusTables(),
     index_table: str = INDEX_TABLE,
@@ -148,6 +150,7 @@ def crawl_to_search(
     """Ingest, chunk and index every host, and then search for each page by its opening words.
 
     Returns ``probe_url, rank, url, chunk_no, score``. A page that is not among its own hits is hard to find.
+    The search is exact, unless ``cells_to_search`` limits it to that many nearest cells, as very large hosts need.
     Started again with the same ``run_id``, the job goes on at the first task that has not finished.
     """
     index = warehouse.table(index_table)
@@ -160,10 +163,13 @@ def crawl_to_search(
         F.col("url").alias("probe_url"), "retriever", first_tokens(F.col("content"), _PROBE_TOKENS).alias("content")
     )
     probes = materialize(indexing.with_embeddings(openings, model).drop("content"))
-    hits = nearest_chunks(
-        probes, index.read(), dimensions=model.dimensions, k=k, columns=["url", "chunk_no"], keys=["probe_url"]
-    )
-    return hits.drop("id").withColumn("score", ranking_score())
+    stored, search = index.read(), {"k": k, "keys": ["probe_url"], "within": "retriever"}
+    if cells_to_search is None:
+        hits = nearest_chunks(probes, stored, dimensions=model.dimensions, **search)
+    else:
+        divided = CellIndex.build(stored.select("id", "retriever", "embedding"), model.dimensions)
+        hits = divided.search(probes, probes=cells_to_search, **search)
+    return with_chunk_columns(hits, stored, ["url", "chunk_no"]).drop("id").withColumn("score", ranking_score())
 
 
 def _require_key(chunks: DataFrame, key: str) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.operators import retrieval_reports
-from ragloom.operators.cells import CellIndex
+from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.vector_search import NamedRetriever, ask_retrievers, nearest_chunks
 from ragloom.plans.index import learn_keyword_index
 from ragloom.sources.inputs import read_input

@@ -1,13 +1,15 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ragloom.sources import files, parquet
 
+# The folder that this application made, for each shared folder that it has used.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -23,7 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder in the shared folder. What is written there lasts as long as the application."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = files.make_temporary_folder(spark, shared)
+    return f"{_own_folders[owner]}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,8 +41,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     parquet.writer(rows).save(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@cache
-def _own_folder(spark: SparkSession, shared: str) -> str:
-    return files.make_temporary_folder(spark, shared)

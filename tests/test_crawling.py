@@ -230,7 +230,8 @@ def test_the_corpus_job_resumes_at_the_first_unfinished_task(warehouse, site, st
     crawl = site({"https://a/1": "apples and pears", "https://a/2": "ships at sea"})
 
     def run(crawl):
-        return crawl_to_search(warehouse, crawl, HashingEmbedder(), run_id="first", k=1, settings=ALL_CHUNKS)
+        options = {"k": 1, "cells_to_search": 1, "settings": ALL_CHUNKS}
+        return crawl_to_search(warehouse, crawl, HashingEmbedder(), run_id="first", **options)
 
     offline = replace(crawl, transport=Unplugged())
     for task, attempt in (("doc_chunks", crawl), ("chunk_index", offline)):

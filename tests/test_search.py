@@ -6,6 +6,7 @@ import pytest
 
 from ragloom.models.embedding import HashingEmbedder
 from ragloom.operators import cells, topk
+from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
 from ragloom.operators.retrievers import KeywordRetriever, VectorRetriever
 from ragloom.operators.vector_search import cosine_scorer, nearest_chunks
@@ -125,12 +126,23 @@ def test_a_stored_cell_index_is_exact_when_all_cells_are_probed(warehouse, frame
 
 def test_copies_of_a_vector_are_not_all_scored(frame):
     index, questions = frame(INDEX, random_rows(900, 1)), frame(QUESTIONS, random_rows(20, 2))
-    divided, limits = cells.CellIndex.build(index, 4), topk.SearchLimits(tile_items=100)
-    assert divided._contenders(5, limits).count() == 900 - 300 + 5
+    divided, limits = CellIndex.build(index, 4), topk.SearchLimits(tile_items=100)
+    assert divided._contenders(5, [], limits).count() == 900 - 300 + 5
     exact = tuples(nearest_chunks(questions, index, dimensions=4, within=None))
     assert_same_rows(divided.search(questions, probes=30, limits=limits), exact)
 
 
+def test_an_approximate_search_within_a_retriever_never_comes_up_short(frame):
+    chunks, asked = [*random_rows(400, 1), (-1, "tiny", [1.0] * 4)], [*random_rows(80, 2), (-1, "tiny", [-1.0] * 4)]
+    index, questions = frame(INDEX, chunks), frame(QUESTIONS, asked)
+    exact = tuples(nearest_chunks(questions, index, dimensions=4), "question_id", "rank", "id")
+    hits = CellIndex.build(index, 4).search(questions, probes=4, within="retriever")
+    found = tuples(hits, "question_id", "rank", "id")
+    assert [row[:2] for row in found] == [row[:2] for row in exact] and len(set(found) & set(exact)) > 0.9 * len(exact)
+    owners, wanted = ({key: retriever for key, retriever, _ in rows} for rows in (chunks, asked))
+    assert all(owners[key] == wanted[question] for question, _, key in found)
+
+
 def test_retrieve_top_k_approx(spark, folder):
     chunks, questions = usable(folder, "chunk_index", "id"), usable(folder, "eval_questions", "question_id")
     hits = defaultdict(dict)
