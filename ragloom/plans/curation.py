@@ -141,7 +141,7 @@ def merge_reviews(
         ledger.replace(golden.merge_decisions(candidates, asked, known), {_QUEUE_VERSION: state.number})
 
     decisions, merge_no = ledger.read(), ledger.version().number
-    applied = {ledger.path: merge_no} | ({_step("merged", run_id): merge_no} if run_id else {})
+    applied = {ledger.name: merge_no} | ({_step("merged", run_id): merge_no} if run_id else {})
     additions = golden.best_offer_per_question(decisions) if one_per_question else decisions.where("is_new")
     if not _has_applied(golden_set, ledger):
         golden_set.append(golden.to_records(additions.select("question", "expected_response")), applied)
@@ -150,6 +150,17 @@ def merge_reviews(
     return _merge_report(candidates.count(), additions.count(), queue)
 
 
+def close_reviews(
+    warehouse: Warehouse, *, min_approvals: int = 1, tables: CurationTables = CurationTables()
+) -> DataFrame:
+    """Mark the pending reviews of all approved traces as merged, without touching the golden set."""
+    queue = warehouse.table(tables.queue)
+    state = queue.version()
+    before = queue.read(state)
+    queue.replace(reviews.mark_merged(before, reviews.consensus(before, min_approvals)), only=state)
+    return queue.read()
+
+
 def upsert_golden_set(
     warehouse: Warehouse, question_file: str, *, tables: CurationTables = CurationTables()
 ) -> UpsertReport:
@@ -160,8 +171,8 @@ def upsert_golden_set(
     stored = table.read(state)
 
     set_aside = warehouse.table(tables.set_aside)
-    if set_aside.note(table.path) != state.number:
-        set_aside.append(golden.without_question(stored, supplied), {table.path: state.number})
+    if set_aside.note(table.name) != state.number:
+        set_aside.append(golden.without_question(stored, supplied), {table.name: state.number})
     merged = golden.merge_supplied(stored, supplied)
     table.replace(golden.to_records(merged.drop("origin")), only=state)
 
@@ -207,7 +218,7 @@ def _step(task: str, run_id: str) -> str:
 
 
 def _has_applied(table: Table, ledger: Table) -> bool:
-    return table.note(ledger.path) == ledger.version().number
+    return table.note(ledger.name) == ledger.version().number
 
 
 def _merge_report(candidates: int, inserted: int, queue: Table) -> MergeReport:

@@ -51,9 +51,9 @@ class RunResults:
         revision = F.lit(uuid4().hex)
         stored = self._feedback.append(feedback.withColumn("revision", revision))
         metrics = scoring.run_metrics(stored).withColumn("revision", revision)
-        if self._metrics.exists():
-            metrics = metrics.unionByName(self._metrics.read().join(metrics, "run_id", "left_anti"))
-        self._metrics.replace(metrics)
+        if earlier := self._metrics.version():
+            metrics = metrics.unionByName(self._metrics.read(earlier).join(metrics, "run_id", "left_anti"))
+        self._metrics.replace(metrics, only=earlier)
         return stored.drop("revision")
 
     def metrics(self) -> DataFrame:

@@ -39,9 +39,7 @@ def stream_review_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_reviews_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored queue after the reviews of all traces with two or more approvals have been closed."""
-    queue = scratch_copies(spark, data_dir, "review_queue").table("review_queue")
-    before = queue.read()
-    return queue.replace(reviews.mark_merged(before, reviews.consensus(before, min_approvals=2)))
+    return curation.close_reviews(scratch_copies(spark, data_dir, "review_queue"), min_approvals=2)
 
 
 def review_queue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ Nothing is ever deleted: a failed job leaves the earlier state readable.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,12 +45,14 @@ class Draft:
 
 
 class Table:
-    """A stored table. If two writers race for the same version, the later one fails."""
+    """A stored table, for one writer at a time. Appends may go on beside a ``replace`` that names ``only``."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.name = PurePosixPath(path).name
         self._partition_by = partition_by
+        self._newest_seen = 0
 
     @property
     def partition_by(self) -> str | None:
@@ -59,9 +62,11 @@ class Table:
 
     def version(self, number: int | None = None) -> Version | None:
         """The given or else the latest version; None if there is none."""
-        name = "*" if number is None else f"{number:012d}"
-        pointer = files.last_match(self.spark, f"{self.path}/_versions/{name}.json")
-        return Version(**json.loads(files.read_bytes(self.spark, pointer))) if pointer else None
+        newest = self._newest_number()
+        number = newest if number is None else number
+        if not 1 <= number <= newest:
+            return None
+        return Version(**json.loads(files.read_bytes(self.spark, self._pointer(number))))
 
     def exists(self) -> bool:
         """Whether anything was ever published, even an empty table."""
@@ -145,6 +150,18 @@ class Table:
         self._publish(current, [*kept, draft.folder], notes)
         return draft.rows
 
+    def _pointer(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
+    def _newest_number(self) -> int:
+        """The pointer files are listed once and then probed, since a long-running stream leaves very many."""
+        if not self._newest_seen:
+            pointer = files.last_match(self.spark, f"{self.path}/_versions/*.json")
+            self._newest_seen = int(PurePosixPath(pointer).stem) if pointer else 0
+        while files.exists(self.spark, self._pointer(self._newest_seen + 1)):
+            self._newest_seen += 1
+        return self._newest_seen
+
     def _latest(self) -> Version:
         version = self.version()
         if version is None:
@@ -161,8 +178,7 @@ class Table:
     def _publish(self, current: Version, folders: list[str], notes: Notes | None) -> None:
         number, merged_notes = current.number + 1, {**current.notes, **(notes or {})}
         version = Version(number, current.schema, current.partition_by, folders, merged_notes)
-        pointer = f"{self.path}/_versions/{number:012d}.json"
-        files.write_new_file(self.spark, pointer, json.dumps(asdict(version)).encode())
+        files.write_new_file(self.spark, self._pointer(number), json.dumps(asdict(version)).encode())
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema, reader = StructType.fromJson(version.schema), self.spark.read

@@ -1,9 +1,12 @@
+import shutil
+
 import pytest
 
 from ragloom.operators import golden, reviews
 from ragloom.plans import curation
 from ragloom.plans.curation import LoadReport, MergeReport
 from ragloom.sources.inputs import TraceColumns
+from ragloom.sources.tables import Warehouse
 from tests.support import Stop, at, tuples
 
 # The questions, answers and names in this module are made up for the tests.
@@ -93,6 +96,22 @@ def test_a_stopped_merge_finishes_and_spares_a_review_that_came_meanwhile(review
     assert stored_golden(reviewed) == MERGED_SET and pending(reviewed) == [("lone",), ("meanwhile",)]
 
 
+def test_a_moved_warehouse_does_not_repeat_its_last_merge(spark, reviewed, tmp_path):
+    curation.merge_reviews(reviewed, min_approvals=2)
+    moved = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "elsewhere")))
+    assert curation.merge_reviews(moved, min_approvals=2).candidates == 0 and stored_golden(moved) == MERGED_SET
+    assert all("elsewhere" in path for path in moved.table("golden_set").read().inputFiles())
+
+
+def test_closing_reviews_survives_a_stop_and_changes_nothing_the_second_time(reviewed, stop_before):
+    stop_before("review_queue")
+    with pytest.raises(Stop):
+        curation.close_reviews(reviewed, min_approvals=2)
+    assert tuples(reviewed.table("review_queue").read()) == sorted(QUEUE)
+    first, second = (tuples(curation.close_reviews(reviewed, min_approvals=2)) for _ in range(2))
+    assert first == second and len(first) == len(QUEUE) and pending(reviewed) == [("lone",)]
+
+
 def test_fewer_than_one_approval_is_refused(warehouse, table):
     with pytest.raises(ValueError, match="min_approvals"):
         curation.merge_reviews(warehouse, min_approvals=0)
