@@ -14,11 +14,13 @@ from ragloom.functions import markup, packing
 from ragloom.functions.guarded import guarded
 from ragloom.functions.packing import ChunkSettings
 from ragloom.operators.joins import skew_safe_join
+from ragloom.sources.scratch import materialize
 from ragloom.validation import require_at_least
 
 CHUNK_COLUMNS = "id bigint not null, url string not null, chunk_no int not null, content string not null"
 
 _CHUNKS = "array<struct<content:string,n_tokens:int>>"
+_MAX_REHASHES = 3
 
 
 def current_documents(documents: DataFrame) -> DataFrame:
@@ -66,16 +68,18 @@ def chunk_rows(pages: DataFrame) -> DataFrame:
     return rows.select(F.xxhash64("url", "chunk_no").alias("id"), "*")
 
 
-def clashing_ids(rows: DataFrame) -> DataFrame:
-    """The ids that several chunks share. With 64 bits, a few are to be expected among billions of chunks."""
-    return rows.groupBy("id").count().where(F.col("count") > 1).select("id")
+def with_unique_ids(rows: DataFrame) -> DataFrame:
+    """Check the ids of stored chunks, and give those that share one another hash. All other ids stay as they are.
 
-
-def rehash_ids(rows: DataFrame, clashes: DataFrame) -> DataFrame:
-    """Give the chunks with a clashing id another hash. All other ids stay as they are."""
-    flagged = skew_safe_join(rows, clashes.withColumn("clashes", F.lit(True)), "id", "left")
-    next_id = F.when(F.col("clashes"), F.xxhash64("id", "url", "chunk_no")).otherwise(F.col("id"))
-    return flagged.withColumn("id", next_id).select(rows.columns)
+    With 64 bits, a few clashes are to be expected among billions of chunks.
+    """
+    for _ in range(1 + _MAX_REHASHES):
+        clashes = rows.groupBy("id").count().where(F.col("count") > 1)
+        if clashes.isEmpty():
+            return rows
+        next_id = F.when(F.isnull("count"), F.col("id")).otherwise(F.xxhash64("id", "url", "chunk_no"))
+        rows = skew_safe_join(rows, materialize(clashes), "id", "left").withColumn("id", next_id).select(rows.columns)
+    raise RuntimeError("chunk ids are not unique, so some url and chunk_no must occur twice")
 
 
 def compare_settings(documents: DataFrame, candidates: Sequence[ChunkSettings]) -> DataFrame:

@@ -20,7 +20,6 @@ log = logging.getLogger(__name__)
 
 _SOURCE_VERSION = "source_version"
 _CRAWLED_VERSION = "crawled_version"
-_MAX_REHASHES = 3
 
 
 class EmptyCrawlError(RuntimeError):
@@ -130,9 +129,9 @@ def chunk_documents(
     failed = failures.replace(with_untouched(pages.select("url", "error").dropna(), failures))
     if only is None and pages.where(F.isnull("error")).isEmpty() and (example := failed.first()):
         raise RuntimeError(f"no document could be chunked, for example {example.url}: {example.error}")
-    chunks = chunking.chunk_rows(pages).drop("n_tokens")
-    draft = _draft_with_unique_ids(table, with_untouched(_laid_out_for(table, chunks), table))
-    return table.replace(draft, {_SOURCE_VERSION: state.number})
+    redone = _laid_out_for(table, chunking.chunk_rows(pages).drop("n_tokens"))
+    chunks = chunking.with_unique_ids(with_untouched(redone, table))
+    return table.replace(table.draft(chunks, grouped=True), {_SOURCE_VERSION: state.number})
 
 
 def refresh_corpus(
@@ -223,13 +222,3 @@ def _one_per_url(table: Table, version: Version) -> DataFrame:
 
 def _laid_out_for(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(host_of(F.col("url")).alias("host"), "*") if table.partition_by == "host" else rows
-
-
-def _draft_with_unique_ids(table: Table, chunks: DataFrame) -> Draft:
-    for _ in range(1 + _MAX_REHASHES):
-        draft = table.draft(chunks, grouped=True)
-        clashes = chunking.clashing_ids(draft.rows)
-        if clashes.isEmpty():
-            return draft
-        chunks = chunking.rehash_ids(draft.rows, clashes)
-    raise RuntimeError(f"chunk ids for {table.path} are not unique")

@@ -8,7 +8,7 @@ from ragloom.plans.training import train
 from ragloom.sources.inputs import read_input
 from ragloom.sources.tables import Warehouse
 from ragloom.streaming.conversations import LiveMessages, LiveThreads
-from ragloom.streaming.feeds import replay, replay_options
+from ragloom.streaming.feeds import REPLAY_BATCHES, replay, replay_options
 
 BRANCHES = ("billing", "search", "account")
 
@@ -48,7 +48,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_thread_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation's summary after the log has arrived as a stream."""
-    return _after_replay(spark, data_dir, LiveThreads(Warehouse.scratch(spark), summarize_every=2))
+    return _after_replay(spark, data_dir, LiveThreads(Warehouse.scratch(spark), summarize_every=REPLAY_BATCHES))
 
 
 def _after_replay(spark: SparkSession, data_dir: str, live: LiveMessages | LiveThreads) -> DataFrame:

@@ -33,7 +33,7 @@ class LiveChunks:
 
     def read(self) -> DataFrame:
         """``id, url, chunk_no, content`` of the current chunks."""
-        return chunking.chunk_rows(self._pages.read()).drop("n_tokens")
+        return chunking.with_unique_ids(chunking.chunk_rows(self._pages.read()).drop("n_tokens"))
 
     def failures(self) -> DataFrame:
         """``url, error`` of the pages whose winning text could not be chunked."""

@@ -12,6 +12,8 @@ from ragloom.sources.scratch import scratch_folder
 from ragloom.streaming.sinks import StreamOptions
 from ragloom.validation import require_at_least
 
+REPLAY_BATCHES = 3
+
 _INPUT_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
@@ -21,7 +23,7 @@ def arriving_files(spark: SparkSession, folder: str, name: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A whole stored table as a stream of about that many batches, to backfill a streaming job.
 
     A table with enough files is read where it lies. Otherwise its rows are first written, unchanged, to more files.

@@ -166,7 +166,7 @@ def test_messages(warehouse, deliver, options):
     assert tuples(live.read(), "seq", "content") == [(2, "original"), (5, "x"), (6, "x")]
 
 
-@pytest.mark.parametrize("summarize_every", [1, 16])
+@pytest.mark.parametrize("summarize_every", [1, 2, 16])
 def test_threads(warehouse, deliver, options, crashing, summarize_every):
     live = LiveThreads(warehouse, summarize_every=summarize_every)
     first = [
@@ -182,3 +182,6 @@ def test_threads(warehouse, deliver, options, crashing, summarize_every):
     assert tuples(live.read())[1] == ("thread", 2, 2, at(6), "from a", "assistant", None)
     history = tuples(live.histories(), "thread_id", "position", "content", "n_versions")
     assert history == [("c", 0, "own", 1), ("thread", 0, "from a", 2), ("thread", 1, None, 1)]
+
+    live.start(deliver("agent_events", [event("c", 1, "m", "edited", thread=None)]), options).awaitTermination()
+    assert tuples(live.read(), "thread_id", "first_content") == [("c", "edited"), ("thread", "from a")]
