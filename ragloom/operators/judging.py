@@ -93,9 +93,10 @@ def relevance(retrievals: DataFrame, keys: Sequence[str], judge: RelevanceJudge
 
     The counts are null if either is null. Passages that the judge failed on are left out of both of them.
     """
-    readable = F.isnotnull("query") & F.isnotnull("passages")
-    each = F.posexplode_outer(F.when(readable, F.col("passages"))).alias("place", "passage")
-    results = retrievals.select(*keys, "query", readable.alias("readable"), each)
+    # Worked out before the explode, or every passage's row would carry a copy of the whole list.
+    flagged = retrievals.withColumn("readable", F.isnotnull("query") & F.isnotnull("passages"))
+    each = F.posexplode_outer(F.when(F.col("readable"), F.col("passages"))).alias("place", "passage")
+    results = flagged.select(*keys, "query", "readable", each)
     judged = results.withColumn("judged", F.when(F.isnotnull("place"), judge(F.col("query"), F.col("passage"))))
     n_results, n_relevant = F.count("judged.verdict"), F.count_if("judged.verdict")
     return judged.groupBy(*keys).agg(

@@ -60,9 +60,12 @@ class KeywordRetriever:
         return cls(KeywordIndex(chunks, materialize(learn_vocabulary(chunks))), **options)
 
     def __call__(self, queries: DataFrame) -> DataFrame:
-        return self.index.search(
-            queries, text="query", k=self.num_results, columns=["content"], keys=["query"], within=None
+        # The search lists a query's key once per word, so a long query must not be its own key.
+        keyed = queries.select("query", F.sha2("query", 256).alias("key"))
+        hits = self.index.search(
+            keyed, text="query", k=self.num_results, columns=["content"], keys=["key"], within=None
         )
+        return keyed.join(hits, "key").drop("key")
 
 
 def _embedded(rows: DataFrame, model: Embedder, text: str) -> DataFrame:

@@ -85,7 +85,7 @@ def _present(rows: DataFrame) -> DataFrame:
 def _size_in_bytes(queries: DataFrame) -> int:
     element = queries.schema["vector"].dataType.elementType
     element_bytes = 8 * len(element) if isinstance(element, StructType) else 8
-    labels = F.concat(*[F.col(name).cast("string") for name in queries.columns if name != "vector"])
+    labels = F.concat_ws("", *[F.col(name).cast("string") for name in queries.columns if name != "vector"])
     row_bytes = F.size("vector").cast("long") * element_bytes + F.octet_length(labels) + 8 * len(queries.columns)
     return _present(queries).agg(F.sum(row_bytes)).first()[0] or 0
 

@@ -80,6 +80,11 @@ def test_scoring_a_run_again_replaces_only_that_run(warehouse, table):
     assert tuples(results.feedback(), "record_id") == [("a",)] * 3 + [("b",)] * 3
 
 
+def test_a_very_long_result_list_is_not_copied_for_each_result(table):
+    span = retriever_span("t", 0, "a b", "x" * 2_000_000, *["b"] * 20_000)
+    assert tuples(judging.span_relevance(table("trace_spans", [span])), "n_results", "n_relevant") == [(20_001, 20_000)]
+
+
 def test_a_model_can_judge_relevance(table):
     def judge(request):
         passage = request.messages[1]["content"].split()[-1]
