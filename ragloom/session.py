@@ -18,6 +18,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Python workers cannot spill, so a batch of long texts is bounded by its bytes as well as by its rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The streams never expire a key, so their state belongs on disk and not on the heap.

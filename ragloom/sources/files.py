@@ -1,5 +1,7 @@
 """Small-file access through the session's Hadoop file systems, so any URI that Spark reads will do."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,6 +38,17 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new, uniquely named folder under ``parent``, and remove it when the block ends."""
+    system, location = _locate(spark, f"{parent}/{uuid4().hex}")
+    system.mkdirs(location)
+    try:
+        yield system.makeQualified(location).toString()
+    finally:
+        system.delete(location, True)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The greatest path that matches a glob pattern, or None."""
     system, location = _locate(spark, pattern)

@@ -26,13 +26,16 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Scan one of the declared tables in ``data_dir``.
 
-    Ask for ``spread`` before work that is heavy per row. A table that may have fewer row groups than there
-    are cores is then dealt out over them; a larger one is never shuffled for this.
+    Ask for ``spread`` before work that is heavy per row.
     """
     path = input_path(data_dir, name)
     rows = prepare_session(spark).read.schema(SCHEMAS[name]).parquet(path)
-    if not spread:
-        return rows
+    return spread_scan(rows, path) if spread else rows
+
+
+def spread_scan(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the scan of ``path`` out over the cores if it may have fewer row groups. A larger one is not shuffled."""
+    spark = rows.sparkSession
     size = files.size_in_bytes(spark, path)
     useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     certain_tasks = max(len(rows.inputFiles()), size // _ROW_GROUP_BYTES)

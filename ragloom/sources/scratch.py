@@ -1,12 +1,18 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ragloom.sources import files, parquet
 
+Store = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folder that this application made, for each shared folder that it has used.
 _own_folders: dict[tuple[str, str], str] = {}
 
@@ -19,17 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ragloom-"))
+    context.setCheckpointDir(files.make_temporary_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder in the shared folder. What is written there lasts as long as the application."""
-    shared = shared_folder(spark)
-    owner = (spark.sparkContext.applicationId, shared)
-    if owner not in _own_folders:
-        _own_folders[owner] = files.make_temporary_folder(spark, shared)
-    return f"{_own_folders[owner]}/{uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +39,34 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage of iterative jobs and keeps costly steps from running once per consumer.
     """
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Gives a function like ``materialize`` whose results are removed when the block ends.
+
+    What the block hands on must not read them any more, so write it to a table or ``materialize`` it.
+    """
+    with files.own_folder(spark, _application_folder(spark)) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _own_folders:
+        _own_folders[owner] = files.make_temporary_folder(spark, shared)
+    return _own_folders[owner]
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_folder(spark)
-    parquet.writer(rows).save(path)
+    # Nothing reads the shuffle files of a finished write, but Spark would keep them until a garbage collection.
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        parquet.writer(rows).save(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ragloom.sources.schemas import SCHEMAS
-
 
 class Stop(Exception):
     """Stands for a job being killed."""
@@ -69,8 +67,8 @@ def assert_same_rows(actual: DataFrame, expected: Iterable) -> None:
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     """The same columns and rows as the SQL gives in DuckDB over the folder's tables."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+        for table in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
         result = connection.sql(sql)
         assert actual.columns == result.columns
         assert_same_rows(actual, result.fetchall())
