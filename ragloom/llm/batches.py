@@ -24,6 +24,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def row_key() -> Column:
+    """A short, non-null name for a ``doc_id`` with its ``text``, which also holds where ids are null or repeat."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
 def with_computed(rows: DataFrame, value: Column, columns: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
     """Add the DDL ``columns`` that ``compute`` gives, one array each, for every block of a non-null text or list.
 

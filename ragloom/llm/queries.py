@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 
 from ragloom.llm import bpe
 from ragloom.llm.exact_copies import find_exact_copies
+from ragloom.llm.identifiers import KINDS
 from ragloom.llm.inner_product_search import quantize, top_inner_products
+from ragloom.llm.jaccard_join import find_near_copies
 from ragloom.llm.languages import learn_languages
+from ragloom.llm.personal_data import find_personal_data
+from ragloom.llm.quality import learn_quality
 from ragloom.llm.sequence_packing import cut_pieces, pack_pieces
+from ragloom.llm.shingles import Similarity
 from ragloom.llm.token_counts import count_tokens
 from ragloom.llm.url_rules import ALLOW, BLOCK, judge_urls
 from ragloom.llm.vocabulary import vocabulary_path
@@ -20,6 +25,7 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+GOOD_QUALITY = 0.3
 
 # Verdict, host and path.
 URL_RULES = [
@@ -51,6 +57,25 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document. The counts per kind and the digest cover what its form gave away."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(by_form, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_form = F.filter("spans", lambda span: ~span["discovered"])
+    return find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *map(number_of, KINDS),
+        F.sha2(listed(by_form), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(by_form)).cast("bigint").alias("n_discovered"),
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every piece of every document in a training sequence."""
     return packing_plan(read_table(spark, data_dir, "documents", spread=True))
@@ -74,6 +99,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5, skip_own_id=True)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the labels of four fifths of the documents, and score every document."""
+    held_out = _fold(5) == 0
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = learn_quality(read_table(spark, data_dir, "documents"), labels)
+    scored = model.score(read_table(spark, data_dir, "documents", spread=True))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of both results."""
     vocabulary = vocabulary_path(WORD_VOCABULARY)
@@ -94,6 +129,11 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return find_near_copies(read_table(spark, data_dir, "documents"), Similarity(words=3, threshold=0.9))
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 

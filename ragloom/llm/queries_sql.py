@@ -41,3 +41,29 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 5
 """
+
+NEAR_COPY_COMPONENTS = r"""
+WITH RECURSIVE words AS (
+    SELECT doc_id,
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', a, b, c) AS shingle
+    FROM (SELECT doc_id, unnest(w[:greatest(len(w) - 2, 1)]) AS a, unnest(w[2:]) AS b, unnest(w[3:]) AS c FROM words)
+    WHERE a IS NOT NULL
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT a, b
+    FROM (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+          FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL)
+    JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
+    WHERE 100 * common >= 90 * (x.n + y.n - common)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON other = a
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""

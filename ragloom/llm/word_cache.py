@@ -63,9 +63,9 @@ def join_words(words: list[str]) -> Iterator[str]:
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The bounds of the texts, and every blank or line feed that surely follows something else than white space."""
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    spaces = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[2:][spaces] = ~_MAY_END_WHITE_SPACE[data[spaces], data[1:][spaces]]
+    is_bound[spaces] = ~_MAY_END_WHITE_SPACE[data[spaces - 2], data[spaces - 1]]
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound)
 
