@@ -14,10 +14,11 @@ from ragloom import queries
 from ragloom.functions.packing import ChunkSettings
 from ragloom.functions.tokenizing import SubwordTokenizer, whitespace_tokenizer
 from ragloom.operators.crawling import DOCUMENTATION_BODY, Selector
-from ragloom.operators.retrievers import VectorRetriever
+from ragloom.operators.retrievers import ApproximateRetriever, KeywordRetriever, Retriever, VectorRetriever
 from ragloom.plans import corpus, curation, evaluation, index
+from ragloom.plans.prediction import Persistence
 from ragloom.session import build_session
-from ragloom.sources.inputs import TraceColumns
+from ragloom.sources.inputs import TraceColumns, read_source
 from ragloom.sources.tables import Warehouse
 from ragloom.sources.web import HttpTransport, RecordedTransport
 
@@ -78,29 +79,31 @@ def _prepare_corpus(arguments: Arguments) -> None:
 
 
 def _refresh_corpus(arguments: Arguments) -> None:
-    """Crawl again, and redo the chunks of the pages that have changed."""
-    tables = _named(corpus.CorpusTables, arguments, "table")
-    corpus.refresh_corpus(_warehouse(arguments), _crawl(arguments), _settings(arguments), tables)
+    """Crawl again, and redo the chunks and the index rows of the pages that have changed."""
+    options = {"settings": _settings(arguments), "tables": _named(corpus.CorpusTables, arguments, "table")}
+    names = {"run_id": arguments.run_id, "index_table": arguments.index_table}
+    index.refresh_corpus(_warehouse(arguments), _crawl(arguments), arguments.embedder, **options, **names)
 
 
 def _sync_index(arguments: Arguments) -> None:
     """Build the vector index of the chunk table, or bring it up to date."""
     warehouse = _warehouse(arguments)
     chunks = index.indexable_chunks(warehouse, arguments.chunks_table)
-    index.sync_index(warehouse, chunks, arguments.embedder, table=arguments.index_table)
+    options = {"table": arguments.index_table, "retry_failed": arguments.retry_failed}
+    index.sync_index(warehouse, chunks, arguments.embedder, **options)
 
 
 def _load_traces(arguments: Arguments) -> None:
     """Append the exported traces that have a tag value to the flat trace table."""
     warehouse, tables = _warehouse(arguments), _named(curation.CurationTables, arguments, "table")
-    exported = warehouse.spark.read.parquet(arguments.raw_traces)
+    exported = read_source(warehouse.spark, arguments.raw_traces)
     curation.load_traces(warehouse, exported, tag=arguments.tag, value=arguments.value, tables=tables)
 
 
 def _submit_reviews(arguments: Arguments) -> None:
     """Queue a Parquet file of trace_id, reviewer and answer as pending reviews."""
     warehouse, tables = _warehouse(arguments), _named(curation.CurationTables, arguments, "table")
-    submissions = warehouse.spark.read.parquet(arguments.submissions)
+    submissions = read_source(warehouse.spark, arguments.submissions)
     curation.submit_reviews(warehouse, submissions, run_id=arguments.run_id, tables=tables)
 
 
@@ -124,12 +127,22 @@ def _upsert_golden_set(arguments: Arguments) -> None:
 def _evaluate(arguments: Arguments) -> None:
     """Let a model answer the golden set from the stored index, and score relevance and groundedness."""
     warehouse, tables = _warehouse(arguments), _named(curation.CurationTables, arguments, "table")
-    retriever = VectorRetriever.over_index(warehouse.table(arguments.index_table).read(), arguments.embedder)
-    agent = evaluation.RetrievingAgent(retriever, arguments.model)
-    evaluation.evaluate(warehouse, arguments.questions, agent, run_id=arguments.run_id, tables=tables)
+    agent = evaluation.RetrievingAgent(_retriever(warehouse, arguments), arguments.model)
+    options = {"tables": tables, "persistence": Persistence(retry_failed=arguments.retry_failed)}
+    evaluation.evaluate(warehouse, arguments.questions, agent, run_id=arguments.run_id, **options)
     evaluation.RunResults(warehouse).metrics().orderBy("run_id", "scorer", ascending=False).show(truncate=False)
 
 
+def _retriever(warehouse: Warehouse, arguments: Arguments) -> Retriever:
+    model, table = arguments.embedder, arguments.index_table
+    if model is None:
+        return KeywordRetriever.over(warehouse.read(table))
+    if arguments.recall is None:
+        return VectorRetriever(warehouse.read(table), model)
+    cells = index.current_cell_index(warehouse, table, dimensions=model.dimensions)
+    return ApproximateRetriever(cells, model, arguments.recall)
+
+
 def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse, arguments.schema)
 
@@ -173,8 +186,12 @@ def _chunk_options(parser: Parser) -> None:
     parser.add_argument("--vocabulary", help="a subword vocabulary; by default white space separates tokens")
 
 
-def _index_options(parser: Parser) -> None:
-    parser.add_argument("--embedder", required=True, type=pkgutil.resolve_name, help="an Embedder, as module:name")
+def _retry_option(parser: Parser) -> None:
+    parser.add_argument("--retry-failed", action="store_true", help="make the model calls again that failed before")
+
+
+def _index_options(parser: Parser, required: bool = True) -> None:
+    parser.add_argument("--embedder", required=required, type=pkgutil.resolve_name, help="an Embedder, as module:name")
     parser.add_argument("--index-table", default=index.INDEX_TABLE, metavar="NAME")
 
 
@@ -216,8 +233,8 @@ def _parser() -> Parser:
     job("ingest", _ingest, _crawl_options, _corpus_tables)
     job("chunk", _chunk, _chunk_options, _corpus_tables)
     job("prepare-corpus", _prepare_corpus, _crawl_options, _chunk_options, _corpus_tables, _run_id)
-    job("refresh-corpus", _refresh_corpus, _crawl_options, _chunk_options, _corpus_tables)
-    sync = job("sync-index", _sync_index, _index_options)
+    job("refresh-corpus", _refresh_corpus, _crawl_options, _chunk_options, _corpus_tables, _index_options, _run_id)
+    sync = job("sync-index", _sync_index, _index_options, _retry_option)
     sync.add_argument("--chunks-table", default=corpus.CorpusTables.chunks, metavar="NAME")
 
     load = job("load-traces", _load_traces, _curation_tables)
@@ -231,7 +248,9 @@ def _parser() -> Parser:
     _name_options(merge, TraceColumns, "column")
     job("upsert-golden-set", _upsert_golden_set, _curation_tables).add_argument("questions")
 
-    evaluate = job("evaluate", _evaluate, _curation_tables, _index_options, _run_id)
+    evaluate = job("evaluate", _evaluate, _curation_tables, _retry_option, _run_id)
+    _index_options(evaluate, required=False)
     evaluate.add_argument("questions")
+    evaluate.add_argument("--recall", type=float, help="search approximately; without --embedder, keywords are used")
     evaluate.add_argument("--model", required=True, type=pkgutil.resolve_name, help="a ChatModel, as module:name")
     return parser

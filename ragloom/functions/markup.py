@@ -16,6 +16,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# Eight digits are beyond every code point already, and Python refuses to convert thousands of them.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def first_element(page: str, tag: str, css_class: str | None) -> str | None:
@@ -62,9 +64,13 @@ def _is_tag(mark: re.Match, name: str) -> bool:
 
 def _class_of(mark: re.Match) -> str | None:
     attributes = _ATTRIBUTE.findall(mark["attributes"])
-    return next((unescape("".join(value)) for name, *value in attributes if name.lower() == "class"), None)
+    return next((_decoded("".join(value)) for name, *value in attributes if name.lower() == "class"), None)
 
 
 def _visible_lines(sources: list[str]) -> str:
-    lines = (" ".join(split_tokens(unescape(source))) for source in sources if source)
+    lines = (" ".join(split_tokens(_decoded(source))) for source in sources if source)
     return "\n".join(filter(None, lines))
+
+
+def _decoded(source: str) -> str:
+    return unescape(_LONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source

@@ -7,6 +7,7 @@ from itertools import accumulate, groupby
 
 from ragloom.functions.text import WHITE_SPACE
 from ragloom.functions.tokenizing import Tokenizer, whitespace_tokenizer
+from ragloom.identity import code_identity, identity_of
 from ragloom.validation import require_at_least
 
 # Where a text may be cut, from the most natural boundary to the least. The empty one is between characters.
@@ -28,6 +29,12 @@ class ChunkSettings:
         if max(self.min_tokens, self.overlap) >= self.max_tokens:
             raise ValueError("min_tokens and overlap must be below max_tokens")
 
+    @property
+    def identity(self) -> str:
+        """What a chunk table records to say how it was cut. A tokenizer goes by its ``name``, if it has one."""
+        tokenizer = getattr(self.tokenizer, "name", None) or code_identity(self.tokenizer)
+        return identity_of(self.max_tokens, self.min_tokens, self.overlap, tokenizer)
+
 
 def fill(sizes: Sequence[int], limit: int, overlap: int = 0) -> Iterator[slice]:
     """Greedy runs of consecutive pieces whose sizes add up to ``limit`` at most; a larger piece is alone.

@@ -2,20 +2,90 @@
 
 Each payload is parsed once into a variant and taken apart in the JVM. Casting a variant list to an array of
 structs turns the entries that are not objects into nulls, which is how they are skipped below.
+
+A variant forgets how its numbers were spelt and its keys ordered, and Spark's parser has limits on size and depth.
+The few payloads for which either matters are read again in Python. No other payload leaves the JVM.
 """
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from ragloom.functions.expressions import let
-from ragloom.functions.text import strip
+from ragloom.functions import exact_json
+from ragloom.functions.exact_json import as_text, field
+from ragloom.functions.expressions import let, unpack
+from ragloom.functions.text import WHITE_SPACE, strip
 
 # The lists in which a payload may hold its messages, by the name of the shape, in order of preference.
 REQUEST_SHAPES = {"list": "$", "input": "$.input", "messages": "$.messages"}
 RESPONSE_SHAPES = {"list": "$", "output": "$.output"}
 
+_CALL_FIELDS = ("tool_call_id", "name", "status")
+# Stands in a reading for a value that only Python can spell. Unicode reserves it for such uses.
+_UNSPELT = "\ufdd0"
+# A shorter text is within all limits of Spark's parser.
+_ALWAYS_PARSED = 1000
+_NOT_JSON = object()
+
+
+@dataclass(frozen=True)
+class Reader:
+    """The same reading twice, from a payload's text and its parsed value: as an expression, and in Python."""
+
+    in_jvm: Callable[[Column, Column], Column]
+    in_python: Callable[[str, object], object]
+
+
+def with_readings(rows: DataFrame, **readings: tuple[Reader, str]) -> DataFrame:
+    """Add, under each keyword, what the reader makes of the JSON column that is named with it. Works on streams."""
+    attempts = [_attempt(reader, F.col(source)).alias(f"_{name}") for name, (reader, source) in readings.items()]
+    tried = rows.select("*", unpack(F.struct(*attempts)))
+
+    def settled(name: str, reader: Reader, source: str) -> Column:
+        attempt, kind = F.col(f"_{name}"), tried.schema[f"_{name}"].dataType.toNullable()["reading"].dataType
+        exact = _in_python(reader, kind)(F.when(attempt["inexact"], F.make_valid_utf8(source)))
+        return F.when(attempt["inexact"], exact).otherwise(attempt["reading"]).alias(name)
+
+    results = unpack(F.struct(*[settled(name, *how) for name, how in readings.items()]))
+    return tried.select("*", results).drop(*[f"_{name}" for name in readings])
+
+
+def message(role: Column | str, content: Column) -> Column:
+    """One chat message, ``struct(role, content)``."""
+    return F.struct(F.lit(role).alias("role"), content.alias("content"))
+
+
+def user_message(question: Column) -> Column:
+    """A message list that holds the question as its one user message."""
+    return F.array(message("user", question))
+
+
+def _attempt(reader: Reader, raw: Column) -> Column:
+    def of_payload(payload: Column) -> Column:
+        def judged(reading: Column) -> Column:
+            inexact = _maybe_refused(raw, payload) | reading.cast("string").contains(_UNSPELT)
+            return F.struct(reading.alias("reading"), inexact.alias("inexact"))
+
+        return let(reader.in_jvm(raw, payload), judged)
 
-def parse_json(text: Column) -> Column:
+    return let(_parse(raw), of_payload)
+
+
+def _in_python(reader: Reader, kind: DataType) -> Callable[[Column], Column]:
+    def read(raws: pa.Array) -> pa.Array:
+        given = raws.dictionary_encode()
+        readings = [reader.in_python(raw, _loaded(raw)) for raw in given.dictionary.to_pylist()]
+        return pa.array(readings, to_arrow_type(kind)).take(given.indices)
+
+    return F.arrow_udf(read, kind)
+
+
+def _parse(text: Column) -> Column:
     """A variant if the whole text is one JSON value, else null.
 
     ``try_parse_json`` ignores whatever follows the first value, so "12 monkeys" would pass as 12. Here the
@@ -31,79 +101,60 @@ def parse_json(text: Column) -> Column:
     return let(sealed, unseal)
 
 
-def json_string(value: Column) -> Column:
-    """The variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def content_text(content: Column) -> Column:
-    """A message's content as text: a string itself, a list's text parts joined, anything else as JSON."""
-    parts = F.array_compact(F.try_variant_get(content, "$", "array<struct<text:string>>"))
-    return F.coalesce(F.array_join(parts["text"], " ", ""), content.cast("string"))
-
-
-def read_question(request: Column) -> Column:
-    """``struct(shape, text)`` of the first user message in a request."""
-
-    def find(payload: Column) -> Column:
-        return _first_entry(payload, REQUEST_SHAPES, "role", "user")
-
-    return let(parse_json(request), lambda payload: _reading(request, payload, find(payload)))
-
-
-def read_answer(response: Column) -> Column:
-    """``struct(shape, text)`` of the first message item in a response, or else of its first choice."""
-
-    def find(payload: Column) -> Column:
-        has_choices = F.try_variant_get(payload, "$.choices[0]", "variant").isNotNull()
-        choice = F.try_variant_get(payload, "$.choices[0].message.content", "variant")
-        item = _first_entry(payload, RESPONSE_SHAPES, "type", "message")
-        return F.coalesce(item, F.when(has_choices, _found("choices", choice)))
+def _maybe_refused(text: Column, payload: Column) -> Column:
+    return payload.isNull() & (F.octet_length(text) >= _ALWAYS_PARSED) & text.rlike(r'^\s*+[-\[{"0-9]')
 
-    return let(parse_json(response), lambda payload: _reading(response, payload, find(payload)))
 
+def _loaded(text: str | None) -> object:
+    try:
+        return exact_json.loads(text or "")
+    except ValueError:
+        return _NOT_JSON
 
-def read_messages(request: Column) -> Column:
-    """A request's messages as ``array<struct<role, content>>``. Plain text is one user message."""
 
-    def listed(payload: Column, path: str) -> Column:
-        entries = F.try_variant_get(payload, path, "array<struct<role:variant,content:variant>>")
-        messages = F.transform(entries, lambda it: message(json_string(it.role), content_text(it.content)))
-        with_role = F.filter(messages, lambda it: it.role.isNotNull())
-        return let(with_role, lambda found: F.when(F.size(found) > 0, found))
+def _string(value: Column) -> Column:
+    """The variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-    def messages(payload: Column) -> Column:
-        plain = F.when(payload.isNull() & (request != ""), user_message(request))
-        return F.coalesce(plain, *[listed(payload, path) for path in REQUEST_SHAPES.values()])
 
-    return let(parse_json(request), messages)
+def _text(value: Column) -> Column:
+    """A string itself, or any other variant as JSON. Zero may have had a sign."""
+    has_one_spelling = F.schema_of_variant(value).isin("STRING", "VOID", "BOOLEAN", "BIGINT")
+    return F.when(~has_one_spelling | (value.cast("string") == "0"), _UNSPELT).otherwise(value.cast("string"))
 
 
-def message(role: Column | str, content: Column) -> Column:
-    """One chat message, ``struct(role, content)``."""
-    return F.struct(F.lit(role).alias("role"), content.alias("content"))
+def _content_text(content: Column) -> Column:
+    """A message's content as text: a string itself, a list's text parts joined, anything else as JSON."""
+    parts = F.array_compact(F.try_variant_get(content, "$", "array<struct<text:variant>>"))
+    return F.coalesce(F.array_join(F.transform(parts["text"], _text), " ", ""), _text(content))
 
 
-def user_message(question: Column) -> Column:
-    """A message list that holds the question as its one user message."""
-    return F.array(message("user", question))
+def _plain_content_text(content: object) -> str | None:
+    if isinstance(content, list):
+        return " ".join(as_text(part.get("text")) or "" for part in content if isinstance(part, dict))
+    return as_text(content)
 
 
 def _found(shape: str, content: Column) -> Column:
     return F.struct(F.lit(shape).alias("shape"), content.alias("content"))
 
 
-def _first_entry(payload: Column, shapes: dict[str, str], field: str, value: str) -> Column:
+def _first_entry(payload: Column, shapes: dict[str, str], name: str, value: str) -> Column:
     """``struct(shape, content)`` of the first object with that field value, or null."""
 
     def first_in(shape: str, path: str) -> Column:
-        entries = F.try_variant_get(payload, path, f"array<struct<{field}:string,content:variant>>")
-        matching = F.filter(entries, lambda entry: entry[field] == value)
+        entries = F.try_variant_get(payload, path, f"array<struct<{name}:string,content:variant>>")
+        matching = F.filter(entries, lambda entry: entry[name] == value)
         return F.get(F.transform(matching, lambda entry: _found(shape, entry.content)), 0)
 
     return F.coalesce(*[first_in(shape, path) for shape, path in shapes.items()])
 
 
+def _plain_entries(payload: object, shapes: dict[str, str]) -> list[tuple[str, object]]:
+    lists = {shape: field(payload, *path.split(".")[1:]) for shape, path in shapes.items()}
+    return [(shape, entry) for shape, entries in lists.items() if isinstance(entries, list) for entry in entries]
+
+
 def _reading(raw: Column, payload: Column, found: Column) -> Column:
     """A found message gives its stripped text. Other payloads stay verbatim, unless they hold nothing."""
 
@@ -111,9 +162,113 @@ def _reading(raw: Column, payload: Column, found: Column) -> Column:
         return F.struct(F.lit(shape).alias("shape"), text.alias("text"))
 
     def of_message(entry: Column) -> Column:
-        text = let(strip(content_text(entry.content)), lambda it: F.when(it != "", it))
+        text = let(strip(_content_text(entry.content)), lambda it: F.when(it != "", it))
         return F.when(entry.isNotNull(), result(entry["shape"], text))
 
     nothing = raw.isNull() | (raw == "") | F.is_variant_null(payload)
     shape = F.when(nothing, "none").when(payload.isNull(), "text").otherwise("unknown")
     return F.coalesce(let(found, of_message), result(shape, F.when(~nothing, raw)))
+
+
+def _plain_reading(raw: str, payload: object, found: list[tuple[str, object]]) -> tuple[str, str | None]:
+    for shape, entry in found:
+        return shape, (_plain_content_text(field(entry, "content")) or "").strip(WHITE_SPACE) or None
+    return ("none", None) if payload is None else ("text" if payload is _NOT_JSON else "unknown", raw)
+
+
+def _question(raw: Column, payload: Column) -> Column:
+    return _reading(raw, payload, _first_entry(payload, REQUEST_SHAPES, "role", "user"))
+
+
+def _plain_question(raw: str, payload: object) -> tuple:
+    found = [entry for entry in _plain_entries(payload, REQUEST_SHAPES) if field(entry[1], "role") == "user"]
+    return _plain_reading(raw, payload, found)
+
+
+def _answer(raw: Column, payload: Column) -> Column:
+    has_choices = F.try_variant_get(payload, "$.choices[0]", "variant").isNotNull()
+    choice = F.try_variant_get(payload, "$.choices[0].message.content", "variant")
+    item = _first_entry(payload, RESPONSE_SHAPES, "type", "message")
+    return _reading(raw, payload, F.coalesce(item, F.when(has_choices, _found("choices", choice))))
+
+
+def _plain_answer(raw: str, payload: object) -> tuple:
+    items = [entry for entry in _plain_entries(payload, RESPONSE_SHAPES) if field(entry[1], "type") == "message"]
+    choices = [(shape, field(choice, "message")) for shape, choice in _plain_entries(payload, {"choices": "$.choices"})]
+    return _plain_reading(raw, payload, items + choices)
+
+
+def _messages(raw: Column, payload: Column) -> Column:
+    def listed(path: str) -> Column:
+        entries = F.try_variant_get(payload, path, "array<struct<role:variant,content:variant>>")
+        with_role = F.filter(entries, lambda it: _string(it.role).isNotNull())
+        return let(with_role, lambda found: F.when(F.size(found) > 0, found))
+
+    entries = F.coalesce(*map(listed, REQUEST_SHAPES.values()))
+    messages = F.transform(entries, lambda it: message(it.role.cast("string"), _content_text(it.content)))
+    return F.when(payload.isNull() & (raw != ""), user_message(raw)).otherwise(messages)
+
+
+def _plain_messages(raw: str, payload: object) -> list | None:
+    if payload is _NOT_JSON:
+        return [("user", raw)]
+    found = [entry for entry in _plain_entries(payload, REQUEST_SHAPES) if isinstance(field(entry[1], "role"), str)]
+    first_list = [entry for shape, entry in found if shape == found[0][0]]
+    return [(as_text(entry["role"]), _plain_content_text(entry.get("content"))) for entry in first_list] or None
+
+
+def _query(raw: Column, payload: Column) -> Column:
+    return let(F.try_variant_get(payload, "$.query", "variant"), _string)
+
+
+def _plain_query(raw: str, payload: object) -> str | None:
+    query = field(payload, "query")
+    return as_text(query) if isinstance(query, str) else None
+
+
+def _results(raw: Column, payload: Column) -> Column:
+    def texts(result: Column) -> Column:
+        return F.when(result.isNotNull(), F.struct(*[_text(result[name]).alias(name) for name in ("content", "url")]))
+
+    return F.transform(F.try_variant_get(payload, "$.results", "array<struct<content:variant,url:variant>>"), texts)
+
+
+def _plain_results(raw: str, payload: object) -> list | None:
+    def texts(result: object) -> tuple | None:
+        return (as_text(result.get("content")), as_text(result.get("url"))) if isinstance(result, dict) else None
+
+    results = field(payload, "results")
+    return list(map(texts, results)) if isinstance(results, list) else None
+
+
+def _tool_output(raw: Column, payload: Column) -> Column:
+    def text_of(value: Column, name: str) -> Column:
+        return let(F.try_variant_get(value, f"$.{name}", "variant"), _text)
+
+    def response(content: Column) -> Column:
+        def value(inner: Column) -> Column:
+            is_doubtful = (content == _UNSPELT) | _maybe_refused(content, inner)
+            return F.when(is_doubtful, _UNSPELT).otherwise(text_of(inner, "value"))
+
+        return let(_parse(content), value)
+
+    fields = [text_of(payload, name).alias(name) for name in _CALL_FIELDS]
+    return F.struct(*fields, let(text_of(payload, "content"), response).alias("response"))
+
+
+def _plain_tool_output(raw: str, payload: object) -> tuple:
+    inner = _loaded(as_text(field(payload, "content")))
+    return *(as_text(field(payload, name)) for name in _CALL_FIELDS), as_text(field(inner, "value"))
+
+
+# ``struct(shape, text)`` of the first user message in a request.
+QUESTION = Reader(_question, _plain_question)
+# ``struct(shape, text)`` of the first message item in a response, or else of its first choice.
+ANSWER = Reader(_answer, _plain_answer)
+# A request's messages as ``array<struct<role, content>>``. Plain text is one user message.
+MESSAGES = Reader(_messages, _plain_messages)
+# The query that a retriever was given, and the ``array<struct<content, url>>`` that it returned.
+QUERY = Reader(_query, _plain_query)
+RESULTS = Reader(_results, _plain_results)
+# ``struct(tool_call_id, name, status, response)``, where the response is the value in the JSON of the content.
+TOOL_OUTPUT = Reader(_tool_output, _plain_tool_output)

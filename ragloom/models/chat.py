@@ -7,13 +7,14 @@ anything reads them twice.
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ragloom.functions.guarded import attempt, guarded_batches
+from ragloom.identity import code_identity, identity_of
 from ragloom.validation import require_at_least
 
 
@@ -41,16 +42,23 @@ class ChatModel:
     """A picklable ``complete`` function with its settings. Each task has up to ``threads`` calls under way.
 
     ``complete`` returns the reply's text or None. Where tools are on offer, it may return tool calls instead.
+    Stored replies belong to the model's ``name`` and settings. Without a name, they belong to the function itself.
     """
 
     complete: Callable[[ChatRequest], str | list[ToolCall] | None]
     max_tokens: int = 512
     temperature: float = 0.01
     threads: int = 1
+    name: str | None = None
 
     def __post_init__(self) -> None:
         require_at_least(1, max_tokens=self.max_tokens, threads=self.threads)
 
+    @cached_property
+    def identity(self) -> str:
+        """What stands for the model in the keys of stored replies."""
+        return identity_of(self.name or code_identity(self.complete), self.max_tokens, self.temperature)
+
     def reply(self, messages: Column, context: Column | None = None) -> Column:
         """``struct(result, error)`` of one call per row. The model is not asked where ``messages`` is null."""
         passages = F.array().cast("array<string>") if context is None else context

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ragloom.functions.guarded import attempt
 from ragloom.functions.text import is_blank
 from ragloom.functions.vectors import as_vectors
 
@@ -29,7 +30,10 @@ class Embedder(Protocol):
 
 
 def embed(text: Column, model: Embedder) -> Column:
-    """The unit-length embedding of each text. A null or blank text gives null and is never sent to the model."""
+    """The unit-length embedding of each text. A null or blank text gives null and is never sent to the model.
+
+    A text that the model fails on, even alone, gives null too. A model that fails on every text fails the job.
+    """
 
     def vectors(texts: pa.Array) -> pa.Array:
         # Boilerplate repeats a lot, so each distinct text of a batch is embedded once.
@@ -38,13 +42,26 @@ def embed(text: Column, model: Embedder) -> Column:
         matrix = np.empty((len(distinct), model.dimensions), np.float32)
         for start in range(0, len(distinct), _TEXTS_PER_CALL):
             call = slice(start, start + _TEXTS_PER_CALL)
-            matrix[call] = _unit_vectors(model, distinct[call])
-        return as_vectors(matrix).take(encoded.indices)
+            matrix[call] = _vectors_or_nan(model, distinct[call])
+        places = pa.array(np.arange(len(distinct)), mask=np.isnan(matrix[:, 0]))
+        return as_vectors(matrix).take(places.take(encoded.indices))
 
     # Unless it is marked so, Spark calls the model a second time for a filter on the embedding.
     return F.arrow_udf(vectors, "array<float>").asNondeterministic()(F.when(~is_blank(text), text))
 
 
+def _vectors_or_nan(model: Embedder, texts: list[str]) -> np.ndarray:
+    """A failed call is made again in halves, down to the texts that cause it, as long as the model works at all."""
+    matrix, error = attempt(_unit_vectors, model, texts)
+    if not error:
+        return matrix
+    _unit_vectors(model, ["A plain text."])
+    if len(texts) == 1:
+        return np.full((1, model.dimensions), np.nan)
+    middle = len(texts) // 2
+    return np.vstack([_vectors_or_nan(model, texts[:middle]), _vectors_or_nan(model, texts[middle:])])
+
+
 def _unit_vectors(model: Embedder, texts: list[str]) -> np.ndarray:
     matrix = np.asarray(model(texts), np.float64)
     if matrix.shape != (len(texts), model.dimensions):

@@ -1,11 +1,12 @@
 """Deterministic stand-ins for language models. They let every job run offline, and say nothing about quality."""
 
 import hashlib
+from collections.abc import Collection
 
 from ragloom.functions.tokenizing import split_tokens
 from ragloom.models.chat import ChatModel, ChatRequest, ToolCall
 from ragloom.models.embedding import HashingEmbedder
-from ragloom.models.prompts import QUESTION_HEADING, TOOL_HEADING
+from ragloom.models.prompts import QUESTION_HEADING, SUMMARIZE, TOOL_HEADING, TRANSLATE
 
 # The word by which a question shows the stand-in judge that it needs a tool.
 _TOOL_KEYWORDS = {
@@ -14,6 +15,8 @@ _TOOL_KEYWORDS = {
     "translate": "translate",
     "vector_search_retriever": "docs",
 }
+# What the stand-in agent passes for the parameters that do not take the latest result.
+_USUAL_ARGUMENTS = {"max_words": 30, "language": "fr"}
 
 
 def first_passage(request: ChatRequest) -> str | None:
@@ -47,24 +50,44 @@ def signed_digest(stage: str, request: ChatRequest) -> str:
     return f"{stage}:{hashlib.md5(seen.encode(), usedforsecurity=False).hexdigest()}"
 
 
-def keyword_requirement(request: ChatRequest) -> str:
-    """Find a tool required if the question holds its keyword."""
+def keyword_requirement(request: ChatRequest, always: Collection[str] = ()) -> str:
+    """Find a tool required if the question holds its keyword, or if it is one of those that are so ``always``."""
     preamble, _, question = _last_text(request).partition(QUESTION_HEADING)
     tool = preamble.partition(TOOL_HEADING)[2].partition("\n")[0]
-    return "[[required]]" if _TOOL_KEYWORDS.get(tool, tool) in question.lower() else "[[not_required]]"
+    is_required = tool in always or _TOOL_KEYWORDS.get(tool, tool) in question.lower()
+    return "[[required]]" if is_required else "[[not_required]]"
+
+
+def instructed_reply(request: ChatRequest) -> str:
+    """A summary is a text's first words, a translation its words in reverse, and any other reply its digest."""
+    text, instruction = _last_text(request), "".join(message["content"] for message in request.messages[:-1])
+    if (max_words := _filled_in(SUMMARIZE, instruction)) is not None:
+        return " ".join(split_tokens(text)[: int(max_words)])
+    if (language := _filled_in(TRANSLATE, instruction)) is not None:
+        return f"{language}: {' '.join(reversed(split_tokens(text)))}"
+    return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
 
 
 def keyword_agent(request: ChatRequest) -> str | list[ToolCall]:
-    """Use the first tool and then those whose name ends in a word of the question, each on the latest result."""
+    """Use the first tool and then those whose keyword is in the question, each on the latest result.
+
+    A tool without a keyword of its own has the last part of its name.
+    """
     question = next(message["content"] for message in request.messages if message["role"] == "user")
     latest = next((message["content"] for message in reversed(request.messages) if message["content"]), question)
     used = {call["name"] for message in request.messages for call in message.get("tool_calls") or ()}
     for place, tool in enumerate(request.tools):
-        if tool["name"] not in used and (place == 0 or tool["name"].rpartition("_")[2] in question.lower()):
-            return [ToolCall(tool["name"], dict.fromkeys(tool["parameters"], latest))]
+        keyword = _TOOL_KEYWORDS.get(tool["name"], tool["name"].rpartition("_")[2])
+        if tool["name"] not in used and (place == 0 or keyword in question.lower()):
+            return [ToolCall(tool["name"], {name: _USUAL_ARGUMENTS.get(name, latest) for name in tool["parameters"]})]
     return latest
 
 
+def _filled_in(template: str, text: str) -> str | None:
+    before, after = template.split("{}")
+    return text[len(before) : -len(after)] if text.startswith(before) and text.endswith(after) else None
+
+
 def _last_text(request: ChatRequest) -> str:
     return request.messages[-1]["content"]
 

@@ -7,16 +7,18 @@ from ragloom.functions.payloads import message
 
 TOOL_HEADING = "\n\nTool: "
 QUESTION_HEADING = "\n\nQuestion: "
+SUMMARIZE = "Summarize the user's text in at most {} words. Reply with the summary only."
+TRANSLATE = "Translate the user's text into {}. Reply with the translation only."
 
 
 def summarize(text: Column, max_words: int) -> Column:
     """Messages that ask for a summary."""
-    return _instructed(f"Summarize the user's text in at most {max_words} words. Reply with the summary only.", text)
+    return _instructed(SUMMARIZE.format(max_words), text)
 
 
 def translate(text: Column, language: str) -> Column:
     """Messages that ask for a translation."""
-    return _instructed(f"Translate the user's text into {language}. Reply with the translation only.", text)
+    return _instructed(TRANSLATE.format(language), text)
 
 
 def relevance(query: Column, passage: Column) -> Column:

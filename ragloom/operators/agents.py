@@ -6,7 +6,7 @@ keeps the plan short and means that a lost executor repeats no earlier model cal
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from typing import Protocol
@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.guarded import guarded, guarded_batches
 from ragloom.functions.tools import Tool
+from ragloom.identity import code_identity, identity_of
 from ragloom.models.chat import ChatModel, attempt_all, require_text
 from ragloom.operators.joins import skew_safe_join
 from ragloom.operators.prediction import with_context
 from ragloom.operators.retrievers import Retriever
 from ragloom.operators.routing import named_branch
-from ragloom.sources.scratch import materialize
+from ragloom.sources.scratch import materialize, workspace
 from ragloom.validation import require_at_least, require_identifier
 
 _HAND_OFF = "transfer_to_"
 _CALLS = "array<struct<id:string,name:string,arguments:string>>"
 _TURN = f"struct<content:string,calls:{_CALLS},next_agent:string>"
+# What a retriever found, best first. A list is null for any other tool, or if the retriever does not return it.
+_HIT_FIELDS = {"chunk_ids": "array<bigint>", "urls": "array<string>", "passages": "array<string>"}
 _MESSAGE_FIELDS = {
     "role": "string",
     "name": "string",
@@ -34,11 +37,14 @@ _MESSAGE_FIELDS = {
     "tool_calls": _CALLS,
     "tool_call_id": "string",
     "status": "string",
+    **_HIT_FIELDS,
 }
 
 
 class AgentTool(Protocol):
-    """A tool that answers a whole table of calls."""
+    """A tool that answers a whole table of calls. Its ``identity`` changes whenever what it does changes."""
+
+    identity: str
 
     @property
     def offer(self) -> Mapping:
@@ -54,6 +60,11 @@ class FunctionTool:
 
     tool: Tool
 
+    @property
+    def identity(self) -> str:
+        """A digest of the function's body."""
+        return code_identity(self.tool.body)
+
     @property
     def offer(self) -> Mapping:
         """The function's own name, description and parameters."""
@@ -63,7 +74,7 @@ class FunctionTool:
         """A Python function that raises fails only its call. A SQL body should use ``try_`` functions for that."""
         body = self.tool.body
         if callable(body):
-            outcome = guarded(lambda arguments: str(body(**json.loads(arguments))), F.col("arguments"), "string")
+            outcome = guarded(partial(_call, body), F.col("arguments"), "string")
             return calls.withColumn("outcome", outcome)
         self.tool.register(calls.sparkSession)
         given = F.try_parse_json("arguments")
@@ -79,6 +90,11 @@ class RetrieverTool:
     name: str = "vector_search_retriever"
     description: str = "Finds the passages of the documentation that bear on a query."
 
+    @property
+    def identity(self) -> str:
+        """That of the retriever."""
+        return self.retriever.identity
+
     @property
     def offer(self) -> Mapping:
         """A tool whose one parameter is the query."""
@@ -89,25 +105,37 @@ class RetrieverTool:
         asked = calls.withColumn("query", F.get_json_object("arguments", "$.query"))
         queries = asked.select("query").dropna().distinct()
         found = with_context(queries, self.retriever(queries), "query")
-        outcome = _outcome(F.array_join("passages", "\n\n"), F.when(F.isnull("query"), "a query is required"))
+        hits = {name: F.col(name) for name in _HIT_FIELDS if name in found.columns}
+        shown = hits.get("passages", hits.get("urls", F.col("chunk_ids").cast("array<string>")))
+        outcome = _outcome(F.array_join(shown, "\n\n"), F.when(F.isnull("query"), "a query is required"), **hits)
         return skew_safe_join(asked, found, "query", "left").select(*calls.columns, outcome.alias("outcome"))
 
 
 @dataclass(frozen=True)
 class Agent:
-    """A model with tools. It may hand over to its ``delegates``, and its answer passes on to the agent ``then``."""
+    """A model with tools. It may hand over to its ``delegates``, and its answer passes on to the agent ``then``.
+
+    It may call tools ``max_rounds`` times in a conversation, several at once if it likes, and still answer after that.
+    """
 
     name: str
     model: ChatModel
     tools: Sequence[AgentTool] = ()
     instructions: str | None = None
-    max_steps: int = 10
+    max_rounds: int = 10
     delegates: Mapping[str, str] = field(default_factory=dict)
     then: str | None = None
 
     def __post_init__(self) -> None:
         require_identifier(self.name)
-        require_at_least(1, max_steps=self.max_steps)
+        require_at_least(0, max_rounds=self.max_rounds)
+
+    @property
+    def identity(self) -> str:
+        """What stands for the agent in the keys of stored answers."""
+        tools = [(tool.offer, tool.identity) for tool in self.tools]
+        hand_offs = [self.delegates, self.then]
+        return identity_of(self.name, self.model.identity, tools, self.instructions, self.max_rounds, hand_offs)
 
 
 def supervised(supervisor: Agent, workers: Sequence[Agent]) -> list[Agent]:
@@ -126,40 +154,61 @@ def sequential(stages: Sequence[Agent]) -> list[Agent]:
 def run_agents(questions: DataFrame, team: Sequence[Agent], *, routed: bool = False) -> DataFrame:
     """Answer each distinct ``question``, starting with the team's first agent or, if ``routed``, the one it names.
 
-    Returns ``question, agent, outcome, answer, error, n_model_calls, n_tool_calls, messages``. The outcome is
-    answered, model_error, or step_limit if an agent was due for more than its ``max_steps`` model calls.
+    Returns ``question, agent, outcome, answer, error, n_model_calls, n_tool_calls, messages``, the ``calls`` that were
+    made as ``name, failed, is_retrieval``, and the ``chunk_ids, urls, passages`` of all retrievals. The outcome is
+    answered, model_error, or step_limit if an agent wanted to call tools more than ``max_rounds`` times.
     """
     names = [agent.name for agent in team]
     successors = {name for agent in team for name in (*agent.delegates, agent.then) if name}
     if not names or len(set(names)) < len(names) or not successors <= set(names):
         raise ValueError("a team needs agents with distinct names that hand over only to one another")
+    if _passes_in_a_circle(team):
+        raise ValueError("a team whose answers are passed on in a circle would never finish")
     first = F.coalesce(named_branch(F.col("question"), names), F.lit(names[0])) if routed else F.lit(names[0])
     opening = F.array(_message(role=F.lit("user"), content=F.col("question")))
     conversations = questions.select("question", first.alias("agent"), opening.alias("messages"))
 
     tools = {(agent.name, tool.offer["name"]): tool for agent in team for tool in agent.tools}
-    finished = []
-    while True:
-        step = materialize(_ask_models(conversations, team))
-        finished.append(step.where(F.isnotnull("outcome")))
-        still_open = step.where(F.isnull("outcome"))
-        demand = [F.count_if((F.col("agent") == agent) & F.array_contains("calls.name", name)) for agent, name in tools]
-        n_open, *n_calls = still_open.agg(F.count("*"), *demand).first()
-        if not n_open:
-            return _report(reduce(DataFrame.unionByName, finished))
-        conversations = _run_tools(still_open, {key: tools[key] for key, count in zip(tools, n_calls) if count})
+    demand = [F.count_if((F.col("agent") == agent) & F.array_contains("calls.name", name)) for agent, name in tools]
+    with workspace(questions.sparkSession) as store:
+        finished = []
+        while True:
+            step = store(_ask_models(conversations, team))
+            finished.append(step.where(F.isnotnull("outcome")))
+            still_open = step.where(F.isnull("outcome"))
+            n_open, *n_calls = still_open.agg(F.count("*"), *demand).first()
+            if not n_open:
+                return materialize(_report(reduce(DataFrame.unionByName, finished), team))
+            conversations = _run_tools(still_open, {key: tools[key] for key, count in zip(tools, n_calls) if count})
+
+
+def _passes_in_a_circle(team: Sequence[Agent]) -> bool:
+    successor = {agent.name: agent.then for agent in team}
+    reached = set(successor)
+    for _ in team:
+        reached = {successor[name] for name in reached} - {None}
+    return bool(reached)
+
+
+def _call(function: Callable, arguments: str) -> str | None:
+    result = function(**json.loads(arguments))
+    return None if result is None else require_text(str(result))
 
 
 def _offer(name: str, description: str, parameters: Mapping[str, str]) -> dict:
     return {"name": name, "description": description, "parameters": dict(parameters)}
 
 
-def _outcome(result: Column | None = None, error: Column | None = None) -> Column:
-    return F.struct(F.lit(result).cast("string").alias("result"), F.lit(error).cast("string").alias("error"))
+def _outcome(result: Column | None = None, error: Column | None = None, **hits: Column) -> Column:
+    return _record({"result": "string", "error": "string", **_HIT_FIELDS}, {"result": result, "error": error, **hits})
 
 
 def _message(**values: Column) -> Column:
-    return F.struct(*[F.lit(values.get(name)).cast(kind).alias(name) for name, kind in _MESSAGE_FIELDS.items()])
+    return _record(_MESSAGE_FIELDS, values)
+
+
+def _record(kinds: Mapping[str, str], values: Mapping[str, Column | None]) -> Column:
+    return F.struct(*[F.lit(values.get(name)).cast(kind).alias(name) for name, kind in kinds.items()])
 
 
 def _take_turn(briefs: Mapping[str, tuple[Agent, list[Mapping]]], conversation: dict) -> dict:
@@ -187,17 +236,18 @@ def _ask_models(conversations: DataFrame, team: Sequence[Agent]) -> DataFrame:
     # Tools may hold DataFrames, so only their descriptions travel to the executors.
     briefs = {agent.name: (replace(agent, tools=()), offers(agent)) for agent in team}
     turns = partial(attempt_all, partial(_take_turn, briefs), threads=min(agent.model.threads for agent in team))
-    turn = guarded_batches(turns, F.struct("agent", "messages"), _TURN)
+    seen = F.transform("messages", lambda message: message.dropFields(*_HIT_FIELDS)).alias("messages")
+    turn = guarded_batches(turns, F.struct("agent", seen), _TURN)
     asked = conversations.withColumn("turn", turn).select(*conversations.columns, "turn.result.*", "turn.error")
 
     said = _message(role=F.lit("assistant"), name=F.col("agent"), content=F.col("content"), tool_calls=F.col("calls"))
     messages = F.when(F.isnull("error"), F.concat("messages", F.array(said))).otherwise(F.col("messages"))
-    steps_taken = F.filter("messages", lambda it: (it.role == "assistant") & (it["name"] == F.col("next_agent")))
-    max_steps = F.create_map(*[F.lit(value) for agent in team for value in (agent.name, agent.max_steps)])
+    rounds = F.filter("messages", lambda it: (it["name"] == F.col("agent")) & (F.size(it.tool_calls) > 0))
+    max_rounds = F.create_map(*[F.lit(value) for agent in team for value in (agent.name, agent.max_rounds)])
     outcome = (
         F.when(F.isnotnull("error"), "model_error")
         .when(F.isnull("next_agent"), "answered")
-        .when(F.size(steps_taken) >= max_steps[F.col("next_agent")], "step_limit")
+        .when(F.size(rounds) > max_rounds[F.col("agent")], "step_limit")
     )
     return asked.withColumn("messages", messages).withColumn("outcome", outcome)
 
@@ -220,17 +270,30 @@ def _run_tools(step: DataFrame, tools: Mapping[tuple[str, str], AgentTool]) -> D
         content=F.coalesce("outcome.error", "outcome.result"),
         tool_call_id=F.col("id"),
         status=F.when(F.isnull("outcome.error"), "success").otherwise("error"),
+        **{name: F.col("outcome")[name] for name in _HIT_FIELDS},
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", response.alias("response"))))["response"]
-    responses = reduce(DataFrame.unionByName, answered).groupBy("question").agg(in_order.alias("responses"))
+    outcomes = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), answered)
+    responses = outcomes.groupBy("question").agg(in_order.alias("responses"))
     messages = F.concat("messages", F.coalesce("responses", F.array()))
     joined = step.join(responses, "question", "left")
     return joined.select("question", F.col("next_agent").alias("agent"), messages.alias("messages"))
 
 
-def _report(ended: DataFrame) -> DataFrame:
-    def count_role(role: str) -> Column:
-        return F.size(F.filter("messages", lambda it: it.role == role))
+def _report(ended: DataFrame, team: Sequence[Agent]) -> DataFrame:
+    retrievers = [tool.name for agent in team for tool in agent.tools if isinstance(tool, RetrieverTool)]
+    hand_offs = [_HAND_OFF + name for agent in team for name in agent.delegates]
+
+    def with_role(role: str) -> Column:
+        return F.filter("messages", lambda it: it.role == role)
+
+    def as_call(response: Column) -> Column:
+        name, failed = response["name"], response["status"] == "error"
+        return F.struct(name.alias("name"), failed.alias("failed"), name.isin(retrievers).alias("is_retrieval"))
+
+    def gathered(name: str) -> Column:
+        lists = F.array_compact(F.col("messages")[name])
+        return F.when((F.size(lists) > 0) | F.lit(name != "urls"), F.flatten(lists)).alias(name)
 
     return ended.select(
         "question",
@@ -238,7 +301,9 @@ def _report(ended: DataFrame) -> DataFrame:
         "outcome",
         F.when(F.col("outcome") == "answered", F.col("content")).alias("answer"),
         "error",
-        count_role("assistant").alias("n_model_calls"),
-        count_role("tool").alias("n_tool_calls"),
+        F.size(with_role("assistant")).alias("n_model_calls"),
+        F.size(with_role("tool")).alias("n_tool_calls"),
         "messages",
+        F.transform(F.filter(with_role("tool"), lambda it: ~it["name"].isin(hand_offs)), as_call).alias("calls"),
+        *map(gathered, _HIT_FIELDS),
     )

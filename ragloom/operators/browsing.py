@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ragloom.functions.text import matches_term
-from ragloom.operators.numbering import number_rows, top_rows
+from ragloom.functions.text import digest, matches_term
+from ragloom.operators.numbering import number_within_groups, top_rows
 from ragloom.operators.reviews import with_pending_counts
 from ragloom.operators.traces import FLAT_COLUMNS
 from ragloom.sources.inputs import TraceColumns
+from ragloom.sources.scratch import workspace
 from ragloom.validation import require_at_least
 
 PAGE_SIZE = 25
 
-# Pages within this many rows of the top are served by a top-k; deeper ones by a distributed sort.
-TOP_K_ROWS = 10_000
+# A top-k takes no more rows than this, the most for which Spark limits a window in every task.
+TOP_K_ROWS = 1000
+
+_TIME_SLICES = 1024
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,15 @@ class PageRequest:
     page: int = 0
 
 
+@dataclass(frozen=True)
+class _Start:
+    """Where the search for a page begins: at the time ``newest``, in microseconds, after ``skipped`` newer rows."""
+
+    page: int
+    newest: int | None = None
+    skipped: int = 0
+
+
 def search(traces: DataFrame, term: str, columns: TraceColumns = TraceColumns()) -> DataFrame:
     """The rows whose question or response matches ``term``, with flags that say which of them does."""
     return (
@@ -68,13 +79,22 @@ def browse(
     """
     require_at_least(1, page_size=page_size, requests=len(requests))
     traces = columns.select(traces)
-    pages = [
-        _page(traces.where(_matches(request.term)), max(request.page, 0), page_size).withColumn(
-            "request_no", F.lit(request_no)
-        )
-        for request_no, request in enumerate(requests, 1)
-    ]
-    listed = with_pending_counts(reduce(DataFrame.unionByName, pages), reviews)
+    starts = [_start_of(traces.where(_matches(each.term)), max(each.page, 0), page_size) for each in requests]
+
+    def claim(request_no: int, request: PageRequest, start: _Start) -> Column:
+        values = {"request_no": request_no, "page": start.page, "skipped": start.skipped}
+        is_reached = F.lit(True) if start.newest is None else F.unix_micros("ts") <= start.newest
+        record = F.struct(*[F.lit(value).cast("long").alias(name) for name, value in values.items()])
+        return F.when(is_reached & _matches(request.term), record)
+
+    claims = [claim(request_no, *pair) for request_no, pair in enumerate(zip(requests, starts), 1)]
+    matches = traces.select("*", F.inline(F.array_compact(F.array(*claims))))
+    numbered = _newest(matches, max((start.page + 1) * page_size - start.skipped for start in starts))
+    place = F.col("skipped") + F.col("number")
+    served = F.least("page", F.floor(F.max(place).over(Window.partitionBy("request_no")) / page_size))
+    pages = numbered.withColumn("page", served).where(F.floor(place / page_size) == F.col("page"))
+    figures = {"request_no": F.col("request_no"), "position": place % page_size + 1, "page": F.col("page")}
+    listed = with_pending_counts(pages.withColumns({name: it.cast("int") for name, it in figures.items()}), reviews)
     return listed.select("request_no", "position", "page", *FLAT_COLUMNS, "reviews")
 
 
@@ -98,21 +118,36 @@ def _newest_first() -> list[Column | str]:
     return [F.desc("ts"), "trace_id", "question", "response"]
 
 
-def _page(matches: DataFrame, page: int, page_size: int) -> DataFrame:
-    reach = (page + 1) * page_size
-    if reach <= TOP_K_ROWS:
-        # The newest distinct rows lie among as many newest times, so no other text has to be shuffled.
-        times = matches.select("ts").distinct().orderBy(F.desc("ts")).limit(reach)
-        recent = matches.join(F.broadcast(times), "ts", "left_semi")
-        numbered = top_rows(recent.distinct(), _newest_first(), reach)
-        n_rows = F.count("*").over(Window.partitionBy())
-    else:
-        numbered = number_rows(matches.distinct(), _newest_first(), "position", start=1)
-        n_rows = numbered.groupBy().count().scalar()
-    served = F.least(F.lit(page), F.floor((n_rows - 1) / page_size))
-    return (
-        numbered.withColumn("page", served)
-        .withColumn("position", F.col("position") - F.col("page") * page_size)
-        .where(F.col("position").between(1, page_size))
-        .select(F.col("position").cast("int"), F.col("page").cast("int"), *FLAT_COLUMNS)
-    )
+def _start_of(matches: DataFrame, page: int, page_size: int) -> _Start:
+    """A deep page is found by counting the rows in ever finer slices of time. No text is sorted or shuffled."""
+    if (page + 1) * page_size <= TOP_K_ROWS:
+        return _Start(page)
+    rows = matches.select(F.unix_micros("ts").alias("time"), digest(F.to_json(F.struct(*FLAT_COLUMNS)))).distinct()
+    with workspace(matches.sparkSession) as store:
+        times = store(rows.select("time"))
+        n_rows, oldest, newest = times.agg(F.count("*"), F.min("time"), F.max("time")).first()
+        page, skipped = min(page, max(n_rows - 1, 0) // page_size), 0
+        while (page + 1) * page_size - skipped > TOP_K_ROWS and oldest != newest:
+            width = (newest - oldest) // _TIME_SLICES + 1
+            slices = times.where(F.col("time").between(oldest, newest)).groupBy(F.expr(f"({newest} - time) div {width}"))
+            for age, count in sorted(slices.count().collect()):
+                if skipped + count > page * page_size:
+                    oldest, newest = newest - (age + 1) * width + 1, newest - age * width
+                    break
+                skipped += count
+    return _Start(page, newest, skipped)
+
+
+def _newest(matches: DataFrame, reach: int) -> DataFrame:
+    """The ``reach`` newest distinct rows of each request, with a ``number`` from 0."""
+    # They lie among as many newest times, so no other text has to be shuffled.
+    request = Window.partitionBy("request_no")
+    times = matches.select("request_no", "ts").distinct()
+    times = times.withColumn("number", F.row_number().over(request.orderBy(F.desc("ts")))).where(F.col("number") <= reach)
+    floors = times.groupBy("request_no").agg(F.min("ts").alias("oldest"))
+    recent = matches.join(F.broadcast(floors), "request_no").where(F.col("ts") >= F.col("oldest")).distinct()
+    if reach > TOP_K_ROWS:
+        # Very many rows have one and the same time.
+        return number_within_groups(recent, "request_no", _newest_first(), "number").where(F.col("number") < reach)
+    numbered = recent.withColumn("number", F.row_number().over(request.orderBy(*_newest_first())))
+    return numbered.where(F.col("number") <= reach).withColumn("number", F.col("number") - 1)

@@ -1,94 +1,144 @@
 """Approximate search that visits only a question's nearest cells: the inverted file of Jégou et al. (2011)."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ragloom.operators.cells import Cells, repeatable_sample, train_cells, usable_rows
+from ragloom.functions.vectors import unit_rows
+from ragloom.operators.cells import CellShape, divide, usable_rows
 from ragloom.operators.topk import SearchLimits, top_k
-from ragloom.operators.vector_search import NUM_RESULTS, cosine_scorer, nearest_chunks
-from ragloom.sources.scratch import materialize
+from ragloom.operators.vector_search import NUM_RESULTS, cosine_scorer, nearest_chunks, scope_of
+from ragloom.sources.scratch import Store, materialize, workspace
 from ragloom.validation import require_at_least
 
-_CALIBRATION_QUESTIONS = 512
-# A cell is searched for copies if it is this many times as large as the average one.
-_SWOLLEN = 4
-
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Stored index rows with their ``cell``, and the cells that they were assigned by."""
+    """Stored index rows with their ``cell``, and the tree of cells. Each value of ``within`` has cells of its own."""
 
-    cells: Cells
+    cells: DataFrame
     rows: DataFrame
+    dimensions: int
+    within: str | None = None
 
     @classmethod
-    def build(cls, index: DataFrame, dimensions: int, n_cells: int | None = None) -> "CellIndex":
-        """Divide an index for as long as the application runs. A search does not need fully settled cells."""
-        cells = train_cells(index, dimensions, n_cells, max_refinements=2)
-        return cls(cells, materialize(cells.assign(index)))
+    def build(
+        cls,
+        index: DataFrame,
+        dimensions: int,
+        n_cells: int | None = None,
+        *,
+        within: str | None = None,
+        shape: CellShape = CellShape(),
+        store_cells: Store = materialize,
+        store_rows: Store = materialize,
+    ) -> "CellIndex":
+        """Divide the usable rows of an index, by default for as long as the application runs."""
+        if n_cells is not None:
+            require_at_least(1, n_cells=n_cells)
+        vectors = usable_rows(index, dimensions).select(scope_of(within), "id", "embedding").dropna(subset=["scope"])
+        with workspace(index.sparkSession) as store:
+            cells, places = divide(vectors, n_cells, shape, store)
+            rows = index.join(places, "id").withColumn("group", _group(scope_of(within), "cell"))
+            # With a cell's rows next to each other, a search reads only the row groups of the cells that it probes.
+            clustered = rows.hint("rebalance", "group").sortWithinPartitions("group")
+            return cls(store_cells(cells), store_rows(clustered), dimensions, within)
 
     def search(
         self,
         questions: DataFrame,
         *,
-        probes: int,
+        recall: float,
         k: int = NUM_RESULTS,
         keys: Sequence[str] = ("question_id",),
-        within: str | None = None,
         limits: SearchLimits = SearchLimits(),
     ) -> DataFrame:
-        """``*keys, rank, id, score`` of the best ``k`` chunks in each question's ``probes`` nearest cells.
+        """``*keys, rank, id, score`` of about the best ``k`` chunks, aiming at a share ``recall`` of the true ones.
 
-        A question searches all chunks there, or those with its value of ``within``. No result list comes up short:
-        further cells are probed until they hold ``k`` chunks, and a question that still lacks hits is searched exactly.
-        """
-        require_at_least(1, probes=probes)
-        scope, dimensions = [within] if within else [], self.cells.dimensions
-        asking = usable_rows(questions, dimensions).select(*dict.fromkeys([*keys, *scope]), "embedding")
-        routed = materialize(asking.withColumn("cells", self.cells.to_probe(F.col("embedding"), probes, min_rows=k)))
-        searchable = {"group": F.concat(F.col("cell").cast("string"), F.lit(":"), *scope), "vector": F.col("embedding")}
-        queries = routed.withColumn("cell", F.explode("cells")).withColumns(searchable)
-        items = self._contenders(k, scope, limits).withColumns(searchable)
-        hits = top_k(queries, items, cosine_scorer, keys=keys, k=k, limits=limits)
-        if within is None:
-            return hits
-
-        hits = materialize(hits)
-        served = hits.where(F.col("rank") == k).select(*keys)
-        lacking = routed.join(served, list(keys), "left_anti")
-        exact = nearest_chunks(lacking, self.rows, dimensions=dimensions, k=k, keys=keys, within=within, limits=limits)
-        return hits.join(served, list(keys), "left_semi").unionByName(exact)
-
-    def probes_for_recall(self, questions: DataFrame, recall: float, k: int = NUM_RESULTS) -> int:
-        """The fewest probes that find a share ``recall`` of the true hits.
-
-        It is measured by an exact search for a bounded sample of the questions, at the cost of one index scan.
+        Every question decides for itself how far to look. It widens its search until it has ``k`` hits and has probed
+        -ln(1 - recall) times as many cells as it took to find the last of them, and at least twice as many. This
+        assumes that hits thin out exponentially with the rank of their cell; ``recall_by_probes`` measures how true
+        that is. No result list comes up short, and a recall of 1 is the exact search.
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-        dimensions = self.cells.dimensions
-        asking = usable_rows(questions, dimensions).select("question_id", "embedding")
-        sample = materialize(repeatable_sample(asking, "question_id", _CALIBRATION_QUESTIONS))
-        order = self.cells.to_probe(F.col("embedding"), len(self.cells.sizes)).alias("order")
-        hits = nearest_chunks(sample, self.rows, dimensions=dimensions, k=k, columns=["cell"], within=None)
-        located = hits.join(F.broadcast(sample.select("question_id", order)), "question_id")
-        return located.agg(F.percentile_approx(F.array_position("order", F.col("cell")), recall)).first()[0] or 1
-
-    def _contenders(self, k: int, scope: Sequence[str], limits: SearchLimits) -> DataFrame:
+        options, keys = {"k": k, "keys": keys, "limits": limits}, list(keys)
+        if recall == 1:
+            return nearest_chunks(questions, self.rows, dimensions=self.dimensions, within=self.within, **options)
+        patience = max(2, math.ceil(-math.log1p(-recall)))
+
+        with workspace(questions.sparkSession) as store:
+            items = _searchable(self._contenders(k, limits, store)).withColumn("id", F.struct("id", "cell"))
+            searching, width, finished = questions, patience**2, []
+            while True:
+                probed = self.nearest_cells(searching, width, keys, store, limits)
+                hits = top_k(_searchable(probed), items, cosine_scorer, **options)
+                located = hits.select(*keys, "rank", "id.*", "score").join(probed, [*keys, "cell"], "right")
+                question = Window.partitionBy(*keys)
+                last_find = F.max(F.when(F.isnotnull("rank"), F.col("probe"))).over(question)
+                is_satisfied = (F.count("rank").over(question) == k) & (last_find * patience <= width)
+                is_done = is_satisfied | (F.max("probe").over(question) < width)
+                judged = located.select(*keys, "rank", "id", "score", "probe", is_done.alias("is_done"))
+                judged = store(judged.where(F.isnotnull("rank") | (F.col("probe") == 1)))
+                finished.append(judged.where("is_done and rank is not null").drop("probe", "is_done"))
+                if judged.where("not is_done").isEmpty():
+                    return materialize(reduce(DataFrame.unionByName, finished))
+                searching, width = questions.join(judged.where("not is_done"), keys, "left_semi"), width * patience
+
+    def nearest_cells(
+        self, questions: DataFrame, width: int, keys: Sequence[str], store: Store, limits: SearchLimits = SearchLimits()
+    ) -> DataFrame:
+        """``*keys, embedding, cell, probe, group`` of the ``width`` nearest cells of each usable question.
+
+        On every level, only the cells below the ``width`` nearest ones of the level above are compared.
+        """
+        asking = usable_rows(questions, self.dimensions).select(*keys, scope_of(self.within), "embedding")
+        reached = asking.withColumn("group", _group("scope", F.lit(0).cast("bigint")))
+        for level in range(self._extent.levels):
+            centres = self.cells.where(F.col("level") == level).select(
+                F.col("cell").alias("id"), _group("scope", "parent").alias("group"), F.col("centre").alias("vector")
+            )
+            ranked = top_k(_searchable(reached), centres, _closeness, keys=keys, k=width, limits=limits)
+            cells = [F.col("id").alias("cell"), F.col("rank").alias("probe"), _group("scope", "id").alias("group")]
+            reached = store(ranked.join(asking, list(keys)).select(*keys, "embedding", *cells))
+        return reached
+
+    @cached_property
+    def _extent(self) -> Row:
+        last = F.max(F.struct("level", "size"))
+        levels, largest = F.coalesce(last["level"] + 1, F.lit(1)), F.zeroifnull(last["size"])
+        return self.cells.agg(levels.alias("levels"), largest.alias("largest")).first()
+
+    def _contenders(self, k: int, limits: SearchLimits, store: Store) -> DataFrame:
         """The rows that can be among a question's best ``k``.
 
         No clustering can divide the copies of one vector, so they may swell a cell without bound. Ties go to the
         smaller id, which rules out all but the first ``k`` copies. Only swollen cells are shuffled to find those.
         """
-        sizes = self.cells.sizes
-        swollen = np.flatnonzero(sizes > max(limits.tile_items, _SWOLLEN * sizes.mean())).tolist()
-        if not swollen:
-            return self.rows
-        rows, is_swollen = self.rows.select("id", *scope, "cell", "embedding"), F.col("cell").isin(swollen)
-        copy_no = F.row_number().over(Window.partitionBy(*scope, "embedding").orderBy("id"))
+        rows, is_swollen = self.rows, F.col("cell_size") > limits.tile_items
+        if self._extent.largest <= limits.tile_items:
+            return rows
+        copy_no = F.row_number().over(Window.partitionBy("group", "embedding").orderBy("id"))
         first_copies = rows.where(is_swollen).withColumn("copy_no", copy_no).where(F.col("copy_no") <= k)
-        return rows.where(~is_swollen).unionByName(materialize(first_copies.drop("copy_no")))
+        return rows.where(~is_swollen).unionByName(store(first_copies.drop("copy_no")))
+
+
+def _searchable(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("vector", F.col("embedding"))
+
+
+def _group(scope: Column | str, cell: Column | str) -> Column:
+    """What the top-k join matches a question and a cell by; null without a scope."""
+    return F.concat(F.concat_ws("", cell, F.lit(":")), scope)
+
+
+def _closeness(centre_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """Scores that order the centres as their distance from a unit vector does."""
+    centres = centre_vectors.flatten().to_numpy().reshape(len(centre_vectors), -1)
+    return lambda vectors: unit_rows(vectors) @ centres.T - np.square(centres).sum(axis=1) / 2

@@ -1,112 +1,56 @@
 """Dividing an index into cells of similar direction, by k-means on unit vectors.
 
-Centres are seeded on a bounded sample and then refined by Spark passes over all rows, so the slow early iterations
-never scan the whole index. Unlike MLlib's k-means, neither step depends on row order or partitioning, so the same
-vectors always give the same cells.
+Cells form a tree with as many levels as their number needs, and every centre is a row of a table. To divide a cell,
+its vectors are packed into bounded blocks. Each block is clustered on its own, the weighted centres are clustered
+again (Guha et al. 2003), and Lloyd's iterations over all blocks follow until the rows have settled. Unlike MLlib's
+k-means, no step depends on row order or partitioning, so the same vectors always give the same cells.
 """
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ragloom.functions.vectors import as_vectors, is_usable, unit_rows
+from ragloom.operators.joins import skew_safe_join
+from ragloom.sources.scratch import Store
+from ragloom.validation import require_at_least
 
-# The centres travel with every task, so their number is bounded.
-MAX_CELLS = 4096
+# A cell of an upper level stands for the ``span`` numbers from ``cell`` on, which the cells below it share out.
+_NODE = ["scope", "cell", "span"]
+_NODE_COLUMNS = "scope string, cell bigint, span bigint"
+# What some rows of a cell come to around its ``centres``, and how many are nearest to another one than before.
+_TALLY = f"{_NODE_COLUMNS}, block bigint, centres array<double>, sums array<double>, sizes array<double>, moved bigint"
 
-_SEED_ROWS_PER_CELL = 32
-_LEAST_SEED_ROWS = 8192
-_MAX_SEED_VALUES = 8 << 20
 _SEED_CANDIDATES = 6
-_SEED_ITERATIONS = 30
+_LOCAL_ITERATIONS = 100
 # Refinement ends when at most this share of the rows is nearer to another cell's mean than to its own.
 _SETTLED = 0.03
-# Vectors are added up as integers at this scale, because a sum of doubles depends on its order.
-_FIXED_POINT = 1 << 24
 _ROUNDING_NOISE = 1e-12
-_ROWS_AT_ONCE = 1024
-
-
-@dataclass(frozen=True, eq=False)
-class Cells:
-    """A vector belongs to the cell with the nearest centre. ``means`` and ``sizes`` describe the members."""
-
-    centres: np.ndarray
-    means: np.ndarray
-    sizes: np.ndarray
-
-    @property
-    def dimensions(self) -> int:
-        """The length of the vectors."""
-        return self.centres.shape[1]
-
-    def assign(self, index: DataFrame) -> DataFrame:
-        """The rows with a usable embedding, with their ``cell`` and squared ``distance`` from its mean."""
-
-        @F.arrow_udf("cell int, distance double")
-        def place(vectors: pa.Array) -> pa.Array:
-            points = unit_rows(vectors)
-            cell = _nearest(points, self.centres)
-            distance = np.square(points - self.means[cell]).sum(axis=1)
-            return pa.StructArray.from_arrays([cell.astype(np.int32), distance], ["cell", "distance"])
-
-        placed = usable_rows(index, self.dimensions).withColumn("place", place("embedding"))
-        return placed.select(*index.columns, "place.*")
-
-    def to_probe(self, embedding: Column, probes: int, min_rows: int = 0) -> Column:
-        """A usable vector's ``probes`` nearest cells, nearest first, and more until they hold ``min_rows``."""
-
-        @F.arrow_udf("array<int>")
-        def nearest_cells(vectors: pa.Array) -> pa.Array:
-            chosen = []
-            for remoteness in _remoteness(unit_rows(vectors), self.centres):
-                order = np.argsort(remoteness, axis=1, kind="stable").astype(np.int32)
-                needed = (np.cumsum(self.sizes[order], axis=1) < min_rows).sum(axis=1) + 1
-                chosen += [cells[: max(count, probes)].copy() for cells, count in zip(order, needed)]
-            return pa.array(chosen, pa.list_(pa.int32()))
-
-        return nearest_cells(embedding)
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """``cell, centre, mean, size``, for storing."""
-        cell = np.arange(len(self.sizes), dtype=np.int32)
-        columns = {"cell": cell, "centre": as_vectors(self.centres), "mean": as_vectors(self.means), "size": self.sizes}
-        return spark.createDataFrame(pa.table(columns)).coalesce(1)
-
-    @classmethod
-    def from_frame(cls, stored: DataFrame) -> "Cells":
-        """The cells that ``to_frame`` stored."""
-        rows = stored.orderBy("cell").limit(MAX_CELLS).toArrow()
-        return cls(*(np.array(rows[name].to_pylist()) for name in ("centre", "mean", "size")))
-
-
-def train_cells(index: DataFrame, dimensions: int, n_cells: int | None = None, max_refinements: int = 50) -> Cells:
-    """Cluster an index's usable embeddings into at most ``n_cells``, by default the square root of their number."""
-    if n_cells is not None and not 1 <= n_cells <= MAX_CELLS:
-        raise ValueError(f"n_cells must be from 1 to {MAX_CELLS}, not {n_cells}")
-    vectors = usable_rows(index, dimensions).select("id", "embedding")
-    n_rows = vectors.count()
-    if not n_rows:
-        return Cells(np.zeros((1, dimensions)), np.zeros((1, dimensions)), np.zeros(1, np.int64))
-    n_cells = n_cells or min(math.isqrt(n_rows), MAX_CELLS)
-    sample_size = min(max(n_cells * _SEED_ROWS_PER_CELL, _LEAST_SEED_ROWS), _MAX_SEED_VALUES // dimensions)
-    sample = repeatable_sample(vectors, "id", sample_size, n_rows)
-    seeds = _seed_centres(unit_rows(sample.toArrow()["embedding"].combine_chunks()), n_cells)
-
-    cells, _ = _scan(vectors, seeds, seeds)
-    for _ in range(max_refinements):
-        if np.allclose(cells.centres, cells.means, rtol=0, atol=1 / _FIXED_POINT):
-            break
-        refined, moved = _scan(vectors, cells.means, cells.centres)
-        if moved <= _SETTLED * n_rows:
-            break
-        cells = refined
-    return cells
+
+
+@dataclass(frozen=True)
+class CellShape:
+    """The rows that a cell is meant to hold, the most cells below one, and the rows that a task clusters at once."""
+
+    cell_rows: int = 64
+    fan_out: int = 256
+    block_rows: int = 2048
+
+    def __post_init__(self) -> None:
+        require_at_least(1, cell_rows=self.cell_rows)
+        require_at_least(2, fan_out=self.fan_out)
+        require_at_least(2 * self.fan_out, block_rows=self.block_rows)
+
+    def parts(self, span: int) -> int:
+        """Into how many cells one is divided that has to end up as ``span`` of them."""
+        return span if span <= self.fan_out else min(self.fan_out, -(-4 * span // self.fan_out))
 
 
 def usable_rows(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -114,77 +58,158 @@ def usable_rows(rows: DataFrame, dimensions: int) -> DataFrame:
     return rows.where(is_usable(F.col("embedding"), dimensions))
 
 
-def repeatable_sample(rows: DataFrame, key: str, size: int, n_rows: int | None = None) -> DataFrame:
-    """The ``size`` rows whose keys hash lowest. Knowing ``n_rows``, tasks skip those that stand no chance."""
-    lot = F.xxhash64(key) / 2.0**64 + 0.5
-    likely = rows.where(lot <= 2 * size / n_rows) if n_rows else rows
-    return likely.orderBy(lot, key).limit(size)
+def divide(vectors: DataFrame, n_cells: int | None, shape: CellShape, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Divide the usable ``id, embedding`` rows of each ``scope`` into at most ``n_cells``, or by ``shape`` if None.
+
+    Gives the tree as ``level, scope, parent, cell, centre, size``. The second table has each ``id`` with its ``cell``
+    on the last level, numbered from 0 within its scope, that ``cell_size`` and its squared ``distance`` from the mean.
+    """
+    members = vectors.withColumn("cell", F.lit(0).cast("bigint"))
+    span = F.lit(n_cells).cast("bigint") if n_cells else F.ceil(F.count("*") / shape.cell_rows)
+    nodes, levels = store(members.groupBy("scope", "cell").agg(span.alias("span"), F.count("*").alias("size"))), []
+    while True:
+        n_rows, largest, widest = nodes.agg(F.sum("size"), F.max("size"), F.max("span")).fillna(0).first()
+        if levels and widest <= 1:
+            return reduce(DataFrame.unionByName, levels), members.select("id", "cell", "cell_size", "distance")
+        block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / shape.block_rows)).alias("block")
+        rows = F.sort_array(F.collect_list(F.struct("id", "embedding"))).alias("rows")
+        sized = skew_safe_join(members.select("scope", "cell", "id", "embedding"), nodes, ["scope", "cell"])
+        blocks = store(sized.groupBy(*_NODE, block).agg(rows))
+
+        clusters = _cluster(blocks, n_rows, -(-largest // shape.block_rows), shape, store)
+        nodes = store(_each(clusters, _children, f"{_NODE_COLUMNS}, parent bigint, centre array<double>, size bigint"))
+        levels.append(nodes.select(F.lit(len(levels)).alias("level"), "scope", "parent", "cell", "centre", "size"))
+        columns = f"{vectors.schema.toNullable().toDDL()}, cell bigint, cell_size bigint, distance double"
+        members = _each(skew_safe_join(blocks, clusters.drop("block"), _NODE), _assign, columns)
+
+
+def _cluster(blocks: DataFrame, n_rows: int, most_blocks: int, shape: CellShape, store: Store) -> DataFrame:
+    """One settled tally of all rows per cell that is being divided."""
+    fan_in = shape.block_rows // shape.fan_out
+
+    def merged(tallies: DataFrame, merge: Callable[[dict], dict]) -> DataFrame:
+        parts = F.sort_array(F.collect_list(F.struct("block", "centres", "sums", "sizes", "moved"))).alias("parts")
+        remaining = most_blocks
+        while remaining > 1:
+            together = tallies.groupBy(*_NODE, F.expr(f"block div {fan_in}").alias("block")).agg(parts)
+            tallies, remaining = _each(together, merge, _TALLY), -(-remaining // fan_in)
+        return store(tallies)
+
+    def refined(tallies: DataFrame) -> DataFrame:
+        return merged(_each(skew_safe_join(blocks, tallies.drop("block"), _NODE), _refine, _TALLY), _add_up)
+
+    seeds = merged(_each(blocks, partial(_seed, shape), _TALLY), partial(_merge_seeds, shape))
+    if most_blocks <= 1:
+        return seeds
+    current = refined(seeds)
+    while (following := refined(current)).agg(F.sum("moved")).first()[0] > _SETTLED * n_rows:
+        current = following
+    return current
+
+
+def _each(rows: DataFrame, compute: Callable[[dict], dict], columns: str) -> DataFrame:
+    """The rows that ``compute`` makes of each row. A column that it does not give repeats that row's value."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in map(dict, batch.to_struct_array()):
+                given = compute(row)
+                length = len(next(iter(given.values())))
+                repeated = {name: pa.repeat(row[name], length) for name in schema.names if name not in given}
+                yield pa.RecordBatch.from_pydict(given | repeated, schema)
 
+    return rows.mapInArrow(run, columns)
 
-def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """For a few unit vectors at a time, a matrix that orders the centres as their distance does."""
-    offsets = np.square(centres).sum(axis=1) / 2
-    for start in range(0, len(points), _ROWS_AT_ONCE):
-        yield offsets - points[start : start + _ROWS_AT_ONCE] @ centres.T
 
+def _seed(shape: CellShape, row: dict) -> dict:
+    points = _points(row)
+    return _k_means(points, np.ones(len(points)), shape.parts(row["span"].as_py()))
 
-def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([remoteness.argmin(axis=1) for remoteness in _remoteness(points, centres)])
+
+def _merge_seeds(shape: CellShape, row: dict) -> dict:
+    _, means, sizes = map(np.concatenate, zip(*map(_clusters, row["parts"].values)))
+    return _k_means(means, sizes, shape.parts(row["span"].as_py()))
+
+
+def _refine(row: dict) -> dict:
+    points, (centres, means, _) = _points(row), _clusters(row)
+    nearest = _nearest(points, means)
+    return _tally(points, np.ones(len(points)), means, nearest, (nearest != _nearest(points, centres)).sum())
+
+
+def _add_up(row: dict) -> dict:
+    parts = row["parts"].values
+    totals = {name: [np.sum(parts.field(name).to_numpy(False), axis=0)] for name in ("sums", "sizes", "moved")}
+    return {"centres": parts.field("centres")[:1], **totals}
 
 
-def _sums(values: np.ndarray, cell: np.ndarray, n_cells: int) -> np.ndarray:
-    width = values.shape[1]
-    slots = cell[:, None] * width + np.arange(width)
-    return np.bincount(slots.ravel(), values.ravel(), n_cells * width).reshape(n_cells, width)
+def _children(row: dict) -> dict:
+    """The cells with members. They share their parent's numbers by size; one that could not be divided is final."""
+    centres, _, sizes = _clusters(row)
+    spare = max(min(row["span"].as_py(), sizes.sum()) - len(sizes), 0) if len(sizes) > 1 else 0
+    spans = 1 + np.diff(np.cumsum(sizes) * spare // sizes.sum(), prepend=0).astype(np.int64)
+    numbers = {"cell": row["cell"].as_py() + np.cumsum(spans) - spans, "parent": pa.repeat(row["cell"], len(spans))}
+    return {**numbers, "span": spans, "centre": as_vectors(centres), "size": sizes.astype(np.int64)}
 
 
-def _means(sums: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """An empty cell keeps its centre."""
-    return np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
+def _assign(row: dict) -> dict:
+    points, (centres, means, _), children = _points(row), _clusters(row), _children(row)
+    nearest, members = _nearest(points, centres), row["rows"].values
+    return {
+        "id": members.field("id"),
+        "embedding": members.field("embedding"),
+        "cell": children["cell"][nearest],
+        "cell_size": children["size"][nearest],
+        "distance": np.square(points - means[nearest]).sum(axis=1),
+    }
 
 
-def _seed_centres(points: np.ndarray, n_cells: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's iterations on the sample."""
+def _points(row: dict) -> np.ndarray:
+    return unit_rows(row["rows"].values.field("embedding"))
 
-    def gaps_to(rows: Sequence[int]) -> np.ndarray:
-        return (1 - _ROUNDING_NOISE - points[rows] @ points.T).clip(0)
+
+def _clusters(tally: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The centres that have members, with the means and the numbers of those."""
+    centres, sums, sizes = (tally[name].values.to_numpy() for name in ("centres", "sums", "sizes"))
+    centres, sums = (values.reshape(len(sizes), -1)[sizes > 0] for values in (centres, sums))
+    return centres, sums / sizes[sizes > 0, None], sizes[sizes > 0]
+
+
+def _tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, nearest: np.ndarray, moved: int) -> dict:
+    slots = nearest[:, None] * points.shape[1] + np.arange(points.shape[1])
+    sums = np.bincount(slots.ravel(), (points * weights[:, None]).ravel(), centres.size)
+    sizes = np.bincount(nearest, weights, len(centres))
+    return {"centres": [centres.ravel()], "sums": [sums], "sizes": [sizes], "moved": [moved]}
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (np.square(centres).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
+
+
+def _k_means(points: np.ndarray, weights: np.ndarray, count: int) -> dict:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) and Lloyd's iterations on one block."""
+    squares = np.square(points).sum(axis=1)
+
+    def costs_with(rows: np.ndarray) -> np.ndarray:
+        return weights * (squares[rows, None] - 2 * points[rows] @ points.T + squares - _ROUNDING_NOISE).clip(0)
 
     random = np.random.default_rng(0)
-    picked, (gaps,) = [0], gaps_to([0])
-    while len(picked) < n_cells and gaps.any():
-        candidates = random.choice(len(points), _SEED_CANDIDATES, p=gaps / gaps.sum())
-        remaining = np.minimum(gaps, gaps_to(candidates))
+    picked = [weights.argmax()]
+    (costs,) = costs_with(np.array(picked))
+    while len(picked) < count and costs.any():
+        candidates = random.choice(len(points), _SEED_CANDIDATES, p=costs / costs.sum())
+        remaining = np.minimum(costs, costs_with(candidates))
         best = remaining.sum(axis=1).argmin()
         picked.append(candidates[best])
-        gaps = remaining[best]
-    centres = points[picked]
-    for _ in range(_SEED_ITERATIONS):
-        cell = _nearest(points, centres)
-        means = _means(_sums(points, cell, len(centres)), np.bincount(cell, minlength=len(centres)), centres)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
-
+        costs = remaining[best]
 
-def _scan(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[Cells, int]:
-    """One pass over all vectors: the cells around ``centres``, and how many rows moved since ``earlier``."""
-    n_cells, dimensions = centres.shape
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_cells, dimensions + 2), np.int64)
-        for batch in batches:
-            points = unit_rows(batch["embedding"])
-            cell = _nearest(points, centres)
-            moved = cell != (cell if earlier is centres else _nearest(points, earlier))
-            values = np.column_stack([np.ones(len(cell)), moved, np.rint(points * _FIXED_POINT)])
-            totals += _sums(values, cell, n_cells).astype(np.int64)
-        slots = np.flatnonzero(totals)
-        yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
-
-    partial = vectors.select("embedding").mapInArrow(tally, "slot long, total long")
-    summed = partial.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros((n_cells, dimensions + 2), np.int64)
-    totals.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
-    sizes, moved, sums = totals[:, 0], totals[:, 1].sum(), totals[:, 2:] / _FIXED_POINT
-    return Cells(centres, _means(sums, sizes, centres), sizes), moved
+    centres, before = points[picked], None
+    for _ in range(_LOCAL_ITERATIONS):
+        nearest = _nearest(points, centres)
+        tally = _tally(points, weights, centres, nearest, 0)
+        if np.array_equal(nearest, before):
+            break
+        (sums,), (sizes,) = tally["sums"], tally["sizes"]
+        centres, before = sums.reshape(centres.shape)[sizes > 0] / sizes[sizes > 0, None], nearest
+    return tally

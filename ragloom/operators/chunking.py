@@ -2,6 +2,8 @@
 
 Each stage is available as a table. The later ones run the earlier ones in the same pass over a document, so
 its text crosses into Python once. Filtering, numbering and ids stay in the JVM.
+
+A document that cannot be split gives no rows and does not stop a job. ``chunk_pages`` tells which ones, and why.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,35 +32,37 @@ def current_documents(documents: DataFrame) -> DataFrame:
 
 def sections(documents: DataFrame) -> DataFrame:
     """``url, section_no, is_heading, text``: each ``h1`` and each stretch between them as plain text."""
-    found = _or_fail(markup.sections, "array<struct<is_heading:boolean,text:string>>", documents, "url")
+    found = _parts(markup.sections, "array<struct<is_heading:boolean,text:string>>", documents, "url")
     return _one_row_each(found, "url", F.col("parts"), "section_no")
 
 
 def blocks(documents: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
     """``url, block_no, n_sections, n_tokens, text``: small sections joined up to half the chunk size."""
     result_type = "array<struct<n_sections:int,n_tokens:int,text:string>>"
-    found = _or_fail(lambda html: packing.blocks(_section_texts(html), settings), result_type, documents, "url")
+    found = _parts(lambda html: packing.blocks(_section_texts(html), settings), result_type, documents, "url")
     return _one_row_each(found, "url", F.col("parts"), "block_no")
 
 
 def split_texts(texts: DataFrame, key: str, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
     """``key, chunk_no, content, n_tokens``: plain ``text`` cut at paragraphs, lines or spaces, never in a word."""
     separators = [separator for separator in packing.SEPARATORS if separator]
-    found = _or_fail(partial(packing.chunks, settings=settings, separators=separators), _CHUNKS, texts, key)
+    found = _parts(partial(packing.chunks, settings=settings, separators=separators), _CHUNKS, texts, key)
     return _one_row_each(found, key, _long_enough(F.col("parts"), settings), "chunk_no")
 
 
 def chunks(documents: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
     """``url, chunk_no, content, n_tokens``: each block cut to size, without the chunks that are too short."""
-    found = _or_fail(partial(_page_chunks, settings=settings), _CHUNKS, documents, "url")
+    found = _parts(partial(_page_chunks, settings=settings), _CHUNKS, documents, "url")
     return _one_row_each(found, "url", _long_enough(F.col("parts"), settings), "chunk_no")
 
 
-def chunk_pages(documents: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
-    """``url, chunks, error``: one row per document with the chunks that it keeps, or why it failed."""
+def chunk_pages(
+    documents: DataFrame, settings: ChunkSettings = ChunkSettings(), carried: Sequence[str] = ()
+) -> DataFrame:
+    """``url, *carried, chunks, error``: one row per document with the chunks that it keeps, or why it failed."""
     outcome = guarded(partial(_page_chunks, settings=settings), F.col("text"), _CHUNKS)
-    return documents.select("url", outcome.alias("outcome")).select(
-        "url", _long_enough(F.col("outcome.result"), settings).alias("chunks"), "outcome.error"
+    return documents.withColumn("outcome", outcome).select(
+        "url", *carried, _long_enough(F.col("outcome.result"), settings).alias("chunks"), "outcome.error"
     )
 
 
@@ -106,7 +110,7 @@ def compare_settings(documents: DataFrame, candidates: Sequence[ChunkSettings])
         }
         return F.struct(*[F.zeroifnull(figure).alias(name) for name, figure in figures.items()])
 
-    measured = _or_fail(sizes_per_setting, "array<array<int>>", documents, "url")
+    measured = _parts(sizes_per_setting, "array<array<int>>", documents, "url")
     rows = [totals(F.col("parts")[place], settings) for place, settings in enumerate(candidates)]
     return measured.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
@@ -128,12 +132,11 @@ def _long_enough(parts: Column, settings: ChunkSettings) -> Column:
     return F.filter(parts, lambda chunk: chunk.n_tokens > settings.min_tokens)
 
 
-def _or_fail(helper: Callable[[str], list], result_type: str, rows: DataFrame, key: str) -> DataFrame:
-    """``key, parts`` of each non-null text, for results that have no place for an error and must not hide one."""
-    outcome = guarded(helper, F.col("text"), result_type).alias("outcome")
-    failure = F.raise_error(F.format_string("cannot split %s: %s", key, "outcome.error"))
-    parts = F.coalesce("outcome.result", failure).alias("parts")
-    return rows.where(F.isnotnull("text")).select(key, outcome).select(key, parts)
+def _parts(helper: Callable[[str], list], result_type: str, rows: DataFrame, key: str) -> DataFrame:
+    """``key, parts`` of each non-null text. Settings that fail even on a plain text are refused, not hidden."""
+    helper("A plain text.")
+    parts = guarded(helper, F.col("text"), result_type)["result"].alias("parts")
+    return rows.where(F.isnotnull("text")).select(key, parts)
 
 
 def _one_row_each(rows: DataFrame, key: str, parts: Column, number: str) -> DataFrame:

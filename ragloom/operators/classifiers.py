@@ -15,7 +15,8 @@ from ragloom.functions.expressions import let
 from ragloom.functions.text import word_sequence
 from ragloom.sources.scratch import materialize
 
-MAX_TERMS = 4096
+# Terms are hashed into this many features, which bounds a model without leaving any term out.
+HASHED_TERMS = 1 << 18
 
 # The chi-squared value that chance exceeds once in a hundred times.
 _SIGNIFICANT = 6.63
@@ -29,12 +30,13 @@ ClassCounts = Mapping[str, Sequence[int]]
 
 
 def terms_of(text: Column) -> Column:
-    """A text's distinct words and pairs of neighbouring words."""
+    """The distinct features that a text's words and pairs of neighbouring words hash to."""
 
     def with_pairs(sequence: Column) -> Column:
         following = F.slice(sequence, 2, F.size(sequence))
         pairs = F.zip_with(sequence, following, lambda word, successor: F.concat_ws(" ", word, successor))
-        return F.array_union(sequence, pairs)
+        hashed = F.transform(F.concat(sequence, pairs), lambda term: F.pmod(F.xxhash64(term), F.lit(HASHED_TERMS)))
+        return F.array_distinct(hashed).cast("array<string>")
 
     return let(word_sequence(text), with_pairs)
 
@@ -45,7 +47,7 @@ def class_counts(examples: DataFrame, labels: Sequence[str], n_classes: int) ->
 
 
 def fit_text_model(examples: DataFrame, labels: Sequence[str], n_classes: int, *, balanced: bool) -> PipelineModel:
-    """One classifier per label column, on the ``terms`` that tell its classes apart best."""
+    """One classifier per label column, on the ``terms`` that tell its classes apart."""
     counts = class_counts(examples, labels, n_classes)
     # The empty term never occurs. It keeps the vocabulary valid when no other term is informative.
     vocabulary = ["", *_telling_terms(examples, counts)]
@@ -95,7 +97,7 @@ def _tallies(label: str, n_classes: int) -> Column:
 
 
 def _telling_terms(examples: DataFrame, counts: ClassCounts) -> list[str]:
-    """The terms whose presence depends most on some class, by the chi-squared test; ``MAX_TERMS`` at most."""
+    """All hashed terms whose presence depends on some class, by the chi-squared test."""
 
     def dependence(label: str, value: int) -> Column:
         n_rows, in_class = float(sum(counts[label])), float(counts[label][value])
@@ -105,13 +107,11 @@ def _telling_terms(examples: DataFrame, counts: ClassCounts) -> list[str]:
         return F.when(with_term >= _LEAST_EXAMPLES, F.try_divide(n_rows * deviation**2, margins))
 
     tests = [dependence(label, value) for label, classes in counts.items() for value in range(len(classes))]
-    strongest = (
+    significant = (
         examples.select(F.explode("terms").alias("term"), *counts)
         .groupBy("term")
         .agg(*[_tallies(label, len(classes)).alias(label) for label, classes in counts.items()])
         .select("term", F.greatest(*tests).alias("dependence"))
         .where(F.col("dependence") > _SIGNIFICANT)
-        .orderBy(F.desc("dependence"), "term")
-        .limit(MAX_TERMS)
     )
-    return [row.term for row in strongest.collect()]
+    return sorted(row.term for row in significant.collect())

@@ -40,15 +40,18 @@ def outside_hosts(urls: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def main_content(html: Column, selector: Selector) -> Column:
-    """The HTML source of the first selected element of each page, or null."""
-    find = partial(first_element, tag=selector.tag, css_class=selector.css_class)
-    return guarded(find, html, "string")["result"]
+    """``struct(result, error)``: the HTML source of the first selected element of each page, or null."""
+    return guarded(partial(first_element, tag=selector.tag, css_class=selector.css_class), html, "string")
 
 
 def extract_pages(fetched: DataFrame, selector: Selector) -> DataFrame:
-    """Swap each fetched ``body`` for its main content as ``text``. Bytes that are not UTF-8 become U+FFFD."""
-    html = F.make_valid_utf8(F.col("body").cast("string"))
-    return fetched.withColumn("text", main_content(html, selector)).drop("body")
+    """Swap each fetched ``body`` for its main content as ``text``, or an ``extraction_error``.
+
+    Bytes that are not UTF-8 become U+FFFD.
+    """
+    found = fetched.withColumn("found", main_content(F.make_valid_utf8(F.col("body").cast("string")), selector))
+    columns = {"text": F.col("found.result"), "extraction_error": F.col("found.error")}
+    return found.withColumns(columns).drop("body", "found")
 
 
 def usable_documents(extracted: DataFrame) -> DataFrame:
@@ -56,11 +59,15 @@ def usable_documents(extracted: DataFrame) -> DataFrame:
     return extracted.where(F.isnotnull("text")).select("url", "text")
 
 
-def lost_pages(fetched: DataFrame, documents: DataFrame) -> DataFrame:
-    """``url, reason, detail`` of the fetched pages that gave no document. Neither side's text is read."""
-    reason = F.when(F.col("outcome") == "ok", "no_content").otherwise(F.col("outcome"))
-    detail = F.coalesce("error", F.format_string("status %d", "status"))
-    return fetched.join(documents, "url", "left_anti").select("url", reason.alias("reason"), detail.alias("detail"))
+def lost_pages(extracted: DataFrame) -> DataFrame:
+    """``url, reason, detail`` of the pages that gave no document."""
+    reason = (
+        F.when(F.isnotnull("extraction_error"), "extraction_failed")
+        .when(F.col("outcome") == "ok", "no_content")
+        .otherwise(F.col("outcome"))
+    )
+    detail = F.coalesce("extraction_error", "error", F.format_string("status %d", "status"))
+    return extracted.where(F.isnull("text")).select("url", reason.alias("reason"), detail.alias("detail"))
 
 
 def loss_by_host(listings: DataFrame, extracted: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from ragloom.functions.text import digest
 from ragloom.models.embedding import Embedder, embed
 
 CHUNK_VALUES = ["retriever", "url", "content"]
+KEPT = "kept"
 
 # The change types that carry a row's next state, from the weakest to the strongest within one commit.
 _DECIDING_CHANGES = ["delete", "insert", "update_postimage"]
@@ -20,30 +21,32 @@ def with_embeddings(chunks: DataFrame, model: Embedder, text: str = "content") -
     return chunks.withColumn("embedding", embed(F.col(text), model))
 
 
-def sync_actions(chunks: DataFrame, index: DataFrame, key: str = "id", text: str = "content") -> DataFrame:
-    """Each chunk with its stored ``embedding`` and the ``action`` that a sync takes.
+def sync_actions(chunks: DataFrame, index: DataFrame, key: str, text: str, must_embed: Column) -> DataFrame:
+    """``key, action`` and the index row's ``file``, from one comparison of digests.
 
-    That is inserted, reembedded if the text differs, relabelled if another column does, or kept. The index
-    side is shuffled with a digest in place of its text.
+    The action is inserted, deleted, reembedded if the text differs or the index row ``must_embed`` anyway, relabelled
+    if another column differs, or kept.
     """
-    labels = [name for name in chunks.columns if name not in (key, text)]
-    stored = index.select(key, "embedding", _fingerprint(text, labels).alias("stored"))
-    wanted = _fingerprint(text, labels)
+    fingerprint = _fingerprint(text, [name for name in chunks.columns if name not in (key, text)])
+    stored = index.select(key, "file", fingerprint.alias("stored"), must_embed.alias("must_embed"))
     action = (
         F.when(F.isnull("stored"), "inserted")
-        .when(~wanted["text"].eqNullSafe(F.col("stored.text")), "reembedded")
-        .when(wanted["labels"] != F.col("stored.labels"), "relabelled")
-        .otherwise("kept")
+        .when(F.isnull("wanted"), "deleted")
+        .when(F.col("must_embed") | ~F.col("wanted.text").eqNullSafe(F.col("stored.text")), "reembedded")
+        .when(F.col("wanted.labels") != F.col("stored.labels"), "relabelled")
+        .otherwise(KEPT)
     )
-    return chunks.join(stored, key, "left").select(*chunks.columns, action.alias("action"), "embedding")
+    pairs = chunks.select(key, fingerprint.alias("wanted")).join(stored, key, "full")
+    return pairs.select(key, action.alias("action"), "file")
 
 
-def synced(chunks: DataFrame, index: DataFrame, model: Embedder, key: str = "id", text: str = "content") -> DataFrame:
-    """The next state of the index. Only inserted and changed texts reach the model."""
-    outdated = F.col("action").isin("inserted", "reembedded")
-    fresh = embed(F.when(outdated, F.col(text)), model)
-    embedding = F.when(outdated, fresh).otherwise(F.col("embedding"))
-    return sync_actions(chunks, index, key, text).select(*chunks.columns, embedding.alias("embedding"))
+def synced(chunks: DataFrame, index: DataFrame, changes: DataFrame, model: Embedder, key: str, text: str) -> DataFrame:
+    """Some rows of an index after the ``changes``, its actions other than kept. Only new texts reach the model."""
+    relabelled = index.select(key, "embedding").join(changes.where(F.col("action") == "relabelled"), key, "left_semi")
+    outdated = F.col("action") != "relabelled"
+    embedding = F.when(outdated, embed(F.when(outdated, F.col(text)), model)).otherwise(F.col("embedding"))
+    changed = chunks.join(changes, key).join(relabelled, key, "left").withColumn("embedding", embedding)
+    return index.join(changes, key, "left_anti").unionByName(changed.drop("action"))
 
 
 def freshness(chunks: DataFrame, index: DataFrame, key: str = "id", text: str = "content") -> DataFrame:

@@ -1,10 +1,13 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, or when few keys meet a large table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A scan is told at most this many keys. More than that reach most files anyway.
+MAX_PUSHED_KEYS = 1024
+
 
 def skew_safe_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -22,3 +25,17 @@ def skew_safe_join(
     key_hash = F.xxhash64(*[F.col(key).cast("string") for key in keys])
     left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def narrowed(table: DataFrame, key: str, values: Collection) -> DataFrame:
+    """The table without rows that cannot have one of the values, if these are few enough to push into its scan.
+
+    Parquet then skips the row groups without them. The result is for a join on ``key``, which it does not change.
+    """
+    return table.where(F.col(key).isin(list(values))) if len(values) <= MAX_PUSHED_KEYS else table
+
+
+def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stored table whose non-null keys occur in ``rows``, from a scan that is ``narrowed`` to them."""
+    some = rows.select(keys[0]).distinct().limit(MAX_PUSHED_KEYS + 1).toArrow()[0].to_pylist()
+    return skew_safe_join(narrowed(table, keys[0], some), rows.select(*keys), keys, "left_semi")

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.functions.expressions import let
-from ragloom.functions.text import first_label, words
+from ragloom.functions.text import first_label, strip, words
 from ragloom.models import prompts
 from ragloom.models.chat import ChatModel
 from ragloom.operators import spans as span_log
 from ragloom.operators import traces
 from ragloom.operators.joins import skew_safe_join
+from ragloom.operators.numbering import number_within_groups
 
 # From a query and a passage to struct(verdict boolean, error string).
 RelevanceJudge = Callable[[Column, Column], Column]
@@ -65,27 +66,41 @@ class ModelRelevanceJudge:
 
 @dataclass(frozen=True)
 class ModelGroundednessJudge:
-    """Asks a language model about each answer. A context too long for the model is an error and is never cut."""
+    """Asks a language model about each answer.
+
+    A context that is too long for the model is judged in windows, sentence by sentence of the answer. The answer is
+    then grounded if each of its sentences is supported by some window.
+    """
 
     model: ChatModel
     max_context_characters: int = 400_000
 
     def __call__(self, answers: DataFrame, passages: DataFrame) -> DataFrame:
-        passages = passages.select("record_id", "content").dropna().distinct()
-        too_long = (F.sum(F.length("content")) > self.max_context_characters).alias("too_long")
-        sizes = passages.groupBy("record_id").agg(too_long)
-        contexts = (
-            skew_safe_join(passages, sizes.where(~F.col("too_long")), "record_id", "left_semi")
-            .groupBy("record_id")
-            .agg(F.array_join(F.sort_array(F.collect_list("content")), "\n\n").alias("context"))
-        )
-        records = answers.join(sizes, "record_id", "left").join(contexts, "record_id", "left")
-        records = records.fillna({"too_long": False, "context": ""})
-        asked = prompts.groundedness(F.when(~F.col("too_long"), F.col("answer")), F.col("context"))
-        error = F.when(F.col("too_long"), "the context is too long").otherwise(F.col("judged.error"))
-        return records.withColumn("judged", _verdict(self.model.reply(asked), "grounded")).select(
-            "record_id", F.col("judged.verdict").alias("grounded"), F.when(F.isnotnull("answer"), error).alias("error")
-        )
+        sentences = F.split(strip(F.col("answer")), r"(?U)(?<=[.!?])\s+")
+        claim = F.explode_outer(F.when(F.col("is_cut"), sentences).otherwise(F.array("answer"))).alias("claim")
+        claims = skew_safe_join(self._windows(passages), answers, "record_id", "right").select("*", claim)
+        asked = prompts.groundedness(F.col("claim"), F.coalesce("context", F.lit("")))
+        judged = claims.withColumn("judged", _verdict(self.model.reply(asked), "grounded"))
+
+        # A failed call matters only where no other call has settled the matter.
+        error = F.max(F.when(F.isnotnull("claim"), F.col("judged.error")))
+        supported = F.when(F.bool_or("judged.verdict") | error.isNull(), F.bool_or("judged.verdict"))
+        per_claim = judged.groupBy("record_id", "claim").agg(supported.alias("supported"), error.alias("error"))
+        grounded = F.when(~F.bool_and("supported") | (F.count("supported") == F.count("*")), F.bool_and("supported"))
+        error = F.when(grounded.isNull(), F.max("error"))
+        return per_claim.groupBy("record_id").agg(grounded.alias("grounded"), error.alias("error"))
+
+    def _windows(self, passages: DataFrame) -> DataFrame:
+        """``record_id, context, is_cut``: all of a record's distinct passages, in windows that the model can read."""
+        limit = self.max_context_characters
+        piece = F.explode(F.regexp_extract_all("content", F.lit(f"(?s).{{1,{limit}}}+"), 0)).alias("piece")
+        pieces = passages.select("record_id", piece).dropna().distinct()
+        pieces = number_within_groups(pieces, "record_id", [F.xxhash64("piece")], "number")
+        is_cut, per_window = F.sum(F.length("piece")) > limit, F.floor(limit / F.max(F.length("piece")))
+        sizes = pieces.groupBy("record_id").agg(is_cut.alias("is_cut"), per_window.alias("per_window"))
+        window = F.when(F.col("is_cut"), F.floor(F.col("number") / F.col("per_window"))).alias("window")
+        context = F.array_join(F.sort_array(F.collect_list("piece")), "\n\n").alias("context")
+        return skew_safe_join(pieces, sizes, "record_id").groupBy("record_id", "is_cut", window).agg(context)
 
 
 def relevance(retrievals: DataFrame, keys: Sequence[str], judge: RelevanceJudge = shares_query_words) -> DataFrame:

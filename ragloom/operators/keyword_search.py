@@ -1,8 +1,9 @@
-"""Retrieval for questions without a vector: BM25 (Robertson and Zaragoza, 2009), learned from the corpus.
+"""Exact retrieval for questions without a vector: BM25 (Robertson and Zaragoza, 2009), learned from the corpus.
 
-A join on words would emit a row for every question and chunk that share one, and common words would have to
-be dropped to survive it. Instead each task builds posting lists for its own chunks, like a shard of a search
-engine, and the top-k join merges the shards' winners. That keeps every word, and the ranking exact.
+No word is dropped, and yet most chunks are never scored (Turtle and Flood, 1995; Ding and Suel, 2011). The best few
+postings of a question's words give it a score to beat. Its weakest words, which together cannot reach that score,
+need not be looked up. The others are joined to the shards in which they have a strong enough posting, and there
+only the chunks on their posting lists are scored. Pairs of a question and a chunk never become rows beyond that.
 """
 
 from collections.abc import Sequence
@@ -12,20 +13,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragloom.functions.text import word_sequence, words
 from ragloom.operators.joins import skew_safe_join
-from ragloom.operators.topk import SearchLimits, ranking_score, top_k
-from ragloom.operators.vector_search import NUM_RESULTS, with_chunk_columns
-from ragloom.sources.scratch import materialize
+from ragloom.operators.topk import SearchLimits, SomeScores, ranked, ranking_score, top_k
+from ragloom.operators.vector_search import NUM_RESULTS, scope_of, with_chunk_columns
+from ragloom.sources.scratch import materialize, workspace
+from ragloom.validation import require_at_least
 
 # BM25's customary parameters: how soon repeats of a word stop counting, and how much a chunk's length matters.
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
-# A word counts as common, for the sake of speed only, if this share of a task's chunks holds it.
-_COMMON_SHARE = 1 / 4
+# Scores this close may tie once they are rounded for ranking.
+_TIE = 2e-6
 
 
 def learn_vocabulary(chunks: DataFrame) -> DataFrame:
@@ -34,10 +37,9 @@ def learn_vocabulary(chunks: DataFrame) -> DataFrame:
     One more row, with a null word, holds the size of the corpus: ``n_chunks`` and their ``mean_length``.
     """
     texts = chunks.dropna(subset=["content"]).select(word_sequence(F.col("content")).alias("words"))
-    entries = F.explode(F.array_append(F.array_distinct("words"), F.lit(None))).alias("word")
     return (
         texts.select(F.size("words").alias("length"), "words")
-        .select("length", entries)
+        .select("length", _each_and_null(F.array_distinct("words")))
         .groupBy("word")
         .agg(F.count("*").alias("n_chunks"), F.when(F.isnull("word"), F.avg("length")).alias("mean_length"))
     )
@@ -45,10 +47,55 @@ def learn_vocabulary(chunks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """Chunks, and the stored result of ``learn_vocabulary`` that both they and the questions are weighed by."""
+    """The chunks, their weighted terms in shards, the best posting of each term per shard, and its best ones overall.
+
+    Every chunk and question also has a term that weighs nothing, so a question without any known word has hits too.
+    """
 
     chunks: DataFrame
-    vocabulary: DataFrame
+    shards: DataFrame
+    shard_peaks: DataFrame
+    terms: DataFrame
+    within: str | None
+    depth: int
+
+    @classmethod
+    def build(
+        cls,
+        chunks: DataFrame,
+        vocabulary: DataFrame,
+        *,
+        within: str | None = "retriever",
+        depth: int = NUM_RESULTS,
+        shard_chunks: int = 2048,
+    ) -> "KeywordIndex":
+        """Index the chunks by the stored result of ``learn_vocabulary``, for searches of up to ``depth`` hits.
+
+        A question will search the chunks with its value of ``within``, or all of them if that is None.
+        """
+        require_at_least(1, depth=depth, shard_chunks=shard_chunks)
+        corpus = vocabulary.where(F.isnull("word")).select("n_chunks", "mean_length").first()
+        corpus_size, mean_length = corpus or (0, 0.0)
+        texts = chunks.select(scope_of(within), "id", "content").dropna()
+        counts = texts.groupBy("scope").agg(F.ceil(F.count("*") / shard_chunks).alias("n_shards"))
+        group = F.concat_ws(":", F.pmod(F.xxhash64("id"), F.col("n_shards")), "scope").alias("group")
+        dealt = skew_safe_join(texts, counts, "scope").select("scope", group, "id", "content").repartition("group")
+
+        worded = dealt.withColumn("words", word_sequence(F.col("content"))).withColumn("length", F.size("words"))
+        postings = worded.select("*", _each_and_null(F.col("words"))).groupBy("group", "scope", "id", "length", "word")
+        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0))
+        gain = F.when(F.isnull("word"), 0.0).otherwise((_SATURATION + 1) * F.col("count") / (F.col("count") + damping))
+        vector = F.collect_list(F.struct(_term(), gain.alias("gain"))).alias("vector")
+        shards = materialize(postings.count().groupBy("group", "scope", "id").agg(vector).sortWithinPartitions("group"))
+
+        postings = shards.select("group", "scope", "id", F.inline("vector"))
+        peaks = materialize(postings.groupBy("scope", "term", "group").agg(F.max("gain").alias("shard_peak")))
+        place = F.row_number().over(Window.partitionBy("scope", "term").orderBy(F.desc("gain"), "id"))
+        best = postings.withColumn("place", place).where(F.col("place") <= depth).groupBy("scope", "term")
+        best = best.agg(F.max("gain").alias("peak"), F.collect_list("id").alias("champions"))
+        rarity = F.log1p((corpus_size - F.col("n_chunks") + 0.5) / (F.col("n_chunks") + 0.5))
+        terms = materialize(skew_safe_join(best, vocabulary.select(_term(), rarity.alias("weight")), "term"))
+        return cls(chunks, shards, peaks, terms, within, depth)
 
     def search(
         self,
@@ -58,68 +105,106 @@ class KeywordIndex:
         k: int = NUM_RESULTS,
         columns: Sequence[str] = (),
         keys: Sequence[str] = ("question_id",),
-        within: str | None = "retriever",
         limits: SearchLimits = SearchLimits(),
+        scored_pairs: Accumulator | None = None,
     ) -> DataFrame:
         """``*keys, rank, id, *columns, score`` of the ``k`` best chunks for each non-null ``text``.
 
-        A question searches the chunks with its value of ``within``, or all of them if that is None.
+        ``scored_pairs`` is told how many pairs of a question and a chunk the shards have scored.
         """
-        corpus = self.vocabulary.where(F.isnull("word")).select("n_chunks", "mean_length").first()
-        corpus_size, mean_length = corpus or (0, 0.0)
-        group = (F.col(within) if within else F.lit(0)).alias("group")
-        rarity = F.log1p((corpus_size - F.col("n_chunks") + 0.5) / (F.col("n_chunks") + 0.5))
-        term = F.when(F.isnotnull("n_chunks"), F.struct(F.xxhash64("word").alias("term"), rarity.alias("weight")))
+        if not 1 <= k <= self.depth:
+            raise ValueError(f"k must be from 1 to {self.depth}, the depth of the index, not {k}")
+        keys, asking = list(keys), questions.dropna(subset=[text])
+        with workspace(questions.sparkSession) as store:
+            asked = asking.select(*keys, scope_of(self.within), _each_and_null(words(F.col(text))))
+            entry = F.struct((F.col("weight") * F.col("peak")).alias("bound"), "term", "weight")
+            queries = skew_safe_join(asked.select(*keys, "scope", _term()), self.terms, ["scope", "term"])
+            queries = queries.groupBy(*keys, "scope").agg(
+                F.sort_array(F.collect_list(entry)).alias("entries"),
+                F.array_distinct(F.flatten(F.collect_list("champions"))).alias("champions"),
+            )
+            queries = store(queries)
+            seeds = store(ranked(self._champion_scores(queries, keys), keys, k))
+            bars = seeds.where(F.col("rank") == k).select(*keys, (F.col("score") - _TIE).alias("bar"))
+            visits = store(self._visits(queries.join(bars, keys), keys))
+
+            found = top_k(visits, self.shards, partial(_Shard, scored_pairs=scored_pairs), keys=keys, k=k, limits=limits)
+            either = found.unionByName(seeds).repartition(*keys).groupBy(*keys, "id").agg(F.max("score").alias("score"))
+            hits = materialize(ranked(either, keys, k).withColumn("score", ranking_score()))
+        return with_chunk_columns(hits, self.chunks, columns)
 
-        asked = questions.dropna(subset=[text]).select(*keys, group, F.explode_outer(words(F.col(text))).alias("word"))
-        weighed = skew_safe_join(asked, self.vocabulary, "word", "left")
-        queries = materialize(weighed.groupBy(*keys, "group").agg(F.sort_array(F.collect_list(term)).alias("vector")))
-        terms = F.transform(word_sequence(F.col("content")), lambda word: F.xxhash64(word))
-        items = self.chunks.dropna(subset=["content"]).select("id", group, terms.alias("vector"))
+    def _champion_scores(self, queries: DataFrame, keys: list[str]) -> DataFrame:
+        def add(score: Column, entry: Column) -> Column:
+            return score + entry["weight"] * F.zeroifnull(F.try_element_at("gains", entry["term"]))
 
-        scorer = partial(_Bm25Scorer, mean_length=mean_length or 1.0)
-        hits = top_k(queries, items, scorer, keys=keys, k=k, limits=limits).withColumn("score", ranking_score())
-        return with_chunk_columns(hits, self.chunks, columns)
+        gains = self.shards.select("id", F.map_from_entries("vector").alias("gains"))
+        pairs = skew_safe_join(queries.select(*keys, "entries", F.explode("champions").alias("id")), gains, "id")
+        return pairs.select(*keys, "id", F.aggregate("entries", F.lit(0.0), add).alias("score"))
+
+    def _visits(self, queries: DataFrame, keys: list[str]) -> DataFrame:
+        """``*keys, group, vector`` for the shards in which a chunk may reach a question's ``bar``.
+
+        A chunk's strongest word has to bring what all weaker words together cannot: the entry's ``needed`` score.
+        """
+        weaker = Window.partitionBy(*keys).orderBy("bound", "term").rowsBetween(Window.unboundedPreceding, -1)
+        entries = queries.select(*keys, "scope", "bar", F.inline("entries")).where("bound > 0")
+        entries = entries.withColumn("needed", F.col("bar") - F.zeroifnull(F.sum("bound").over(weaker)))
+        vectors = entries.groupBy(*keys).agg(F.collect_list(F.struct("term", "weight", "needed")).alias("vector"))
+        met = skew_safe_join(entries.where("bound >= needed"), self.shard_peaks, ["scope", "term"])
+        return met.where("weight * shard_peak >= needed").select(*keys, "group").distinct().join(vectors, keys)
 
 
-class _Bm25Scorer:
+class _Shard:
     """The posting lists of the chunks that one task holds."""
 
-    def __init__(self, chunk_terms: pa.Array, mean_length: float):
-        encoded = chunk_terms.flatten().dictionary_encode()
-        self._terms, self._n_chunks = encoded.dictionary, len(chunk_terms)
-        occurrences = encoded.indices.to_numpy().astype(np.int64) * self._n_chunks + _owners(chunk_terms)
-        postings, counts = np.unique(occurrences, return_counts=True)
-        terms, self._chunks = np.divmod(postings, self._n_chunks)
-        self._sizes = np.bincount(terms)
-        self._ends = np.cumsum(self._sizes)
-        lengths = chunk_terms.value_lengths().to_numpy()[self._chunks]
-        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths / mean_length)
-        self._gains = (_SATURATION + 1) * counts / (counts + damping)
-
-    def __call__(self, queries: pa.Array) -> np.ndarray:
-        """Rare words are added up posting by posting, and common ones by a matrix product."""
+    def __init__(self, vectors: pa.Array, scored_pairs: Accumulator | None):
+        entries, self._n_chunks, self._scored_pairs = vectors.flatten(), len(vectors), scored_pairs
+        encoded = entries.field("term").dictionary_encode()
+        postings = encoded.indices.to_numpy().astype(np.int64) * self._n_chunks + _owners(vectors)
+        order = np.argsort(postings)
+        self._terms, self._postings = encoded.dictionary, postings[order]
+        self._gains = entries.field("gain").to_numpy()[order]
+        self._starts = np.searchsorted(self._postings, np.arange(len(self._terms) + 1) * self._n_chunks)
+
+    def __call__(self, queries: pa.Array) -> SomeScores:
+        """The full scores of the chunks that have a posting with its word's needed score."""
         entries = queries.flatten()
-        places = pc.index_in(entries.field("term"), self._terms)
-        known = pa.table([_owners(queries), places, entries.field("weight")], ["row", "term", "weight"]).drop_null()
-        rows, terms, weights = (column.to_numpy() for column in known.columns)
-        rare = self._sizes[terms] < _COMMON_SHARE * self._n_chunks
-        scores = self._add_up(len(queries), rows[rare], terms[rare], weights[rare])
-
-        common, columns = np.unique(terms[~rare], return_inverse=True)
-        asked = np.zeros((len(queries), len(common)))
-        asked[rows[~rare], columns] = weights[~rare]
-        return scores + asked @ self._add_up(len(common), np.arange(len(common)), common, np.ones(len(common)))
-
-    def _add_up(self, n_rows: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """A matrix with one column per chunk, to whose ``rows`` the weighted posting lists of ``terms`` are added."""
-        sizes = self._sizes[terms]
-        postings = np.repeat(self._ends[terms] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-        slots = np.repeat(rows * self._n_chunks, sizes) + self._chunks[postings]
-        gains = np.repeat(weights, sizes) * self._gains[postings]
-        return np.bincount(slots, gains, n_rows * self._n_chunks).reshape(n_rows, self._n_chunks)
+        columns = [_owners(queries), pc.index_in(entries.field("term"), self._terms), *entries.flatten()[1:]]
+        known = pa.table(columns, ["row", "term", "weight", "needed"]).drop_null()
+        rows, terms, weights, needed = (column.to_numpy() for column in known.columns)
+
+        peaks = np.maximum.reduceat(self._gains, self._starts[:-1])
+        leading = np.flatnonzero(weights * peaks[terms] >= needed)
+        entry, posting = _expand(self._starts, terms[leading])
+        entry = leading[entry]
+        strong = weights[entry] * self._gains[posting] >= needed[entry]
+        pairs = np.unique(rows[entry[strong]] * self._n_chunks + self._postings[posting[strong]] % self._n_chunks)
+        pair_rows, chunks = np.divmod(pairs, self._n_chunks)
+        if self._scored_pairs:
+            self._scored_pairs.add(len(pairs))
+
+        pair, entry = _expand(np.searchsorted(rows, np.arange(len(queries) + 1)), pair_rows)
+        wanted = terms[entry].astype(np.int64) * self._n_chunks + chunks[pair]
+        posting = np.searchsorted(self._postings, wanted).clip(max=len(self._postings) - 1)
+        gains = np.where(self._postings[posting] == wanted, self._gains[posting], 0)
+        return SomeScores(pair_rows, chunks, np.bincount(pair, weights[entry] * gains, len(pairs)))
+
+
+def _expand(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every position from ``starts[c]`` up to ``starts[c + 1]`` for each chosen ``c``, after the number of its choice."""
+    sizes = starts[chosen + 1] - starts[chosen]
+    numbers = np.repeat(np.arange(len(chosen)), sizes)
+    return numbers, (starts[chosen + 1] - np.cumsum(sizes))[numbers] + np.arange(len(numbers))
 
 
 def _owners(lists: pa.Array) -> np.ndarray:
     """For each value of the flattened lists, the number of its list."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _each_and_null(listed: Column) -> Column:
+    return F.explode(F.array_append(listed, F.lit(None))).alias("word")
+
+
+def _term() -> Column:
+    return F.xxhash64("word").alias("term")

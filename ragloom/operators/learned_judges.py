@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ragloom.functions.payloads import read_question
+from ragloom.functions.payloads import QUESTION, with_readings
 from ragloom.functions.text import first_label, words
 from ragloom.operators import classifiers
 from ragloom.operators.spans import explode_results, first_retrievals
@@ -154,8 +154,8 @@ def held_out_quality(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def _request_examples(raw_traces: DataFrame, labels: dict[str, Column]) -> DataFrame:
-    text = F.coalesce(read_question(F.col("request"))["text"], "request").alias("text")
-    distinct = raw_traces.select("request_id", text, *[label.alias(name) for name, label in labels.items()]).distinct()
+    read, text = with_readings(raw_traces, asked=(QUESTION, "request")), F.coalesce("asked.text", "request").alias("text")
+    distinct = read.select("request_id", text, *[label.alias(name) for name, label in labels.items()]).distinct()
     held_out = is_held_out(F.col("request_id")).alias("held_out")
     return distinct.select("request_id", held_out, classifiers.terms_of(F.col("text")).alias("terms"), *labels)
 

@@ -11,12 +11,15 @@ from ragloom.models import prompts
 from ragloom.models.chat import ChatModel
 from ragloom.validation import require_at_least, require_names
 
+_HIT_LISTS = {"id": "chunk_ids", "content": "passages", "url": "urls"}
+
 
 def with_context(questions: DataFrame, hits: DataFrame, key: str) -> DataFrame:
-    """Add each question's top-k ``hits`` as the lists ``chunk_ids`` and ``passages``, best first, or empty."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "id", "content"))).alias("ranked")
+    """Add each question's top-k ``hits``, best first or empty: ``chunk_ids``, and ``passages`` and ``urls`` if given."""
+    names = {column: name for column, name in _HIT_LISTS.items() if column in hits.columns}
+    ranked = F.sort_array(F.collect_list(F.struct("rank", *names))).alias("ranked")
     joined = questions.join(hits.groupBy(key).agg(ranked), key, "left")
-    lists = {"chunk_ids": F.coalesce("ranked.id", F.array()), "passages": F.coalesce("ranked.content", F.array())}
+    lists = {name: F.coalesce(F.col("ranked")[column], F.array()) for column, name in names.items()}
     return joined.withColumns(lists).drop("ranked")
 
 

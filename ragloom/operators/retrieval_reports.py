@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.cells import usable_rows
+from ragloom.operators.joins import skew_safe_join
 from ragloom.operators.spans import retrieved_results
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
 from ragloom.sources.scratch import materialize
@@ -35,26 +36,23 @@ def recall_by_probes(questions: DataFrame, index: CellIndex, probes: Sequence[in
     A question's candidates are the chunks of its retriever. They are counted per retriever and cell and
     multiplied by the questions that reach the cell, so the pairs are never listed.
     """
-    dimensions = index.cells.dimensions
-    order = index.cells.to_probe(F.col("embedding"), len(index.cells.sizes)).alias("order")
-    asked = materialize(usable_rows(questions, dimensions).select("question_id", "retriever", "embedding", order))
+    asked = questions.select("question_id", "retriever")
+    probed = index.nearest_cells(questions, max(probes), ["question_id"], materialize).join(asked, "question_id")
+    true_hits = nearest_chunks(questions, index.rows, dimensions=index.dimensions, k=k, columns=["cell"])
+    hits = true_hits.join(probed, ["question_id", "cell"], "left").select("probe", F.lit(1).alias("hits"))
 
-    true_hits = nearest_chunks(asked, index.rows, dimensions=dimensions, k=k, columns=["cell"])
-    hits = true_hits.join(asked, "question_id").select(
-        F.array_position("order", F.col("cell")).alias("probe"), F.lit(1).alias("hits")
-    )
-    visits = asked.select("retriever", F.posexplode("order").alias("place", "cell"))
-    visits = visits.groupBy("retriever", "cell", "place").agg(F.count("*").alias("n_questions"))
-    sizes = index.rows.groupBy("retriever", "cell").agg(F.count("*").alias("n_chunks"))
-    pairs = visits.join(sizes, ["retriever", "cell"]).select(
-        (F.col("place") + 1).alias("probe"), (F.col("n_questions").cast("double") * F.col("n_chunks")).alias("pairs")
-    )
+    sizes = index.rows.groupBy("retriever", "cell").agg(F.count("*").cast("double").alias("n_chunks"))
+    n_pairs = F.col("count") * F.col("n_chunks")
+    visits = probed.groupBy("retriever", "cell", "probe").count().join(sizes, ["retriever", "cell"])
+    askers = usable_rows(questions, index.dimensions).groupBy("retriever").count()
+    every_pair = skew_safe_join(sizes, askers, "retriever").select(n_pairs.alias("all_pairs"))
+    pairs = visits.select("probe", n_pairs.alias("pairs")).unionByName(every_pair, allowMissingColumns=True)
 
-    def share(amount: str, limit: int) -> Column:
-        return F.try_divide(F.sum(F.when(F.col("probe") <= limit, F.col(amount)).otherwise(0)), F.sum(amount))
+    def share(amount: str, whole: str, limit: int) -> Column:
+        return F.try_divide(F.sum(F.when(F.col("probe") <= limit, F.col(amount)).otherwise(0)), F.sum(whole))
 
     def figures(limit: int) -> Column:
-        shares = [share("hits", limit).alias("recall"), share("pairs", limit).alias("scanned")]
+        shares = [share("hits", "hits", limit).alias("recall"), share("pairs", "all_pairs", limit).alias("scanned")]
         return F.struct(F.lit(limit).alias("probes"), F.count("hits").alias("n_true"), *shares)
 
     both = hits.unionByName(pairs, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Retrievers for agents and evaluations, which ask by text and want the chunks' content back."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -10,62 +10,99 @@ from ragloom.models.embedding import Embedder
 from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.indexing import with_embeddings
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
-from ragloom.operators.vector_search import NUM_RESULTS, with_chunk_columns
-from ragloom.sources.scratch import materialize
+from ragloom.operators.vector_search import NUM_RESULTS, NamedRetriever, nearest_chunks, with_chunk_columns
+from ragloom.sources.scratch import materialize, workspace
 
 
 class Retriever(Protocol):
-    """Answers a whole table of queries with one join."""
+    """Answers a whole table of queries with one join. Its ``identity`` changes whenever its settings do."""
+
+    identity: str
 
     def __call__(self, queries: DataFrame) -> DataFrame:
-        """``query, rank, id, content, score`` of the best chunks for each of the distinct ``query`` texts."""
+        """``query, rank, id``, its columns and the ``score`` of the best chunks for each distinct ``query`` text."""
 
 
 @dataclass(frozen=True)
-class VectorRetriever:
-    """Approximate search by embedding. A query is compared only with the chunks of its ``probes`` nearest cells."""
+class KeywordRetriever:
+    """Exact search by shared words, which needs no embedding model. With a ``name``, it asks only that retriever."""
 
-    index: CellIndex
-    model: Embedder
+    index: KeywordIndex
     num_results: int = NUM_RESULTS
-    probes: int = 8
+    columns: tuple[str, ...] = ("content",)
+    name: str | None = None
 
     @classmethod
-    def over(cls, chunks: DataFrame, model: Embedder, **options: int) -> "VectorRetriever":
-        """Embed and index all chunks with non-null content, for as long as the application runs."""
-        embedded = _embedded(chunks.select("id", "content").dropna(), model, "content")
-        return cls.over_index(materialize(embedded), model, **options)
+    def over(cls, chunks: DataFrame, num_results: int = NUM_RESULTS, within: str | None = None) -> "KeywordRetriever":
+        """Index all chunks with non-null content, for as long as the application runs."""
+        with workspace(chunks.sparkSession) as store:
+            vocabulary = store(learn_vocabulary(chunks))
+            return cls(KeywordIndex.build(chunks, vocabulary, within=within, depth=num_results), num_results)
 
     @classmethod
-    def over_index(cls, index: DataFrame, model: Embedder, **options: int) -> "VectorRetriever":
-        """Divide a stored index, which ``model`` embedded, into cells."""
-        return cls(CellIndex.build(index.select("id", "content", "embedding"), model.dimensions), model, **options)
+    def each_over(cls, chunks: DataFrame, named: list[NamedRetriever]) -> list["KeywordRetriever"]:
+        """One retriever for each of ``named``, bound to the chunks of that name. They are indexed together."""
+        own = chunks.where(F.col("retriever").isin([retriever.name for retriever in named]))
+        shared = cls.over(own, max(retriever.num_results for retriever in named), within="retriever")
+        return [replace(shared, **vars(retriever)) for retriever in named]
+
+    @property
+    def identity(self) -> str:
+        """The kind of search and its settings."""
+        return repr(("keywords", self.num_results, self.columns, self.name))
 
     def __call__(self, queries: DataFrame) -> DataFrame:
-        embedded = _embedded(queries, self.model, "query")
-        hits = self.index.search(embedded, probes=self.probes, k=self.num_results, keys=["query"])
-        return with_chunk_columns(hits, self.index.rows, ["content"])
+        # The search lists a query's key once per word, so a long query must not be its own key.
+        keyed = queries.select("query", F.sha2("query", 256).alias("key"))
+        asking = keyed.withColumn(self.index.within, F.lit(self.name)) if self.index.within else keyed
+        hits = self.index.search(asking, text="query", k=self.num_results, columns=self.columns, keys=["key"])
+        return keyed.join(hits, "key").drop("key")
 
 
 @dataclass(frozen=True)
-class KeywordRetriever:
-    """Exact search by shared words, which needs no embedding model."""
+class VectorRetriever:
+    """Exact search by embedding, in an index that ``model`` embedded. Every query is compared with every chunk."""
 
-    index: KeywordIndex
+    index: DataFrame
+    model: Embedder
     num_results: int = NUM_RESULTS
+    columns: tuple[str, ...] = ("content",)
 
     @classmethod
-    def over(cls, chunks: DataFrame, **options: int) -> "KeywordRetriever":
-        """Learn the word weights from the chunks, for as long as the application runs."""
-        return cls(KeywordIndex(chunks, materialize(learn_vocabulary(chunks))), **options)
+    def over(cls, chunks: DataFrame, model: Embedder, **options: object) -> "VectorRetriever":
+        """Embed all chunks with non-null content, for as long as the application runs."""
+        return cls(materialize(_embedded(chunks.dropna(subset=["content"]), model, "content")), model, **options)
+
+    @property
+    def identity(self) -> str:
+        """The kind of search and its settings."""
+        return repr(("vectors", self.model.name, self.num_results, self.columns))
 
     def __call__(self, queries: DataFrame) -> DataFrame:
-        # The search lists a query's key once per word, so a long query must not be its own key.
-        keyed = queries.select("query", F.sha2("query", 256).alias("key"))
-        hits = self.index.search(
-            keyed, text="query", k=self.num_results, columns=["content"], keys=["key"], within=None
-        )
-        return keyed.join(hits, "key").drop("key")
+        options = {"k": self.num_results, "columns": self.columns, "keys": ["query"], "within": None}
+        embedded = materialize(_embedded(queries, self.model, "query"))
+        return nearest_chunks(embedded, self.index, dimensions=self.model.dimensions, **options)
+
+
+@dataclass(frozen=True)
+class ApproximateRetriever:
+    """Search by embedding that gives up some of the true hits, down to about ``recall``, to skip most of the index."""
+
+    index: CellIndex
+    model: Embedder
+    recall: float
+    num_results: int = NUM_RESULTS
+    columns: tuple[str, ...] = ("content",)
+
+    @property
+    def identity(self) -> str:
+        """The kind of search and its settings."""
+        return repr(("cells", self.model.name, self.recall, self.num_results, self.columns))
+
+    def __call__(self, queries: DataFrame) -> DataFrame:
+        embedded = materialize(_embedded(queries, self.model, "query"))
+        hits = self.index.search(embedded, recall=self.recall, k=self.num_results, keys=["query"])
+        return with_chunk_columns(hits, self.index.rows, self.columns)
 
 
 def _embedded(rows: DataFrame, model: Embedder, text: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Scorers, their feedback, and what it adds up to per evaluation run.
 
 A record has ``record_id, inputs struct<question>, outputs struct<response>`` and ``expectations
-struct<expected_response>``; one from a retrieving agent also has its ``passages``. A scorer has a ``name`` and
-turns a table of records into ``record_id, score, error``. A null score never counts as 0.
+struct<expected_response>``; one from an agent may also have its ``passages`` and ``calls``. A scorer has a ``name``
+and turns a table of records into ``record_id, score, error``. A null score never counts as 0.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ragloom.functions.expressions import let
 from ragloom.functions.guarded import guarded
 from ragloom.functions.text import words
-from ragloom.operators import judging
+from ragloom.models.chat import ChatModel
+from ragloom.operators import judging, prediction, tool_usage
 from ragloom.operators.golden import golden_answers, to_records
 from ragloom.operators.joins import skew_safe_join
 from ragloom.validation import require_names
@@ -28,6 +29,7 @@ FEEDBACK_COLUMNS = {
     "rationale": "string",
     "model_error": "string",
     "error": "string",
+    "details": "map<string,int>",
 }
 
 
@@ -59,18 +61,20 @@ class PythonScorer:
 
 @dataclass(frozen=True)
 class ExpectationScorer:
-    """A column expression over the response and the expected response. It fails on a record without the latter."""
+    """A column expression over the response and the expected response.
+
+    It fails on a record without the latter, or where it gives null. Spark cannot confine an expression's error to one
+    row, so use ``try_cast``, ``try_divide`` and the like, or else a ``PythonScorer``.
+    """
 
     name: str
     compare: Callable[[Column, Column], Column]
 
     def __call__(self, records: DataFrame) -> DataFrame:
         response, expected = F.col("outputs.response"), F.col("expectations.expected_response")
-        return records.select(
-            "record_id",
-            F.when(expected.isNotNull(), self.compare(response, expected)).alias("score"),
-            F.when(expected.isNull(), "the record has no expected response").alias("error"),
-        )
+        score = F.when(expected.isNotNull(), self.compare(response, expected)).try_cast("double")
+        error = F.when(expected.isNull(), "the record has no expected response").when(F.isnull("score"), "no score")
+        return records.withColumn("score", score).select("record_id", "score", error.alias("error"))
 
 
 @dataclass(frozen=True)
@@ -99,6 +103,31 @@ class RetrievalGroundedness:
         return judged.select("record_id", F.col("grounded").alias("score"), "error")
 
 
+@dataclass(frozen=True)
+class ToolUsage:
+    """Whether a record's ``calls`` are exactly the tools that a judge finds its question to need, and succeeded.
+
+    The feedback's ``details`` count the uses. If the judge fails on any tool, there is an error and no score.
+    """
+
+    judge: ChatModel
+    tools: Mapping[str, str] = field(default_factory=tool_usage.TOOL_CATALOGUE.copy)
+    name: str = "tool_usage"
+
+    def __call__(self, records: DataFrame) -> DataFrame:
+        made = records.select("record_id", "inputs.question", "calls")
+        prompts = tool_usage.requirement_prompts(made.select("question").distinct(), self.tools)
+        verdicts = tool_usage.read_requirements(prediction.answer(prompts, self.judge, question="prompt"))
+        required = F.collect_set(F.when(F.col("required"), F.col("tool_name"))).alias("required")
+        needs = verdicts.groupBy("question").agg(required, F.max("error").alias("error"))
+
+        counts = F.when(F.isnull("error"), tool_usage.usage_counts(F.col("calls"), F.col("required")))
+        passed = sum(F.col("details")[name] for name in ("n_incorrect", "n_failed", "n_missing")) == 0
+        rationale = F.when(passed, tool_usage.PASSED_RATIONALE).when(~passed, tool_usage.FAILED_RATIONALE)
+        counted = skew_safe_join(made, needs, "question", "left").withColumn("details", counts)
+        return counted.select("record_id", passed.alias("score"), rationale.alias("rationale"), "details", "error")
+
+
 def word_f1(response: Column, expected: Column) -> Column:
     """Twice the words that two texts share, over the sum of their word counts; 0 if neither has any."""
 

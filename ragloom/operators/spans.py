@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ragloom.functions.expressions import let, unpack
-from ragloom.functions.payloads import json_string, parse_json
+from ragloom.functions.expressions import let
+from ragloom.functions.payloads import QUERY, RESULTS, TOOL_OUTPUT, with_readings
 from ragloom.operators.joins import skew_safe_join
 from ragloom.sources.scratch import materialize
 
@@ -28,10 +28,9 @@ _STRETCH_BITS = 6
 
 def retrievals(spans: DataFrame) -> DataFrame:
     """``trace_id, span_no, query, results`` of every retriever row. What cannot be read is null."""
-    query = let(F.try_variant_get(parse_json(F.col("inputs")), "$.query", "variant"), json_string)
-    results = F.try_variant_get(parse_json(F.col("outputs")), "$.results", "array<struct<content:string,url:string>>")
-    parsed = unpack(F.struct(query.alias("query"), results.alias("results")))
-    return spans.where(F.col("span_type") == RETRIEVER).select(*SPAN_KEY, parsed)
+    logged = spans.where(F.col("span_type") == RETRIEVER)
+    read = with_readings(logged, query=(QUERY, "inputs"), results=(RESULTS, "outputs"))
+    return read.select(*SPAN_KEY, "query", "results")
 
 
 def retrieved_results(spans: DataFrame) -> DataFrame:
@@ -64,20 +63,17 @@ def call_outcomes(spans: DataFrame, *carried: str) -> DataFrame:
 
 
 def _tool_rows(spans: DataFrame, *carried: str) -> DataFrame:
-    fields = "struct<tool_call_id:string,name:string,status:string,content:string>"
-
-    def read(output: Column) -> Column:
-        return F.struct(
-            output["tool_call_id"].alias("tool_call_id"),
-            F.coalesce(output["name"], "name").alias("tool_name"),
-            F.try_variant_get(parse_json(output["content"]), "$.value", "string").alias("tool_response"),
-            output["status"].alias("tool_status"),
-        )
-
-    call = unpack(let(F.try_variant_get(parse_json(F.col("outputs")), "$", fields), read))
+    calls = with_readings(spans.where(F.col("span_type") == TOOL), output=(TOOL_OUTPUT, "outputs")).select(
+        *SPAN_KEY,
+        *carried,
+        "output.tool_call_id",
+        F.coalesce("output.name", "name").alias("tool_name"),
+        F.col("output.response").alias("tool_response"),
+        F.col("output.status").alias("tool_status"),
+    )
     code_outcome = F.when(F.col("tool_response").contains(_CODE_FAILURE), "failed").otherwise(SUCCESS)
     outcome = F.when(F.col("tool_name").contains(_CODE_TOOL), code_outcome).otherwise(F.col("tool_status"))
-    return spans.where(F.col("span_type") == TOOL).select(*SPAN_KEY, *carried, call).withColumn("outcome", outcome)
+    return calls.withColumn("outcome", outcome)
 
 
 def tree_paths(spans: DataFrame) -> DataFrame:

@@ -16,12 +16,15 @@ from ragloom.operators.joins import skew_safe_join
 from ragloom.operators.spans import call_outcomes
 from ragloom.operators.traces import assessments_named
 
+# In a live run, this tool of the catalogue stands for every retriever.
+ANY_RETRIEVER = "vector_search_retriever"
+
 # The tools that judges are asked about, with what each of them does.
 TOOL_CATALOGUE = {
     "execute_python_code": "Runs Python code, to calculate something or to analyse data.",
     "summarize": "Shortens a long text to its main points.",
     "translate": "Puts a text into another language.",
-    "vector_search_retriever": "Finds the passages of the documentation that bear on a query.",
+    ANY_RETRIEVER: "Finds the passages of the documentation that bear on a query.",
 }
 
 # The two rationales of tool-usage feedback. Consumers match them exactly, the final space included.
@@ -119,6 +122,20 @@ def usage_verdicts(raw_traces: DataFrame, spans: DataFrame, tools: Collection[st
     )
 
 
+def usage_counts(calls: Column, required: Column) -> Column:
+    """A map of the correct, incorrect, failed and missing uses, from an agent's calls and the required tools' names."""
+    names = F.transform(calls, lambda call: F.when(call["is_retrieval"], ANY_RETRIEVER).otherwise(call["name"]))
+    called = F.array_intersect(required, names)
+    failed = F.filter(called, lambda tool: F.get(calls, F.array_position(names, tool).cast("int") - 1)["failed"])
+    counts = {
+        "n_correct": F.size(called),
+        "n_incorrect": F.size(calls) - F.size(called),
+        "n_failed": F.size(failed),
+        "n_missing": F.size(required) - F.size(called),
+    }
+    return F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))
+
+
 def daily_failures(spans: DataFrame) -> DataFrame:
     """Calls, failures and their ratio per tool and UTC day. Works on streams."""
     return (

@@ -3,12 +3,13 @@
 Pairs of a query and an item never become rows. They are scored as matrices inside tasks, and only each
 task's best ``k`` per query go on to the final ranking. How queries and items meet depends on a size check:
 
-* Queries that measure less than a bound are broadcast, and the items are scanned where they lie.
+* Queries that measure less than a bound are broadcast, and the items of their groups are scanned where they lie.
 * Otherwise both sides are shuffled into tiles of a bounded size, so a hot group turns into many tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ragloom.operators.joins import skew_safe_join
+from ragloom.operators.joins import narrowed, skew_safe_join
 from ragloom.sources.scratch import materialize
 from ragloom.validation import require_at_least
 
+
+class SomeScores(NamedTuple):
+    """The scores of just the pairs of a query and an item that can win."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    scores: np.ndarray
+
+
 # A scorer is given the vectors of some items. It returns a function from the vectors of some queries to
 # their scores, with one row per query and one column per item.
-Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray]]
+Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray | SomeScores]]
 
 # Scores are ranked at this many decimals and then by id, so that rounding noise cannot reorder equal items.
 _SCORE_DECIMALS = 6
@@ -68,9 +78,13 @@ def top_k(
         finalists = _search_in_place(_present(queries), _present(items), best, schema)
     else:
         finalists = _search_in_tiles(queries, items, best, schema, keys, limits)
-    order = Window.partitionBy(*keys).orderBy(ranking_score().desc(), "id")
-    ranked = finalists.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(*keys, "rank", "id", "score")
+    return ranked(finalists, keys, k)
+
+
+def ranked(scored: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """``*keys, rank, id, score`` of each query's ``k`` best rows. Ties go to the smaller id."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(ranking_score().desc(), "id"))
+    return scored.select(*keys, rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
 def ranking_score() -> Column:
@@ -91,7 +105,8 @@ def _size_in_bytes(queries: DataFrame) -> int:
 
 
 def _search_in_place(queries: DataFrame, items: DataFrame, best: Callable, schema: StructType) -> DataFrame:
-    asked = queries.sparkSession.sparkContext.broadcast(dict(_by_group(queries.toArrow())))
+    by_group = dict(_by_group(queries.toArrow()))
+    asked = queries.sparkSession.sparkContext.broadcast(by_group)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,12 +114,13 @@ def _search_in_place(queries: DataFrame, items: DataFrame, best: Callable, schem
                 if group in asked.value:
                     yield from best(asked.value[group], members)
 
-    return items.mapInArrow(scan, schema)
+    return narrowed(items, "group", by_group).mapInArrow(scan, schema)
 
 
 def _by_group(rows: pa.Table) -> Iterator[tuple[object, pa.Table]]:
     groups = rows["group"].to_pandas()
-    return ((group, rows.take(places)) for group, places in groups.groupby(groups).indices.items())
+    parts = map(rows.take, groups.groupby(groups).indices.values())
+    return ((part["group"][0].as_py(), part) for part in parts)
 
 
 def _search_in_tiles(
@@ -144,13 +160,22 @@ def _best_of_tile(
     items = items.sort_by("id")
     ids, score = items["id"].combine_chunks(), scorer(items["vector"].combine_chunks())
     for block in queries.combine_chunks().to_batches(max(_SCORES_AT_ONCE // items.num_rows, 1)):
-        scores = score(block["vector"])
-        columns = _best_columns(scores, k)
-        rows = np.repeat(np.arange(block.num_rows), columns.shape[1])
-        found = {"id": ids.take(columns.ravel()), "score": scores[rows, columns.ravel()]}
+        rows, columns, scores = _best_pairs(score(block["vector"]), k)
+        found = {"id": ids.take(columns), "score": pa.array(scores, pa.float64())}
         yield pa.record_batch({key: block[key].take(rows) for key in keys} | found)
 
 
+def _best_pairs(scores: np.ndarray | SomeScores, k: int) -> SomeScores:
+    if isinstance(scores, SomeScores):
+        order = np.lexsort((scores.columns, -np.rint(scores.scores * 10**_SCORE_DECIMALS), scores.rows))
+        rows = scores.rows[order]
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        return SomeScores(*(part[best] for part in scores))
+    columns = _best_columns(scores, k)
+    rows = np.repeat(np.arange(len(scores)), columns.shape[1])
+    return SomeScores(rows, columns.ravel(), scores[rows, columns.ravel()])
+
+
 def _best_columns(scores: np.ndarray, k: int) -> np.ndarray:
     """Per row, the columns of the ``k`` greatest rounded scores; ties go to the left.
 

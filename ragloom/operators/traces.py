@@ -7,8 +7,7 @@ text is shuffled and never the JSON.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ragloom.functions.expressions import unpack
-from ragloom.functions.payloads import read_answer, read_messages, read_question
+from ragloom.functions.payloads import ANSWER, MESSAGES, QUESTION, with_readings
 from ragloom.operators.numbering import number_rows
 
 FLAT_COLUMNS = ["trace_id", "question", "response", "ts"]
@@ -34,20 +33,21 @@ def newest_with_tag(raw_traces: DataFrame, key: str, value: str) -> DataFrame:
 
 def questions(raw_traces: DataFrame) -> DataFrame:
     """``request_id, shape, question``: each trace's first user message, and where it was found."""
-    reading = unpack(read_question(F.col("request"))).alias("shape", "question")
-    return raw_traces.select("request_id", reading).distinct()
+    read = with_readings(raw_traces, asked=(QUESTION, "request"))
+    return read.select("request_id", "asked.shape", F.col("asked.text").alias("question")).distinct()
 
 
 def answers(raw_traces: DataFrame) -> DataFrame:
     """``request_id, shape, answer``: each trace's first output message, and where it was found."""
-    reading = unpack(read_answer(F.col("response"))).alias("shape", "answer")
-    return raw_traces.select("request_id", reading).distinct()
+    read = with_readings(raw_traces, answered=(ANSWER, "response"))
+    return read.select("request_id", "answered.shape", F.col("answered.text").alias("answer")).distinct()
 
 
 def chat_messages(raw_traces: DataFrame) -> DataFrame:
     """``request_id, message_no, role, content``: each request as plain chat messages."""
-    messages = F.posexplode(read_messages(F.col("request"))).alias("message_no", "message")
-    return raw_traces.select("request_id", messages).select("request_id", "message_no", "message.*").distinct()
+    read = with_readings(raw_traces, messages=(MESSAGES, "request"))
+    messages = F.posexplode("messages").alias("message_no", "message")
+    return read.select("request_id", messages).select("request_id", "message_no", "message.*").distinct()
 
 
 def payload_audit(raw_traces: DataFrame) -> DataFrame:
@@ -99,6 +99,4 @@ def dropped(flattened: DataFrame) -> DataFrame:
 
 
 def _readings(raw_traces: DataFrame) -> DataFrame:
-    asked = read_question(F.col("request")).alias("asked")
-    answered = read_answer(F.col("response")).alias("answered")
-    return raw_traces.select("request_id", "timestamp_ms", "status", unpack(F.struct(asked, answered)))
+    return with_readings(raw_traces, asked=(QUESTION, "request"), answered=(ANSWER, "response"))

@@ -29,6 +29,11 @@ class NamedRetriever:
         require_at_least(1, num_results=self.num_results)
 
 
+def scope_of(within: str | None) -> Column:
+    """The ``scope`` that a question and a chunk must share: their value of ``within``, or one for all if it is None."""
+    return (F.col(within).cast("string") if within else F.lit("")).alias("scope")
+
+
 def cosine_scorer(item_vectors: pa.Array) -> Callable[[pa.Array], np.ndarray]:
     """Cosine similarities in double precision, as one matrix product."""
     items = unit_rows(item_vectors).T

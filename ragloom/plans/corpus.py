@@ -10,16 +10,18 @@ from ragloom.functions.packing import ChunkSettings
 from ragloom.functions.text import host_of
 from ragloom.operators import chunking, crawling
 from ragloom.sources import sitemaps
+from ragloom.sources.catalog import parse_name
 from ragloom.sources.schemas import SCHEMAS
-from ragloom.sources.scratch import materialize
+from ragloom.sources.scratch import workspace
 from ragloom.sources.tables import Draft, Notes, Table, Version, Warehouse
 from ragloom.sources.web import HttpTransport, Transport, fetch_pages
-from ragloom.validation import require_identifier, require_names
+from ragloom.validation import require_names
 
 log = logging.getLogger(__name__)
 
 _SOURCE_VERSION = "source_version"
 _CRAWLED_VERSION = "crawled_version"
+_SETTINGS = "settings"
 
 
 class EmptyCrawlError(RuntimeError):
@@ -44,7 +46,7 @@ class Crawl:
 
 @dataclass(frozen=True)
 class CorpusTables:
-    """The names of the tables that the corpus jobs keep."""
+    """The names of the tables that the corpus jobs keep, each plain or as ``catalog.schema.table``."""
 
     sitemaps: str = "sitemaps"
     fetched: str = "fetched_pages"
@@ -56,7 +58,7 @@ class CorpusTables:
 
     def __post_init__(self) -> None:
         for name in vars(self).values():
-            require_identifier(name)
+            parse_name(name)
 
 
 def store_sitemaps(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTables()) -> DataFrame:
@@ -89,16 +91,19 @@ def report_losses(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = Cor
     return crawling.loss_by_host(listings, crawling.extract_pages(fetched, crawl.selector))
 
 
-def refresh(warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTables()) -> DataFrame:
+def refresh(
+    warehouse: Warehouse, crawl: Crawl, tables: CorpusTables = CorpusTables(), notes: Notes | None = None
+) -> DataFrame:
     """Crawl again, replace the stored documents, and return ``url, change, text`` for each old or new one.
 
     The URLs whose chunks must be redone or deleted are stored first, so a stop cannot lose track of them.
     """
     table = warehouse.table(tables.documents).create(SCHEMAS["raw_docs"])
-    stored = _one_per_url(table, table.version())
+    state = table.version()
     fresh = _require_documents(_crawl(warehouse, crawl, tables, table), crawl)
-    outdated = warehouse.table(tables.outdated).replace(crawling.changed_urls(fresh.rows, stored))
-    documents = table.replace(fresh, _crawled(table))
+    changes = crawling.changed_urls(fresh.rows, _one_per_url(table, state))
+    outdated = warehouse.table(tables.outdated).replace(changes, {_SOURCE_VERSION: state.number})
+    documents = table.replace(fresh, {**_crawled(table), **(notes or {})})
     return documents.join(outdated, "url", "full").fillna("unchanged", ["change"]).select("url", "change", "text")
 
 
@@ -111,8 +116,9 @@ def chunk_documents(
 ) -> DataFrame:
     """Replace the chunk table with the chunks of the stored documents, and return it.
 
-    With ``only``, just the chunks of those ``url`` rows are redone or deleted. A document that cannot be chunked
-    is kept apart with its error. Chunks of documents that are stored per host are stored per host too.
+    With ``only``, just the chunks of those ``url`` rows are redone or deleted, unless the others were cut by
+    other settings. A document that cannot be chunked is kept apart with its error. Chunks of documents that are stored
+    per host are stored per host too.
     """
     source, failures = warehouse.table(tables.documents), warehouse.table(tables.unchunked)
     state = source.version()
@@ -120,32 +126,51 @@ def chunk_documents(
     per_host = state.partition_by == "host"
     columns = f"host string not null, {chunking.CHUNK_COLUMNS}" if per_host else chunking.CHUNK_COLUMNS
     table = warehouse.table(tables.chunks, "host" if per_host else None).create(columns)
+    only = only if table.note(_SETTINGS) == settings.identity else None
 
     def with_untouched(redone: DataFrame, stored: Table) -> DataFrame:
         return redone if only is None else redone.unionByName(stored.read().join(only, "url", "left_anti"))
 
     due = documents if only is None else documents.join(only, "url", "left_semi")
-    pages = materialize(chunking.chunk_pages(due, settings))
-    failed = failures.replace(with_untouched(pages.select("url", "error").dropna(), failures))
-    if only is None and pages.where(F.isnull("error")).isEmpty() and (example := failed.first()):
-        raise RuntimeError(f"no document could be chunked, for example {example.url}: {example.error}")
-    redone = _laid_out_for(table, chunking.chunk_rows(pages).drop("n_tokens"))
-    chunks = chunking.with_unique_ids(with_untouched(redone, table))
-    return table.replace(table.draft(chunks, grouped=True), {_SOURCE_VERSION: state.number})
-
-
-def refresh_corpus(
-    warehouse: Warehouse, crawl: Crawl, settings: ChunkSettings = ChunkSettings(), tables: CorpusTables = CorpusTables()
+    with workspace(warehouse.spark) as store:
+        pages = store(chunking.chunk_pages(due, settings))
+        failed = failures.replace(with_untouched(pages.select("url", "error").dropna(), failures))
+        if only is None and pages.where(F.isnull("error")).isEmpty() and (example := failed.first()):
+            raise RuntimeError(f"no document could be chunked, for example {example.url}: {example.error}")
+        redone = _laid_out_for(table, chunking.chunk_rows(pages).drop("n_tokens"))
+        draft = table.draft(chunking.with_unique_ids(with_untouched(redone, table)), grouped=True)
+    return table.replace(draft, {_SOURCE_VERSION: state.number, _SETTINGS: settings.identity})
+
+
+def update_chunks(
+    warehouse: Warehouse, settings: ChunkSettings = ChunkSettings(), tables: CorpusTables = CorpusTables()
 ) -> DataFrame:
-    """Refresh the documents and redo only the outdated chunks, with the settings that the others were cut by.
+    """Bring the chunk table up to date with the documents and the settings, cutting as few pages as that takes.
 
-    If the chunk table lagged behind the documents already, as after a stop, all chunks are redone.
+    That is none if it is current, the outdated ones if it lags by just the last refresh, and otherwise all.
     """
-    before = warehouse.table(tables.documents).version()
-    in_step = before is not None and warehouse.table(tables.chunks).note(_SOURCE_VERSION) == before.number
-    refresh(warehouse, crawl, tables)
-    outdated = warehouse.table(tables.outdated).read()
-    return chunk_documents(warehouse, settings, tables, only=outdated if in_step else None)
+    chunks, outdated = warehouse.table(tables.chunks), warehouse.table(tables.outdated)
+    documents, cut_from = warehouse.table(tables.documents).version(), chunks.note(_SOURCE_VERSION)
+    if cut_from == documents.number and chunks.note(_SETTINGS) == settings.identity:
+        return chunks.read()
+    is_crawl = documents.notes.get(_CRAWLED_VERSION) == documents.number
+    lags_by_refresh = is_crawl and cut_from == outdated.note(_SOURCE_VERSION) == documents.number - 1
+    return chunk_documents(warehouse, settings, tables, only=outdated.read() if lags_by_refresh else None)
+
+
+def refresh_chunks(
+    warehouse: Warehouse,
+    crawl: Crawl,
+    settings: ChunkSettings = ChunkSettings(),
+    tables: CorpusTables = CorpusTables(),
+    *,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Refresh the documents and then ``update_chunks``. Started again with the same ``run_id``, it crawls only once."""
+    step = f"refreshed:{run_id}"
+    if not warehouse.table(tables.documents).note(step):
+        refresh(warehouse, crawl, tables, {step: 1} if run_id else None)
+    return update_chunks(warehouse, settings, tables)
 
 
 def prepare_corpus(
@@ -161,11 +186,8 @@ def prepare_corpus(
     Started again with the same ``run_id``, the job skips the tasks that have finished. A new ``run_id``
     ingests the hosts that have no documents yet.
     """
-    documents = ingest_new_hosts(warehouse, crawl, run_id=run_id, tables=tables)
-    chunks = warehouse.table(tables.chunks)
-    if chunks.note(_SOURCE_VERSION) == documents.version().number:
-        return chunks.read()
-    return chunk_documents(warehouse, settings, tables)
+    ingest_new_hosts(warehouse, crawl, run_id=run_id, tables=tables)
+    return update_chunks(warehouse, settings, tables)
 
 
 def ingest_new_hosts(
@@ -195,10 +217,11 @@ def _crawl(
     if skipped_hosts is not None:
         urls = crawling.outside_hosts(urls, skipped_hosts)
     fetched = store_pages(warehouse, urls, crawl.transport, tables)
-    documents = crawling.usable_documents(crawling.extract_pages(fetched, crawl.selector))
-    draft = target.draft(_laid_out_for(target, documents))
-    failures = crawling.lost_pages(fetched, draft.rows).unionByName(sitemaps.malformed_sitemaps(parsed))
-    warehouse.table(tables.failures).replace(failures)
+    with workspace(warehouse.spark) as store:
+        extracted = store(crawling.extract_pages(fetched, crawl.selector))
+        draft = target.draft(_laid_out_for(target, crawling.usable_documents(extracted)))
+        failures = crawling.lost_pages(extracted).unionByName(sitemaps.malformed_sitemaps(parsed))
+        warehouse.table(tables.failures).replace(failures)
     return draft
 
 

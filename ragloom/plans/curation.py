@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.operators import golden, reviews, traces
+from ragloom.sources.catalog import parse_name
 from ragloom.sources.inputs import TraceColumns, read_question_file
 from ragloom.sources.schemas import SCHEMAS
-from ragloom.sources.scratch import materialize
+from ragloom.sources.scratch import workspace
 from ragloom.sources.tables import Table, Warehouse
-from ragloom.validation import require_at_least, require_identifier, require_names
+from ragloom.validation import require_at_least, require_names
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,7 @@ _QUEUE_VERSION = "queue_version"
 
 @dataclass(frozen=True)
 class CurationTables:
-    """The names of the tables that the curation jobs keep."""
+    """The names of the tables that the curation jobs keep, each plain or as ``catalog.schema.table``."""
 
     traces: str = "production_traces"
     queue: str = "review_queue"
@@ -32,7 +33,7 @@ class CurationTables:
 
     def __post_init__(self) -> None:
         for name in vars(self).values():
-            require_identifier(name)
+            parse_name(name)
 
 
 @dataclass(frozen=True)
@@ -74,12 +75,13 @@ def load_traces(
     """Append the traces with a tag value to the flat trace table. Ids that it holds already are skipped."""
     require_names(tag=tag)
     table = warehouse.table(tables.traces).create(SCHEMAS["production_traces"])
-    flattened = materialize(traces.flatten(raw_traces.where(traces.tag(tag) == value)))
     stored_ids = table.read().select("trace_id").distinct()
-    unseen = traces.complete(flattened).join(stored_ids, "trace_id", "left_anti")
-    written = table.append(unseen, {_step("loaded", run_id): 1} if run_id else None)
+    with workspace(warehouse.spark) as store:
+        flattened = store(traces.flatten(raw_traces.where(traces.tag(tag) == value)))
+        unseen = traces.complete(flattened).join(stored_ids, "trace_id", "left_anti")
+        written = table.append(unseen, {_step("loaded", run_id): 1} if run_id else None)
+        selected, extracted = flattened.agg(F.count("*"), F.count_if(F.isnull("drop_reason"))).first()
 
-    selected, extracted = flattened.agg(F.count("*"), F.count_if(F.isnull("drop_reason"))).first()
     report = LoadReport(selected, extracted, written.count(), table.read().count())
     log.info("loaded %s: %s", tables.traces, report)
     return report
@@ -133,12 +135,12 @@ def merge_reviews(
 
     if not ledger.exists() or _has_applied(queue, ledger):
         state = queue.version()
-        candidates = materialize(reviews.consensus(queue.read(state), min_approvals))
-        if candidates.isEmpty():
-            return _merge_report(0, 0, queue)
-        asked = columns.select(warehouse.table(tables.traces).read())
-        known = golden_set.create(SCHEMAS["golden_set"]).read()
-        ledger.replace(golden.merge_decisions(candidates, asked, known), {_QUEUE_VERSION: state.number})
+        with workspace(warehouse.spark) as store:
+            candidates = store(reviews.consensus(queue.read(state), min_approvals))
+            if candidates.isEmpty():
+                return _merge_report(0, 0, queue)
+            asked, known = columns.select(warehouse.read(tables.traces)), golden_set.create(SCHEMAS["golden_set"]).read()
+            ledger.replace(golden.merge_decisions(candidates, asked, known), {_QUEUE_VERSION: state.number})
 
     decisions, merge_no = ledger.read(), ledger.version().number
     applied = {ledger.name: merge_no} | ({_step("merged", run_id): merge_no} if run_id else {})
@@ -170,9 +172,8 @@ def upsert_golden_set(
     state = table.version()
     stored = table.read(state)
 
-    set_aside = warehouse.table(tables.set_aside)
-    if set_aside.note(table.name) != state.number:
-        set_aside.append(golden.without_question(stored, supplied), {table.name: state.number})
+    set_aside, unusable = warehouse.table(tables.set_aside), golden.without_question(stored, supplied)
+    set_aside.append(unusable.exceptAll(set_aside.read()) if set_aside.exists() else unusable)
     merged = golden.merge_supplied(stored, supplied)
     table.replace(golden.to_records(merged.drop("origin")), only=state)
 

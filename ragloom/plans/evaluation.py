@@ -7,13 +7,15 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ragloom.identity import identity_of
 from ragloom.models.chat import ChatModel
 from ragloom.operators import golden, prediction, recorded_runs, scoring, tool_usage
+from ragloom.operators.agents import Agent, run_agents
 from ragloom.operators.joins import skew_safe_join
 from ragloom.operators.retrievers import Retriever
 from ragloom.plans.curation import CurationTables, upsert_golden_set
-from ragloom.plans.prediction import store_replies
-from ragloom.sources.scratch import materialize
+from ragloom.plans.prediction import Persistence, store_replies
+from ragloom.sources.scratch import workspace
 from ragloom.sources.tables import Warehouse
 from ragloom.validation import require_names
 
@@ -30,11 +32,32 @@ class RetrievingAgent:
     retriever: Retriever
     model: ChatModel
 
+    @property
+    def identity(self) -> str:
+        """What stands for the agent in the keys of stored answers."""
+        return identity_of(self.retriever.identity, self.model.identity)
+
     def __call__(self, records: DataFrame) -> DataFrame:
         hits = self.retriever(records.select(F.col("question").alias("query"))).withColumnRenamed("query", "question")
         return prediction.answer(prediction.with_context(records, hits, "question"), self.model, passages="passages")
 
 
+@dataclass(frozen=True)
+class ToolCallingTeam:
+    """Lets a team of tool-calling agents answer each record. They see nothing of it but its question."""
+
+    agents: Sequence[Agent]
+    routed: bool = False
+
+    @property
+    def identity(self) -> str:
+        """What stands for the team in the keys of stored answers."""
+        return identity_of([agent.identity for agent in self.agents], self.routed)
+
+    def __call__(self, records: DataFrame) -> DataFrame:
+        return records.join(run_agents(records.select("question"), self.agents, routed=self.routed), "question")
+
+
 class RunResults:
     """Feedback per run, record and scorer, and metrics per run and scorer.
 
@@ -75,13 +98,14 @@ def evaluate(
     scorers: Sequence[scoring.Scorer] = RETRIEVAL_SCORERS,
     tables: CurationTables = CurationTables(),
     predictions_table: str = "run_predictions",
-    installments: int = 1,
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
     """Merge the question file into the golden set, have ``agent`` answer every record, and score the answers.
 
-    The agent adds ``answer`` and ``error`` to rows with a ``question``, and ``passages`` for the retrieval
-    scorers. Started again with the same ``run_id``, the job asks only for the answers that are not stored.
-    Returns the run's predictions with ``scores``, a map from each scorer's name to its score.
+    The agent adds ``answer`` and ``error`` to rows with a ``question``, ``passages`` for the retrieval scorers, and
+    ``calls`` for that of tool usage. Started again with the same ``run_id``, the job asks only for the answers that
+    are not stored, unless the agent has an ``identity`` and that has changed. Agents that add different columns need
+    prediction tables of their own. Returns the run's predictions with ``scores`` and ``details`` by scorer name.
     """
     require_names(run_id=run_id, question_file=question_file)
     scoring.require_scorers(scorers)
@@ -90,8 +114,8 @@ def evaluate(
     upsert_golden_set(warehouse, question_file, tables=tables)
     records = golden.from_records(warehouse.table(tables.golden).read())
     records = records.select(F.lit(run_id).alias("run_id"), F.sha2("question", 256).alias("record_id"), "*")
-    store_replies(table, records, ["run_id", "record_id"], agent, installments)
-    predictions = table.read().where(F.col("run_id") == run_id)
+    asker = getattr(agent, "identity", "")
+    predictions = store_replies(table, records, ["run_id", "record_id"], agent, asker, persistence)
 
     answered = predictions.where(F.isnull("error")).withColumn("outputs", F.struct(F.col("answer").alias("response")))
     feedback = scoring.score_records(golden.to_records(answered), scorers)
@@ -100,8 +124,9 @@ def evaluate(
         feedback = feedback.unionByName(scoring.as_feedback(unanswered, scorer.name))
     stored = RunResults(warehouse).record(feedback.withColumn("run_id", F.lit(run_id)))
 
-    scores = F.map_from_entries(F.collect_list(F.struct("scorer", "score"))).alias("scores")
-    return predictions.join(stored.groupBy("record_id").agg(scores), "record_id", "left")
+    scores, details = (F.map_from_entries(F.collect_list(F.struct("scorer", name))) for name in ("score", "details"))
+    by_record = stored.groupBy("record_id").agg(scores.alias("scores"), details.alias("details"))
+    return predictions.join(by_record, "record_id", "left")
 
 
 def score_recorded_runs(
@@ -127,8 +152,9 @@ def score_live_answers(
 ) -> DataFrame:
     """Store the scorers' feedback on the live answers whose question is in the golden set."""
     scoring.require_scorers(scorers)
-    records = materialize(scoring.live_records(traces, golden_set))
-    return warehouse.table(table).replace(scoring.score_records(records, scorers))
+    with workspace(warehouse.spark) as store:
+        records = store(scoring.live_records(traces, golden_set))
+        return warehouse.table(table).replace(scoring.score_records(records, scorers))
 
 
 def score_tool_usage(

@@ -5,33 +5,34 @@ from pyspark.sql import functions as F
 
 from ragloom.functions import vectors
 from ragloom.functions.packing import ChunkSettings
-from ragloom.functions.text import first_tokens
+from ragloom.functions.text import first_tokens, is_blank
 from ragloom.models.embedding import Embedder
 from ragloom.operators import indexing
 from ragloom.operators.cell_search import CellIndex
-from ragloom.operators.cells import Cells, train_cells
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
 from ragloom.operators.topk import ranking_score
-from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks, with_chunk_columns
-from ragloom.plans.corpus import CorpusTables, Crawl, prepare_corpus
+from ragloom.operators.vector_search import NUM_RESULTS, with_chunk_columns
+from ragloom.plans.corpus import CorpusTables, Crawl, prepare_corpus, refresh_chunks
 from ragloom.sources.schemas import SCHEMAS
-from ragloom.sources.scratch import materialize
+from ragloom.sources.scratch import materialize, workspace
 from ragloom.sources.tables import Notes, Warehouse
 from ragloom.validation import require_names
 
 INDEX_TABLE = "chunk_index"
+CELL_TABLE = "cell_index"
 VERSIONED_CHUNK_COLUMNS = f"{SCHEMAS['doc_chunks']}, commit_version bigint"
 LAST_COMMIT_VERSION = "last_commit_version"
 
 _MODEL = "model"
 _CHUNKS_VERSION = "chunks_version"
 _CENTRES_VERSION = "centres_version"
+_DIVIDED = "divided"
 _PROBE_TOKENS = 30
 
 
 def indexable_chunks(warehouse: Warehouse, table: str) -> DataFrame:
     """A stored chunk table with a ``retriever`` column: its own, or else each chunk's host or the table's name."""
-    chunks = warehouse.table(table).read()
+    chunks = warehouse.read(table)
     if "retriever" in chunks.columns:
         return chunks
     return chunks.withColumn("retriever", F.col("host") if "host" in chunks.columns else F.lit(table)).drop("host")
@@ -65,24 +66,69 @@ def sync_index(
     text: str = "content",
     table: str = INDEX_TABLE,
     notes: Notes | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Bring the index up to date with the chunks, or build it if it is absent, and return it.
 
-    Only new and changed texts are embedded, unless the index was written with a model of another name. The
-    next state is compared with the chunks before it is published.
+    Only new and changed texts are embedded, unless the index was written with a model of another name, and with
+    ``retry_failed`` those that the model failed on before. Only the files with a changed row are written again. The
+    next state is compared with the chunks before it is published, and ``last_sync`` tells what was done.
     """
     require_names(key=key, text=text)
     index = warehouse.table(table)
     if not index.exists():
         return build_index(warehouse, chunks, model, key=key, text=text, table=table, notes=notes)
     _require_key(chunks, key)
-    if index.note(_MODEL) in (None, model.name):
-        draft = index.draft(indexing.synced(chunks, index.read(), model, key, text))
-    else:
-        draft = index.draft(indexing.with_embeddings(chunks, model, text))
-    if lagging := indexing.freshness(chunks, draft.rows, key, text).where(~F.col("ready")).first():
+    state, has_failed = index.version(), F.isnull("embedding") & ~is_blank(F.col(text))
+    must_embed = F.lit(index.note(_MODEL) not in (None, model.name)) | (F.lit(retry_failed) & has_failed)
+    with workspace(warehouse.spark) as store:
+        actions = store(indexing.sync_actions(chunks, index.read_with_files(state), key, text, must_embed))
+        is_change = F.col("action") != indexing.KEPT
+        changes = warehouse.table(f"{table}_changes").replace(actions.where(is_change).drop("file"))
+        files = actions.dropna(subset=["file"]).groupBy("file").agg(F.bool_or(is_change)).collect()
+    touched = index.part_of(state, [file for file, has_changed in files if has_changed])
+    spared = index.part_of(state, [file for file, has_changed in files if not has_changed])
+
+    draft = index.draft(indexing.synced(chunks, index.read(touched), changes, model, key, text))
+    following = index.read(spared).unionByName(draft.rows)
+    if lagging := indexing.freshness(chunks, following, key, text).where(~F.col("ready")).first():
         raise RuntimeError(f"the chunks changed while {table} was being synced: {lagging}")
-    return index.replace(draft, {_MODEL: model.name, **(notes or {})})
+    index.replace(draft, {_MODEL: model.name, **(notes or {})}, only=state, sparing=spared)
+    return following
+
+
+def last_sync(warehouse: Warehouse, table: str = INDEX_TABLE) -> DataFrame:
+    """The key and ``action`` of every row that the index's last sync did not simply keep."""
+    return warehouse.table(f"{table}_changes").read()
+
+
+def update_index(warehouse: Warehouse, model: Embedder, chunks_table: str, index_table: str = INDEX_TABLE) -> DataFrame:
+    """Sync the index, unless it was synced with this version of the chunk table and this model already."""
+    index, version = warehouse.table(index_table), warehouse.table(chunks_table).version().number
+    if index.note(_CHUNKS_VERSION) == version and index.note(_MODEL) == model.name:
+        return index.read()
+    chunks = indexable_chunks(warehouse, chunks_table)
+    return sync_index(warehouse, chunks, model, table=index_table, notes={_CHUNKS_VERSION: version})
+
+
+def refresh_corpus(
+    warehouse: Warehouse,
+    crawl: Crawl,
+    model: Embedder,
+    *,
+    run_id: str,
+    settings: ChunkSettings = ChunkSettings(),
+    tables: CorpusTables = CorpusTables(),
+    index_table: str = INDEX_TABLE,
+) -> DataFrame:
+    """Crawl again, cut the outdated pages, embed the outdated chunks, and return the index.
+
+    Other settings make every page outdated, and another model every chunk. Started again with the same ``run_id``, the
+    job goes on at the first task that has not finished.
+    """
+    require_names(run_id=run_id)
+    refresh_chunks(warehouse, crawl, settings, tables, run_id=run_id)
+    return update_index(warehouse, model, tables.chunks, index_table)
 
 
 def apply_change_feed(warehouse: Warehouse, changes: DataFrame, *, table: str = "doc_chunks") -> DataFrame:
@@ -113,26 +159,52 @@ def validate_index(
 
 
 def partition_by_cell(
-    warehouse: Warehouse, index: DataFrame, *, dimensions: int, n_cells: int | None = None, table: str = "cell_index"
+    warehouse: Warehouse,
+    index: DataFrame,
+    *,
+    dimensions: int,
+    n_cells: int | None = None,
+    within: str | None = None,
+    table: str = CELL_TABLE,
+    notes: Notes | None = None,
 ) -> CellIndex:
-    """Train cells, store their centres in ``<table>_centres``, and store the index with one partition per cell."""
-    rows, centres = warehouse.table(table, partition_by="cell"), warehouse.table(f"{table}_centres")
-    cells = train_cells(index, dimensions, n_cells)
-    centres.replace(cells.to_frame(warehouse.spark))
-    return CellIndex(cells, rows.replace(cells.assign(index), {_CENTRES_VERSION: centres.version().number}))
+    """Train cells, store their centres in ``<table>_centres``, and store the index so that a cell can be read alone.
+
+    A given ``n_cells`` are a partition each. Cells that grow in number with the index are runs within its files.
+    """
+    rows, centres = warehouse.table(table, "cell" if n_cells else None), warehouse.table(f"{table}_centres")
+
+    def store_rows(assigned: DataFrame) -> DataFrame:
+        layout = {_CENTRES_VERSION: centres.version().number, "dimensions": dimensions, "within": within}
+        return rows.replace(rows.draft(assigned, grouped=True), {**layout, **(notes or {})})
+
+    return CellIndex.build(index, dimensions, n_cells, within=within, store_cells=centres.replace, store_rows=store_rows)
 
 
-def load_cell_index(warehouse: Warehouse, table: str = "cell_index") -> CellIndex:
+def load_cell_index(warehouse: Warehouse, table: str = CELL_TABLE) -> CellIndex:
     """The stored cell index, with the very centres that its rows were assigned by."""
     rows, centres = warehouse.table(table), warehouse.table(f"{table}_centres")
     state = rows.version()
-    assigned = rows.read(state)
-    return CellIndex(Cells.from_frame(centres.read(centres.version(state.notes[_CENTRES_VERSION]))), assigned)
+    assigned, notes = rows.read(state), state.notes
+    cells = centres.read(centres.version(notes[_CENTRES_VERSION]))
+    return CellIndex(cells, assigned, notes["dimensions"], notes["within"])
+
+
+def current_cell_index(
+    warehouse: Warehouse, index_table: str = INDEX_TABLE, *, dimensions: int, within: str | None = None
+) -> CellIndex:
+    """The cells of a stored index, kept in ``<index_table>_cells`` and trained again only after the index changed."""
+    index, table = warehouse.table(index_table), f"{index_table}_cells"
+    source = f"{index.version().number}:{within}"
+    if warehouse.table(table).note(_DIVIDED) == source:
+        return load_cell_index(warehouse, table)
+    options = {"dimensions": dimensions, "within": within, "table": table, "notes": {_DIVIDED: source}}
+    return partition_by_cell(warehouse, index.read(), **options)
 
 
 def learn_keyword_index(warehouse: Warehouse, chunks: DataFrame, *, table: str = "vocabulary") -> KeywordIndex:
     """Learn the corpus's word statistics, store them, and return an index that searches by the stored ones."""
-    return KeywordIndex(chunks, warehouse.table(table).replace(learn_vocabulary(chunks)))
+    return KeywordIndex.build(chunks, warehouse.table(table).replace(learn_vocabulary(chunks)))
 
 
 def crawl_to_search(
@@ -142,7 +214,7 @@ def crawl_to_search(
     *,
     run_id: str,
     k: int = NUM_RESULTS,
-    cells_to_search: int | None = None,
+    recall: float = 0.85,
     settings: ChunkSettings = ChunkSettings(),
     tables: CorpusTables = CorpusTables(),
     index_table: str = INDEX_TABLE,
@@ -150,26 +222,19 @@ def crawl_to_search(
     """Ingest, chunk and index every host, and then search for each page by its opening words.
 
     Returns ``probe_url, rank, url, chunk_no, score``. A page that is not among its own hits is hard to find.
-    The search is exact, unless ``cells_to_search`` limits it to that many nearest cells, as very large hosts need.
+    Each host has cells of its own, and a page probes as many of them as ``recall`` takes; 1 compares all chunks.
     Started again with the same ``run_id``, the job goes on at the first task that has not finished.
     """
-    index = warehouse.table(index_table)
     prepare_corpus(warehouse, crawl, run_id=run_id, settings=settings, tables=tables)
-    chunks, version = indexable_chunks(warehouse, tables.chunks), warehouse.table(tables.chunks).version().number
-    if index.note(_CHUNKS_VERSION) != version or index.note(_MODEL) != model.name:
-        sync_index(warehouse, chunks, model, table=index_table, notes={_CHUNKS_VERSION: version})
+    chunks = update_index(warehouse, model, tables.chunks, index_table)
 
     openings = chunks.where(F.col("chunk_no") == 0).select(
         F.col("url").alias("probe_url"), "retriever", first_tokens(F.col("content"), _PROBE_TOKENS).alias("content")
     )
     probes = materialize(indexing.with_embeddings(openings, model).drop("content"))
-    stored, search = index.read(), {"k": k, "keys": ["probe_url"], "within": "retriever"}
-    if cells_to_search is None:
-        hits = nearest_chunks(probes, stored, dimensions=model.dimensions, **search)
-    else:
-        divided = CellIndex.build(stored.select("id", "retriever", "embedding"), model.dimensions)
-        hits = divided.search(probes, probes=cells_to_search, **search)
-    return with_chunk_columns(hits, stored, ["url", "chunk_no"]).drop("id").withColumn("score", ranking_score())
+    cells = current_cell_index(warehouse, index_table, dimensions=model.dimensions, within="retriever")
+    hits = cells.search(probes, recall=recall, k=k, keys=["probe_url"])
+    return with_chunk_columns(hits, cells.rows, ["url", "chunk_no"]).drop("id").withColumn("score", ranking_score())
 
 
 def _require_key(chunks: DataFrame, key: str) -> None:

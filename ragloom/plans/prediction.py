@@ -2,38 +2,69 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ragloom.functions.text import digest
+from ragloom.identity import identity_of
 from ragloom.models.chat import ChatModel
 from ragloom.operators import agents, prediction, tool_usage
 from ragloom.operators.joins import skew_safe_join
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
+from ragloom.sources.scratch import workspace
 from ragloom.sources.tables import Table, Warehouse
 from ragloom.validation import require_at_least
 
 log = logging.getLogger(__name__)
 
+_ASKER = "asker"
+
+
+@dataclass(frozen=True)
+class Persistence:
+    """How the results of costly calls are stored.
+
+    They are asked for and stored in parts of about ``part_rows``, but in no more than ``max_parts``, so a stop loses
+    one part at most. A failed call is stored with its error, and is made again only with ``retry_failed``.
+    """
+
+    part_rows: int = 20_000
+    max_parts: int = 100
+    retry_failed: bool = False
+
+    def __post_init__(self) -> None:
+        require_at_least(1, part_rows=self.part_rows, max_parts=self.max_parts)
+
 
 def store_replies(
-    table: Table, rows: DataFrame, keys: Sequence[str], ask: Callable[[DataFrame], DataFrame], installments: int = 1
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    ask: Callable[[DataFrame], DataFrame],
+    asker: str,
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
-    """Append ``ask`` of the rows whose keys the table lacks, and return the stored replies to all of ``rows``.
+    """Append ``ask`` of the rows that have no reply from ``asker`` yet, and return its stored replies to all of them.
 
-    A failed call counts as stored. The rows are worked off in ``installments`` that are stored one by one, so a
-    stop loses one of them at most.
+    ``asker`` is the identity of the model and of all settings that bear on a reply.
     """
-    require_at_least(1, installments=installments)
-    resumed = table.exists()
-    missing = rows.join(table.read(), list(keys), "left_anti") if resumed else rows
-    for installment in range(installments):
-        is_due = F.pmod(F.xxhash64(*keys), F.lit(installments)) == installment
-        table.append(ask(missing.where(is_due) if installments > 1 else missing))
-    stored = table.read()
-    return stored.join(rows, list(keys), "left_semi").select(stored.columns) if resumed else stored
+    keys, is_own, missing, state = list(keys), F.col(_ASKER) == asker, rows, table.version()
+    if state:
+        if persistence.retry_failed:
+            _forget_failures(table, rows.select(*keys, F.lit(asker).alias(_ASKER)))
+        missing = rows.join(table.read().where(is_own), keys, "left_anti")
+    with workspace(rows.sparkSession) as store:
+        missing = store(missing)
+        parts = min(persistence.max_parts, -(-missing.count() // persistence.part_rows))
+        # Even no rows at all create the table.
+        for part in range(parts if state else max(parts, 1)):
+            due = missing.where(F.pmod(F.xxhash64(*keys), F.lit(parts)) == part) if parts > 1 else missing
+            table.append(ask(due).withColumn(_ASKER, F.lit(asker)))
+    stored = table.read().where(is_own).drop(_ASKER)
+    return stored.join(rows, keys, "left_semi").select(stored.columns) if state else stored
 
 
 def predict_with_context(
@@ -45,7 +76,7 @@ def predict_with_context(
     dimensions: int,
     k: int = NUM_RESULTS,
     table: str = "predictions",
-    installments: int = 1,
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
     """Answer each non-null ``request`` with the content of its retriever's ``k`` nearest chunks as context."""
 
@@ -55,15 +86,22 @@ def predict_with_context(
         asked = open_questions.select("question_id", F.col("request").alias("question"))
         return prediction.answer(prediction.with_context(asked, hits, "question_id"), model, passages="passages")
 
-    answerable = questions.dropna(subset=["request"])
-    return store_replies(warehouse.table(table), answerable, ["question_id"], ask, installments)
+    answerable, asker = questions.dropna(subset=["request"]), identity_of(model.identity, k)
+    return store_replies(warehouse.table(table), answerable, ["question_id"], ask, asker, persistence)
 
 
 def ask_column(
-    warehouse: Warehouse, rows: DataFrame, model: ChatModel, *, text: str, table: str = "replies"
+    warehouse: Warehouse,
+    rows: DataFrame,
+    model: ChatModel,
+    *,
+    text: str,
+    table: str = "replies",
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
     """Add the stored ``answer`` to each row's text, given without retrieval, or the call's ``error``."""
-    return _with_reply_to_text(warehouse.table(table), rows, text, prediction.answer, model, question=text)
+    ask = partial(prediction.answer, model=model, question=text)
+    return _with_reply_to_text(warehouse.table(table), rows, text, ask, model.identity, persistence)
 
 
 def summarize_column(
@@ -74,10 +112,12 @@ def summarize_column(
     max_words: int,
     text: str = "content",
     table: str = "summaries",
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
     """Add the stored ``summary`` of each row's text, or the call's ``error``."""
-    options = {"text": text, "max_words": max_words}
-    return _with_reply_to_text(warehouse.table(table), rows, text, prediction.summarize, model, **options)
+    ask = partial(prediction.summarize, model=model, text=text, max_words=max_words)
+    asker = identity_of(model.identity, max_words)
+    return _with_reply_to_text(warehouse.table(table), rows, text, ask, asker, persistence)
 
 
 def translate_column(
@@ -88,10 +128,12 @@ def translate_column(
     language: str,
     text: str = "content",
     table: str = "translations",
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
     """Add the stored ``translation`` of each row's text, or the call's ``error``."""
-    options = {"text": text, "language": language}
-    return _with_reply_to_text(warehouse.table(table), rows, text, prediction.translate, model, **options)
+    ask = partial(prediction.translate, model=model, text=text, language=language)
+    asker = identity_of(model.identity, language)
+    return _with_reply_to_text(warehouse.table(table), rows, text, ask, asker, persistence)
 
 
 def answer_with_agents(
@@ -101,11 +143,12 @@ def answer_with_agents(
     *,
     routed: bool = False,
     table: str = "conversations",
-    installments: int = 1,
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
     """Store the conversation in which a team of tool-calling agents answers each distinct ``question``."""
     ask = partial(agents.run_agents, team=team, routed=routed)
-    return store_replies(warehouse.table(table), questions, ["question"], ask, installments)
+    asker = identity_of([agent.identity for agent in team], routed)
+    return store_replies(warehouse.table(table), questions, ["question"], ask, asker, persistence)
 
 
 def judge_tool_requirements(
@@ -115,21 +158,29 @@ def judge_tool_requirements(
     tools: Mapping[str, str] = tool_usage.TOOL_CATALOGUE,
     *,
     table: str = "requirement_replies",
+    persistence: Persistence = Persistence(),
 ) -> DataFrame:
     """Store the judge's reply for each distinct ``question`` and tool, and read the verdicts from the stored ones."""
     pairs = tool_usage.requirement_prompts(questions, tools)
     ask = partial(prediction.answer, model=judge, question="prompt")
-    replies = store_replies(warehouse.table(table), pairs, ["prompt"], ask)
+    replies = store_replies(warehouse.table(table), pairs, ["prompt"], ask, judge.identity, persistence)
     verdicts = tool_usage.read_requirements(replies)
     log.info("%d verdicts and %d judge errors", *verdicts.agg(F.count("required"), F.count("error")).first())
     return verdicts
 
 
 def _with_reply_to_text(
-    table: Table, rows: DataFrame, column: str, operator: Callable[..., DataFrame], model: ChatModel, **options: object
+    table: Table, rows: DataFrame, text: str, ask: Callable[[DataFrame], DataFrame], asker: str, persistence: Persistence
 ) -> DataFrame:
-    """Ask once per distinct text and options, so that boilerplate costs one call and a changed text a new one."""
-    keyed = rows.withColumn("request_key", digest(F.concat_ws("\n", F.lit(repr(options)), column)))
-    requests = keyed.select("request_key", column).distinct()
-    replies = store_replies(table, requests, ["request_key"], partial(operator, model=model, **options))
-    return skew_safe_join(keyed, replies.drop(column), "request_key").drop("request_key")
+    """Ask once per distinct text, so that boilerplate costs one call and a changed text a new one."""
+    keyed = rows.withColumn("request_key", F.coalesce(digest(F.col(text)), F.lit(b"")))
+    replies = store_replies(table, keyed.select("request_key", text).distinct(), ["request_key"], ask, asker, persistence)
+    return skew_safe_join(keyed, replies.drop(text), "request_key").drop("request_key")
+
+
+def _forget_failures(table: Table, keys: DataFrame) -> None:
+    state, has_failed = table.version(), F.isnotnull("error")
+    stored = table.read(state)
+    if not stored.where(has_failed).isEmpty():
+        unrelated = stored.where(has_failed).join(keys, keys.columns, "left_anti")
+        table.replace(stored.where(~has_failed).unionByName(unrelated), only=state)

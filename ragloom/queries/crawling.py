@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ragloom.models import offline
 from ragloom.models.embedding import HashingEmbedder
 from ragloom.operators import crawling
-from ragloom.plans import corpus
-from ragloom.plans.index import crawl_to_search
+from ragloom.operators.indexing import KEPT
+from ragloom.operators.joins import skew_safe_join
+from ragloom.plans import corpus, index
 from ragloom.sources.inputs import input_path, read_input, scratch_copies
+from ragloom.sources.schemas import EMBEDDING_DIMENSIONS
 from ragloom.sources.sitemaps import listed_urls
 from ragloom.sources.tables import Warehouse
 from ragloom.sources.web import RecordedTransport
@@ -39,7 +42,7 @@ def fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_main_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ``article`` element of every stored page."""
-    text = crawling.main_content(F.col("html"), crawling.Selector("article")).alias("text")
+    text = crawling.main_content(F.col("html"), crawling.Selector("article"))["result"].alias("text")
     pages = read_input(spark, data_dir, "pages", spread=True)
     return pages.select("page_id", "url", text).withColumn("usable", F.isnotnull("text"))
 
@@ -63,7 +66,23 @@ def refresh_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk table of the stored documents after a new crawl, for which only changed pages are cut again."""
     warehouse = scratch_copies(spark, data_dir, "raw_docs")
     corpus.chunk_documents(warehouse)
-    return corpus.refresh_corpus(warehouse, recorded_crawl(spark, data_dir))
+    return corpus.refresh_chunks(warehouse, recorded_crawl(spark, data_dir))
+
+
+def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a new crawl does to every chunk of the stored documents and to its row of the index."""
+    warehouse, tables = scratch_copies(spark, data_dir, "raw_docs"), corpus.CorpusTables()
+    model = HashingEmbedder(EMBEDDING_DIMENSIONS)
+    corpus.chunk_documents(warehouse)
+    before = index.update_index(warehouse, model, tables.chunks).select("id", "url", "chunk_no")
+    after = index.refresh_corpus(warehouse, recorded_crawl(spark, data_dir), model, run_id="first")
+
+    actions = index.last_sync(warehouse)
+    deleted = before.join(actions.where(F.col("action") == "deleted"), "id")
+    chunks = after.join(actions, "id", "left").unionByName(deleted, allowMissingColumns=True)
+    explained = skew_safe_join(chunks, warehouse.read(tables.outdated), "url", "left")
+    columns = ["url", "chunk_no", "change", "action", "content", "embedding"]
+    return explained.fillna({"change": "unchanged", "action": KEPT}).select(columns)
 
 
 def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,5 +92,5 @@ def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sitemap_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best hits for each page's opening words, in an index that is built from the sitemaps on."""
-    model = HashingEmbedder(dimensions=256, word_pairs=True)
-    return crawl_to_search(Warehouse.scratch(spark), recorded_crawl(spark, data_dir), model, run_id="first")
+    crawl = recorded_crawl(spark, data_dir)
+    return index.crawl_to_search(Warehouse.scratch(spark), crawl, offline.EMBEDDER, run_id="first")

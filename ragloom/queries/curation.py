@@ -1,6 +1,8 @@
 """Queries on the review queue and the golden set."""
 
 from datetime import UTC, datetime
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from ragloom.operators import golden, reviews
 from ragloom.plans import curation
 from ragloom.sources.inputs import input_path, read_input, scratch_copies
+from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.tables import Warehouse
 from ragloom.streaming.curation import LiveConsensus
 from ragloom.streaming.feeds import replay, replay_options
@@ -87,6 +90,36 @@ def upsert_golden_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return golden.from_records(warehouse.table("golden_set").read()).join(report.origins, "question")
 
 
+def curate_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, keys and pending reviews that SQL sees in three catalog tables after each of the four curation jobs."""
+    warehouse, schema = Warehouse.scratch(spark), f"spark_catalog.curation_{uuid4().hex}"
+    keys = {"production_traces": "trace_id", "review_queue": "trace_id", "golden_set": "inputs.question"}
+    tables = curation.CurationTables(*[f"{schema}.{name}" for name in keys])
+    raw, censuses = read_input(spark, data_dir, "raw_traces", spread=True), []
+
+    def take_census(step_no: int) -> None:
+        for name, key in keys.items():
+            pending = "count_if(status = 'pending')" if name == "review_queue" else "CAST(NULL AS bigint)"
+            counts = f"count(*) AS n_rows, count(DISTINCT {key}) AS n_keys, {pending} AS n_pending"
+            censuses.append(spark.sql(f"SELECT {step_no} step_no, '{name}' table_name, {counts} FROM {schema}.{name}"))
+
+    for name in keys:
+        warehouse.table(f"{schema}.{name}").create(SCHEMAS[name]).append(read_input(spark, data_dir, name))
+    take_census(0)
+    curation.load_traces(warehouse, raw, tag="source", value="chat", tables=tables)
+    take_census(1)
+    answers = reviews.typed_answers(raw)
+    curation.submit_reviews(warehouse, answers, run_id="first", submitted_at=SUBMISSION_TIME, tables=tables)
+    take_census(2)
+    curation.merge_reviews(warehouse, tables=tables)
+    take_census(3)
+    curation.upsert_golden_set(warehouse, input_path(data_dir, "eval_questions"), tables=tables)
+    take_census(4)
+    # Each statement above is bound to the files that its table had at the time, so the views can go.
+    spark.sql(f"DROP SCHEMA {schema} CASCADE")
+    return reduce(DataFrame.union, censuses)
+
+
 def golden_records_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable set of 100 supplied questions as golden records, for a quick evaluation."""
     records = golden.first_records(read_input(spark, data_dir, "eval_questions"), limit=100)

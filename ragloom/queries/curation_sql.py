@@ -121,3 +121,28 @@ FROM asked LEFT JOIN pending USING (trace_id)
 GROUP BY question
 QUALIFY position <= 100
 """
+
+CURATED_TABLE_COUNTS = f"""
+WITH traces AS MATERIALIZED ({LOAD_PRODUCTION_TRACES}),
+queue AS MATERIALIZED ({SUBMIT_REVIEWS}),
+merged AS (
+    SELECT inputs.question FROM golden_set
+    UNION ALL
+    SELECT question FROM (SELECT DISTINCT trace_id, question FROM traces)
+    WHERE trace_id IN (SELECT trace_id FROM queue WHERE status = 'pending') AND NOT {_IS_GOLDEN}
+),
+states(steps, table_name, n_rows, n_keys, n_pending) AS (
+    SELECT [0], 'production_traces', count(*), count(DISTINCT trace_id), NULL FROM production_traces
+    UNION ALL SELECT [1, 2, 3, 4], 'production_traces', count(*), count(DISTINCT trace_id), NULL FROM traces
+    UNION ALL SELECT [0, 1], 'review_queue', count(*), count(DISTINCT trace_id), count(*) FILTER (status = 'pending')
+              FROM review_queue
+    UNION ALL SELECT [2], 'review_queue', count(*), count(DISTINCT trace_id), count(*) FILTER (status = 'pending')
+              FROM queue
+    UNION ALL SELECT [3, 4], 'review_queue', count(*), count(DISTINCT trace_id), 0 FROM queue
+    UNION ALL SELECT [0, 1, 2], 'golden_set', count(*), count(DISTINCT inputs.question), NULL FROM golden_set
+    UNION ALL SELECT [3], 'golden_set', count(*), count(DISTINCT question), NULL FROM merged
+    UNION ALL SELECT [4], 'golden_set', count(question), count(question), NULL
+              FROM (SELECT question FROM merged UNION SELECT request FROM eval_questions)
+)
+SELECT unnest(steps) AS step_no, * EXCLUDE (steps) FROM states
+"""

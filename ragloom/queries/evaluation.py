@@ -1,15 +1,19 @@
 """Evaluation queries. Word-overlap judges stand in for language models."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.models import offline
+from ragloom.models.chat import ChatModel
 from ragloom.operators import judging, recorded_runs
 from ragloom.operators.learned_judges import ResultRelevance
-from ragloom.operators.scoring import ExpectationScorer, word_f1
+from ragloom.operators.scoring import ExpectationScorer, ToolUsage, word_f1
+from ragloom.operators.tool_usage import ANY_RETRIEVER
 from ragloom.plans import evaluation
 from ragloom.plans.training import train
-from ragloom.queries.prediction import corpus_retriever
+from ragloom.queries.prediction import corpus_retriever, routed_team
 from ragloom.sources.inputs import input_path, read_input, scratch_copies
 from ragloom.sources.tables import Warehouse
 
@@ -20,13 +24,26 @@ def evaluate_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """A retrieving agent's hits, answer, relevance and groundedness for every golden and supplied question."""
     agent = evaluation.RetrievingAgent(corpus_retriever(spark, data_dir), offline.EXTRACTIVE_MODEL)
     warehouse = scratch_copies(spark, data_dir, "golden_set")
-    return evaluation.evaluate(warehouse, input_path(data_dir, "eval_questions"), agent, run_id="first").select(
+    scored = evaluation.evaluate(warehouse, input_path(data_dir, "eval_questions"), agent, run_id="first")
+    return scored.select("question", F.size("chunk_ids").alias("n_hits"), "chunk_ids", "answer", *_retrieval_scores())
+
+
+def evaluate_tool_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A routed team's answer to every golden and supplied question, with its relevance, groundedness and tool usage."""
+    team = evaluation.ToolCallingTeam(routed_team(spark, data_dir), routed=True)
+    judge = ChatModel(partial(offline.keyword_requirement, always=[ANY_RETRIEVER]))
+    warehouse, supplied = scratch_copies(spark, data_dir, "golden_set"), input_path(data_dir, "eval_questions")
+    scorers = [*evaluation.RETRIEVAL_SCORERS, ToolUsage(judge)]
+    uses = F.col("details")["tool_usage"]
+    return evaluation.evaluate(warehouse, supplied, team, run_id="first", scorers=scorers).select(
         "question",
-        F.size("chunk_ids").alias("n_hits"),
+        F.col("agent").alias("branch"),
+        F.col("outcome").alias("status"),
         "chunk_ids",
         "answer",
-        F.col("scores")["retrieval_relevance"].alias("relevance"),
-        (F.col("scores")["retrieval_groundedness"] == 1).alias("grounded"),
+        *_retrieval_scores(),
+        *[uses[name].alias(name) for name in ("n_correct", "n_incorrect", "n_failed", "n_missing")],
+        (F.col("scores")["tool_usage"] == 1).alias("passed"),
     )
 
 
@@ -66,6 +83,11 @@ def learn_relevance_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(Warehouse.scratch(spark), "relevance_judge", task, examples).predictions
 
 
+def _retrieval_scores() -> list[Column]:
+    scores = F.col("scores")
+    return [scores["retrieval_relevance"].alias("relevance"), (scores["retrieval_groundedness"] == 1).alias("grounded")]
+
+
 def _traces_and_spans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     raw_traces = read_input(spark, data_dir, "raw_traces", spread=True)
     return raw_traces, read_input(spark, data_dir, "trace_spans", spread=True)

@@ -8,7 +8,7 @@ from ragloom.plans import index as index_jobs
 from ragloom.sources.inputs import input_path, read_input, scratch_copies
 from ragloom.sources.schemas import EMBEDDING_DIMENSIONS
 from ragloom.sources.tables import Warehouse
-from ragloom.streaming.corpus import LiveIndex
+from ragloom.streaming.corpus import LiveChunkTable, LiveIndex
 from ragloom.streaming.feeds import replay, replay_options
 
 _MODEL = HashingEmbedder(EMBEDDING_DIMENSIONS)
@@ -22,10 +22,9 @@ def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index after a sync, with what the sync did to each row."""
-    chunks, before = read_input(spark, data_dir, "doc_chunks"), read_input(spark, data_dir, "chunk_index")
-    after = index_jobs.sync_index(scratch_copies(spark, data_dir, "chunk_index"), chunks, _MODEL)
-    actions = indexing.sync_actions(chunks, before).select("id", "action")
-    return after.join(actions, "id").select(*chunks.columns, "action", "embedding")
+    chunks, warehouse = read_input(spark, data_dir, "doc_chunks"), scratch_copies(spark, data_dir, "chunk_index")
+    after = index_jobs.sync_index(warehouse, chunks, _MODEL).join(index_jobs.last_sync(warehouse), "id", "left")
+    return after.fillna(indexing.KEPT, ["action"]).select(*chunks.columns, "action", "embedding")
 
 
 def index_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +55,17 @@ def stream_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read()
 
 
+def stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored chunk table after its change feed has been applied in twenty or more batches."""
+    chunks = LiveChunkTable(Warehouse.scratch(spark))
+    chunks.build(read_input(spark, data_dir, "doc_chunks"))
+    changes = replay(spark, data_dir, "chunk_changes", batches=20, at_least=True)
+    chunks.start(changes, replay_options(spark, data_dir, "chunk_changes")).awaitTermination()
+    return chunks.read()
+
+
 def train_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell, out of 16, of every usable index row, and its squared distance from the cell's mean."""
     index = read_input(spark, data_dir, "chunk_index")
     stored = index_jobs.partition_by_cell(Warehouse.scratch(spark), index, dimensions=EMBEDDING_DIMENSIONS, n_cells=16)
-    return stored.rows.select("id", "retriever", "cell", "distance")
+    return stored.rows.select("id", "retriever", stored.rows.cell.cast("int"), "distance")

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ragloom.functions.text import token_count
-from ragloom.functions.tools import Tool
+from ragloom.functions.tools import Tool, deploy_tools
 from ragloom.models import offline
 from ragloom.models.chat import ChatModel
+from ragloom.models.sql_tools import model_tools
 from ragloom.operators.agents import Agent, FunctionTool, RetrieverTool, supervised
 from ragloom.operators.golden import golden_questions
 from ragloom.operators.prediction import run_stages
-from ragloom.operators.retrievers import VectorRetriever
+from ragloom.operators.retrievers import KeywordRetriever
+from ragloom.operators.vector_search import NamedRetriever
 from ragloom.plans import prediction
 from ragloom.sources.inputs import read_input
 from ragloom.sources.schemas import EMBEDDING_DIMENSIONS
@@ -27,11 +29,32 @@ _SUMMARIZE = Tool(
     returns="string",
     body="substring_index(text, '. ', 1)",
 )
+# No code that a model wrote is run offline: this stand-in hands it back as its result.
+_CODE_RUNNER = Tool("execute_python_code", "Runs Python code.", {"code": "string"}, "string", "code")
 
+# The branches in the router's order, each with its retriever.
+BRANCH_RETRIEVERS = {
+    "billing": NamedRetriever("guides", num_results=5, columns=("content",)),
+    "search": NamedRetriever("api", num_results=3, columns=("url", "content")),
+    "account": NamedRetriever("support", num_results=2, columns=("url", "content")),
+}
 
-def corpus_retriever(spark: SparkSession, data_dir: str) -> VectorRetriever:
-    """A retriever over the chunks of all retrievers, with a hashing model for embeddings."""
-    return VectorRetriever.over(read_input(spark, data_dir, "doc_chunks", spread=True), offline.EMBEDDER)
+
+def corpus_retriever(spark: SparkSession, data_dir: str) -> KeywordRetriever:
+    """An exact keyword search over the chunks of all retrievers."""
+    return KeywordRetriever.over(read_input(spark, data_dir, "doc_chunks"))
+
+
+def routed_team(spark: SparkSession, data_dir: str) -> list[Agent]:
+    """One agent per branch, with a retriever of its own and the text tools. Only the first may run code."""
+    retrievers = KeywordRetriever.each_over(read_input(spark, data_dir, "doc_chunks"), [*BRANCH_RETRIEVERS.values()])
+    _, *text_tools = model_tools(ChatModel(offline.instructed_reply))
+    team = []
+    for branch, retriever in zip(BRANCH_RETRIEVERS, retrievers):
+        functions = text_tools if team else [_CODE_RUNNER, *text_tools]
+        tools = [RetrieverTool(retriever, f"{branch}_{retriever.name}_retriever"), *map(FunctionTool, functions)]
+        team.append(Agent(branch, _AGENT_MODEL, tools))
+    return team
 
 
 def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +94,20 @@ def ask_model_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction.ask_column(Warehouse.scratch(spark), questions, model, text="request")
 
 
+def sql_model_tools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reply to every supplied question, and its answer summarized and translated, by the model's tools in SQL."""
+    # In a session of its own, the tool named translate does not hide Spark's function from the caller.
+    session = spark.newSession()
+    questions = read_input(session, data_dir, "eval_questions")
+    deploy_tools(session, model_tools(ChatModel(offline.instructed_reply)))
+    return questions.selectExpr(
+        "question_id",
+        "ask_ai(request) AS reply",
+        "summarize(expected_response, 12) AS summary",
+        "translate(summarize(expected_response, 12), 'fr') AS translation",
+    )
+
+
 def batch_tool_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """How one agent with a retriever and a summarizer answers every golden question."""
     tools = [RetrieverTool(corpus_retriever(spark, data_dir)), FunctionTool(_SUMMARIZE)]
@@ -86,8 +123,25 @@ def supervised_tool_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answers(spark, data_dir, supervised(Agent("supervisor", _AGENT_MODEL), workers))
 
 
+def routed_tool_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the agent that the keyword router picks answers every golden question, with its calls and hits."""
+    questions, team = _questions(spark, data_dir), routed_team(spark, data_dir)
+    return prediction.answer_with_agents(Warehouse.scratch(spark), questions, team, routed=True).select(
+        "question",
+        F.col("agent").alias("branch"),
+        F.col("calls.name").alias("tool_names"),
+        F.size(F.filter("calls", lambda call: call["failed"])).alias("n_errors"),
+        F.col("outcome").alias("status"),
+        F.size("chunk_ids").alias("n_hits"),
+        "chunk_ids",
+        "urls",
+        "answer",
+    )
+
+
 def _answers(spark: SparkSession, data_dir: str, team: list[Agent]) -> DataFrame:
-    return prediction.answer_with_agents(Warehouse.scratch(spark), _questions(spark, data_dir), team).drop("messages")
+    ended = prediction.answer_with_agents(Warehouse.scratch(spark), _questions(spark, data_dir), team)
+    return ended.drop("messages", "calls", "urls", "passages")
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,3 +38,9 @@ FROM doc_chunks
 ASK_MODEL_COLUMN = """
 SELECT question_id, request, 'You asked: ' || request AS answer, NULL::VARCHAR AS error FROM eval_questions
 """
+
+SQL_MODEL_TOOLS = f"""
+SELECT question_id, CASE WHEN len({tokens("request")}) > 0 THEN md5(request) END AS reply,
+       array_to_string(opening, ' ') AS summary, 'fr: ' || array_to_string(list_reverse(opening), ' ') AS translation
+FROM (SELECT *, nullif({tokens("expected_response")}[1:12], []) AS opening FROM eval_questions)
+"""

@@ -27,10 +27,10 @@ def retrieve_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrieve_top_k_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the five nearest chunks of the whole index, probing as many cells as 97% recall takes."""
+    """About the five nearest chunks of the whole index, each question probing as many cells as 95% recall takes."""
     questions, index = _questions_and_index(spark, data_dir)
     cells = CellIndex.build(index.select("id", "embedding"), EMBEDDING_DIMENSIONS)
-    return cells.search(questions, probes=cells.probes_for_recall(questions, 0.97))
+    return cells.search(questions, recall=0.95)
 
 
 def multi_retriever_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,13 @@ from ragloom.streaming.curation import LiveTraces
 from ragloom.streaming.feeds import replay, replay_options
 
 SEARCH_TERMS = ["", "quota", "START.", "rate_limit", "100%", "user's", "café", "no such phrase"]
-PAGE_REQUESTS = [PageRequest(), PageRequest(page=3), PageRequest("quota", 1), PageRequest("start.", 1_000_000)]
+PAGE_REQUESTS = [
+    PageRequest(),
+    PageRequest(page=3),
+    PageRequest("quota", 1),
+    PageRequest("start.", 1_000_000),
+    PageRequest("rate_limit"),
+]
 
 
 def traces_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,8 +139,9 @@ BROWSE_TRACES = f"""
 WITH matches AS (
     SELECT *, count(*) OVER (PARTITION BY request_no) AS n_matches,
            row_number() OVER (PARTITION BY request_no ORDER BY ts DESC, trace_id, question, response) - 1 AS place
-    FROM (VALUES (1, '', 0), (2, '', 3), (3, 'quota', 1), (4, 'start.', 1000000)) requests(request_no, term, wanted)
-    JOIN ({PENDING_REVIEWS_PER_TRACE}) ON contains(lower(question), term) OR contains(lower(response), term)
+    FROM (VALUES (1, '', 0), (2, '', 3), (3, 'quota', 1), (4, 'start.', 1000000), (5, 'rate_limit', 0))
+        requests(request_no, term, wanted)
+    JOIN ({PENDING_REVIEWS_PER_TRACE}) ON question ILIKE '%' || term || '%' OR response ILIKE '%' || term || '%'
 )
 SELECT request_no, (place - place // 25 * 25 + 1)::INT AS position, (place // 25)::INT AS page,
        trace_id, question, response, ts, reviews

@@ -1,5 +1,6 @@
 """Reading input tables."""
 
+import re
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,16 @@ def scratch_copies(spark: SparkSession, data_dir: str, *names: str) -> Warehouse
     return warehouse
 
 
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """The table of the catalog that ``source`` names as ``catalog.schema.table``, or else the Parquet files there."""
+    require_names(source=source)
+    is_table = re.fullmatch(r"\w+\.\w+\.\w+", source) and not files.exists(spark, source)
+    return spark.table(source) if is_table else spark.read.parquet(source)
+
+
 def read_question_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a supplied Parquet file of questions, which must have its request and answer as strings."""
-    require_names(path=path)
-    questions = spark.read.parquet(path)
+    """Read a supplied file or table of questions, which must have its request and answer as strings."""
+    questions = read_source(spark, path)
     for name in ("request", "expected_response"):
         if name not in questions.columns or not isinstance(questions.schema[name].dataType, StringType):
             raise ValueError(f"{path} needs a string column named {name}")

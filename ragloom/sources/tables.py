@@ -7,8 +7,9 @@ Nothing is ever deleted: a failed job leaves the earlier state readable.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from ragloom.session import prepare_session
 from ragloom.sources import files, parquet
+from ragloom.sources.catalog import CatalogName, parse_name, show_as_view
 from ragloom.sources.scratch import scratch_folder
 from ragloom.validation import require_identifier, require_names
 
 Notes = Mapping[str, str | int | None]
 
 _PARTITION = "partition_key"
+_WRITE = "write="
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,12 @@ class Draft:
 class Table:
     """A stored table, for one writer at a time. Appends may go on beside a ``replace`` that names ``only``."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, view: CatalogName | None = None):
         self.spark = spark
         self.path = path
         self.name = PurePosixPath(path).name
         self._partition_by = partition_by
+        self._view = view
         self._newest_seen = 0
 
     @property
@@ -98,6 +102,14 @@ class Table:
         version = version or self._latest()
         return self._scan(version, version.folders).drop(_PARTITION)
 
+    def read_with_files(self, version: Version) -> DataFrame:
+        """The rows of a version, each with the ``file`` that it lies in."""
+        return self._scan(version, version.folders).withColumn("file", F.col("_metadata.file_path")).drop(_PARTITION)
+
+    def part_of(self, version: Version, some_files: Sequence[str]) -> Version:
+        """The version cut down to some of the files that ``read_with_files`` names."""
+        return replace(version, folders=sorted(unquote(file).removeprefix(f"{self.path}/") for file in some_files))
+
     def written_since(self, earlier: Version) -> DataFrame:
         """The current rows that were written after the ``earlier`` version."""
         version = self._latest()
@@ -119,7 +131,7 @@ class Table:
         """
         version = self.version() or self._unpublished(rows.schema.toNullable())
         rows = _conform(rows, StructType.fromJson(version.schema))
-        folder = f"write={uuid4().hex}"
+        folder = _WRITE + uuid4().hex
         if version.partition_by:
             keyed = rows.withColumn(_PARTITION, _folder_name(F.col(version.partition_by)))
             # Rebalancing gives a small partition one file, and splits a hot one over many tasks.
@@ -136,20 +148,38 @@ class Table:
         return draft.rows
 
     def replace(
-        self, rows: DataFrame | Draft, notes: Notes | None = None, *, only: Version | None = None
+        self,
+        rows: DataFrame | Draft,
+        notes: Notes | None = None,
+        *,
+        only: Version | None = None,
+        sparing: Version | None = None,
     ) -> DataFrame:
         """Swap the table's rows for new ones in one step. Returns the new rows as stored.
 
-        With ``only``, just that version's rows are swapped, and whatever was appended since then stays.
+        With ``only``, just that version's rows are swapped, and whatever was appended since then stays. So
+        do the files of ``sparing``, a ``part_of`` the table.
         """
         draft, current = self._ready(rows)
         replaced = set((only or current).folders)
         if not replaced <= set(current.folders):
             raise RuntimeError(f"{self.path} was replaced by another job after it was read")
         kept = [folder for folder in current.folders if folder not in replaced]
-        self._publish(current, [*kept, draft.folder], notes)
+        self._publish(current, [*kept, *(sparing.folders if sparing else ()), draft.folder], notes)
         return draft.rows
 
+    def show_to_sql(self) -> None:
+        """Point the table's catalog name, if it has one, at the latest version. Every write does so itself."""
+        version = self._view and self.version()
+        if not version:
+            return
+        own = [folder for folder in version.folders if folder.startswith(_WRITE)]
+        places = [(seed, []) for seed in version.folders if not seed.startswith(_WRITE)]
+        if self._scan(version, own).inputFiles():
+            places.append((self.path, [folder if "/" in folder else f"{folder}/*" for folder in own]))
+        home = f"{self.path.rpartition('/')[0]}/_catalog"
+        show_as_view(self.spark, self._view, StructType.fromJson(version.schema), places, home)
+
     def _pointer(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012d}.json"
 
@@ -179,6 +209,7 @@ class Table:
         number, merged_notes = current.number + 1, {**current.notes, **(notes or {})}
         version = Version(number, current.schema, current.partition_by, folders, merged_notes)
         files.write_new_file(self.spark, self._pointer(number), json.dumps(asdict(version)).encode())
+        self.show_to_sql()
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema, reader = StructType.fromJson(version.schema), self.spark.read
@@ -188,16 +219,22 @@ class Table:
 
     def _locate(self, folder: str) -> str:
         """Seed files have a full path. The table's own folders do not, so that a warehouse can be moved."""
-        return folder if "/" in folder else f"{self.path}/{folder}"
+        return f"{self.path}/{folder}" if folder.startswith(_WRITE) else folder
 
 
 class Warehouse:
-    """A schema of named tables, kept in the folder ``<root>/<schema>``."""
+    """A schema of named tables, kept in the folder ``<root>/<schema>``.
+
+    A table that is named ``catalog.schema.table`` is kept in ``<root>/<catalog>.<schema>`` instead, and SQL can read
+    its current rows under that name.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: str = "assistant"):
         require_names(root=root)
         self.spark = prepare_session(spark)
-        self.path = files.qualified(spark, f"{root}/{require_identifier(schema)}")
+        self._root = files.qualified(spark, root)
+        self.path = f"{self._root}/{require_identifier(schema)}"
+        self._shown: set[CatalogName] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -210,7 +247,26 @@ class Warehouse:
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The table of that name, existing or not. ``partition_by`` applies when it is first written."""
-        return Table(self.spark, f"{self.path}/{require_identifier(name)}", partition_by)
+        view = parse_name(name)
+        if view is None:
+            return Table(self.spark, f"{self.path}/{name}", partition_by)
+        table = Table(self.spark, self._path_of(view), partition_by, view)
+        if view not in self._shown:
+            if not table.exists() and self.spark.catalog.tableExists(str(view)):
+                raise ValueError(f"{name} exists in the catalog, but is not a table of this warehouse")
+            # The catalog may be a new one, or a job may have stopped between a write and telling it.
+            table.show_to_sql()
+            self._shown.add(view)
+        return table
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table that a job only reads. A three-part name may be that of any table of the catalog."""
+        view = parse_name(name)
+        is_foreign = view and not files.exists(self.spark, self._path_of(view))
+        return self.spark.table(str(view)) if is_foreign else self.table(name).read()
+
+    def _path_of(self, view: CatalogName) -> str:
+        return f"{self._root}/{view.catalog}.{view.schema}/{view.table}"
 
 
 def _folder_name(value: Column) -> Column:

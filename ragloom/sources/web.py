@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ragloom.functions.guarded import attempt
+from ragloom.sources.scratch import materialize
 from ragloom.validation import require_at_least
 
 OK = 200
@@ -117,10 +118,12 @@ class RecordedTransport:
 
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Look up, for every URL, the first try at which a fetcher would stop."""
-        limit = self.policy.max_attempts
+        # Once they are written, Spark knows whether the URLs are few enough to filter the archive where it lies.
+        urls, limit = materialize(urls), self.policy.max_attempts
         stops = (F.col("status") != TOO_MANY_REQUESTS) | (F.col("attempt") == limit)
         last_tries = (
             self.responses.where(F.col("attempt").between(1, limit) & stops)
+            .join(urls, "url", "left_semi")
             .groupBy("url")
             .agg(F.min_by(F.struct("attempt", "status", "body"), "attempt").alias("last"))
         )

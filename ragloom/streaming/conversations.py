@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ragloom.operators import messages
-from ragloom.operators.joins import skew_safe_join
+from ragloom.operators.joins import matching
 from ragloom.sources.tables import Version, Warehouse
 from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, append_and_merge, start, start_upserts
 from ragloom.validation import require_at_least
@@ -37,7 +37,8 @@ class LiveThreads:
     Messages are rows of a table and not one value of the stream's state, so a thread may be of any length. A late
     event can move a whole request within its thread, so a summary has to be worked out from all of the thread's
     messages. To spare a hot thread that work in every batch, summaries are stored only every ``summarize_every``
-    batches, and a reader works out those of the threads that were touched since.
+    batches, and a reader works out those of the threads that were touched since. Events are stored in order of
+    their thread, so a few threads are read without scanning the others.
     """
 
     def __init__(
@@ -69,7 +70,7 @@ class LiveThreads:
         return messages.thread_histories(self._events.read())
 
     def _store(self, batch: Batch) -> None:
-        append_and_merge(self._events, batch.rows, batch.receipt)
+        append_and_merge(self._events, batch.rows, batch.receipt, order=["thread_id"])
         newest = self._events.version().number
         if newest - self._summarized().number >= self._summarize_every:
             self._summaries.upsert(self._summarize(self._touched_threads()), {_EVENTS_VERSION: newest})
@@ -82,4 +83,4 @@ class LiveThreads:
         return self._events.written_since(self._summarized()).select("thread_id").distinct()
 
     def _summarize(self, threads: DataFrame) -> DataFrame:
-        return messages.thread_summaries(skew_safe_join(self._events.read(), threads, "thread_id", "left_semi"))
+        return messages.thread_summaries(matching(self._events.read(), threads, ["thread_id"]))

@@ -1,5 +1,6 @@
 """Streams that keep chunks and the vector index current, and answer questions from it."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,13 +13,18 @@ from ragloom.models.embedding import Embedder, embed
 from ragloom.operators import chunking, indexing
 from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks
 from ragloom.sources.tables import Warehouse
-from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, append_and_merge, start, start_upserts
+from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, append_and_merge, start
+
+log = logging.getLogger(__name__)
+
+_N_IDS = "n_ids"
 
 
 class LiveChunks:
     """The chunk table of a stream of documents.
 
     A page's chunks are stored as one row, so a page that comes again replaces all of them at once, even with none.
+    The row also holds the winning text, so the stream needs no state, and a repeated or losing text is never cut.
     """
 
     def __init__(self, warehouse: Warehouse, table: str = "live_chunks"):
@@ -27,9 +33,16 @@ class LiveChunks:
     def start(
         self, documents: DataFrame, options: StreamOptions, settings: ChunkSettings = ChunkSettings()
     ) -> StreamingQuery:
-        """Chunk the winning text of each page that a batch touches."""
-        pages = chunking.chunk_pages(chunking.current_documents(documents), settings)
-        return start_upserts(pages, self._pages, options)
+        """Chunk each page for which a batch brings a new winning text."""
+
+        def chunk_winners(batch: Batch) -> None:
+            stored = self._pages.read(keys_of=batch.rows).select("url", F.col("text").alias("stored"))
+            offered = chunking.current_documents(batch.rows).join(stored, "url", "left")
+            winners = offered.where(F.isnull("stored") | (F.col("text") > F.col("stored")))
+            self._pages.upsert(chunking.chunk_pages(winners, settings, carried=["text"]), batch.receipt)
+
+        self._pages.create(chunking.chunk_pages(documents, settings, carried=["text"]))
+        return start(documents, self._pages.table, chunk_winners, options)
 
     def read(self) -> DataFrame:
         """``id, url, chunk_no, content`` of the current chunks."""
@@ -40,11 +53,48 @@ class LiveChunks:
         return self._pages.read().select("url", "error").dropna()
 
 
+class LiveChunkTable:
+    """A chunk table that follows its change feed, and stays quick to read however many batches there were.
+
+    The stream's state holds each id's newest change, deletes included, so a late and older change does nothing.
+    """
+
+    def __init__(self, warehouse: Warehouse, table: str = "live_chunk_table", fan_in: int = 4):
+        self._chunks = KeyedTable(warehouse.table(table), ["id"], fan_in=fan_in)
+
+    def build(self, chunks: DataFrame) -> None:
+        """Store the chunks that the feed starts from, unless the table has been started already."""
+        if not self._chunks.table.has_rows():
+            untouched = {"commit_version": F.lit(None).cast("bigint"), "deleted": F.lit(False)}
+            self._chunks.upsert(chunks.withColumns(untouched), {_N_IDS: chunks.count()})
+
+    def start(self, changes: DataFrame, options: StreamOptions) -> StreamingQuery:
+        """Apply each batch, and log the ``reading_cost`` after it."""
+        decided = indexing.deciding_changes(changes)
+        self._chunks.create(decided)
+        return start(decided, self._chunks.table, self._apply, options, "update")
+
+    def read(self) -> DataFrame:
+        """``id, retriever, url, content, commit_version`` of the current chunks."""
+        return self._chunks.read().where(~F.col("deleted")).drop("deleted")
+
+    def reading_cost(self) -> tuple[int, int]:
+        """The files that a reader opens, and the superseded rows that it passes over. No row is read to tell."""
+        stored = self._chunks.table.read()
+        return len(stored.inputFiles()), stored.count() - (self._chunks.table.note(_N_IDS) or 0)
+
+    def _apply(self, batch: Batch) -> None:
+        with batch.cached() as changed:
+            n_new = changed.join(self._chunks.read(keys_of=changed), "id", "left_anti").count()
+            self._chunks.upsert(changed, {**batch.receipt, _N_IDS: (self._chunks.table.note(_N_IDS) or 0) + n_new})
+        log.info("after batch %d a reader opens %d files with %d superseded rows", batch.number, *self.reading_cost())
+
+
 class LiveIndex:
     """A vector index that follows the chunk table's change feed.
 
     The stream's state holds each id's newest change, deletes included, so a late and older change does nothing.
-    To tell which contents are new, a batch reads only the ids and content digests of the index.
+    To tell which contents are new, a batch looks up the content digests of its own ids.
     """
 
     def __init__(self, warehouse: Warehouse, model: Embedder, table: str = "live_index"):
@@ -94,7 +144,7 @@ class LiveHits:
         k: int = NUM_RESULTS,
         columns: Sequence[str] = (),
     ) -> StreamingQuery:
-        """Search ``index`` for each batch. A batch that is small enough to broadcast never shuffles the index."""
+        """Search ``index`` for each batch. A small batch reads only its own retrievers' rows, where they lie."""
 
         def append_hits(batch: Batch) -> None:
             hits = nearest_chunks(batch.rows, index, dimensions=dimensions, k=k, columns=columns)

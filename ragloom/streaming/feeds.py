@@ -23,18 +23,25 @@ def arriving_files(spark: SparkSession, folder: str, name: str, files_per_batch:
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES, *, at_least: bool = False
+) -> DataFrame:
     """A whole stored table as a stream of about that many batches, to backfill a streaming job.
 
-    A table with enough files is read where it lies. Otherwise its rows are first written, unchanged, to more files.
+    With ``at_least`` there are no fewer, unless the table has fewer rows. A table with enough files is read where it
+    lies. Otherwise its rows are first written, unchanged, to more files.
     """
     require_at_least(1, batches=batches)
+
+    def per_batch(count: int) -> int:
+        return max(1, count // batches if at_least else math.ceil(count / batches))
+
     folder, rows = input_path(data_dir, name), read_input(spark, data_dir, name)
     if len(rows.inputFiles()) < max(batches, 2):
         folder = scratch_folder(spark)
-        parquet.writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches)).save(folder)
+        parquet.writer(rows).option("maxRecordsPerFile", per_batch(rows.count())).save(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return arriving_files(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches))
+    return arriving_files(spark, folder, name, per_batch(len(rows.inputFiles())))
 
 
 def replay_options(spark: SparkSession, data_dir: str, *names: str) -> StreamOptions:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ragloom.operators.joins import matching
 from ragloom.sources.tables import Notes, Table
 from ragloom.validation import require_at_least, require_names
 
@@ -71,18 +72,24 @@ def append_and_merge(
     *,
     fan_in: int = FAN_IN,
     condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    order: Sequence[str] = (),
 ) -> None:
     """Append rows, and keep the table from falling apart into as many folders as there were batches.
 
     Every ``fan_in`` appends are merged into one folder, every ``fan_in`` of those into another, and so on. Both the
     number of folders and the times that a row is rewritten grow only with the logarithm of the number of batches.
+    Each file is sorted by the columns of ``order``.
     """
+
+    def in_order(unsorted: DataFrame) -> DataFrame:
+        return unsorted.sortWithinPartitions(*order) if order else unsorted
+
     appends = (table.note(_APPENDS) or 0) + 1
-    table.append(rows, {**(notes or {}), _APPENDS: appends})
+    table.append(in_order(rows), {**(notes or {}), _APPENDS: appends})
     while appends % fan_in == 0:
         version = table.version()
         newest = replace(version, folders=version.folders[-fan_in:])
-        table.replace(condense(table.read(newest)), only=newest)
+        table.replace(in_order(condense(table.read(newest))), only=newest)
         appends //= fan_in
 
 
@@ -90,7 +97,8 @@ class KeyedTable:
     """A stored table with one current row per key.
 
     A batch appends only the rows that changed, readers take each key's latest row, and merging folders leaves the
-    superseded rows behind. A null in one of the ``sticky`` columns leaves the earlier value in place.
+    superseded rows behind. A null in one of the ``sticky`` columns leaves the earlier value in place. Files are
+    sorted by key, so looking up a few keys reads a few pages.
     """
 
     def __init__(self, table: Table, keys: Sequence[str], sticky: Sequence[str] = (), fan_in: int = FAN_IN):
@@ -108,12 +116,12 @@ class KeyedTable:
         """Make ``rows``, which have distinct keys, the current rows of those keys."""
         self.create(rows)
         revised = rows.withColumn(_REVISION, F.lit(self.table.version().number).cast("long"))
-        append_and_merge(self.table, revised, notes, fan_in=self._fan_in, condense=self._latest)
+        append_and_merge(self.table, revised, notes, fan_in=self._fan_in, condense=self._latest, order=self._keys)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those with the non-null keys that occur in ``keys_of``."""
         stored = self.table.read()
-        wanted = stored if keys_of is None else stored.join(keys_of.select(self._keys), self._keys, "left_semi")
+        wanted = stored if keys_of is None else matching(stored, keys_of, self._keys)
         return self._latest(wanted).select(stored.columns).drop(_REVISION)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

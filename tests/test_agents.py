@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 
 from ragloom.functions.tools import Tool
@@ -29,16 +31,24 @@ def test_tools_run_in_order_and_their_errors_go_back_to_the_model(frame):
             return " | ".join(f"{message['status']} {message['content']}" for message in later[1:])
         return [ToolCall("invert", {"number": 4}), ToolCall("invert", {"number": 0}), ToolCall("absent", {})]
 
-    agent = Agent("solo", ChatModel(model), [FunctionTool(Tool.from_function(invert))], "Be brief.", max_steps=3)
+    agent = Agent("solo", ChatModel(model), [FunctionTool(Tool.from_function(invert))], "Be brief.", max_rounds=3)
     ended = run_agents(frame("question string", [("once",), ("forever",), ("crash",)]), [agent])
     answer = "success 0.25 | error ZeroDivisionError: division by zero | error there is no such tool"
-    assert tuples(ended.drop("agent", "messages")) == [
+    assert tuples(ended, "question", "outcome", "answer", "error", "n_model_calls", "n_tool_calls") == [
         ("crash", "model_error", None, "TimeoutError: no reply", 0, 0),
-        ("forever", "step_limit", None, None, 3, 6),
+        ("forever", "step_limit", None, None, 4, 9),
         ("once", "answered", answer, None, 2, 3),
     ]
 
 
+def test_an_agent_may_answer_after_ten_rounds_of_tools(frame):
+    def model(request):
+        return "done" if len(request.messages) == 21 else [ToolCall("look", {})]
+
+    ended = run_agents(frame("question string", [("slow",)]), [Agent("patient", ChatModel(model))])
+    assert tuples(ended, "outcome", "answer", "n_tool_calls") == [("answered", "done", 10)]
+
+
 def test_a_supervisor_hands_over_and_has_the_last_word(frame, table):
     chunks = table("doc_chunks", [(1, "r", None, "ships sail"), (2, "r", None, "x")])
     retriever = KeywordRetriever.over(chunks, num_results=1)
@@ -60,7 +70,7 @@ def test_sequential_and_routed_teams(frame):
 
 
 def test_a_team_that_cannot_work_is_refused(frame):
-    for team in ([], [signing("twin")] * 2, sequential([signing("a"), signing("b")])[:1]):
+    for team in ([], [signing("twin")] * 2, [replace(signing("a"), then="b")], [replace(signing("a"), then="a")]):
         with pytest.raises(ValueError, match="team"):
             run_agents(frame("question string", []), team)
 
@@ -76,3 +86,20 @@ def test_every_golden_question_is_answered_from_the_corpus(spark, folder, query,
     for row in rows:
         assert row.outcome == "answered" and row.answer.lstrip("\n").startswith(openings)
         assert row.n_tool_calls == calls_per_tool * (1 + ("summarize" in row.question.lower()))
+
+
+def test_each_branch_uses_only_its_own_tools_index_and_columns(spark, folder):
+    chunks = {row["id"]: row for row in read_rows(folder, "doc_chunks")}
+    questions = {(row["inputs"] or {}).get("question") for row in read_rows(folder, "golden_set")} - {None}
+    rows = prediction.routed_tool_loop(spark, folder).collect()
+    assert sorted(row.question for row in rows) == sorted(questions)
+    for row in rows:
+        asked = row.question.lower()
+        assert row.branch == next((name for name in ("billing", "search", "account") if name in asked), "billing")
+        retriever, n_hits = {"billing": ("guides", 5), "search": ("api", 3), "account": ("support", 2)}[row.branch]
+        code = ["execute_python_code"] * (row.branch == "billing" and "calculate" in asked)
+        text_tools = [name for name in ("summarize", "translate") if name in asked]
+        assert row.tool_names == [f"{row.branch}_{retriever}_retriever", *code, *text_tools]
+        assert (row.status, row.n_errors, row.n_hits) == ("answered", 0, n_hits)
+        assert [chunks[key]["retriever"] for key in row.chunk_ids] == [retriever] * n_hits
+        assert row.urls == (None if row.branch == "billing" else [chunks[key]["url"] for key in row.chunk_ids])

@@ -6,7 +6,7 @@ from ragloom.sources.inputs import TraceColumns
 from tests.support import at, tuples
 
 
-@pytest.mark.parametrize("top_k_rows", [0, 10_000], ids=["distributed sort", "top-k"])
+@pytest.mark.parametrize("top_k_rows", [0, 3, 1000], ids=["tied times", "slices of time", "top-k"])
 def test_pages_are_clamped_to_the_matches(frame, table, monkeypatch, top_k_rows):
     monkeypatch.setattr(browsing, "TOP_K_ROWS", top_k_rows)
     rows = [(name, "it's", "", at(day)) for name, day in zip("abcde", (1, 2, 2, 2, 3))]

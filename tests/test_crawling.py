@@ -7,11 +7,12 @@ from ragloom.functions.packing import ChunkSettings
 from ragloom.models.embedding import HashingEmbedder
 from ragloom.operators.crawling import Selector, reachable_urls
 from ragloom.plans import corpus
-from ragloom.plans.index import crawl_to_search
+from ragloom.plans.index import crawl_to_search, refresh_corpus
 from ragloom.queries import crawling
 from ragloom.sources import sitemaps
 from ragloom.sources.web import HttpTransport, RecordedTransport, RetryPolicy, fetch_pages
 from tests import brute_force
+from tests.builders import strict_model
 from tests.support import Stop, assert_same_rows, read_rows, tuples
 
 ALL_CHUNKS = ChunkSettings(min_tokens=0)
@@ -183,15 +184,54 @@ def test_refresh_chunks_equals_chunking_a_first_ingest(spark, folder, responses)
     assert_same_rows(crawling.refresh_chunks(spark, folder).drop("id"), expected)
 
 
-def test_a_refresh_cuts_only_the_pages_that_changed(warehouse, site):
-    def allergic(texts):
-        assert "same" not in texts
+def allergic_settings(*refused):
+    """Settings that always count as the same ones, but fail on a page with one of the refused texts."""
+
+    def tokenizer(texts):
+        assert not set(refused) & set(texts)
         return [1] * len(texts)
 
+    tokenizer.name = "allergic"
+    return replace(ALL_CHUNKS, tokenizer=tokenizer)
+
+
+def test_the_monthly_job_resumes_redoes_only_what_is_outdated_and_applies_new_settings(warehouse, site, stop_before):
+    def run(run_id, crawl, settings, *embeddable):
+        index = refresh_corpus(warehouse, crawl, strict_model(*embeddable), run_id=run_id, settings=settings)
+        return [content for (content,) in tuples(index, "content")]
+
+    first = site({"https://a/1": "one two three", "https://a/2": "old"})
+    assert run("march", first, allergic_settings(), "one two three", "old") == ["old", "one two three"]
+    second, sparing = site({"https://a/1": "one two three", "https://a/2": "new"}), allergic_settings("one two three")
+    stop_before("doc_chunks")
+    with pytest.raises(Stop):
+        run("april", second, sparing)
+    assert run("april", replace(second, transport=Unplugged()), sparing, "new") == ["new", "one two three"]
+    smaller = replace(ALL_CHUNKS, max_tokens=2, overlap=0)
+    assert run("april", second, smaller, "one two", "three") == ["new", "one two", "three"]
+
+
+def test_refresh_corpus(spark, folder, responses):
+    documents = brute_force.stored_documents(read_rows(folder, "raw_docs")), brute_force.crawled_documents(responses)
+    before, after = ({(url, no): text for url, no, text in brute_force.kept_chunks(each)} for each in documents)
+
+    def compare(old, new, names):
+        return names[0 if old is None else 1 if new is None else 2 if old != new else 3]
+
+    expected = []
+    for key in before.keys() | after.keys():
+        change = compare(*(each.get(key[0]) for each in documents), ["new", "removed", "changed", "unchanged"])
+        action = compare(before.get(key), after.get(key), ["inserted", "deleted", "reembedded", "kept"])
+        expected.append((*key, change, action, after.get(key), key in after))
+    refreshed = crawling.refresh_corpus(spark, folder)
+    assert_same_rows(refreshed.withColumn("embedding", refreshed.embedding.isNotNull()), expected)
+
+
+def test_a_refresh_cuts_only_the_pages_that_changed(warehouse, site):
     before = site({"https://a/same": "same", "https://a/edited": "old", "https://b/gone": "gone"})
-    corpus.prepare_corpus(warehouse, before, run_id="first", settings=ALL_CHUNKS)
+    corpus.prepare_corpus(warehouse, before, run_id="first", settings=allergic_settings())
     after = site({"https://a/same": "same", "https://a/edited": "new", "https://c/added": "added"})
-    chunks = corpus.refresh_corpus(warehouse, after, replace(ALL_CHUNKS, tokenizer=allergic))
+    chunks = corpus.refresh_chunks(warehouse, after, allergic_settings("same"))
     assert tuples(chunks, "host", "content") == [("a", "new"), ("a", "same"), ("c", "added")]
     outdated = [("https://a/edited", "changed"), ("https://b/gone", "removed"), ("https://c/added", "new")]
     assert tuples(warehouse.table("outdated_urls").read()) == outdated
@@ -230,7 +270,7 @@ def test_the_corpus_job_resumes_at_the_first_unfinished_task(warehouse, site, st
     crawl = site({"https://a/1": "apples and pears", "https://a/2": "ships at sea"})
 
     def run(crawl):
-        options = {"k": 1, "cells_to_search": 1, "settings": ALL_CHUNKS}
+        options = {"k": 1, "settings": ALL_CHUNKS}
         return crawl_to_search(warehouse, crawl, HashingEmbedder(), run_id="first", **options)
 
     offline = replace(crawl, transport=Unplugged())

@@ -126,7 +126,7 @@ def test_merging_a_question_file_again_changes_nothing(warehouse, table, tmp_pat
         report = curation.upsert_golden_set(warehouse, str(tmp_path / "questions"))
         assert (report.total, [origin for _, origin in tuples(report.origins)]) == (2, origins)
         assert stored_golden(warehouse) == [("a", "answer"), ("b", None)]
-    assert set(tuples(warehouse.table("golden_set_aside").read())) == {("supplied", "no question")}
+    assert tuples(warehouse.table("golden_set_aside").read()) == [("supplied", "no question")]
 
 
 def test_curation_resumes_and_still_accounts_for_its_candidates(warehouse, table, stop_before):

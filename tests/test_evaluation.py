@@ -3,13 +3,17 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from ragloom.models.chat import ChatModel
+from ragloom.functions.tools import Tool
+from ragloom.models import offline
+from ragloom.models.chat import ChatModel, ToolCall
 from ragloom.operators import judging, prediction, scoring
+from ragloom.operators.agents import Agent, FunctionTool, RetrieverTool
+from ragloom.operators.retrievers import KeywordRetriever
 from ragloom.plans import evaluation
-from ragloom.queries.evaluation import evaluate_agent
+from ragloom.queries.evaluation import evaluate_agent, evaluate_tool_agent
 from tests.brute_force import words
 from tests.builders import judged_trace, retriever_span
-from tests.support import Stop, final_plan, read_rows, tuples
+from tests.support import Stop, at, final_plan, read_rows, tuples
 
 
 def test_evaluate_agent(spark, folder):
@@ -114,6 +118,95 @@ def test_a_model_can_judge_groundedness(table):
     assert tuples(judged) == [
         ("both", True, None),
         ("empty", False, None),
-        ("long", None, "the context is too long"),
+        ("long", False, None),
         ("silent", None, None),
     ]
+
+
+def test_a_long_context_is_judged_in_windows_that_each_support_a_sentence(frame):
+    def judge(request):
+        context, claim = request.messages[1]["content"].removeprefix("Context: ").split("\n\nAnswer: ")
+        assert len(context) <= 10 and "crash" not in context
+        return "[[grounded]]" if claim.rstrip(".") in context else "[[not_grounded]]"
+
+    contexts = {"all": ["cats nap", "dogs dig", "crash"], "half": ["cats nap", "x" * 25], "unsure": ["cats nap", "crash"]}
+    answers = frame("record_id string, answer string", [(record, "cats nap. dogs dig.") for record in contexts])
+    passages = frame("record_id string, content string", [(key, text) for key in contexts for text in contexts[key]])
+    judged = judging.ModelGroundednessJudge(ChatModel(judge), 10)(answers, passages)
+    verdicts = tuples(judged.select("record_id", "grounded", F.isnotnull("error")))
+    assert verdicts == [("all", True, False), ("half", False, False), ("unsure", None, True)]
+
+
+def test_a_scorer_that_fails_on_one_record_does_not_stop_the_job(warehouse, table):
+    traces = table("production_traces", [("number", "q", "4", at(1)), ("word", "q", "four", at(1))])
+    scorers = [
+        scoring.ExpectationScorer("column", lambda response, expected: F.try_divide(response.try_cast("int"), expected)),
+        scoring.PythonScorer("python", lambda inputs, outputs, expectations: int(outputs["response"]) / 8),
+    ]
+    feedback = evaluation.score_live_answers(warehouse, traces, table("golden_set", [(("q",), ("8",))]), scorers)
+    outcomes = tuples(feedback.select("record_id", "score", F.isnotnull("error")))
+    assert outcomes == [("number", 0.5, False)] * 2 + [("word", None, True)] * 2
+
+
+def test_a_team_is_scored_for_correct_repeated_failed_and_missing_tools(warehouse, table, tmp_path):
+    # Each made-up question names the tools that it needs, and is paired with the calls that the agent makes.
+    search, fine, broken = ("own_retriever", {"query": "ships"}), ("summarize", {"text": "a"}), ("summarize", {})
+    scripts = {
+        "correct: docs, summarize": [search, fine],
+        "repeated: summarize": [fine, broken],
+        "failed: summarize": [broken, fine],
+        "missing: docs, translate": [fine],
+        "unjudged": [],
+    }
+    table("eval_questions", enumerate(scripts)).write.parquet(str(tmp_path / "questions"))
+
+    def summarize(text: str) -> str:
+        """Shortens nothing."""
+        return text
+
+    def model(request):
+        calls = [ToolCall(*call) for call in scripts[request.messages[0]["content"]]]
+        return calls if calls and len(request.messages) == 1 else "ships sail"
+
+    def judge(request):
+        return "?" if request.messages[0]["content"].endswith("unjudged") else offline.keyword_requirement(request)
+
+    retriever = KeywordRetriever.over(table("doc_chunks", [(7, "r", None, "ships sail")]))
+    tools = [RetrieverTool(retriever, "own_retriever"), FunctionTool(Tool.from_function(summarize))]
+    team = evaluation.ToolCallingTeam([Agent("solo", ChatModel(model), tools)])
+    scorers = [scoring.RetrievalGroundedness(), scoring.ToolUsage(ChatModel(judge))]
+    rows = evaluation.evaluate(warehouse, str(tmp_path / "questions"), team, run_id="v1", scorers=scorers).collect()
+
+    def outcome(row):
+        uses = row.details["tool_usage"]
+        counts = uses and [uses[name] for name in ("n_correct", "n_incorrect", "n_failed", "n_missing")]
+        return counts, row.scores["tool_usage"], row.chunk_ids, row.scores["retrieval_groundedness"]
+
+    assert {row.question.partition(":")[0]: outcome(row) for row in rows} == {
+        "correct": ([2, 0, 0, 0], 1, [7], 1),
+        "repeated": ([1, 1, 0, 0], 0, [], 0),
+        "failed": ([1, 1, 1, 0], 0, [], 0),
+        "missing": ([0, 1, 0, 2], 0, [], 0),
+        "unjudged": (None, None, [], 0),
+    }
+    assert ("v1", "tool_usage", 4, 1, 0.25, 0, 1) in tuples(evaluation.RunResults(warehouse).metrics())
+
+
+def test_evaluate_tool_agent(spark, folder):
+    chunks = {row["id"]: row for row in read_rows(folder, "doc_chunks") if row["content"] is not None}
+    rows = {row.question: row for row in evaluate_tool_agent(spark, folder).collect()}
+    for question, row in rows.items():
+        needed = 1 + sum(word in question.lower() for word in ("calculate", "summarize", "translate"))
+        missing = int("calculate" in question.lower() and row.branch != "billing")
+        assert (row.n_correct, row.n_incorrect, row.n_failed, row.n_missing) == (needed - missing, 0, 0, missing)
+        asked, hits = words(question), [words(chunks[key]["content"]) for key in row.chunk_ids]
+        assert row.relevance == mean(len(asked & hit) >= max(1, len(asked) / 2) for hit in hits)
+        assert row.passed == (not missing)
+
+    pages = {(chunk["retriever"], chunk["url"]) for chunk in chunks.values() if chunk["url"]}
+    found = []
+    for supplied in read_rows(folder, "eval_questions"):
+        hits = [chunks[key] for key in rows[supplied["request"]].chunk_ids] if supplied["request"] is not None else []
+        if hits and (hits[0]["retriever"], supplied["source_url"]) in pages:
+            found.append(supplied["source_url"] in [hit["url"] for hit in hits])
+    assert mean(found) >= 0.7

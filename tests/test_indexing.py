@@ -100,6 +100,30 @@ def test_a_sync_embeds_only_what_changed_and_survives_a_stop(warehouse, table, s
         jobs.sync_index(warehouse, after, strict_model(name="another model"))
 
 
+def test_a_sync_writes_only_the_files_that_hold_a_change(warehouse, table):
+    def files_after_sync(*contents):
+        chunks = table("doc_chunks", [(key, f"retriever {key}", None, text) for key, text in enumerate(contents)])
+        jobs.sync_index(warehouse, chunks, MODEL, table=name)
+        assert tuples(warehouse.spark.table(name), "id", "content") == list(enumerate(contents))
+        return set(warehouse.table(name).read().inputFiles())
+
+    name = "spark_catalog.synced.chunk_index"
+    built, edited, shrunk = files_after_sync(*"abc"), files_after_sync(*"aBc"), files_after_sync(*"aB")
+    assert len(built & edited) == 2 and shrunk < edited and tuples(jobs.last_sync(warehouse, name)) == [(2, "deleted")]
+
+
+def test_a_text_that_the_model_fails_on_costs_only_its_own_embedding(warehouse, table):
+    def choking(texts):
+        assert "poison" not in texts
+        return MODEL(texts)
+
+    choking.name, choking.dimensions = MODEL.name, MODEL.dimensions
+    chunks = table("doc_chunks", [(key, "r", None, text) for key, text in enumerate(["a", "poison", "b"])]).coalesce(1)
+    assert tuples(jobs.build_index(warehouse, chunks, choking).where("embedding is null"), "id") == [(1,)]
+    retried = jobs.sync_index(warehouse, chunks, strict_model("poison"), retry_failed=True)
+    assert tuples(retried) == tuples(operators.with_embeddings(chunks, MODEL))
+
+
 def test_a_change_feed_can_be_applied_twice(warehouse, table):
     feed = [
         (1, "delete", 5, None),
@@ -132,3 +156,10 @@ def test_stream_index_sync(spark, folder):
     assert_matches_sql(index.drop("embedding"), expected, folder)
     for content, embedding in tuples(index, "content", "embedding"):
         assert_embeds(content, embedding)
+
+
+def test_stream_compaction_keeps_files_and_superseded_rows_from_piling_up(spark, folder, caplog):
+    with caplog.at_level("INFO", "ragloom.streaming.corpus"):
+        assert_matches_sql(indexing.stream_compaction(spark, folder), indexing_sql.APPLY_CHUNK_CHANGES, folder)
+    _, files, superseded = zip(*[record.args for record in caplog.records if record.name.startswith("ragloom")])
+    assert len(files) >= 20 and max(files) <= 8 and min(superseded[10:]) == 0 < max(superseded)

@@ -1,11 +1,12 @@
 import json
 import random
+from dataclasses import replace
 
-from pyspark.sql import functions as F
+import pytest
 
 from ragloom.functions import payloads
 from ragloom.operators import traces
-from tests.support import final_plan, tuples
+from tests.support import final_plan, in_order, tuples
 
 # All payloads in this module, the broken ones included, are made up for the tests.
 NOT_JSON = ["12 monkeys", '{"a":1} x', '{"a":1}]', "1,2", "[1] [2]", "{'a':1}", '{"input":[', " ", "NaN", " plain\n"]
@@ -19,7 +20,7 @@ WITHOUT_MESSAGES = {
 
 
 def read_all(frame, reader, raws):
-    return dict(tuples(frame("raw string", zip(raws)).select("raw", reader(F.col("raw")).alias("reading"))))
+    return dict(tuples(payloads.with_readings(frame("raw string", zip(raws)), reading=(reader, "raw"))))
 
 
 def test_questions(frame):
@@ -37,7 +38,7 @@ def test_questions(frame):
         '[{"role":"user","content":"[{\\"text\\":\\"a\\"}]"}]': ("list", '[{"text":"a"}]'),
         '[{"role":"user","content":"a","content":"b"}]': ("list", "b"),
     }
-    assert read_all(frame, payloads.read_question, expected) == expected
+    assert read_all(frame, payloads.QUESTION, expected) == expected
 
 
 def test_answers(frame):
@@ -49,7 +50,7 @@ def test_answers(frame):
         '{"choices":[null]}': ("choices", None),
         '{"choices":[]}': ("unknown", '{"choices":[]}'),
     }
-    assert read_all(frame, payloads.read_answer, expected) == expected
+    assert read_all(frame, payloads.ANSWER, expected) == expected
 
 
 def test_messages(frame):
@@ -59,13 +60,13 @@ def test_messages(frame):
         "12 monkeys": (("user", "12 monkeys"),),
         **dict.fromkeys(['{"x":1}', "[]", *NOTHING]),
     }
-    assert read_all(frame, payloads.read_messages, expected) == expected
+    assert read_all(frame, payloads.MESSAGES, expected) == expected
 
 
 def random_json(dice, depth=5):
     kind = dice.random()
     if depth == 0 or kind < 0.15:
-        return dice.choice([None, True, 7, -2.5, "", " a\xa0", "user", '["quoted"]', "\U0001f642"])
+        return dice.choice([None, True, 7, -2.5, 100.0, -0.0, "", " a\xa0", "user", '["quoted"]', "\U0001f642"])
     if kind < 0.55:
         return [random_json(dice, depth - 1) for _ in range(dice.randrange(4))]
     fields = {name: random_json(dice, depth - 1) for name in dice.sample(["content", "input", "messages", "text"], 2)}
@@ -91,7 +92,7 @@ def question_in(raw):
 def as_text(value):
     if value is None or isinstance(value, str):
         return value or ""
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
 
 
 def test_random_requests_are_read_as_plain_python_reads_them(frame):
@@ -99,7 +100,7 @@ def test_random_requests_are_read_as_plain_python_reads_them(frame):
     whole = [json.dumps(random_json(dice), indent=dice.choice([None, 1])) for _ in range(2000)]
     damaged = [raw[: dice.randrange(len(raw) + 1)] + dice.choice(["", "]", "}", ",1", " x"]) for raw in whole]
     expected = {raw: question_in(raw) for raw in whole + damaged}
-    assert read_all(frame, payloads.read_question, expected) == expected
+    assert read_all(frame, payloads.QUESTION, expected) == expected
 
 
 def test_flattening_says_why_it_drops_a_trace(table):
@@ -114,7 +115,44 @@ def test_flattening_says_why_it_drops_a_trace(table):
     assert tuples(traces.dropped(flat)) == [("b", "no_question"), ("c", "no_response"), ("d", "no_time")]
 
 
-def test_each_payload_is_parsed_once_and_in_the_jvm(spark, folder):
+def test_content_that_is_no_string_keeps_its_spelling(frame):
+    spellings = ["100.0", "-0.0", "-0", "1E5", "1" * 1200, '{"b":1.50,"a":[2,{}]}']
+    requests = {f'[{{"role":"user","content":{spelling}}}]': ("list", spelling) for spelling in spellings}
+    assert read_all(frame, payloads.QUESTION, requests) == requests
+    outputs = {json.dumps({"content": f'{{"value": {value}}}'}): (None, None, None, value) for value in spellings}
+    assert read_all(frame, payloads.TOOL_OUTPUT, outputs) == outputs
+
+
+def test_payloads_beyond_the_limits_of_spark_are_read_all_the_same(frame):
+    def request(extra):
+        return f'{{"input":[{{"role":"user","content":"hi"}}],"extra":{extra}}}'
+
+    deep = "[" * 50_000 + '"]"' + "]" * 50_000
+    valid = [request(json.dumps("x" * 21_000_000)), request(deep)]
+    invalid = [request(deep[:-1]), request(deep.replace('"]"', "NaN")), request(f"[NaN,{deep}]"), request(deep) + "]"]
+    expected = {**dict.fromkeys(valid, ("input", "hi")), **{raw: ("text", raw) for raw in invalid}}
+    expected[f'[{{"role":"user","content":{{"a":{deep}}}}}]'] = ("list", f'{{"a":{deep}}}')
+    assert read_all(frame, payloads.QUESTION, expected) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "columns"),
+    [
+        ("raw_traces", {"QUESTION": "request", "MESSAGES": "request", "ANSWER": "response"}),
+        ("trace_spans", {"QUERY": "inputs", "RESULTS": "outputs", "TOOL_OUTPUT": "outputs"}),
+    ],
+)
+def test_python_reads_every_payload_as_the_jvm_does(spark, folder, name, columns):
+    readings = {reader: (getattr(payloads, reader), column) for reader, column in columns.items()}
+    read = payloads.with_readings(spark.read.parquet(f"{folder}/{name}.parquet"), **readings).toArrow().to_pylist()
+    for result, (reader, column) in readings.items():
+        rows = [row for row in read if row[column]]
+        in_python = [(row[column], reader.in_python(row[column], payloads._loaded(row[column]))) for row in rows]
+        assert in_order((row[column], row[result]) for row in rows) == in_order(in_python)
+
+
+def test_each_payload_is_parsed_once_and_an_ordinary_one_never_reaches_python(spark, folder, frame):
     plan = final_plan(traces.complete(traces.flatten(spark.read.parquet(f"{folder}/raw_traces.parquet"))))
-    assert plan.count("parseJson") == 2
-    assert "Python" not in plan and "assessments" not in plan
+    assert plan.count("parseJson") == 2 and "assessments" not in plan
+    ordinary = [*WITHOUT_MESSAGES, "long plain text " * 100, '[{"role":"user","content":[{"text":"a"},{"text":7}]}]']
+    assert len(read_all(frame, replace(payloads.QUESTION, in_python=None), ordinary)) == len(ordinary)

@@ -3,7 +3,9 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from ragloom.functions.tools import deploy_tools
 from ragloom.models.chat import ChatModel
+from ragloom.models.sql_tools import model_tools
 from ragloom.operators import prediction as operators
 from ragloom.plans import prediction
 from ragloom.queries.prediction import translate_chunks
@@ -39,14 +41,35 @@ def test_after_a_stop_only_the_missing_answers_are_asked_for(spark, warehouse, s
         def ask(rows):
             return rows.withColumn("attempt", F.lit(attempt))
 
-        return prediction.store_replies(warehouse.table("replies"), spark.range(60), ["id"], ask, installments=3)
+        return prediction.store_replies(warehouse.table("replies"), spark.range(50_000), ["id"], ask, "one model")
 
     stop_before("replies", skip=1)
     with pytest.raises(Stop):
         run(1)
-    saved = tuples(warehouse.table("replies").read())
+    saved = tuples(warehouse.table("replies").read(), "id", "attempt")
     finished = tuples(run(2))
-    assert 0 < len(saved) < 60 and set(saved) < set(finished) and [key for key, _ in finished] == list(range(60))
+    assert 0 < len(saved) < 50_000 and set(saved) < set(finished)
+    assert [key for key, _ in finished] == list(range(50_000))
+
+
+def test_another_model_is_asked_anew_and_failed_calls_only_on_request(warehouse, frame):
+    def run(complete, name=None, **options):
+        rows, persistence = frame("text string", [("a",), ("b",)]), prediction.Persistence(**options)
+        model = ChatModel(complete, name=name)
+        return tuples(prediction.ask_column(warehouse, rows, model, text="text", persistence=persistence), "answer")
+
+    assert (run(lambda request: "A"), run(lambda request: "B")) == ([("A",)] * 2, [("B",)] * 2)
+    assert run(lambda request: {"a": "first"}[request.messages[0]["content"]], "flaky") == [(None,), ("first",)]
+    assert run(lambda request: "second", "flaky") == [(None,), ("first",)]
+    assert run(lambda request: "third", "flaky", retry_failed=True) == [("first",), ("third",)]
+
+
+def test_deploying_another_model_replaces_its_sql_tools(spark):
+    session = spark.newSession()
+    for reply in ("one two", "three four"):
+        deploy_tools(session, model_tools(ChatModel(lambda request: reply)))
+        calls = session.sql("SELECT ask_ai('{%s}'), summarize('a', 1), translate(' ', 'fr'), summarize('a', NULL)")
+        assert tuples(calls) == [(reply, reply.split()[0], None, None)]
 
 
 def test_summaries_keep_to_the_limit_and_skip_blank_texts(warehouse, table):
@@ -69,8 +92,8 @@ def test_equal_texts_share_one_call(warehouse, table):
 def test_only_a_changed_text_or_language_is_translated_again(warehouse, table):
     def run(reply, language, *texts):
         chunks = table("doc_chunks", [(key, "r", None, text) for key, text in enumerate(texts)])
-        stored = prediction.translate_column(warehouse, chunks, ChatModel(lambda request: reply), language=language)
-        return tuples(stored, "id", "translation")
+        model = ChatModel(lambda request: reply, name="one model")
+        return tuples(prediction.translate_column(warehouse, chunks, model, language=language), "id", "translation")
 
     run("first", "German", "same", "old", None)
     assert run("second", "German", "same", "edited", None) == [(0, "first"), (1, "second"), (2, None)]

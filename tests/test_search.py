@@ -5,14 +5,16 @@ import numpy as np
 import pytest
 
 from ragloom.models.embedding import HashingEmbedder
-from ragloom.operators import cells, topk
+from ragloom.operators import topk
 from ragloom.operators.cell_search import CellIndex
+from ragloom.operators.cells import CellShape
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
-from ragloom.operators.retrievers import KeywordRetriever, VectorRetriever
+from ragloom.operators.retrievers import ApproximateRetriever, KeywordRetriever, VectorRetriever
 from ragloom.operators.vector_search import cosine_scorer, nearest_chunks
 from ragloom.plans.index import load_cell_index, partition_by_cell
 from ragloom.queries import indexing, retrieval
-from tests.support import assert_same_rows, final_plan, read_rows, tuples
+from ragloom.sources.scratch import materialize
+from tests.support import assert_same_rows, final_plan, read_rows, rows_scanned, tuples
 
 SMALL_TILES = topk.SearchLimits(broadcast_bytes=0, tile_queries=16, tile_items=1000)
 INDEX = "id long, retriever string, embedding array<float>"
@@ -81,6 +83,12 @@ def test_few_questions_never_shuffle_the_index(spark, folder):
     assert "WindowGroupLimit" in above and "Exchange" not in below and "content" not in below
 
 
+def test_few_questions_read_only_the_files_of_their_retrievers(warehouse, frame):
+    rows = [(key, f"retriever {key % 10}", [1.0, key]) for key in range(1000)]
+    index = warehouse.table("index", partition_by="retriever").replace(frame(INDEX, rows))
+    assert rows_scanned(nearest_chunks(frame(QUESTIONS, rows[:2]), index, dimensions=2)) == 200
+
+
 def assert_good_cells(points, cell, distance):
     means = {number: points[cell == number].mean(axis=0) for number in set(cell)}
     gaps = np.array([[np.square(point - mean).sum() for mean in means.values()] for point in points])
@@ -103,40 +111,47 @@ def test_train_index_cells(spark, folder):
     assert distance.sum() <= 1.05 * gaps.min(axis=1).sum()
 
 
-def test_cells_settle_on_all_rows_whatever_their_order(frame, monkeypatch):
-    monkeypatch.setattr(cells, "_LEAST_SEED_ROWS", 1)
-    rows = random_rows(2000, 3)
-    index = frame(INDEX, rows)
-    trained = cells.train_cells(index, 4, 6)
-    reordered = frame(INDEX, rows[::-1]).coalesce(3)
-    np.testing.assert_array_equal(trained.centres, cells.train_cells(reordered, 4, 6).centres)
-    vectors, cell, distance = map(np.array, zip(*tuples(trained.assign(index), "embedding", "cell", "distance")))
+def test_cells_settle_on_all_rows_whatever_their_order(frame):
+    rows, shape = random_rows(2000, 3), CellShape(fan_out=8, block_rows=64)
+    built, reordered = (CellIndex.build(frame(INDEX, some), 4, 6, shape=shape) for some in (rows, rows[::-1]))
+    assert tuples(built.cells) == tuples(reordered.cells)
+    vectors, cell, distance = map(np.array, zip(*tuples(built.rows, "embedding", "cell", "distance")))
     assert_good_cells(np.array([unit(vector) for vector in vectors]), cell, distance)
 
 
-def test_a_stored_cell_index_is_exact_when_all_cells_are_probed(warehouse, frame):
+def test_more_cells_than_one_level_holds_make_a_tree(frame):
+    index, questions = frame(INDEX, random_rows(1500, 1)), frame(QUESTIONS, random_rows(60, 2))
+    tree = CellIndex.build(index, 4, shape=CellShape(cell_rows=20, fan_out=32, block_rows=1500))
+    sizes = sorted(size for _, size in tuples(tree.rows.groupBy("cell").count()))
+    assert len(sizes) > 40 and sum(sizes) == 1500 and sizes[-2] < 80
+    exact = set(tuples(nearest_chunks(questions, index, dimensions=4, within=None), "question_id", "id"))
+    found = set(tuples(tree.search(questions, recall=0.9), "question_id", "id"))
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+
+
+def test_a_stored_cell_index_widens_its_search_until_it_has_enough_hits(warehouse, frame):
     index, questions = frame(INDEX, random_rows(40, 1)), frame(QUESTIONS, random_rows(20, 2))
-    partition_by_cell(warehouse, index, dimensions=4, n_cells=20)
+    partition_by_cell(warehouse, index, dimensions=4, n_cells=12)
     stored = load_cell_index(warehouse)
-    assert warehouse.table("cell_index").read_partition(3).count() == stored.cells.sizes[3]
-    exact = tuples(nearest_chunks(questions, index, dimensions=4, within=None))
-    assert_same_rows(stored.search(questions, probes=20, limits=SMALL_TILES), exact)
-    assert stored.search(questions, probes=1).count() == len(exact)
+    assert [(warehouse.table("cell_index").read_partition(3).count(),)] == tuples(stored.cells.where("cell = 3"), "size")
+    exact = tuples(nearest_chunks(questions, index, dimensions=4, within=None, k=40))
+    assert_same_rows(stored.search(questions, recall=0.9, k=40, limits=SMALL_TILES), exact)
+    assert_same_rows(stored.search(questions, recall=1, k=40), exact)
 
 
 def test_copies_of_a_vector_are_not_all_scored(frame):
     index, questions = frame(INDEX, random_rows(900, 1)), frame(QUESTIONS, random_rows(20, 2))
     divided, limits = CellIndex.build(index, 4), topk.SearchLimits(tile_items=100)
-    assert divided._contenders(5, [], limits).count() == 900 - 300 + 5
+    assert divided._contenders(5, limits, materialize).count() == 900 - 300 + 5
     exact = tuples(nearest_chunks(questions, index, dimensions=4, within=None))
-    assert_same_rows(divided.search(questions, probes=30, limits=limits), exact)
+    assert_same_rows(divided.search(questions, recall=0.99, limits=limits), exact)
 
 
 def test_an_approximate_search_within_a_retriever_never_comes_up_short(frame):
     chunks, asked = [*random_rows(400, 1), (-1, "tiny", [1.0] * 4)], [*random_rows(80, 2), (-1, "tiny", [-1.0] * 4)]
     index, questions = frame(INDEX, chunks), frame(QUESTIONS, asked)
     exact = tuples(nearest_chunks(questions, index, dimensions=4), "question_id", "rank", "id")
-    hits = CellIndex.build(index, 4).search(questions, probes=4, within="retriever")
+    hits = CellIndex.build(index, 4, within="retriever", shape=CellShape(cell_rows=20)).search(questions, recall=0.9)
     found = tuples(hits, "question_id", "rank", "id")
     assert [row[:2] for row in found] == [row[:2] for row in exact] and len(set(found) & set(exact)) > 0.9 * len(exact)
     owners, wanted = ({key: retriever for key, retriever, _ in rows} for rows in (chunks, asked))
@@ -159,7 +174,8 @@ def test_retrieve_top_k_approx(spark, folder):
 
 def test_retrieval_recall_by_probes(spark, folder):
     chunks, questions = usable(folder, "chunk_index", "id"), usable(folder, "eval_questions", "question_id")
-    centres = cells.train_cells(spark.read.parquet(f"{folder}/chunk_index.parquet"), 64, 16).centres
+    divided = CellIndex.build(spark.read.parquet(f"{folder}/chunk_index.parquet"), 64, 16)
+    centres = np.array([centre for _, centre in tuples(divided.cells, "cell", "centre")])
     cell = {key: np.square(vector - centres).sum(axis=1).argmin() for key, (_, vector) in chunks.items()}
     hit_probes, pair_probes = [], []
     for retriever, vector in questions.values():
@@ -183,7 +199,7 @@ def test_keyword_search_equals_brute_force(table, limits):
         return [f"w{number}" for number in dice.zipf(1.5, length)]
 
     texts = [sentence(length) for length in dice.integers(0, 12, 200)]
-    asked = [*(sentence(3) for _ in range(30)), [], ["unknown"]]
+    asked = [*(sentence(3) for _ in range(30)), [], ["unknown"], ["w1"], ["w1", "w2"], sentence(60)]
     holders, mean_length = Counter(word for text in texts for word in set(text)), np.mean([len(text) for text in texts])
 
     def gain(word, text):
@@ -197,7 +213,17 @@ def test_keyword_search_equals_brute_force(table, limits):
     chunks = table("doc_chunks", [(-1, "r"), *((key, "r", None, " ".join(text)) for key, text in enumerate(texts))])
     rows = [(number, " ".join(question).upper(), None, "r") for number, question in enumerate(asked)]
     questions = table("eval_questions", [*rows, (-1, None, None, "r")])
-    assert_same_rows(KeywordIndex(chunks, learn_vocabulary(chunks)).search(questions, limits=limits), expected)
+    index = KeywordIndex.build(chunks, learn_vocabulary(chunks), shard_chunks=30)
+    assert_same_rows(index.search(questions, limits=limits), expected)
+
+
+def test_keyword_search_scores_only_chunks_that_can_win(spark, table):
+    chunks = table("doc_chunks", [(key, "r", None, f"the usual words on topic{key // 10}") for key in range(2000)])
+    questions = table("eval_questions", [(number, f"the words of topic{number}", None, "r") for number in range(200)])
+    index, scored = KeywordIndex.build(chunks, learn_vocabulary(chunks)), spark.sparkContext.accumulator(0)
+    hits = tuples(index.search(questions, scored_pairs=scored), "question_id", "id")
+    assert hits == [(number, 10 * number + place) for number in range(200) for place in range(5)]
+    assert scored.value == 200 * 10
 
 
 def test_retrieve_by_text_finds_the_source_page(spark, folder):
@@ -208,11 +234,13 @@ def test_retrieve_by_text_finds_the_source_page(spark, folder):
     assert np.mean([(row["question_id"], row["source_url"]) in found for row in findable]) >= 0.85
 
 
-@pytest.mark.parametrize("kind", ["vector", "keyword"])
+@pytest.mark.parametrize("kind", ["vector", "approximate", "keyword"])
 def test_retrievers_answer_every_query_even_a_blank_one(table, frame, kind):
     contents = {1: "upload quota", 2: "ships", 3: " ", 4: None}
     chunks = table("doc_chunks", [(key, f"retriever {key}", None, content) for key, content in contents.items()])
-    retriever = VectorRetriever.over(chunks, HashingEmbedder()) if kind == "vector" else KeywordRetriever.over(chunks)
+    retriever = KeywordRetriever.over(chunks) if kind == "keyword" else VectorRetriever.over(chunks, HashingEmbedder())
+    if kind == "approximate":
+        retriever = ApproximateRetriever(CellIndex.build(retriever.index, 64), retriever.model, recall=0.9)
     hits = tuples(retriever(frame("query string", [("Ships?",), ("",)])), "query", "rank", "id", "content")
     for asked in ("", "Ships?"):
         assert sorted(key for query, _, key, _ in hits if query == asked) == [1, 2, 3]

@@ -11,13 +11,13 @@ from ragloom.operators.messages import INPUT
 from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.tables import Table
 from ragloom.streaming.conversations import LiveMessages, LiveThreads
-from ragloom.streaming.corpus import LiveChunks, LiveHits, LiveIndex
+from ragloom.streaming.corpus import LiveChunks, LiveChunkTable, LiveHits, LiveIndex
 from ragloom.streaming.curation import LiveConsensus, LiveTraces
 from ragloom.streaming.feeds import arriving_files, replay
 from ragloom.streaming.monitoring import LiveToolFailures, LiveToolUsage
 from ragloom.streaming.sinks import KeyedTable, StreamOptions
 from tests.builders import event, judged_trace, strict_model, tool_span
-from tests.support import Stop, arrow_table, at, read_rows, tuples
+from tests.support import Stop, arrow_table, at, read_rows, rows_scanned, tuples
 
 
 @pytest.fixture
@@ -102,6 +102,34 @@ def test_chunks(warehouse, deliver, options):
     assert tuples(live.failures()) == []
 
 
+def test_a_repeated_or_losing_text_is_not_cut_again(warehouse, deliver, options):
+    live, first = LiveChunks(warehouse), [("repeated", "m " * 30), ("outbid", "m " * 30)]
+    live.start(deliver("raw_docs", first), options).awaitTermination()
+    live.start(deliver("raw_docs", [first[0], ("outbid", "a " * 30)]), options).awaitTermination()
+    assert tuples(warehouse.table("live_chunks").read(), "url", "text") == sorted(first)
+
+
+def test_looking_up_a_few_keys_skips_most_stored_rows(spark, warehouse):
+    keyed = KeyedTable(warehouse.table("keyed"), ["id"])
+    keyed.upsert(spark.range(0, 400_000, 1, 1).selectExpr("id * 7919 % 400000 AS id", "id AS value"))
+    found = keyed.read(keys_of=spark.range(5, 400_000, 300_000))
+    assert rows_scanned(found) < 50_000 and tuples(found, "id") == [(5,), (300_005,)]
+
+
+def test_a_compacted_chunk_table_ignores_late_changes(warehouse, table, deliver, options, crashing):
+    def changes(*rows):
+        return deliver("chunk_changes", [(key, "r", None, kind, kind, version, at(1)) for key, kind, version in rows])
+
+    live = LiveChunkTable(warehouse, fan_in=2)
+    live.build(table("doc_chunks", [(key, "r", None, "first") for key in (1, 2, 3)]))
+    live.start(changes((1, "delete", 5), (2, "update_postimage", 5)), options).awaitTermination()
+    assert live.reading_cost() == (1, 0)
+    late = changes((1, "insert", 4), (2, "insert", 5), (4, "insert", 1))
+    crashing(lambda: live.start(late, options))
+    expected = [(2, "update_postimage", 5), (3, "first", None), (4, "insert", 1)]
+    assert tuples(live.read(), "id", "content", "commit_version") == expected
+
+
 def test_index(warehouse, table, deliver, options, crashing):
     def changes(*rows):
         moved = [(key, "moved", None, text, kind, version, at(1)) for key, text, kind, version in rows]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ragloom.sources import files
 from ragloom.sources.inputs import read_question_file
-from ragloom.sources.scratch import materialize, shared_folder
+from ragloom.sources.scratch import materialize, shared_folder, workspace
 from ragloom.sources.tables import Warehouse
 from tests.support import Stop, tuples
 
@@ -88,7 +88,7 @@ def test_seed_files_are_never_changed(spark, warehouse, frame, tmp_path):
     assert tuples(spark.read.parquet(seed)) == [(1, "a")]
 
 
-@pytest.mark.parametrize("name", ["", " ", "../up", "a.b", None])
+@pytest.mark.parametrize("name", ["", " ", "../up", "a.b", "a..b", None])
 def test_unsafe_names_are_refused(spark, warehouse, tmp_path, name):
     with pytest.raises(ValueError):
         warehouse.table(name)
@@ -96,6 +96,31 @@ def test_unsafe_names_are_refused(spark, warehouse, tmp_path, name):
         Warehouse(spark, str(tmp_path), name)
 
 
+def test_sql_sees_just_the_current_rows_under_a_catalog_name(spark, frame, tmp_path):
+    name, root = "spark_catalog.shown.things", str(tmp_path / "elsewhere")
+    table = Warehouse(spark, str(tmp_path)).table(name).create(COLUMNS)
+    assert tuples(spark.table(name)) == []
+    table.replace(frame(COLUMNS, [(1, "old")]))
+    table.replace(frame(COLUMNS, [(1, "new")]))
+    table.append(frame(COLUMNS, [(2, "more")]))
+    assert tuples(spark.sql(f"SELECT * FROM {name}")) == [(1, "new"), (2, "more")]
+
+    stranger = Warehouse(spark, root)
+    assert stranger.read(name).count() == 2
+    with pytest.raises(ValueError, match="not a table of this warehouse"):
+        stranger.table(name)
+    spark.sql(f"DROP VIEW {name}")
+    Warehouse(spark, str(tmp_path)).table(name)
+    assert spark.table(name).count() == 2
+
+
+def test_a_workspace_removes_what_it_stored(spark):
+    with workspace(spark) as store:
+        paths = [Path(file.removeprefix("file://")) for file in store(spark.range(3)).inputFiles()]
+        assert all(path.exists() for path in paths)
+    assert paths and not any(path.exists() for path in paths)
+
+
 def test_an_existing_file_is_never_overwritten(spark, tmp_path):
     path = str(tmp_path / "pointer")
     files.write_new_file(spark, path, b"first")
