@@ -42,7 +42,8 @@ def _passes_luhn(value: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    return F.aggregate(F.transform(F.split(F.reverse(_digits(value)), ""), worth), F.lit(0), lambda a, b: a + b) % 10 == 0
+    from_the_right = F.split(F.reverse(_digits(value)), "")
+    return F.aggregate(F.transform(from_the_right, worth), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
 def _parts_are_bytes(value: Column) -> Column:
@@ -89,7 +90,8 @@ def form_matches(text: Column) -> Column:
         return F.when(form.hint(text), _matches(text, form.pattern, described)).otherwise(F.array())
 
     found = F.concat(*[of(rank, form) for rank, form in enumerate(FORMS.values())])
-    return F.when(may_hold_identifier(text), F.filter(found, lambda match: match["valid"].isNotNull())).otherwise(F.array())
+    fitting = F.filter(found, lambda match: match["valid"].isNotNull())
+    return F.when(may_hold_identifier(text), fitting).otherwise(F.array())
 
 
 def candidates(text: Column) -> Column:
@@ -122,8 +124,9 @@ def masked(text: Column, spans: Column) -> Column:
     def rebuilt(wide: Column, reached: Column) -> Column:
         def kept(place: Column, stop: Column) -> Column:
             start = F.coalesce(F.get(reached, place - 1), F.lit(0))
+            stretch = F.substring(wide, 4 * start + 1, 4 * (stop - start))
             # The decoder swallows one leading byte order mark, which must not be the text's own.
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (stop - start))), "UTF-32")
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), stretch), "UTF-32")
 
         def up_to(span: Column, place: Column) -> Column:
             is_covered = span["start"] < F.get(reached, place - 1)

@@ -5,8 +5,8 @@ positions (Xiao et al. 2008), and only the members of the pairs that remain are
 
 Pairs never become rows. Groups are laid out in cells of bounded weight, next to those that they share a prefix key
 with, and a task joins a tile of one or two cells and hands on one row per document. First each cell is joined with
-itself. Then two cells are joined if they share a key and are not already known to be one component, so a huge family
-of near copies costs about as much as reading it.
+itself. Then two cells are joined if they share a key and are not already known to be one component. So a huge family
+of near copies costs about as much as reading it, plus comparing it with those of its members that link to none.
 """
 
 from collections.abc import Iterator
@@ -23,8 +23,9 @@ from ragloom.operators.joins import skew_safe_join
 from ragloom.sources.scratch import Store, materialize, workspace
 from ragloom.validation import require_at_least
 
-# What a document weighs in a cell besides its shingles, which bounds the number of short documents there.
-_MEMBER_WEIGHT = 256
+# What a document weighs in a cell besides its shingles, which bounds the number of short documents there. Cells of
+# strays are larger, since they have to meet many others.
+_MEMBER_WEIGHT, _STRAY_WEIGHT = 2048, 256
 # One in so many members of a cell also visits a neighbouring cell of its family, which links the two early.
 _VISITOR_SHARE = 16
 
@@ -66,7 +67,10 @@ def find_near_copies(
 
         within = store(joined(_home_visits(members, not count_links).join(contents, "member")))
         labels = component_labels(within, store)
-        visits = store(_visits_between_cells(relabelled(members, "label", labels), contents, similarity, count_links, store))
+        members = relabelled(members, "label", labels)
+        members = store(members if count_links else _strays_apart(members, cell_weight)).drop("size")
+        visits = _visits_between_cells(members, contents, similarity, count_links, store)
+        visits = store(visits.unionByName(_home_visits(members.filter("cell.of_strays"), with_visitors=False)))
         result, found = relabelled(sets.withColumn("label", F.col("doc_id")), "label", labels), within
         if not visits.isEmpty():
             between = store(joined(skew_safe_join(visits, contents, "member")))
@@ -83,7 +87,7 @@ def find_near_copies(
 
 
 def _cells(candidates: DataFrame, cell_weight: int) -> DataFrame:
-    """``member, group, label, cell``, where the label is the document's id and a cell is a part of a family.
+    """``member, group, size, label, cell``, where the label is the document's id and a cell is a part of a family.
 
     A group's family is named after the most populous group that shares one of its keys.
     """
@@ -92,12 +96,28 @@ def _cells(candidates: DataFrame, cell_weight: int) -> DataFrame:
     heads = entries.groupBy("key").agg(F.max("standing").alias("head"))
     family = F.xxhash64(F.max("head")).alias("family")
     families = skew_safe_join(entries, heads, "key").groupBy("group").agg(family)
-    members = skew_safe_join(candidates.select("member", "doc_id", "group", "size"), families, "group")
+    members = candidates.select("member", "group", "size", F.col("doc_id").alias("label"))
+    return _in_parts(skew_safe_join(members, families, "group"), cell_weight, of_strays=False)
 
-    parts = members.groupBy("family").agg(F.ceil(F.sum(F.col("size") + _MEMBER_WEIGHT) / cell_weight).alias("parts"))
+
+def _strays_apart(members: DataFrame, cell_weight: int) -> DataFrame:
+    """In a family of several cells, move the members outside its largest component into cells of their own."""
+    members = members.withColumn("family", F.col("cell.family"))
+    sizes = members.groupBy("family", "label").agg(F.count("*").alias("n"), F.max("cell.part").alias("last"))
+    families = sizes.groupBy("family").agg(F.max(F.struct("n", "label")).alias("main"), F.max("last").alias("last"))
+    marked = skew_safe_join(members, families.filter("last > 0"), "family", "left")
+    is_stray = F.col("label") != F.coalesce("main.label", "label")
+    moved = _in_parts(marked.filter(is_stray), cell_weight, of_strays=True)
+    return moved.unionByName(marked.filter(~is_stray).select(moved.columns))
+
+
+def _in_parts(members: DataFrame, cell_weight: int, of_strays: bool) -> DataFrame:
+    weight = F.sum(F.col("size") + (_STRAY_WEIGHT if of_strays else _MEMBER_WEIGHT))
+    parts = members.groupBy("family").agg(F.least(F.ceil(weight / cell_weight), F.count("*")).alias("parts"))
     part = F.pmod(F.xxhash64("member"), F.coalesce("parts", F.lit(1))).alias("part")
+    cell = F.struct("family", F.lit(of_strays).alias("of_strays"), part).alias("cell")
     placed = skew_safe_join(members, parts.filter("parts > 1"), "family", "left")
-    return placed.select("member", "group", F.col("doc_id").alias("label"), F.struct("family", part).alias("cell"))
+    return placed.select("member", "group", "size", "label", cell)
 
 
 def _home_visits(members: DataFrame, with_visitors: bool) -> DataFrame:

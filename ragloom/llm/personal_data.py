@@ -109,7 +109,7 @@ def _either(matches: Column, candidates: Column) -> Column:
 def _patterns(before: Column, after: Column) -> Column:
     """The two tokens before a place, those on both sides of it and the two after it, if a word is among them."""
     left, right = (F.regexp_extract_all(F.lower(side), F.lit(_CONTEXT_TOKEN), 0) for side in (before, after))
-    row = [F.try_element_at(left, F.lit(-2)), F.try_element_at(left, F.lit(-1)), F.lit("{}"), F.get(right, 0), F.get(right, 1)]
+    row = [*(F.try_element_at(left, F.lit(place)) for place in (-2, -1)), F.lit("{}"), F.get(right, 0), F.get(right, 1)]
     triples = F.array(*[F.concat(row[i], F.lit(" "), row[i + 1], F.lit(" "), row[i + 2]) for i in range(3)])
     return F.filter(triples, lambda pattern: pattern.rlike(r"\p{L}"))
 
@@ -120,7 +120,7 @@ def _trusted_patterns(mentions: DataFrame, bootstrap: Bootstrap, store: Store) -
     edges = store(edges.groupBy("pattern", "value").agg(F.min("rank").alias("seed"), F.max("is_open").alias("is_open")))
     degrees = edges.groupBy("pattern").agg(F.count("*").alias("degree"))
     graph = store(skew_safe_join(edges, degrees.filter(F.col("degree") >= bootstrap.min_support), "pattern"))
-    seeds = graph.filter("seed is not null").select("pattern", "degree", F.col("seed").alias("rank"), F.lit(1.0).alias("confidence"))
+    seeds = graph.filter("seed is not null").selectExpr("pattern", "degree", "seed as rank", "1d as confidence")
     unknown = graph.filter("seed is null and is_open").select("pattern", "degree", "value")
 
     votes, discovered = seeds, 0

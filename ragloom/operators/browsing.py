@@ -129,8 +129,8 @@ def _start_of(matches: DataFrame, page: int, page_size: int) -> _Start:
         page, skipped = min(page, max(n_rows - 1, 0) // page_size), 0
         while (page + 1) * page_size - skipped > TOP_K_ROWS and oldest != newest:
             width = (newest - oldest) // _TIME_SLICES + 1
-            slices = times.where(F.col("time").between(oldest, newest)).groupBy(F.expr(f"({newest} - time) div {width}"))
-            for age, count in sorted(slices.count().collect()):
+            remaining = times.where(F.col("time").between(oldest, newest))
+            for age, count in sorted(remaining.groupBy(F.expr(f"({newest} - time) div {width}")).count().collect()):
                 if skipped + count > page * page_size:
                     oldest, newest = newest - (age + 1) * width + 1, newest - age * width
                     break
@@ -143,8 +143,8 @@ def _newest(matches: DataFrame, reach: int) -> DataFrame:
     # They lie among as many newest times, so no other text has to be shuffled.
     request = Window.partitionBy("request_no")
     times = matches.select("request_no", "ts").distinct()
-    times = times.withColumn("number", F.row_number().over(request.orderBy(F.desc("ts")))).where(F.col("number") <= reach)
-    floors = times.groupBy("request_no").agg(F.min("ts").alias("oldest"))
+    times = times.withColumn("number", F.row_number().over(request.orderBy(F.desc("ts"))))
+    floors = times.where(F.col("number") <= reach).groupBy("request_no").agg(F.min("ts").alias("oldest"))
     recent = matches.join(F.broadcast(floors), "request_no").where(F.col("ts") >= F.col("oldest")).distinct()
     if reach > TOP_K_ROWS:
         # Very many rows have one and the same time.

@@ -128,7 +128,8 @@ class KeywordIndex:
             bars = seeds.where(F.col("rank") == k).select(*keys, (F.col("score") - _TIE).alias("bar"))
             visits = store(self._visits(queries.join(bars, keys), keys))
 
-            found = top_k(visits, self.shards, partial(_Shard, scored_pairs=scored_pairs), keys=keys, k=k, limits=limits)
+            scorer = partial(_Shard, scored_pairs=scored_pairs)
+            found = top_k(visits, self.shards, scorer, keys=keys, k=k, limits=limits)
             either = found.unionByName(seeds).repartition(*keys).groupBy(*keys, "id").agg(F.max("score").alias("score"))
             hits = materialize(ranked(either, keys, k).withColumn("score", ranking_score()))
         return with_chunk_columns(hits, self.chunks, columns)
@@ -191,7 +192,7 @@ class _Shard:
 
 
 def _expand(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every position from ``starts[c]`` up to ``starts[c + 1]`` for each chosen ``c``, after the number of its choice."""
+    """For each chosen ``c``, its place in ``chosen`` with every position from ``starts[c]`` to ``starts[c + 1]``."""
     sizes = starts[chosen + 1] - starts[chosen]
     numbers = np.repeat(np.arange(len(chosen)), sizes)
     return numbers, (starts[chosen + 1] - np.cumsum(sizes))[numbers] + np.arange(len(numbers))

@@ -154,7 +154,8 @@ def held_out_quality(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def _request_examples(raw_traces: DataFrame, labels: dict[str, Column]) -> DataFrame:
-    read, text = with_readings(raw_traces, asked=(QUESTION, "request")), F.coalesce("asked.text", "request").alias("text")
+    read = with_readings(raw_traces, asked=(QUESTION, "request"))
+    text = F.coalesce("asked.text", "request").alias("text")
     distinct = read.select("request_id", text, *[label.alias(name) for name, label in labels.items()]).distinct()
     held_out = is_held_out(F.col("request_id")).alias("held_out")
     return distinct.select("request_id", held_out, classifiers.terms_of(F.col("text")).alias("terms"), *labels)

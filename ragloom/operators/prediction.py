@@ -15,7 +15,7 @@ _HIT_LISTS = {"id": "chunk_ids", "content": "passages", "url": "urls"}
 
 
 def with_context(questions: DataFrame, hits: DataFrame, key: str) -> DataFrame:
-    """Add each question's top-k ``hits``, best first or empty: ``chunk_ids``, and ``passages`` and ``urls`` if given."""
+    """Add each question's top-k ``hits``, best first: ``chunk_ids``, and ``passages`` and ``urls`` if given."""
     names = {column: name for column, name in _HIT_LISTS.items() if column in hits.columns}
     ranked = F.sort_array(F.collect_list(F.struct("rank", *names))).alias("ranked")
     joined = questions.join(hits.groupBy(key).agg(ranked), key, "left")

@@ -139,7 +139,8 @@ def merge_reviews(
             candidates = store(reviews.consensus(queue.read(state), min_approvals))
             if candidates.isEmpty():
                 return _merge_report(0, 0, queue)
-            asked, known = columns.select(warehouse.read(tables.traces)), golden_set.create(SCHEMAS["golden_set"]).read()
+            asked = columns.select(warehouse.read(tables.traces))
+            known = golden_set.create(SCHEMAS["golden_set"]).read()
             ledger.replace(golden.merge_decisions(candidates, asked, known), {_QUEUE_VERSION: state.number})
 
     decisions, merge_no = ledger.read(), ledger.version().number

@@ -178,7 +178,8 @@ def partition_by_cell(
         layout = {_CENTRES_VERSION: centres.version().number, "dimensions": dimensions, "within": within}
         return rows.replace(rows.draft(assigned, grouped=True), {**layout, **(notes or {})})
 
-    return CellIndex.build(index, dimensions, n_cells, within=within, store_cells=centres.replace, store_rows=store_rows)
+    stores = {"store_cells": centres.replace, "store_rows": store_rows}
+    return CellIndex.build(index, dimensions, n_cells, within=within, **stores)
 
 
 def load_cell_index(warehouse: Warehouse, table: str = CELL_TABLE) -> CellIndex:

@@ -20,6 +20,9 @@ from ragloom.validation import require_at_least
 
 log = logging.getLogger(__name__)
 
+# Adds the replies to a table of requests.
+Ask = Callable[[DataFrame], DataFrame]
+
 _ASKER = "asker"
 
 
@@ -43,7 +46,7 @@ def store_replies(
     table: Table,
     rows: DataFrame,
     keys: Sequence[str],
-    ask: Callable[[DataFrame], DataFrame],
+    ask: Ask,
     asker: str,
     persistence: Persistence = Persistence(),
 ) -> DataFrame:
@@ -170,11 +173,12 @@ def judge_tool_requirements(
 
 
 def _with_reply_to_text(
-    table: Table, rows: DataFrame, text: str, ask: Callable[[DataFrame], DataFrame], asker: str, persistence: Persistence
+    table: Table, rows: DataFrame, text: str, ask: Ask, asker: str, persistence: Persistence
 ) -> DataFrame:
     """Ask once per distinct text, so that boilerplate costs one call and a changed text a new one."""
     keyed = rows.withColumn("request_key", F.coalesce(digest(F.col(text)), F.lit(b"")))
-    replies = store_replies(table, keyed.select("request_key", text).distinct(), ["request_key"], ask, asker, persistence)
+    requests = keyed.select("request_key", text).distinct()
+    replies = store_replies(table, requests, ["request_key"], ask, asker, persistence)
     return skew_safe_join(keyed, replies.drop(text), "request_key").drop("request_key")
 
 

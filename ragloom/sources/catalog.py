@@ -23,7 +23,7 @@ class CatalogName:
 
 
 def parse_name(name: str | None) -> CatalogName | None:
-    """The parts of a three-part table name, in lower case as SQL treats them. None for a plain one; others are refused."""
+    """The parts of a three-part table name, in lower case. None for a plain name; any other is refused."""
     parts = [require_identifier(part).lower() for part in (name or "").split(".")]
     if len(parts) not in (1, 3):
         raise ValueError(f"a table is named by one part or as catalog.schema.table, not {name!r}")

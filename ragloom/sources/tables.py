@@ -50,7 +50,9 @@ class Draft:
 class Table:
     """A stored table, for one writer at a time. Appends may go on beside a ``replace`` that names ``only``."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, view: CatalogName | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, view: CatalogName | None = None
+    ):
         self.spark = spark
         self.path = path
         self.name = PurePosixPath(path).name

@@ -72,7 +72,8 @@ def test_quality_is_the_cosine_weighted_vote_of_the_nearest_examples(docs, frame
     for cosines in latent / np.linalg.norm(latent, axis=1, keepdims=True) @ model.vectors.T:
         nearest = np.argsort(-cosines)[:7]
         expected.append(np.average(model.labels[nearest], weights=cosines[nearest]))
-    scores = [score for _, score in tuples(model.score(cluttered(docs(texts), "score"), neighbours=7), "doc_id", "score")]
+    scored = model.score(cluttered(docs(texts), "score"), neighbours=7)
+    scores = [score for _, score in tuples(scored, "doc_id", "score")]
     assert scores == pytest.approx(expected)
     assert all((scores[n] > 0.5) == (n % 3 > 0) for n in range(120, 150))
 

@@ -57,7 +57,8 @@ def test_odd_vectors(frame):
     data = frame(VECTORS, [*rows, (7, [huge, 0, 5])])
     hits = top_inner_products(frame(VECTORS, [(1, [huge, 1]), (4, None)]), data, k=9, block_rows=2)
     assert tuples(hits) == [(1, 1, 7, huge * huge), (1, 2, 2, 3 * huge), (1, 3, 1, huge + 2), (1, 4, 3, 0)]
-    assert tuples(top_inner_products(data, data.limit(0), k=1)) == tuples(top_inner_products(data.limit(0), data, k=1)) == []
+    assert tuples(top_inner_products(data, data.limit(0), k=1)) == []
+    assert tuples(top_inner_products(data.limit(0), data, k=1)) == []
 
 
 def test_quantizing_rounds_down_and_marks_what_has_no_integer(frame):

@@ -79,7 +79,8 @@ def test_the_threshold_counts_and_odd_rows_have_a_place(docs):
 
 
 def test_a_long_chain_and_a_hot_star_contract_across_partitions(spark, frame):
-    links = frame("a bigint, b bigint", [*[(n, n + 1) for n in range(300)], *[(-1, -n) for n in range(2, 900)], (999, 999)])
+    chain, star = [(n, n + 1) for n in range(300)], [(-1, -n) for n in range(2, 900)]
+    links = frame("a bigint, b bigint", [*chain, *star, (999, 999)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 3}):
         labels = dict(tuples(component_labels(links.repartition(3), materialize), "node", "label"))
     assert sorted(Counter(labels.values()).values()) == [1, 301, 899]

@@ -35,7 +35,8 @@ def discoveries(result):
 
 
 def test_spans_by_form_equal_the_plain_patterns(docs, cluttered):
-    atoms = [*"0123456789.. --+@_()aé😀\n", "4111 1111 1111 1111", "10.0.0.1", "256", "000", "a@b.cc", "+1 (202) 555-0101"]
+    atoms = [*"0123456789.. --+@_()aé😀\n", "256", "000"]
+    atoms += ["4111 1111 1111 1111", "10.0.0.1", "a@b.cc", "+1 (202) 555-0101"]
     chance = random.Random(0)
     texts = [None, "", "a@b.cc_d@e.ff", "1.2.3.4.5.6.7.8", "1.2.3.4@5.6", "999.1.2.3.4", "+30569309025904"]
     texts += ["".join(chance.choices(atoms, k=chance.randint(1, 60))) for _ in range(1500)]
@@ -68,7 +69,7 @@ def test_neither_copies_nor_mixed_contexts_make_a_pattern(docs):
 
 
 def test_masking_keeps_every_row_and_column(docs, cluttered):
-    rows = [(1, "😀 a@b.cc\ufeff, 10.0.0.1."), (1, "1.2.3.4@5.6 x"), (2, "a@b.cc"), (2, "a@b.cc"), (3, ""), (None, None)]
+    rows = [(1, "😀 a@b.cc\ufeff, 10.0.0.1."), (1, "1.2.3.4@5.6 x"), *[(2, "a@b.cc")] * 2, (3, ""), (None, None)]
     table = cluttered(docs(rows), "spans", "rest")
     masked = mask_personal_data(table)
     assert masked.dtypes == table.dtypes

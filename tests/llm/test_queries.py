@@ -93,7 +93,8 @@ def test_held_out_quality(spark, documents):
     assert [row[:2] for row in scored] == [(n, zlib.crc32(b"%d" % n) % 5 == 0) for n in sorted(documents)]
     labels = {row["doc_id"]: row["quality"] for row in read_rows(FOLDER, "labels")}
     for label in (0, 1):
-        assert np.mean([guess == label for n, held_out, _, guess in scored if held_out and labels.get(n) == label]) > 0.9
+        guesses = [guess for doc_id, held_out, _, guess in scored if held_out and labels.get(doc_id) == label]
+        assert guesses.count(label) > 0.9 * len(guesses)
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, frame, cluttered):

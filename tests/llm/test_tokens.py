@@ -55,7 +55,7 @@ def test_encoding_and_decoding_equal_the_library(docs, cluttered, vocabulary):
 
 
 def test_decoding_skips_what_is_no_token(frame):
-    lists = frame("n int, ids array<bigint>", [(0, None), (1, []), (2, [64, None, -1, 1 << 40, 60_000, 65]), (3, [172])])
+    lists = frame("n int, ids array<bigint>", enumerate([None, [], [64, None, -1, 1 << 40, 60_000, 65], [172]]))
     assert tuples(bpe.decode(lists, BYTES), "n", "decoded") == [(0, ""), (1, ""), (2, "ab"), (3, "\ufffd")]
 
 

@@ -12,6 +12,7 @@ PAGES, RULES = "page_id bigint, url string", "verdict string, host string, path
 
 
 def test_hand_worked_urls(frame, cluttered):
+    long_host, long_path = "a." * 50_000 + "com", "/de/" + "b" * 500_000
     cases = {
         "https://WWW.Example.ORG/es/1?x=/y": ("www.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/17#top": ("example.org", "/en/17", "example.org/en/1", "block"),
@@ -22,7 +23,7 @@ def test_hand_worked_urls(frame, cluttered):
         "http://example.org:80/es/": ("example.org:80", "/es/", None, "allow"),
         "a://com/de/b://org/": ("com", "/de/b://org/", "com/de/", "block"),
         "http://É.com/fr/\n": ("É.com", "/fr/\n", "com/fr/", "allow"),
-        f"x://{'a.' * 50_000}com/de/{'b' * 500_000}": (f"{'a.' * 50_000}com", f"/de/{'b' * 500_000}", "com/de/", "block"),
+        f"x://{long_host}{long_path}": (long_host, long_path, "com/de/", "block"),
         "example.org/es/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -35,13 +36,14 @@ def test_colliding_hash_prefixes_change_nothing(frame):
     chance = random.Random(0)
 
     def address():
-        return ".".join(chance.choices("abc", k=chance.randint(1, 4))), "/" + "".join(chance.choices("xy/", k=chance.randint(0, 5)))
+        labels, steps = chance.choices("abc", k=chance.randint(1, 4)), chance.choices("xy/", k=chance.randint(0, 5))
+        return ".".join(labels), "/" + "".join(steps)
 
     rules = [(chance.choice(["allow", "block"]), *address()) for _ in range(300)]
     pages, expected = [address() for _ in range(1000)], []
     for page_id, (host, path) in enumerate(pages):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        *_, verdict, rule = max(fitting, default=("block", None))
+        fitting = [(v, h, p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        *_, verdict, rule = max([(len(h + p), len(h), v, h + p) for v, h, p in fitting], default=("block", None))
         expected.append((page_id, host, path, rule, verdict))
     urls = frame(PAGES, enumerate(f"http://{host}{path}" for host, path in pages))
     assert tuples(judge_urls(urls, frame(RULES, rules), default="block", prefix_bytes=1)) == expected

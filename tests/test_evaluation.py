@@ -129,7 +129,8 @@ def test_a_long_context_is_judged_in_windows_that_each_support_a_sentence(frame)
         assert len(context) <= 10 and "crash" not in context
         return "[[grounded]]" if claim.rstrip(".") in context else "[[not_grounded]]"
 
-    contexts = {"all": ["cats nap", "dogs dig", "crash"], "half": ["cats nap", "x" * 25], "unsure": ["cats nap", "crash"]}
+    cats = "cats nap"
+    contexts = {"all": [cats, "dogs dig", "crash"], "half": [cats, "x" * 25], "unsure": [cats, "crash"]}
     answers = frame("record_id string, answer string", [(record, "cats nap. dogs dig.") for record in contexts])
     passages = frame("record_id string, content string", [(key, text) for key in contexts for text in contexts[key]])
     judged = judging.ModelGroundednessJudge(ChatModel(judge), 10)(answers, passages)
@@ -140,7 +141,7 @@ def test_a_long_context_is_judged_in_windows_that_each_support_a_sentence(frame)
 def test_a_scorer_that_fails_on_one_record_does_not_stop_the_job(warehouse, table):
     traces = table("production_traces", [("number", "q", "4", at(1)), ("word", "q", "four", at(1))])
     scorers = [
-        scoring.ExpectationScorer("column", lambda response, expected: F.try_divide(response.try_cast("int"), expected)),
+        scoring.ExpectationScorer("column", lambda given, expected: F.try_divide(given.try_cast("int"), expected)),
         scoring.PythonScorer("python", lambda inputs, outputs, expectations: int(outputs["response"]) / 8),
     ]
     feedback = evaluation.score_live_answers(warehouse, traces, table("golden_set", [(("q",), ("8",))]), scorers)

@@ -133,7 +133,7 @@ def test_a_stored_cell_index_widens_its_search_until_it_has_enough_hits(warehous
     index, questions = frame(INDEX, random_rows(40, 1)), frame(QUESTIONS, random_rows(20, 2))
     partition_by_cell(warehouse, index, dimensions=4, n_cells=12)
     stored = load_cell_index(warehouse)
-    assert [(warehouse.table("cell_index").read_partition(3).count(),)] == tuples(stored.cells.where("cell = 3"), "size")
+    assert warehouse.table("cell_index").read_partition(3).count() == stored.cells.where("cell = 3").first()["size"]
     exact = tuples(nearest_chunks(questions, index, dimensions=4, within=None, k=40))
     assert_same_rows(stored.search(questions, recall=0.9, k=40, limits=SMALL_TILES), exact)
     assert_same_rows(stored.search(questions, recall=1, k=40), exact)

@@ -32,7 +32,8 @@ def test_each_retriever_returns_its_own_count_and_columns(table):
 
 
 def test_hit_rate_and_reciprocal_rank(table):
-    questions = table("eval_questions", [(n, "q", None, "a", url, EAST) for n, url in enumerate(["u1", "u2", "u3", None])])
+    sources = ["u1", "u2", "u3", None]
+    questions = table("eval_questions", [(n, "q", None, "a", url, EAST) for n, url in enumerate(sources)])
     rates = retrieval_reports.hit_rates(questions, table("chunk_index", INDEX), dimensions=2, k=2)
     assert_same_rows(rates, [("a", 3, 2, 2 / 3, (1 + 1 / 2) / 3)])
 
@@ -84,8 +85,9 @@ def test_the_payload_audit_counts_traces_by_shape(table):
 
 def test_a_response_holds_the_new_messages_in_order(table):
     question = (*event("r", 0, "q", "hi", kind=messages.INPUT)[:-1], '{"user":1}')
-    rows = [question, event("r", 1, "q", "hi"), event("r", 3, "b", "two"), event("r", 2, "a", "one"), event("r", 4, "a", "?")]
-    assembled = tuples(messages.responses(table("agent_events", [*rows, event("mute", 0, "q", "hi", kind=messages.INPUT)])))
+    reported = [event("r", *each) for each in [(1, "q", "hi"), (3, "b", "two"), (2, "a", "one"), (4, "a", "again")]]
+    unanswered = event("mute", 0, "q", "hi", kind=messages.INPUT)
+    assembled = tuples(messages.responses(table("agent_events", [question, *reported, unanswered])))
     items = (("a", "assistant", "one"), ("b", "assistant", "two"))
     assert assembled == [("mute", 0, (), None), ("r", 2, items, '{"user":1}')]
 
@@ -98,7 +100,7 @@ def test_the_router_reads_the_last_input_and_prefers_the_earlier_branch(table):
 
 
 def test_the_sample_takes_the_first_questions_in_text_order(table):
-    supplied = table("eval_questions", [(1, "b", "x"), (2, None, "x"), (4, "a", "later"), (3, "a", None), (5, "B", "x")])
+    supplied = table("eval_questions", [(1, "b", "x"), (2, None, "x"), (4, "a", "x"), (3, "a", None), (5, "B", "x")])
     sample = tuples(golden.first_records(supplied, limit=2), "question_id", "inputs", "expectations")
     assert sample == [(3, ("a",), (None,)), (5, ("B",), ("x",))]
 
@@ -111,7 +113,8 @@ def test_chunk_sizes_are_audited_at_their_limits(table):
 
 def test_the_last_judge_reply_and_its_first_label_count(table):
     replies = [("a", "[[required]]"), ("a", "[[not_required]] or [[required]]"), ("b", "[[required]]"), ("b", "unsure")]
-    raw = table("raw_traces", [{"assessments": [(f"{tool}_requirement_judge", None, None, text) for tool, text in replies]}])
+    assessments = [(f"{tool}_requirement_judge", None, None, text) for tool, text in replies]
+    raw = table("raw_traces", [{"assessments": assessments}])
     verdicts = tuples(tool_usage.recorded_verdicts(raw, ["a", "b", "c"]), "tool_name", "n_replies", "verdict")
     assert verdicts == [("a", 2, "not_required"), ("b", 2, "error"), ("c", 0, "unjudged")]
 
@@ -124,7 +127,7 @@ def test_the_example_scorers_judge_the_latest_answer(table):
 
 
 def test_freshness_counts_a_moved_row_under_its_new_retriever(table):
-    chunks = table("doc_chunks", [(1, "a", None, None), (2, "b", "u", "new"), (3, "b", "u", "moved"), (4, "b", "u", "x")])
-    index = table("chunk_index", [(1, "a", None, None), (2, "b", "u", "old"), (3, "a", "u", "moved"), (5, "c", "u", "x")])
+    chunks = table("doc_chunks", [(1, "a"), (2, "b", "u", "new"), (3, "b", "u", "same"), (4, "b", "u", "x")])
+    index = table("chunk_index", [(1, "a"), (2, "b", "u", "old"), (3, "a", "u", "same"), (5, "c", "u", "x")])
     report = tuples(indexing.freshness(chunks, index))
     assert report == [("a", 1, 0, 0, 0, True), ("b", 0, 1, 2, 0, False), ("c", 0, 0, 0, 1, False)]
