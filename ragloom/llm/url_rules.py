@@ -11,6 +11,8 @@ from ragloom.sources.scratch import materialize
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# The parts of a URL that the deepest host and the longest path of any rule reach.
+_VISIBLE = ("host_end", "path_start")
 
 
 def judge_urls(
@@ -24,12 +26,13 @@ def judge_urls(
 
     A URL is expanded into its host suffixes followed by its path prefixes, at just the lengths that rules have. These
     meet the rules in an equi-join on the first ``prefix_bytes`` of their SHA-256, and the whole digest confirms a
-    match. Spark broadcasts the rules if their written size allows it, and otherwise splits the hot prefixes.
+    match. URLs that agree as far as any rule can see are judged once, so a hot host shrinks before it is shuffled.
+    Spark broadcasts the rules and the verdicts if their measured sizes allow it, and otherwise splits the hot keys.
 
     The host lies after the first ``://`` and has A-Z lower-cased; a port or user name is part of it. A null URL, or
-    one without ``://``, has an empty host and path. Rows that repeat both key and URL give one row, and a null key
-    is a key like any other. A rule without host or verdict fits nothing, and one without path fits every path. Either
-    table may be empty. Other columns are ignored.
+    one without ``://``, has an empty host and path. Every page gives one row, also if its key is null or the row is
+    repeated. A rule without host or verdict fits nothing, and one without path fits every path. Either table may be
+    empty. Other columns are ignored.
     """
     if default not in (ALLOW, BLOCK) or not 1 <= prefix_bytes <= 7:
         raise ValueError(f"default must be {ALLOW} or {BLOCK}, and prefix_bytes from 1 to 7")
@@ -44,15 +47,20 @@ def judge_urls(
 
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
-    parsed = pages.select(F.col(key).alias("key"), "url", _lower_ascii(host).alias("host"), path.alias("path"))
-    expanded = parsed.select("*", F.explode_outer(_expression_digests(depths, lengths)).alias("digest"))
+    parsed = pages.select(F.col(key).alias("key"), _lower_ascii(host).alias("host"), path.alias("path"))
+    host_end = F.substring_index("host", ".", -max(depths, default=0))
+    parsed = parsed.withColumns({"host_end": host_end, "path_start": F.left("path", F.lit(max(lengths, default=0)))})
+    places = parsed.select(*_VISIBLE).distinct()
+    expanded = places.select("*", F.explode(_expression_digests(depths, lengths)).alias("digest"))
 
     entry = F.struct(F.length("rule").alias("length"), "depth", "verdict", "rule", "digest").alias("entry")
-    met = skew_safe_join(expanded.select("*", prefix), compiled.select("prefix", entry), "prefix", "left")
+    met = skew_safe_join(expanded.select("*", prefix), compiled.select("prefix", entry), "prefix")
+    # As a filter, the digest would become a key of the join. Here it only confirms what the short prefix has found.
     winner = F.max(F.when(F.col("entry.digest") == F.col("digest"), F.col("entry"))).alias("winner")
-    verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    judged = met.groupBy("key", "url", "host", "path").agg(winner)
-    return judged.select(F.col("key").alias(key), "host", "path", "winner.rule", verdict)
+    winners = met.groupBy(*_VISIBLE).agg(winner).select(*_VISIBLE, "winner.rule", "winner.verdict")
+    judged = skew_safe_join(parsed, winners, _VISIBLE, "left")
+    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
+    return judged.select(F.col("key").alias(key), "host", "path", "rule", verdict)
 
 
 def _compile(rules: DataFrame) -> DataFrame:
@@ -71,12 +79,13 @@ def _compile(rules: DataFrame) -> DataFrame:
 
 def _expression_digests(depths: list[int], lengths: list[int]) -> Column:
     """The digest of every host suffix of one of the ``depths`` followed by a path prefix of one of the ``lengths``."""
-    labels = F.size(F.split("host", r"\."))
-    suffixes = F.array(*[F.when(labels >= depth, F.substring_index("host", ".", -depth)) for depth in sorted(depths)])
-    fitting = F.filter(F.lit(sorted(lengths)).cast("array<int>"), lambda length: length <= F.length("path"))
+    host, path = map(F.col, _VISIBLE)
+    labels = F.size(F.split(host, r"\."))
+    suffixes = F.array(*[F.when(labels >= depth, F.substring_index(host, ".", -depth)) for depth in sorted(depths)])
+    fitting = F.filter(F.lit(sorted(lengths)).cast("array<int>"), lambda length: length <= F.length(path))
 
     def digests(suffix: Column) -> Column:
-        return F.transform(fitting, lambda length: F.sha2(F.concat(suffix, F.left("path", length)), 256))
+        return F.transform(fitting, lambda length: F.sha2(F.concat(suffix, F.left(path, length)), 256))
 
     return F.flatten(F.transform(F.array_compact(suffixes.cast("array<string>")), digests))
 

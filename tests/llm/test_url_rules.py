@@ -52,9 +52,9 @@ def test_colliding_hash_prefixes_change_nothing(frame):
 def test_odd_rules_and_rows(frame):
     pages = frame(PAGES, [(1, "x://a.b"), (1, "x://a.b"), (None, "x://c/d"), (2, None)])
     rules = [("allow", "B", None), ("block", "b", ""), (None, "c", "/"), ("block", None, "/"), ("block", "", "")]
-    expected = [(None, None, "allow"), (1, "b", "block"), (2, None, "allow")]
+    expected = [(None, None, "allow"), (1, "b", "block"), (1, "b", "block"), (2, None, "allow")]
     assert tuples(judge_urls(pages, frame(RULES, rules)), "page_id", "rule", "verdict") == expected
-    assert tuples(judge_urls(pages, frame(RULES, [])), "rule", "verdict") == [(None, "allow")] * 3
+    assert tuples(judge_urls(pages, frame(RULES, [])), "rule", "verdict") == [(None, "allow")] * 4
     assert tuples(judge_urls(frame(PAGES, []), frame(RULES, rules))) == []
     with pytest.raises(ValueError, match="deny"):
         judge_urls(pages, frame(RULES, [("deny", "a", "/")]))
