@@ -1,5 +1,7 @@
 from statistics import mean
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,7 +104,8 @@ def test_a_model_can_judge_relevance(table):
         (1, 0, 0, None, "KeyError: 'crash'"),
         (2, 0, 0, None, None),
     ]
-    assert final_plan(judged).count("ArrowEvalPython") == 1
+    # The model is asked in one stage. The only other one reads the JSON that Spark's parser refuses.
+    assert re.findall(r"ArrowEvalPython \[(\w+)", final_plan(judged)) == ["run", "read"]
 
 
 def test_a_model_can_judge_groundedness(table):
