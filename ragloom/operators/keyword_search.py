@@ -1,7 +1,7 @@
 """Exact retrieval for questions without a vector: BM25 (Robertson and Zaragoza, 2009), learned from the corpus.
 
 No word is dropped, and yet most chunks are never scored (Turtle and Flood, 1995; Ding and Suel, 2011). The best few
-postings of a question's words give it a score to beat. Its weakest words, which together cannot reach that score,
+postings of a question's strongest words give it a score to beat. Its weakest words, which together cannot reach that,
 need not be looked up. The others are joined to the shards in which they have a strong enough posting, and there
 only the chunks on their posting lists are scored. Pairs of a question and a chunk never become rows beyond that.
 """
@@ -29,6 +29,8 @@ _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 # Scores this close may tie once they are rounded for ranking.
 _TIE = 2e-6
+# So many words of a question set its score to beat. This bears on the work, and never on the hits.
+_LEADING_WORDS = 4
 
 
 def learn_vocabulary(chunks: DataFrame) -> DataFrame:
@@ -79,7 +81,9 @@ class KeywordIndex:
         texts = chunks.select(scope_of(within), "id", "content").dropna()
         counts = texts.groupBy("scope").agg(F.ceil(F.count("*") / shard_chunks).alias("n_shards"))
         group = F.concat_ws(":", F.pmod(F.xxhash64("id"), F.col("n_shards")), "scope").alias("group")
-        dealt = skew_safe_join(texts, counts, "scope").select("scope", group, "id", "content").repartition("group")
+        dealt = skew_safe_join(texts, counts, "scope").select("scope", group, "id", "content")
+        # Postings are far more work than the size of their texts suggests, so these partitions must not be merged.
+        dealt = dealt.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group")
 
         worded = dealt.withColumn("words", word_sequence(F.col("content"))).withColumn("length", F.size("words"))
         postings = worded.select("*", _each_and_null(F.col("words"))).groupBy("group", "scope", "id", "length", "word")
@@ -117,13 +121,7 @@ class KeywordIndex:
         keys, asking = list(keys), questions.dropna(subset=[text])
         with workspace(questions.sparkSession) as store:
             asked = asking.select(*keys, scope_of(self.within), _each_and_null(words(F.col(text))))
-            entry = F.struct((F.col("weight") * F.col("peak")).alias("bound"), "term", "weight")
-            queries = skew_safe_join(asked.select(*keys, "scope", _term()), self.terms, ["scope", "term"])
-            queries = queries.groupBy(*keys, "scope").agg(
-                F.sort_array(F.collect_list(entry)).alias("entries"),
-                F.array_distinct(F.flatten(F.collect_list("champions"))).alias("champions"),
-            )
-            queries = store(queries)
+            queries = store(self._queries(asked.select(*keys, "scope", _term()), keys))
             seeds = store(ranked(self._champion_scores(queries, keys), keys, k))
             bars = seeds.where(F.col("rank") == k).select(*keys, (F.col("score") - _TIE).alias("bar"))
             visits = store(self._visits(queries.join(bars, keys), keys))
@@ -134,6 +132,18 @@ class KeywordIndex:
             hits = materialize(ranked(either, keys, k).withColumn("score", ranking_score()))
         return with_chunk_columns(hits, self.chunks, columns)
 
+    def _queries(self, asked: DataFrame, keys: list[str]) -> DataFrame:
+        """Each question's ``entries`` from weak to strong, and the ``champions`` that are scored first.
+
+        Those of the weightless term are among them, as they fill the list where too few chunks share a word.
+        """
+        entry = F.struct((F.col("weight") * F.col("peak")).alias("bound"), "term", "weight").alias("entry")
+        known = F.sort_array(F.collect_list(F.struct(entry, "champions"))).alias("known")
+        lists = F.col("known.champions")
+        champions = F.array_union(lists[0], F.flatten(F.slice(F.reverse(lists), 1, _LEADING_WORDS)))
+        queries = skew_safe_join(asked, self.terms, ["scope", "term"]).groupBy(*keys, "scope").agg(known)
+        return queries.select(*keys, "scope", F.col("known.entry").alias("entries"), champions.alias("champions"))
+
     def _champion_scores(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         def add(score: Column, entry: Column) -> Column:
             return score + entry["weight"] * F.zeroifnull(F.try_element_at("gains", entry["term"]))
