@@ -40,17 +40,19 @@ def decode(rows: DataFrame, vocabulary: str, *, ids: str = "ids") -> DataFrame:
     ``decoded`` is replaced.
     """
     _spellings(vocabulary)
+    lists = F.coalesce(F.col(ids).try_cast("array<int>"), F.array())
+    return with_computed(rows, lists, "decoded string", lambda block: [_concatenate(block, vocabulary)])
 
-    def concatenate(lists: pa.Array) -> list[pa.Array]:
-        spellings, separator = _spellings(vocabulary)
-        flat = lists.flatten().fill_null(_GONE).to_numpy()
-        tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
-        bounds = bounds_of(pc.list_value_length(lists).to_numpy())
-        known_before = bounds_of(np.asarray(tokens.is_valid()))
-        joined = pc.binary_join(cut_lists(tokens.drop_null(), known_before[bounds]), separator)
-        return [pa.array([content.decode(errors="replace") for content in joined.to_pylist()], pa.string())]
 
-    return with_computed(rows, F.coalesce(F.col(ids).try_cast("array<int>"), F.array()), "decoded string", concatenate)
+def round_trip(docs: DataFrame, vocabulary: str, *, text: str = "text") -> DataFrame:
+    """``decode`` after ``encode``, which shows a text as a model sees it, with one Python worker per task for both."""
+    _spellings(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = _encoder(vocabulary).encode(texts)
+        return [ids, _concatenate(ids, vocabulary)]
+
+    return with_computed(docs, whole_text(text), "ids array<int>, decoded string", there_and_back)
 
 
 def apply_merges(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -120,6 +122,16 @@ def _encoder(vocabulary: str) -> WordCache:
     return WordCache(_WordEncoder(vocabulary))
 
 
+def _concatenate(lists: pa.Array, vocabulary: str) -> pa.Array:
+    spellings, separator = _spellings(vocabulary)
+    flat = lists.flatten().fill_null(_GONE).to_numpy()
+    tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
+    bounds = bounds_of(pc.list_value_length(lists).to_numpy())
+    known_before = bounds_of(np.asarray(tokens.is_valid()))
+    joined = pc.binary_join(cut_lists(tokens.drop_null(), known_before[bounds]), separator)
+    return pa.array([content.decode(errors="replace") for content in joined.to_pylist()], pa.string())
+
+
 @lru_cache(maxsize=2)
 def _spellings(path: str) -> tuple[pa.Array, bytes]:
     """The bytes of each id, null where it has no token, and what stands between two tokens."""

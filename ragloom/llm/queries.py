@@ -111,8 +111,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of both results."""
-    vocabulary = vocabulary_path(WORD_VOCABULARY)
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents", spread=True), vocabulary), vocabulary)
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents", spread=True), vocabulary_path(WORD_VOCABULARY))
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
