@@ -4,6 +4,8 @@ The log may repeat a row, and rows that agree in ``request_id, seq`` are copies.
 ``seq`` alone, since clocks and arrival order cannot be trusted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ragloom.operators.numbering import number_within_groups
 INPUT = "input"
 REPORTED = "response.output_item.done"
 
+EVENT_KEY = ["request_id", "seq"]
 # A message within a request. One without an id matches nothing, so its own seq stands in for the id.
 MESSAGE_KEY = ["request_id", "message_id", "unnamed_seq"]
 
@@ -68,23 +71,26 @@ def thread_events(events: DataFrame) -> DataFrame:
     A request without a conversation id is a thread of its own.
     """
     thread_id = F.coalesce("conversation_id", "request_id").alias("thread_id")
-    kept = _whole_messages(events).select(thread_id, "request_id", "seq", "event_ts", "message_id", "role", "content")
-    # A stream's state should hold the key alone. In a batch, whole rows are hashed where keys would be sorted.
-    return kept.dropDuplicates(["request_id", "seq"]) if kept.isStreaming else kept.distinct()
+    kept = _whole_messages(events).select(thread_id, *EVENT_KEY, "event_ts", "message_id", "role", "content")
+    return kept.dropDuplicates(EVENT_KEY)
 
 
 def thread_histories(threaded: DataFrame) -> DataFrame:
-    """Every message of ``thread_events`` with its ``position`` in its thread, however long that is."""
-    placed = _thread_messages(threaded).drop("opens", "last_ts")
+    """Every message of ``thread_events`` with its ``position`` in its thread, however long that is.
+
+    Messages are placed and numbered by their keys alone, so a text crosses the network only once.
+    """
+    placed = _thread_messages(threaded, EVENT_KEY).drop("opens", "last_ts")
     numbered = number_within_groups(placed, "thread_id", ["place"], "position")
-    return numbered.select("thread_id", "position", "message_id", "role", "content", "n_versions")
+    worded = numbered.join(threaded.select(*EVENT_KEY, "role", "content"), EVENT_KEY)
+    return worded.select("thread_id", "position", "message_id", "role", "content", "n_versions")
 
 
 def thread_summaries(threaded: DataFrame) -> DataFrame:
     """Per thread of ``thread_events``: its requests and messages counted, and how it starts and ends."""
     last = F.max_by(F.struct("role", "content"), "place")
     return (
-        _thread_messages(threaded)
+        _thread_messages(threaded, ["role", "content"])
         .groupBy("thread_id")
         .agg(
             F.sum("opens").alias("n_requests"),
@@ -101,8 +107,8 @@ def _whole_messages(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type").isin(INPUT, REPORTED))
 
 
-def _thread_messages(threaded: DataFrame) -> DataFrame:
-    """One row per message: at the ``place`` of its first event, with the role and content of its last.
+def _thread_messages(threaded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per message: at the ``place`` of its first event, with the ``columns`` of its last.
 
     ``opens`` counts the requests that begin with it, so that a thread's requests add up without a second pass.
     """
@@ -114,7 +120,7 @@ def _thread_messages(threaded: DataFrame) -> DataFrame:
         .groupBy("message_id", "thread_id", F.when(F.isnull("message_id"), place).alias("unnamed"))
         .agg(
             F.min(place).alias("place"),
-            F.max_by(F.struct("role", "content"), place).alias("last"),
+            F.max_by(F.struct(*columns), place).alias("last"),
             F.count("*").alias("n_versions"),
             F.count_if(F.col("seq") == F.col("first_seq")).alias("opens"),
             F.max("event_ts").alias("last_ts"),
