@@ -81,16 +81,22 @@ def predict_with_context(
     table: str = "predictions",
     persistence: Persistence = Persistence(),
 ) -> DataFrame:
-    """Answer each non-null ``request`` with the content of its retriever's ``k`` nearest chunks as context."""
+    """Answer each non-null ``request`` with the content of its retriever's ``k`` nearest chunks as context.
+
+    A stored answer holds only while its question keeps its text, its retriever and its embedding.
+    """
+    keys = ["question_id", "request_key"]
 
     def ask(open_questions: DataFrame) -> DataFrame:
         readable = index.dropna(subset=["content"])
         hits = nearest_chunks(open_questions, readable, dimensions=dimensions, k=k, columns=["content"])
-        asked = open_questions.select("question_id", F.col("request").alias("question"))
+        asked = open_questions.select(*keys, F.col("request").alias("question"))
         return prediction.answer(prediction.with_context(asked, hits, "question_id"), model, passages="passages")
 
-    answerable, asker = questions.dropna(subset=["request"]), identity_of(model.identity, k)
-    return store_replies(warehouse.table(table), answerable, ["question_id"], ask, asker, persistence)
+    request_key = digest(F.to_json(F.struct("request", "retriever", "embedding")))
+    answerable = questions.dropna(subset=["request"]).withColumn("request_key", request_key)
+    asker = identity_of(model.identity, dimensions, k)
+    return store_replies(warehouse.table(table), answerable, keys, ask, asker, persistence).drop("request_key")
 
 
 def ask_column(

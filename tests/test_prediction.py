@@ -24,6 +24,24 @@ def test_the_model_gets_one_user_message_the_context_and_its_settings(warehouse,
     assert stored.first().answer == repr(([{"role": "user", "content": "Why?"}], ["near", "far"], 512, 0.01))
 
 
+def test_a_question_that_changes_under_its_id_is_answered_anew(warehouse, table):
+    index = table("chunk_index", [(1, "r", None, "east", [1.0, 0]), (2, "r", None, "north", [0.0, 1])])
+
+    def run(attempt, asked):
+        def complete(request):
+            return " ".join([attempt, request.messages[0]["content"], *request.context])
+
+        rows = [(key, text, None, retriever, None, vector) for key, (text, retriever, vector) in enumerate(asked)]
+        questions, model = table("eval_questions", rows), ChatModel(complete, name="one model")
+        stored = prediction.predict_with_context(warehouse, questions, index, model, dimensions=2, k=1)
+        return [answer for _, answer in tuples(stored, "question_id", "answer")]
+
+    same = ("Why?", "r", [1.0, 0])
+    assert run("old", [same] * 4) == ["old Why? east"] * 4
+    edited = [same, ("How?", "r", [1.0, 0]), ("Why?", None, [1.0, 0]), ("Why?", "r", [0.0, 1])]
+    assert run("new", edited) == ["old Why? east", "new How? east", "new Why?", "new Why? north"]
+
+
 @pytest.mark.parametrize("threads", [1, 4])
 def test_a_failed_call_fails_only_its_row(warehouse, frame, threads):
     def moody(request):
