@@ -104,7 +104,7 @@ def last_sync(warehouse: Warehouse, table: str = INDEX_TABLE) -> DataFrame:
 
 def update_index(warehouse: Warehouse, model: Embedder, chunks_table: str, index_table: str = INDEX_TABLE) -> DataFrame:
     """Sync the index, unless it was synced with this version of the chunk table and this model already."""
-    index, version = warehouse.table(index_table), warehouse.table(chunks_table).version().number
+    index, version = warehouse.table(index_table), warehouse.table(chunks_table).latest().number
     if index.note(_CHUNKS_VERSION) == version and index.note(_MODEL) == model.name:
         return index.read()
     chunks = indexable_chunks(warehouse, chunks_table)
@@ -194,9 +194,9 @@ def load_cell_index(warehouse: Warehouse, table: str = CELL_TABLE) -> CellIndex:
 def current_cell_index(
     warehouse: Warehouse, index_table: str = INDEX_TABLE, *, dimensions: int, within: str | None = None
 ) -> CellIndex:
-    """The cells of a stored index, kept in ``<index_table>_cells`` and trained again only after the index changed."""
+    """The cells of a stored index, kept in ``<index_table>_cells`` until the index or these settings change."""
     index, table = warehouse.table(index_table), f"{index_table}_cells"
-    source = f"{index.version().number}:{within}"
+    source = f"{index.latest().number}:{dimensions}:{within}"
     if warehouse.table(table).note(_DIVIDED) == source:
         return load_cell_index(warehouse, table)
     options = {"dimensions": dimensions, "within": within, "table": table, "notes": {_DIVIDED: source}}

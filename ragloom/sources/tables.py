@@ -74,6 +74,13 @@ class Table:
             return None
         return Version(**json.loads(files.read_bytes(self.spark, self._pointer(number))))
 
+    def latest(self) -> Version:
+        """The latest version of a table that has to exist."""
+        version = self.version()
+        if version is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return version
+
     def exists(self) -> bool:
         """Whether anything was ever published, even an empty table."""
         return self.version() is not None
@@ -101,7 +108,7 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the given or else the latest version. Later writes do not change them."""
-        version = version or self._latest()
+        version = version or self.latest()
         return self._scan(version, version.folders).drop(_PARTITION)
 
     def read_with_files(self, version: Version) -> DataFrame:
@@ -114,13 +121,13 @@ class Table:
 
     def written_since(self, earlier: Version) -> DataFrame:
         """The current rows that were written after the ``earlier`` version."""
-        version = self._latest()
+        version = self.latest()
         newer = [folder for folder in version.folders if folder not in earlier.folders]
         return self._scan(version, newer).drop(_PARTITION)
 
     def read_partition(self, value: str | int) -> DataFrame:
         """The rows with one value of the partition column. Other partitions' files are not opened."""
-        version = self._latest()
+        version = self.latest()
         if version.partition_by is None:
             raise ValueError(f"{self.path} is not partitioned")
         wanted = (F.col(_PARTITION) == _folder_name(F.lit(value))) & (F.col(version.partition_by) == value)
@@ -194,12 +201,6 @@ class Table:
             self._newest_seen += 1
         return self._newest_seen
 
-    def _latest(self) -> Version:
-        version = self.version()
-        if version is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return version
-
     def _unpublished(self, schema: StructType) -> Version:
         return Version(0, schema.jsonValue(), self._partition_by, [], {})
 

@@ -11,7 +11,7 @@ from ragloom.operators.cells import CellShape
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
 from ragloom.operators.retrievers import ApproximateRetriever, KeywordRetriever, VectorRetriever
 from ragloom.operators.vector_search import cosine_scorer, nearest_chunks
-from ragloom.plans.index import load_cell_index, partition_by_cell
+from ragloom.plans.index import current_cell_index, load_cell_index, partition_by_cell
 from ragloom.queries import indexing, retrieval
 from ragloom.sources.scratch import materialize
 from tests.support import assert_same_rows, final_plan, read_rows, rows_scanned, tuples
@@ -139,6 +139,15 @@ def test_a_stored_cell_index_widens_its_search_until_it_has_enough_hits(warehous
     assert_same_rows(stored.search(questions, recall=1, k=40), exact)
 
 
+def test_stored_cells_are_reused_only_for_the_same_dimensions(warehouse, frame):
+    with pytest.raises(FileNotFoundError, match="chunk_index"):
+        current_cell_index(warehouse, dimensions=2)
+    warehouse.table("chunk_index").replace(frame(INDEX, [(1, "r", [1.0, 0]), (2, "r", [1.0, 0, 0])]))
+    found = [tuples(current_cell_index(warehouse, dimensions=size).rows, "id") for size in (2, 2, 3)]
+    assert found == [[(1,)], [(1,)], [(2,)]]
+    assert warehouse.table("chunk_index_cells").latest().number == 2
+
+
 def test_copies_of_a_vector_are_not_all_scored(frame):
     index, questions = frame(INDEX, random_rows(900, 1)), frame(QUESTIONS, random_rows(20, 2))
     divided, limits = CellIndex.build(index, 4), topk.SearchLimits(tile_items=100)
