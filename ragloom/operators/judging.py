@@ -23,6 +23,8 @@ RelevanceJudge = Callable[[Column, Column], Column]
 # From ``record_id, answer`` rows and ``record_id, content`` passages to ``record_id, grounded, error`` per answer.
 GroundednessJudge = Callable[[DataFrame, DataFrame], DataFrame]
 
+_PASSAGE_SEPARATOR = "\n\n"
+
 
 def shares_query_words(query: Column, passage: Column) -> Column:
     """An offline relevance judge: the passage holds at least one, and at least half, of the query's words."""
@@ -96,10 +98,12 @@ class ModelGroundednessJudge:
         piece = F.explode(F.regexp_extract_all("content", F.lit(f"(?s).{{1,{limit}}}+"), 0)).alias("piece")
         pieces = passages.select("record_id", piece).dropna().distinct()
         pieces = number_within_groups(pieces, "record_id", [F.xxhash64("piece")], "number")
-        is_cut, per_window = F.sum(F.length("piece")) > limit, F.floor(limit / F.max(F.length("piece")))
+        # Every piece is counted with the separator after it, which the last one of a window does without.
+        size, room = F.length("piece") + len(_PASSAGE_SEPARATOR), limit + len(_PASSAGE_SEPARATOR)
+        is_cut, per_window = F.sum(size) > room, F.floor(room / F.max(size))
         sizes = pieces.groupBy("record_id").agg(is_cut.alias("is_cut"), per_window.alias("per_window"))
         window = F.when(F.col("is_cut"), F.floor(F.col("number") / F.col("per_window"))).alias("window")
-        context = F.array_join(F.sort_array(F.collect_list("piece")), "\n\n").alias("context")
+        context = F.array_join(F.sort_array(F.collect_list("piece")), _PASSAGE_SEPARATOR).alias("context")
         return skew_safe_join(pieces, sizes, "record_id").groupBy("record_id", "is_cut", window).agg(context)
 
 

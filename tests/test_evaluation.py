@@ -140,6 +140,19 @@ def test_a_long_context_is_judged_in_windows_that_each_support_a_sentence(frame)
     assert verdicts == [("all", True, False), ("half", False, False), ("unsure", None, True)]
 
 
+def test_many_short_passages_fit_their_windows_with_the_separators(frame):
+    def judge(request):
+        context, claim = request.messages[1]["content"].removeprefix("Context: ").split("\n\nAnswer: ")
+        assert len(context) <= 10
+        return "[[grounded]]" if claim in context else "[[not_grounded]]"
+
+    answers = frame("record_id string, answer string", [("few", "e"), ("many", "e")])
+    letters = [("few", letter) for letter in "abcdef"] + [("many", letter) for letter in "abcdefghijklmnopqrst"]
+    passages = frame("record_id string, content string", letters)
+    judged = judging.ModelGroundednessJudge(ChatModel(judge), 10)(answers, passages)
+    assert tuples(judged) == [("few", True, None), ("many", True, None)]
+
+
 def test_a_scorer_that_fails_on_one_record_does_not_stop_the_job(warehouse, table):
     traces = table("production_traces", [("number", "q", "4", at(1)), ("word", "q", "four", at(1))])
     scorers = [
