@@ -137,6 +137,7 @@ def _retriever(warehouse: Warehouse, arguments: Arguments) -> Retriever:
     model, table = arguments.embedder, arguments.index_table
     if model is None:
         return KeywordRetriever.over(warehouse.read(table))
+    index.require_embedded_by(warehouse, model, table)
     if arguments.recall is None:
         return VectorRetriever(warehouse.read(table), model)
     cells = index.current_cell_index(warehouse, table, dimensions=model.dimensions)

@@ -150,7 +150,7 @@ def update_chunks(
     That is none if it is current, the outdated ones if it lags by just the last refresh, and otherwise all.
     """
     chunks, outdated = warehouse.table(tables.chunks), warehouse.table(tables.outdated)
-    documents, cut_from = warehouse.table(tables.documents).version(), chunks.note(_SOURCE_VERSION)
+    documents, cut_from = warehouse.table(tables.documents).latest(), chunks.note(_SOURCE_VERSION)
     if cut_from == documents.number and chunks.note(_SETTINGS) == settings.identity:
         return chunks.read()
     is_crawl = documents.notes.get(_CRAWLED_VERSION) == documents.number

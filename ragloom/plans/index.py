@@ -93,7 +93,7 @@ def sync_index(
     following = index.read(spared).unionByName(draft.rows)
     if lagging := indexing.freshness(chunks, following, key, text).where(~F.col("ready")).first():
         raise RuntimeError(f"the chunks changed while {table} was being synced: {lagging}")
-    index.replace(draft, {_MODEL: model.name, **(notes or {})}, only=state, sparing=spared)
+    index.replace(draft, {_MODEL: model.name, _CHUNKS_VERSION: None, **(notes or {})}, only=state, sparing=spared)
     return following
 
 
@@ -103,14 +103,21 @@ def last_sync(warehouse: Warehouse, table: str = INDEX_TABLE) -> DataFrame:
 
 
 def update_index(warehouse: Warehouse, model: Embedder, chunks_table: str, index_table: str = INDEX_TABLE) -> DataFrame:
-    """Sync the index, unless it was synced with this version of the chunk table and this model already."""
-    index, version = warehouse.table(index_table), warehouse.table(chunks_table).latest().number
+    """Sync the index, unless its last sync was with this version of this chunk table, and with this model."""
+    index, version = warehouse.table(index_table), f"{chunks_table}:{warehouse.table(chunks_table).latest().number}"
     if index.note(_CHUNKS_VERSION) == version and index.note(_MODEL) == model.name:
         return index.read()
     chunks = indexable_chunks(warehouse, chunks_table)
     return sync_index(warehouse, chunks, model, table=index_table, notes={_CHUNKS_VERSION: version})
 
 
+def require_embedded_by(warehouse: Warehouse, model: Embedder, table: str = INDEX_TABLE) -> None:
+    """Refuse to search an index with another model than the one that it records. The hits would be arbitrary."""
+    used = None if warehouse.is_foreign(table) else warehouse.table(table).note(_MODEL)
+    if used not in (None, model.name):
+        raise ValueError(f"{table} was embedded by {used}, not by {model.name}; sync it first")
+
+
 def refresh_corpus(
     warehouse: Warehouse,
     crawl: Crawl,

@@ -264,9 +264,12 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table that a job only reads. A three-part name may be that of any table of the catalog."""
+        return self.spark.table(str(parse_name(name))) if self.is_foreign(name) else self.table(name).read()
+
+    def is_foreign(self, name: str) -> bool:
+        """Whether this is a three-part name for which the warehouse keeps no table of its own."""
         view = parse_name(name)
-        is_foreign = view and not files.exists(self.spark, self._path_of(view))
-        return self.spark.table(str(view)) if is_foreign else self.table(name).read()
+        return view is not None and not files.exists(self.spark, self._path_of(view))
 
     def _path_of(self, view: CatalogName) -> str:
         return f"{self._root}/{view.catalog}.{view.schema}/{view.table}"

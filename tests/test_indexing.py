@@ -112,6 +112,25 @@ def test_a_sync_writes_only_the_files_that_hold_a_change(warehouse, table):
     assert len(built & edited) == 2 and shrunk < edited and tuples(jobs.last_sync(warehouse, name)) == [(2, "deleted")]
 
 
+def test_an_update_is_skipped_only_after_a_sync_with_the_same_table(warehouse, table):
+    for name in ("first", "second"):
+        warehouse.table(name).replace(table("doc_chunks", [(1, "r", None, name)]))
+        assert tuples(jobs.update_index(warehouse, MODEL, name), "content") == [(name,)]
+    jobs.sync_index(warehouse, warehouse.read("first"), MODEL)
+    assert tuples(jobs.update_index(warehouse, MODEL, "second"), "content") == [("second",)]
+    synced = warehouse.table(jobs.INDEX_TABLE).latest()
+    jobs.update_index(warehouse, MODEL, "second")
+    assert warehouse.table(jobs.INDEX_TABLE).latest() == synced
+
+
+def test_an_index_is_searched_only_with_its_own_model(warehouse, table):
+    jobs.build_index(warehouse, table("doc_chunks", [(1, "r", None, "text")]), MODEL)
+    jobs.require_embedded_by(warehouse, MODEL)
+    jobs.require_embedded_by(warehouse, MODEL, "spark_catalog.elsewhere.chunk_index")
+    with pytest.raises(ValueError, match=f"embedded by {MODEL.name}"):
+        jobs.require_embedded_by(warehouse, HashingEmbedder(word_pairs=True))
+
+
 def test_a_text_that_the_model_fails_on_costs_only_its_own_embedding(warehouse, table):
     def choking(texts):
         assert "poison" not in texts
