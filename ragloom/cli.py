@@ -5,8 +5,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,22 +25,37 @@ from ragloom.sources.web import HttpTransport, RecordedTransport
 
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
+Query = Callable[[SparkSession, str], DataFrame]
+Run = Callable[[Arguments], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    arguments = _parser().parse_args(argv)
+    _run(_parser().parse_args(argv))
+
+
+def query_main(module: ModuleType, argv: Sequence[str] | None = None) -> None:
+    """Run ``list`` or ``query`` on the ready-made queries of another module."""
+    parser, _ = _query_parser(module.__package__, module.__doc__, _queries_in(module))
+    _run(parser.parse_args(argv))
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """The public functions of ``ragloom.queries`` from a session and a data folder to a DataFrame, by name."""
+    names = [module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
+    return _queries_in(*map(importlib.import_module, names))
+
+
+def _run(arguments: Arguments) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ragloom").setLevel(logging.INFO)
     arguments.run(arguments)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``ragloom.queries`` from a session and a data folder to a DataFrame, by name."""
-    names = [module.name for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
+def _queries_in(*modules: ModuleType) -> dict[str, Query]:
     return {
         name: function
-        for module in map(importlib.import_module, names)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
         and inspect.get_annotations(function) == {"spark": SparkSession, "data_dir": str, "return": DataFrame}
@@ -48,13 +64,13 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _list_queries(arguments: Arguments) -> None:
     """List the ready-made queries."""
-    for name, query in sorted(ready_made_queries().items()):
+    for name, query in sorted(arguments.queries.items()):
         print(f"{name:30}{inspect.getdoc(query)}")
 
 
 def _query(arguments: Arguments) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    result = ready_made_queries()[arguments.name](build_session(), arguments.data_dir)
+    result = arguments.queries[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -208,16 +224,31 @@ def _run_id(parser: Parser) -> None:
     parser.add_argument("--run-id", required=True, help="give the same id again to resume a stopped run")
 
 
-def _parser() -> Parser:
-    parser = Parser(prog="ragloom", description=__doc__)
+def _query_parser(
+    program: str, description: str, known: Mapping[str, Query]
+) -> tuple[Parser, Callable[[str, Run], Parser]]:
+    """A parser with the commands ``list`` and ``query``, and the function that adds another command to it."""
+    parser = Parser(prog=program, description=description)
+    parser.set_defaults(queries=known)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Arguments], None]) -> Parser:
+    def command(name: str, run: Run) -> Parser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         return options
 
-    def job(name: str, run: Callable[[Arguments], None], *option_groups: Callable[[Parser], None]) -> Parser:
+    command("list", _list_queries)
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(known), metavar="NAME")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
+    return parser, command
+
+
+def _parser() -> Parser:
+    parser, command = _query_parser("ragloom", __doc__, ready_made_queries())
+
+    def job(name: str, run: Run, *option_groups: Callable[[Parser], None]) -> Parser:
         options = command(name, run)
         options.add_argument("--warehouse", required=True, help="the folder that holds the schemas")
         options.add_argument("--schema", default="assistant")
@@ -225,12 +256,6 @@ def _parser() -> Parser:
             add_options(options)
         return options
 
-    command("list", _list_queries)
-    query = command("query", _query)
-    query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
-
     job("ingest", _ingest, _crawl_options, _corpus_tables)
     job("chunk", _chunk, _chunk_options, _corpus_tables)
     job("prepare-corpus", _prepare_corpus, _crawl_options, _chunk_options, _corpus_tables, _run_id)
