@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline on the test tables."""
 
 import hashlib
+import runpy
 import zlib
 
 import numpy as np
@@ -97,6 +98,18 @@ def test_held_out_quality(spark, documents):
         assert guesses.count(label) > 0.9 * len(guesses)
 
 
+def test_the_command_line_lists_the_operators_and_writes_a_result(spark, docs, tmp_path, monkeypatch, capsys):
+    def run(*arguments):
+        monkeypatch.setattr("sys.argv", ["ragloom.llm", *map(str, arguments)])
+        runpy.run_module("ragloom.llm", run_name="__main__")
+
+    run("list")
+    assert len(capsys.readouterr().out.splitlines()) == 10
+    docs(["a", "b", "a"]).write.parquet(str(tmp_path / "documents.parquet"))
+    run("query", "exact_copies", tmp_path, "--output", tmp_path / "copies")
+    assert tuples(spark.read.parquet(str(tmp_path / "copies")), "doc_id", "keep_id") == [(0, 2), (1, 1), (2, 2)]
+
+
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, frame, cluttered):
     text, other = prose(1, 200), prose(2, 200)
     # The address is made up.
