@@ -58,8 +58,11 @@ def pack_pieces(
 
     The rows are dealt into partitions of about ``task_items``, which pack them by best fit, longest ``length``
     first. Bins that are ``nearly_full`` are final. The others are packed again as items, ``fan_in`` partitions
-    together, and so on up to the root of the tree. A partition hands on only as many of its emptiest bins as leave
-    its parent ``task_items``; its other bins are sequences as they are. Only ids and lengths travel up the tree.
+    together, and so on up to the root of the tree. Only ids and lengths travel up the tree.
+
+    A partition hands on as many of its emptiest bins as leave its parent ``task_items``, and its other bins are
+    sequences as they are. They would find no partner: best fit leaves at most one bin per partition half empty, two
+    fuller bins never merge, and whatever fits a bin that stays behind also fits each of those that are handed on.
 
     Every row is placed once, so repeated rows take a place each, and equal lengths are taken in the table's order.
     A row whose length is null or not from 1 to ``capacity`` gets nulls. An empty table stays empty. Other columns are

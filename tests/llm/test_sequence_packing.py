@@ -52,6 +52,14 @@ def test_underfull_bins_of_all_partitions_meet_in_one_sequence(frame):
     assert sequence_count(packed, 400) == 1
 
 
+def test_no_two_sequences_could_be_one_although_most_underfull_bins_stay_behind(frame):
+    chance = random.Random(0)
+    lengths = [(chance.randint(35, 48),) for _ in range(3000)] + [(chance.randint(20, 28),) for _ in range(60)]
+    packed = pack_pieces(frame("length int", lengths), capacity=100, task_items=200, fan_in=4)
+    fills = [fill for (fill,) in tuples(packed.groupBy("sequence_id").sum("length"), "sum(length)")]
+    assert sum(fill < 98 for fill in fills) > 1000 and fills[0] + fills[1] > 100
+
+
 def test_bins_that_cannot_merge_all_stay(frame):
     packed = pack_pieces(frame("length int", [(6,)] * 100), capacity=10, task_items=16, fan_in=8)
     assert sequence_count(packed, 10) == 100
