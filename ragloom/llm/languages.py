@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ragloom.llm import transducers
@@ -102,12 +102,13 @@ def learn_languages(labelled: DataFrame, *, examples: int = 256, sample_bytes: i
 
     Distinct passages from all over those texts, again drawn by hash, make up a sample of ``sample_bytes``. With more
     than 16 languages the samples shrink, so that the model's size stays bounded. A language whose drawn rows have no
-    letter is not learned, and neither is ``und``. The model does not depend on row order or partitioning.
+    letter is not learned, and neither is ``und``. A row without id is drawn by hashing its text. The model does not
+    depend on row order or partitioning.
     """
     require_at_least(1, examples=examples)
     if not _PASSAGE_CHARS <= sample_bytes <= MAX_SAMPLE_BYTES:
         raise ValueError(f"sample_bytes must be from {_PASSAGE_CHARS} to {MAX_SAMPLE_BYTES}")
-    lot = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)).alias("lot")
+    lot = F.when(F.isnotnull("doc_id"), _lot("doc_id")).alias("lot")
     rows = labelled.select("lang", whole_text().alias("text"), lot).filter(F.col("lang") != UNDETERMINED)
 
     most_languages = _MODEL_SAMPLE_BYTES // _PASSAGE_CHARS
@@ -117,7 +118,8 @@ def learn_languages(labelled: DataFrame, *, examples: int = 256, sample_bytes: i
         raise ValueError(f"lang has more than {most_languages} different values")
     sample_bytes = min(sample_bytes, _MODEL_SAMPLE_BYTES // max(1, len(shares)))
 
-    drawn = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(shares)), "lang").filter("lot <= highest_lot")
+    is_drawn = F.coalesce("lot", _lot("text")) <= F.col("highest_lot")
+    drawn = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(shares)), "lang").filter(is_drawn)
     passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s){LETTER}.{{0,{_PASSAGE_CHARS - 1}}}"), 0))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
     passages = drawn.select("lang", passage.alias("passage")).distinct().withColumn("place", place)
@@ -139,6 +141,11 @@ def learn_languages(labelled: DataFrame, *, examples: int = 256, sample_bytes: i
     )
 
 
+def _lot(column: str) -> Column:
+    """A number from 0 up to 1 that depends on the column's value alone."""
+    return F.pmod(F.xxhash64(column), F.lit(1 << 52)) / (1 << 52)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts as flat bytes in lower case, with one blank for every run of ASCII characters that are no letters."""
     data, bounds = flat_bytes(pc.utf8_lower(texts))

@@ -51,6 +51,14 @@ def test_languages_of_odd_texts(frame, docs, cluttered):
     assert tuples(model.predict(docs([]))) == []
 
 
+def test_the_examples_stay_few_where_no_row_has_an_id(frame):
+    chance = random.Random(0)
+    rows = [(None, "".join(chance.choices("abcdefgh", k=20)), "en") for _ in range(3000)]
+    counter = learn_languages(frame(LABELLED, rows), examples=10).counters["en"]
+    known = sum(counter.walk(list(text.encode())) == 1 for _, text, _ in rows)
+    assert 0 < known < 30
+
+
 def test_without_labels_no_language_is_known(frame, docs):
     assert tuples(learn_languages(frame(LABELLED, [])).predict(docs(["text"])), "lang_pred", "score") == [("und", 0)]
 
