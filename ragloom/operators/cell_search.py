@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ragloom.functions.vectors import unit_rows
 from ragloom.operators.cells import CellShape, divide, usable_rows
-from ragloom.operators.topk import SearchLimits, top_k
+from ragloom.operators.topk import SearchLimits, ranked, top_k
 from ragloom.operators.vector_search import NUM_RESULTS, cosine_scorer, nearest_chunks, scope_of
 from ragloom.sources.scratch import Store, materialize, workspace
 from ragloom.validation import require_at_least
@@ -64,7 +64,8 @@ class CellIndex:
         Every question decides for itself how far to look. It widens its search until it has ``k`` hits and has probed
         -ln(1 - recall) times as many cells as it took to find the last of them, and at least twice as many. This
         assumes that hits thin out exponentially with the rank of their cell; ``recall_by_probes`` measures how true
-        that is. No result list comes up short, and a recall of 1 is the exact search.
+        that is. A wider search scores only the cells that are new to it. No result list comes up short, and a recall
+        of 1 is the exact search.
         """
         if not 0 < recall <= 1:
             raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
@@ -75,21 +76,22 @@ class CellIndex:
 
         with workspace(questions.sparkSession) as store:
             items = _searchable(self._contenders(k, limits, store)).withColumn("id", F.struct("id", "cell"))
-            searching, width, finished = questions, patience**2, []
+            searching, width, unfinished, finished = questions, patience**2, None, []
             while True:
                 probed = self.nearest_cells(searching, width, keys, store, limits)
-                hits = top_k(_searchable(probed), items, cosine_scorer, **options)
+                hits = _best_in_cells(probed, items, unfinished, **options)
                 located = hits.select(*keys, "rank", "id.*", "score").join(probed, [*keys, "cell"], "right")
                 question = Window.partitionBy(*keys)
                 last_find = F.max(F.when(F.isnotnull("rank"), F.col("probe"))).over(question)
                 is_satisfied = (F.count("rank").over(question) == k) & (last_find * patience <= width)
                 is_done = is_satisfied | (F.max("probe").over(question) < width)
-                judged = located.select(*keys, "rank", "id", "score", "probe", is_done.alias("is_done"))
-                judged = store(judged.where(F.isnotnull("rank") | (F.col("probe") == 1)))
-                finished.append(judged.where("is_done and rank is not null").drop("probe", "is_done"))
-                if judged.where("not is_done").isEmpty():
+                judged = located.select(*keys, "rank", "id", "score", "cell", is_done.alias("is_done"))
+                judged = store(judged.where("rank is not null or not is_done"))
+                finished.append(judged.where("is_done").drop("cell", "is_done"))
+                unfinished = judged.where("not is_done")
+                if unfinished.isEmpty():
                     return materialize(reduce(DataFrame.unionByName, finished))
-                searching, width = questions.join(judged.where("not is_done"), keys, "left_semi"), width * patience
+                searching, width = questions.join(unfinished, keys, "left_semi"), width * patience
 
     def nearest_cells(
         self, questions: DataFrame, width: int, keys: Sequence[str], store: Store, limits: SearchLimits = SearchLimits()
@@ -129,6 +131,19 @@ class CellIndex:
         return rows.where(~is_swollen).unionByName(store(first_copies.drop("copy_no")))
 
 
+def _best_in_cells(
+    probed: DataFrame, items: DataFrame, earlier: DataFrame | None, *, keys: Sequence[str], k: int, limits: SearchLimits
+) -> DataFrame:
+    """The top ``k`` of the ``probed`` cells. Those that an ``earlier`` pass lists bring just the hits that it found."""
+    visit = [*keys, "cell"]
+    unseen = probed if earlier is None else probed.join(earlier, visit, "left_anti")
+    hits = top_k(_searchable(unseen), items, cosine_scorer, keys=keys, k=k, limits=limits)
+    if earlier is None:
+        return hits
+    known = earlier.where(F.isnotnull("rank")).join(probed, visit, "left_semi").withColumn("id", F.struct("id", "cell"))
+    return ranked(hits.unionByName(known.select(hits.columns)), keys, k)
+
+
 def _searchable(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", F.col("embedding"))
 

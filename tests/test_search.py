@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from ragloom.models.embedding import HashingEmbedder
-from ragloom.operators import topk
+from ragloom.operators import cell_search, topk
 from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.cells import CellShape
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
@@ -139,6 +139,19 @@ def test_a_stored_cell_index_widens_its_search_until_it_has_enough_hits(warehous
     assert_same_rows(stored.search(questions, recall=1, k=40), exact)
 
 
+def test_a_widening_search_scores_no_cell_twice(frame, monkeypatch):
+    def recording(queries, items, scorer, **options):
+        if scorer is cosine_scorer:
+            passes.append(tuples(queries, "question_id", "cell"))
+        return topk.top_k(queries, items, scorer, **options)
+
+    passes, index, questions = [], frame(INDEX, random_rows(40, 1)), frame(QUESTIONS, random_rows(20, 2))
+    monkeypatch.setattr(cell_search, "top_k", recording)
+    hits = CellIndex.build(index, 4, n_cells=12).search(questions, recall=0.8, k=40)
+    assert_same_rows(hits, tuples(nearest_chunks(questions, index, dimensions=4, within=None, k=40)))
+    assert len(passes) == 3 and set(Counter(visit for visits in passes for visit in visits).values()) == {1}
+
+
 def test_stored_cells_are_reused_only_for_the_same_dimensions(warehouse, frame):
     with pytest.raises(FileNotFoundError, match="chunk_index"):
         current_cell_index(warehouse, dimensions=2)
