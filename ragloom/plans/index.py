@@ -11,7 +11,7 @@ from ragloom.operators import indexing
 from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
 from ragloom.operators.topk import ranking_score
-from ragloom.operators.vector_search import NUM_RESULTS, with_chunk_columns
+from ragloom.operators.vector_search import NUM_RESULTS, nearest_chunks, with_chunk_columns
 from ragloom.plans.corpus import CorpusTables, Crawl, prepare_corpus, refresh_chunks
 from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.scratch import materialize, workspace
@@ -222,7 +222,7 @@ def crawl_to_search(
     *,
     run_id: str,
     k: int = NUM_RESULTS,
-    recall: float = 0.85,
+    recall: float = 1,
     settings: ChunkSettings = ChunkSettings(),
     tables: CorpusTables = CorpusTables(),
     index_table: str = INDEX_TABLE,
@@ -230,7 +230,8 @@ def crawl_to_search(
     """Ingest, chunk and index every host, and then search for each page by its opening words.
 
     Returns ``probe_url, rank, url, chunk_no, score``. A page that is not among its own hits is hard to find.
-    Each host has cells of its own, and a page probes as many of them as ``recall`` takes; 1 compares all chunks.
+    The search is exact: a page is compared with every chunk of its host. A ``recall`` below 1 divides each host into
+    cells and probes only some. That share is an aim and no guarantee, and more true hits are lost as a host grows.
     Started again with the same ``run_id``, the job goes on at the first task that has not finished.
     """
     prepare_corpus(warehouse, crawl, run_id=run_id, settings=settings, tables=tables)
@@ -240,9 +241,12 @@ def crawl_to_search(
         F.col("url").alias("probe_url"), "retriever", first_tokens(F.col("content"), _PROBE_TOKENS).alias("content")
     )
     probes = materialize(indexing.with_embeddings(openings, model).drop("content"))
-    cells = current_cell_index(warehouse, index_table, dimensions=model.dimensions, within="retriever")
-    hits = cells.search(probes, recall=recall, k=k, keys=["probe_url"])
-    return with_chunk_columns(hits, cells.rows, ["url", "chunk_no"]).drop("id").withColumn("score", ranking_score())
+    if recall == 1:
+        hits = nearest_chunks(probes, chunks, dimensions=model.dimensions, k=k, keys=["probe_url"])
+    else:
+        cells = current_cell_index(warehouse, index_table, dimensions=model.dimensions, within="retriever")
+        hits = cells.search(probes, recall=recall, k=k, keys=["probe_url"])
+    return with_chunk_columns(hits, chunks, ["url", "chunk_no"]).drop("id").withColumn("score", ranking_score())
 
 
 def _require_key(chunks: DataFrame, key: str) -> None:

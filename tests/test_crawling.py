@@ -1,6 +1,8 @@
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from ragloom.functions.packing import ChunkSettings
@@ -266,6 +268,21 @@ def test_sitemap_to_search(spark, folder, responses):
     assert sum(probe in [hit[1] for hit in found] for probe, found in hits.items()) >= 0.95 * len(hits)
 
 
+def test_no_true_hit_is_lost_on_a_host_of_thousands_of_chunks(warehouse, frame, monkeypatch):
+    chance, model, words = random.Random(0), HashingEmbedder(), [f"word{n}" for n in range(2000)]
+    texts = [" ".join(chance.sample(words, 25)) for _ in range(3000)]
+    rows = [(n, "a", f"https://a/{n:04}", 0, text) for n, text in enumerate(texts)]
+    warehouse.table("doc_chunks").replace(frame("id long, host string, url string, chunk_no int, content string", rows))
+    monkeypatch.setattr("ragloom.plans.index.prepare_corpus", lambda *arguments, **options: None)
+    hits = crawl_to_search(warehouse, None, model, run_id="first")
+    found = np.reshape([score for *_, score in tuples(hits, "probe_url", "rank", "score")], (len(texts), 5))
+
+    vectors = model(texts)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = -np.sort(-vectors @ vectors.T)[:, :5]
+    assert np.count_nonzero(abs(found - best) > 1e-5) == 0
+
+
 def test_the_corpus_job_resumes_at_the_first_unfinished_task(warehouse, site, stop_before):
     crawl = site({"https://a/1": "apples and pears", "https://a/2": "ships at sea"})
 
