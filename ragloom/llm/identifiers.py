@@ -80,12 +80,15 @@ _CANDIDATE = (
 
 
 def form_matches(text: Column) -> Column:
-    """The leftmost non-overlapping matches of each form that fit it: ``start, rank, end, value, valid``."""
+    """The leftmost non-overlapping matches of each form that fit it.
+
+    Each has ``start, rank, end, value, valid`` and the text ``before`` and ``after`` it.
+    """
 
     def of(rank: int, form: Form) -> Column:
-        def described(start: Column, end: Column, value: Column, *gaps: Column) -> Column:
+        def described(start: Column, end: Column, value: Column, before: Column, after: Column) -> Column:
             valid = F.when(form.fits(value), form.checks_out(value))
-            return _record(start=start, rank=F.lit(rank), end=end, value=value, valid=valid)
+            return _record(start=start, rank=F.lit(rank), end=end, value=value, valid=valid, before=before, after=after)
 
         return F.when(form.hint(text), _matches(text, form.pattern, described)).otherwise(F.array())
 
@@ -98,7 +101,6 @@ def candidates(text: Column) -> Column:
     """Everything that looks like some identifier: ``start, end, value`` and the text ``before`` and ``after`` it."""
 
     def described(start: Column, end: Column, value: Column, before: Column, after: Column) -> Column:
-        before, after = F.right(before, F.lit(_CONTEXT_CHARS)), F.left(after, F.lit(_CONTEXT_CHARS))
         return _record(start=start, end=end, value=value, before=before, after=after)
 
     return _matches(text, _CANDIDATE, described)
@@ -145,11 +147,14 @@ def _mask(kind: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str, described: Callable[..., Column]) -> Column:
-    """``described(start, end, value, gap before, gap after)`` for each match. Places are sums of lengths."""
+    """``described(start, end, value, text before, text after)`` for each match. Places are sums of lengths."""
 
     def with_gaps(values: Column, gaps: Column) -> Column:
+        def context(i: Column) -> tuple[Column, Column]:
+            return F.right(gaps[i], F.lit(_CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS))
+
         def each(ends: Column) -> Column:
-            return F.transform(values, lambda v, i: described(ends[i] - F.length(v), ends[i], v, gaps[i], gaps[i + 1]))
+            return F.transform(values, lambda v, i: described(ends[i] - F.length(v), ends[i], v, *context(i)))
 
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return let(_running(steps, lambda a, b: a + b), each)

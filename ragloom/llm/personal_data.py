@@ -18,6 +18,7 @@ from ragloom.sources.scratch import Store, materialize, workspace
 from ragloom.validation import require_at_least
 
 _CONTEXT_TOKEN = r"(?U)[\p{L}\p{N}]++|\S"
+_MENTION_FIELDS = ("start", "end", "value", "before", "after")
 
 
 @dataclass(frozen=True)
@@ -77,25 +78,41 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 
 
 def _mentions(keyed: DataFrame) -> DataFrame:
-    """Every candidate with its patterns. ``rank`` is set for a seed, and ``is_open`` if no form has a say about it."""
+    """Every valid form match, as a seed with its ``rank``, and every candidate apart from those, with their patterns.
+
+    A candidate ``is_open`` if no form has a say about it.
+    """
     text = F.col("text")
     found = keyed.filter(identifiers.may_hold_identifier(text)).select(
         "key", F.explode(_either(identifiers.form_matches(text), identifiers.candidates(text))).alias("either")
     )
     match, candidate = F.col("either.match"), F.col("either.candidate")
-    start, end = (F.coalesce(match[edge], candidate[edge]).alias(edge) for edge in ("start", "end"))
-    # Dropping repeats first keeps the window below to the mentions of one text.
-    rows = found.select("key", start, end, match.alias("match"), candidate.alias("candidate")).distinct()
-
-    # In order of start, a match overlaps a candidate if it comes first and reaches into it, or starts within it.
-    by_start = Window.partitionBy("key").orderBy("start")
-    reach = F.max("match.end").over(by_start)
-    next_start = F.min("match.start").over(Window.partitionBy("key").orderBy(F.desc("start")))
-    overlaps = F.coalesce((reach > F.col("start")) | (next_start < F.col("end")), F.lit(False))
-    seed_rank = F.min(F.when(F.col("match.valid"), F.col("match.rank"))).over(Window.partitionBy("key", "start", "end"))
-    judged = rows.select("*", seed_rank.alias("rank"), (~overlaps).alias("is_open")).filter("candidate is not null")
-    patterns = _patterns(F.col("candidate.before"), F.col("candidate.after")).alias("patterns")
-    return judged.select("key", "start", "end", F.lower("candidate.value").alias("value"), "rank", "is_open", patterns)
+    shared = [F.coalesce(match[name], candidate[name]).alias(name) for name in _MENTION_FIELDS]
+    # Dropping repeats first keeps the windows below to the mentions of one text.
+    rows = found.select("key", *shared, match["rank"].alias("rank"), match["valid"].alias("valid")).distinct()
+
+    # A candidate that overlaps a seed is the same identifier again, and must not count against the seed's patterns.
+    is_kept, is_open = F.coalesce("valid", ~_overlaps(F.col("valid"))), ~_overlaps(F.isnotnull("valid"))
+    kept = rows.withColumns({"is_kept": is_kept, "is_open": is_open}).filter("is_kept")
+    patterns = _patterns(*_own_context()).alias("patterns")
+    return kept.select("key", "start", "end", F.lower("value").alias("value"), "rank", "is_open", patterns)
+
+
+def _overlaps(counts: Column) -> Column:
+    """Whether a row that ``counts`` comes first in the text and reaches into this one, or starts within it."""
+    text = Window.partitionBy("key")
+    reach = F.max(F.when(counts, F.col("end"))).over(text.orderBy("start"))
+    next_start = F.min(F.when(counts, F.col("start"))).over(text.orderBy(F.desc("start")))
+    return F.coalesce((reach > F.col("start")) | (next_start < F.col("end")), F.lit(False))
+
+
+def _own_context() -> tuple[Column, Column]:
+    """``before`` and ``after`` up to the neighbouring mentions, so that no pattern is made of their pieces."""
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    since = F.col("start") - F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    until = F.lead("start").over(in_order) - F.col("end")
+    before = F.when(since >= 0, F.right("before", since)).otherwise(F.col("before"))
+    return before, F.when(until >= 0, F.left("after", until)).otherwise(F.col("after"))
 
 
 def _either(matches: Column, candidates: Column) -> Column:

@@ -62,6 +62,18 @@ def test_patterns_discover_identifiers_which_teach_further_patterns(docs):
     assert discoveries(find_personal_data(docs(texts))) == sorted([*first, *first, ("phone", "(020) 7946 0958")])
 
 
+def test_every_valid_match_is_a_seed(docs):
+    short = [f"the gateway 10.0.0.{n}" for n in range(4)] + ["the gateway fe80::1"]
+    within_a_longer_run = [f"connect to 192.168.100.{n} 443" for n in range(4)] + ["connect to fe80::2"]
+    found = discoveries(find_personal_data(docs([*short, *within_a_longer_run])))
+    assert found == [("ip", "fe80::1"), ("ip", "fe80::2")]
+
+
+def test_a_neighbouring_identifier_is_no_part_of_a_pattern(docs):
+    texts = [f"u{n}@example.org 10.0.0.{n} ann@example.org" for n in range(9)] + ["example.org ISO-9001 ann@"]
+    assert discoveries(find_personal_data(docs(texts))) == []
+
+
 def test_neither_copies_nor_mixed_contexts_make_a_pattern(docs):
     copies = ["write to ann@example.org"] * 50 + ["write to root@localhost"]
     mixed = [f"see the {value}" for n in range(9) for value in (f"10.0.0.{n}", f"u{n}@example.org", f"ISO-900{n}")]
