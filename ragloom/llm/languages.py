@@ -21,9 +21,9 @@ UNDETERMINED = "und"
 LETTER = r"\p{L}"
 
 # With at most two states per byte, a state's number fits in 15 bits and an automaton in 16 MB.
-MAX_SAMPLE_BYTES = 1 << 14
+SAMPLE_BYTES = 1 << 14
 # All samples together, which bounds the model at 256 MB however many languages share it.
-_MODEL_SAMPLE_BYTES = 1 << 18
+TOTAL_SAMPLE_BYTES = 1 << 18
 _PASSAGE_CHARS = 128
 _BLANK = ord(" ")
 _ASCII_NON_LETTERS_BLANKED = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _BLANK for byte in range(0x100))
@@ -48,7 +48,7 @@ class PhraseCounter:
         columns = np.zeros(0x100, np.uint8)
         columns[alphabet] = 1 + np.arange(len(alphabet))
         edges = _suffix_automaton(columns[np.frombuffer(sample, np.uint8)].tolist())
-        table = np.zeros((len(edges), 1 + len(alphabet)), np.uint16)
+        table = np.zeros((len(edges), 1 + len(alphabet)), np.uint16 if len(edges) <= 1 << 15 else np.int32)
         for state, targets in enumerate(edges):
             table[state, list(targets)] = list(targets.values())
         restart = table[START] << 1 | 1
@@ -97,26 +97,34 @@ class LanguageModel:
         return with_computed(docs, whole_text(text), "lang_pred string, score double", judge)
 
 
-def learn_languages(labelled: DataFrame, *, examples: int = 256, sample_bytes: int = MAX_SAMPLE_BYTES) -> LanguageModel:
+def learn_languages(
+    labelled: DataFrame,
+    *,
+    examples: int = 256,
+    sample_bytes: int = SAMPLE_BYTES,
+    total_sample_bytes: int = TOTAL_SAMPLE_BYTES,
+) -> LanguageModel:
     """Learn every non-null ``lang`` from the ``text`` of about ``examples`` of its rows, drawn by hashing ``doc_id``.
 
-    Distinct passages from all over those texts, again drawn by hash, make up a sample of ``sample_bytes``. With more
-    than 16 languages the samples shrink, so that the model's size stays bounded. A language whose drawn rows have no
-    letter is not learned, and neither is ``und``. A row without id is drawn by hashing its text. The model does not
-    depend on row order or partitioning.
+    Distinct passages from all over those texts, again drawn by hash, make up a sample of ``sample_bytes``, and the rest
+    of the texts is not learned. Where the samples would exceed ``total_sample_bytes``, by default with more than 16
+    languages, each shrinks to an equal share of it. The model takes at most 1 KB per sampled byte, or 2 KB with samples
+    above the default size.
+
+    A language whose drawn rows have no letter is not learned, and neither is ``und``. A row without id is drawn by
+    hashing its text. The model does not depend on row order or partitioning.
     """
     require_at_least(1, examples=examples)
-    if not _PASSAGE_CHARS <= sample_bytes <= MAX_SAMPLE_BYTES:
-        raise ValueError(f"sample_bytes must be from {_PASSAGE_CHARS} to {MAX_SAMPLE_BYTES}")
+    require_at_least(_PASSAGE_CHARS, sample_bytes=sample_bytes, total_sample_bytes=total_sample_bytes)
     lot = F.when(F.isnotnull("doc_id"), _lot("doc_id")).alias("lot")
     rows = labelled.select("lang", whole_text().alias("text"), lot).filter(F.col("lang") != UNDETERMINED)
 
-    most_languages = _MODEL_SAMPLE_BYTES // _PASSAGE_CHARS
+    most_languages = total_sample_bytes // _PASSAGE_CHARS
     highest_lot = F.greatest(examples / F.count("*"), F.min("lot")).alias("highest_lot")
     shares = rows.groupBy("lang").agg(highest_lot).limit(most_languages + 1).toArrow()
     if len(shares) > most_languages:
-        raise ValueError(f"lang has more than {most_languages} different values")
-    sample_bytes = min(sample_bytes, _MODEL_SAMPLE_BYTES // max(1, len(shares)))
+        raise ValueError(f"lang has more than {most_languages} different values; raise total_sample_bytes")
+    sample_bytes = min(sample_bytes, total_sample_bytes // max(1, len(shares)))
 
     is_drawn = F.coalesce("lot", _lot("text")) <= F.col("highest_lot")
     drawn = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(shares)), "lang").filter(is_drawn)
@@ -127,16 +135,18 @@ def learn_languages(labelled: DataFrame, *, examples: int = 256, sample_bytes: i
     def compile_sample(table: pa.Table) -> pa.Table:
         letters, _ = _letters(pa.array([" ".join(table.sort_by("place")["passage"].to_pylist())]))
         counter = PhraseCounter.of(letters[:sample_bytes].tobytes())
-        parts = [counter.table.tobytes(), counter.columns.tobytes(), counter.width, counter.phrase_bits]
-        return pa.table([table["lang"][:1], *([part] for part in parts)], ["lang", "table", "columns", "width", "bits"])
+        moves = {"table": [counter.table.tobytes()], "dtype": [counter.table.dtype.str]}
+        rest = {"columns": [counter.columns.tobytes()], "width": [counter.width], "bits": [counter.phrase_bits]}
+        return pa.table({"lang": table["lang"][:1], **moves, **rest})
 
     # A passage has at least a letter and a blank, so no later one can be needed.
     needed = passages.filter(F.col("place") <= sample_bytes // 2).groupBy("lang")
-    automata = needed.applyInArrow(compile_sample, "lang string, table binary, columns binary, width long, bits double")
+    schema = "lang string, table binary, dtype string, columns binary, width long, bits double"
+    automata = needed.applyInArrow(compile_sample, schema)
     return LanguageModel(
         {
-            language: PhraseCounter(np.frombuffer(table, np.uint16), np.frombuffer(columns, np.uint8), width, bits)
-            for language, table, columns, width, bits in automata.collect()
+            language: PhraseCounter(np.frombuffer(table, dtype), np.frombuffer(columns, np.uint8), width, bits)
+            for language, table, dtype, columns, width, bits in automata.collect()
         }
     )
 

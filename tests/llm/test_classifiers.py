@@ -59,6 +59,15 @@ def test_the_examples_stay_few_where_no_row_has_an_id(frame):
     assert 0 < known < 30
 
 
+def test_the_byte_budgets_decide_how_much_of_the_examples_is_learned(frame):
+    chance = random.Random(0)
+    rows = [(n, "".join(chance.choices("abcdefgh", k=99)), ("en", "de")[n % 2]) for n in range(1000)]
+    for total, known in ((2000, 20), (100_000, 1000)):
+        model = learn_languages(frame(LABELLED, rows), examples=500, sample_bytes=50_000, total_sample_bytes=total)
+        assert sum(model.counters[lang].walk(list(text.encode())) == 1 for _, text, lang in rows) == known
+    assert tuples(model.predict(frame(LABELLED, rows)), "doc_id", "text", "lang_pred") == rows
+
+
 def test_without_labels_no_language_is_known(frame, docs):
     assert tuples(learn_languages(frame(LABELLED, [])).predict(docs(["text"])), "lang_pred", "score") == [("und", 0)]
 
