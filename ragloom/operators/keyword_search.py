@@ -1,25 +1,28 @@
 """Exact retrieval for questions without a vector: BM25 (Robertson and Zaragoza, 2009), learned from the corpus.
 
-No word is dropped, and yet most chunks are never scored (Turtle and Flood, 1995; Ding and Suel, 2011). The best few
-postings of a question's strongest words give it a score to beat. Its weakest words, which together cannot reach that,
-need not be looked up. The others are joined to the shards in which they have a strong enough posting, and there
-only the chunks on their posting lists are scored. Pairs of a question and a chunk never become rows beyond that.
+The chunks are dealt into shards of a bounded size, whose posting lists are built once and stored as one row each.
+A search joins tiles of questions to the shards of their scope. There, sums of small integers bound every chunk's score
+(Anh et al., 2001), and only the chunks that can win are scored in full. No word is dropped, and nothing but a shard's
+best ``k`` per question becomes a row.
 """
 
-from collections.abc import Sequence
+import io
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ragloom.functions.text import word_sequence, words
 from ragloom.operators.joins import skew_safe_join
-from ragloom.operators.topk import SearchLimits, SomeScores, ranked, ranking_score, top_k
+from ragloom.operators.topk import SearchLimits, SomeScores, best_of_tile, ranked, ranking_score
 from ragloom.operators.vector_search import NUM_RESULTS, scope_of, with_chunk_columns
 from ragloom.sources.scratch import materialize, workspace
 from ragloom.validation import require_at_least
@@ -27,10 +30,16 @@ from ragloom.validation import require_at_least
 # BM25's customary parameters: how soon repeats of a word stop counting, and how much a chunk's length matters.
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
-# Scores this close may tie once they are rounded for ranking.
-_TIE = 2e-6
-# So many words of a question set its score to beat. This bears on the work, and never on the hits.
-_LEADING_WORDS = 4
+
+# These bear on the work and the memory of a task, and never on the hits.
+_SHARD_TEXT_BYTES = 16 << 20
+_LOOKUPS_AT_ONCE = 1 << 17
+_STEPS_PER_POINT = 256
+_LANES = 512
+# A word in more than this share of a shard's chunks is added up as a whole row, not posting by posting.
+_COMMON = 1 / 32
+
+_SHARD = ["scope", "shard"]
 
 
 def learn_vocabulary(chunks: DataFrame) -> DataFrame:
@@ -49,15 +58,14 @@ def learn_vocabulary(chunks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeywordIndex:
-    """The chunks, their weighted terms in shards, the best posting of each term per shard, and its best ones overall.
+    """The chunks, the ``ids`` and ``postings`` of each of their shards, and each scope's ``n_shards``.
 
-    Every chunk and question also has a term that weighs nothing, so a question without any known word has hits too.
+    A chunk that shares no word with a question scores 0, so a question without any known word has hits too.
     """
 
     chunks: DataFrame
     shards: DataFrame
-    shard_peaks: DataFrame
-    terms: DataFrame
+    scopes: DataFrame
     within: str | None
     depth: int
 
@@ -69,37 +77,35 @@ class KeywordIndex:
         *,
         within: str | None = "retriever",
         depth: int = NUM_RESULTS,
-        shard_chunks: int = 2048,
+        shard_chunks: int = 32768,
     ) -> "KeywordIndex":
         """Index the chunks by the stored result of ``learn_vocabulary``, for searches of up to ``depth`` hits.
 
-        A question will search the chunks with its value of ``within``, or all of them if that is None.
+        A question will search the chunks with its value of ``within``, or all of them if that is None. A shard holds
+        up to about ``shard_chunks`` chunks, and fewer if they are long.
         """
         require_at_least(1, depth=depth, shard_chunks=shard_chunks)
         corpus = vocabulary.where(F.isnull("word")).select("n_chunks", "mean_length").first()
         corpus_size, mean_length = corpus or (0, 0.0)
         texts = chunks.select(scope_of(within), "id", "content").dropna()
-        counts = texts.groupBy("scope").agg(F.ceil(F.count("*") / shard_chunks).alias("n_shards"))
-        group = F.concat_ws(":", F.pmod(F.xxhash64("id"), F.col("n_shards")), "scope").alias("group")
-        dealt = skew_safe_join(texts, counts, "scope").select("scope", group, "id", "content")
-        # Postings are far more work than the size of their texts suggests, so these partitions must not be merged.
-        dealt = dealt.repartition(int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group")
-
-        worded = dealt.withColumn("words", word_sequence(F.col("content"))).withColumn("length", F.size("words"))
-        postings = worded.select("*", _each_and_null(F.col("words"))).groupBy("group", "scope", "id", "length", "word")
-        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / (mean_length or 1.0))
-        gain = F.when(F.isnull("word"), 0.0).otherwise((_SATURATION + 1) * F.col("count") / (F.col("count") + damping))
-        vector = F.collect_list(F.struct(_term(), gain.alias("gain"))).alias("vector")
-        shards = materialize(postings.count().groupBy("group", "scope", "id").agg(vector).sortWithinPartitions("group"))
-
-        postings = shards.select("group", "scope", "id", F.inline("vector"))
-        peaks = materialize(postings.groupBy("scope", "term", "group").agg(F.max("gain").alias("shard_peak")))
-        place = F.row_number().over(Window.partitionBy("scope", "term").orderBy(F.desc("gain"), "id"))
-        best = postings.withColumn("place", place).where(F.col("place") <= depth).groupBy("scope", "term")
-        best = best.agg(F.max("gain").alias("peak"), F.collect_list("id").alias("champions"))
-        rarity = F.log1p((corpus_size - F.col("n_chunks") + 0.5) / (F.col("n_chunks") + 0.5))
-        terms = materialize(skew_safe_join(best, vocabulary.select(_term(), rarity.alias("weight")), "term"))
-        return cls(chunks, shards, peaks, terms, within, depth)
+        fill = F.greatest(F.count("*") / shard_chunks, F.sum(F.octet_length("content")) / _SHARD_TEXT_BYTES)
+        scopes = materialize(texts.groupBy("scope").agg(F.ceil(fill).alias("n_shards")))
+        dealt = skew_safe_join(texts, scopes, "scope").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("n_shards")))
+
+        def invert(members: pa.Table, weights: pa.Table) -> pa.Table:
+            ids = pc.unique(members["id"]).sort()
+            packed = _Postings.of(members, ids, weights, mean_length or 1.0).packed()
+            listed = pa.ListArray.from_arrays([0, len(ids)], ids)
+            return pa.table({name: members[name][:1] for name in _SHARD} | {"ids": listed, "postings": [packed]})
+
+        with workspace(chunks.sparkSession) as store:
+            worded = store(dealt.select(*_SHARD, "id", _terms(word_sequence(F.col("content")))))
+            held = worded.select(*_SHARD, F.explode("terms").alias("term")).distinct()
+            rarity = F.log1p((corpus_size - F.col("n_chunks") + 0.5) / (F.col("n_chunks") + 0.5)).alias("weight")
+            weighted = skew_safe_join(held, vocabulary.select(F.xxhash64("word").alias("term"), rarity), "term")
+            schema = worded.select(*_SHARD, F.array("id").alias("ids"), F.lit(b"").alias("postings")).schema
+            shards = _grouped(worded, _SHARD).cogroup(_grouped(weighted, _SHARD))
+            return cls(chunks, materialize(shards.applyInArrow(invert, schema.toNullable())), scopes, within, depth)
 
     def search(
         self,
@@ -114,108 +120,194 @@ class KeywordIndex:
     ) -> DataFrame:
         """``*keys, rank, id, *columns, score`` of the ``k`` best chunks for each non-null ``text``.
 
-        ``scored_pairs`` is told how many pairs of a question and a chunk the shards have scored.
+        ``scored_pairs`` is told how many pairs of a question and a chunk the shards have scored in full.
         """
         if not 1 <= k <= self.depth:
             raise ValueError(f"k must be from 1 to {self.depth}, the depth of the index, not {k}")
-        keys, asking = list(keys), questions.dropna(subset=[text])
+        keys = list(keys)
+        asking = questions.dropna(subset=[text]).select(*keys, scope_of(self.within), _terms(words(F.col(text))))
+        labels = StructType([*asking.select(*keys).schema, self.chunks.schema["id"]])
+        schema = labels.add("score", "double").toNullable()
+
+        def best(queries: pa.Table, shard: pa.Table) -> pa.Table:
+            if not (queries.num_rows and shard.num_rows):
+                return to_arrow_schema(schema).empty_table()
+            score = _Shard(_Postings.unpacked(shard["postings"][0].as_py()), k, scored_pairs)
+            return pa.Table.from_batches(best_of_tile(queries, shard["ids"][0].values, score, keys, k))
+
         with workspace(questions.sparkSession) as store:
-            asked = asking.select(*keys, scope_of(self.within), _each_and_null(words(F.col(text))))
-            queries = store(self._queries(asked.select(*keys, "scope", _term()), keys))
-            seeds = store(ranked(self._champion_scores(queries, keys), keys, k))
-            bars = seeds.where(F.col("rank") == k).select(*keys, (F.col("score") - _TIE).alias("bar"))
-            visits = store(self._visits(queries.join(bars, keys), keys))
-
-            scorer = partial(_Shard, scored_pairs=scored_pairs)
-            found = top_k(visits, self.shards, scorer, keys=keys, k=k, limits=limits)
-            either = found.unionByName(seeds).repartition(*keys).groupBy(*keys, "id").agg(F.max("score").alias("score"))
-            hits = materialize(ranked(either, keys, k).withColumn("score", ranking_score()))
+            asked = store(asking.groupBy(*keys, "scope").agg(F.flatten(F.collect_list("terms")).alias("vector")))
+            demand = asked.groupBy("scope").agg(F.ceil(F.count("*") / limits.tile_queries).alias("n_tiles"))
+            grids = store(demand.join(self.scopes, "scope"))
+            tile = F.pmod(F.xxhash64(*keys), F.col("n_tiles")).alias("tile")
+            visits = skew_safe_join(asked, grids, "scope").select(*asked.columns, _each_of("n_shards", "shard"), tile)
+            copies = skew_safe_join(self.shards, grids, "scope").select("*", _each_of("n_tiles", "tile"))
+            meetings = _grouped(visits, [*_SHARD, "tile"]).cogroup(_grouped(copies, [*_SHARD, "tile"]))
+            finalists = meetings.applyInArrow(best, schema)
+            hits = materialize(ranked(finalists, keys, k).withColumn("score", ranking_score()))
         return with_chunk_columns(hits, self.chunks, columns)
 
-    def _queries(self, asked: DataFrame, keys: list[str]) -> DataFrame:
-        """Each question's ``entries`` from weak to strong, and the ``champions`` that are scored first.
 
-        Those of the weightless term are among them, as they fill the list where too few chunks share a word.
-        """
-        entry = F.struct((F.col("weight") * F.col("peak")).alias("bound"), "term", "weight").alias("entry")
-        known = F.sort_array(F.collect_list(F.struct(entry, "champions"))).alias("known")
-        lists = F.col("known.champions")
-        champions = F.array_union(lists[0], F.flatten(F.slice(F.reverse(lists), 1, _LEADING_WORDS)))
-        queries = skew_safe_join(asked, self.terms, ["scope", "term"]).groupBy(*keys, "scope").agg(known)
-        return queries.select(*keys, "scope", F.col("known.entry").alias("entries"), champions.alias("champions"))
+class _Postings(NamedTuple):
+    """A shard's words, and word by word the ``places`` among its ids of the chunks that hold it ``counts`` times."""
 
-    def _champion_scores(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        def add(score: Column, entry: Column) -> Column:
-            return score + entry["weight"] * F.zeroifnull(F.try_element_at("gains", entry["term"]))
+    terms: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    dampings: np.ndarray
 
-        gains = self.shards.select("id", F.map_from_entries("vector").alias("gains"))
-        pairs = skew_safe_join(queries.select(*keys, "entries", F.explode("champions").alias("id")), gains, "id")
-        return pairs.select(*keys, "id", F.aggregate("entries", F.lit(0.0), add).alias("score"))
+    @classmethod
+    def of(cls, members: pa.Table, ids: pa.Array, weights: pa.Table, mean_length: float) -> "_Postings":
+        """Invert the ``id, terms`` rows of a shard, for the terms that have a weight."""
+        weights, lengths = weights.sort_by("term"), np.zeros(len(ids))
+        terms, tallies = weights["term"].to_numpy(), []
+        for batch in members.to_batches(1024):
+            places = pc.index_in(batch["id"], ids).to_numpy()
+            lengths[places] = batch["terms"].value_lengths().to_numpy()
+            rows, known = _known(batch["terms"], terms)
+            tallies.append([*map(_narrow, np.unique(known * len(ids) + places[rows], return_counts=True))])
+        codes, counts = map(np.concatenate, zip(*tallies))
+        order = np.argsort(codes, kind="stable")
+        codes, counts = codes[order], counts[order]
+        if len(ids) < members.num_rows:
+            # Rows that share an id are one chunk.
+            codes, firsts = np.unique(codes, return_index=True)
+            counts = _narrow(np.add.reduceat(counts, firsts))
+        starts = np.searchsorted(codes, np.arange(len(terms) + 1) * len(ids))
+        dampings = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths / mean_length)
+        places = _narrow(codes % np.uint32(len(ids)))
+        return cls(terms, weights["weight"].to_numpy(), starts, places, counts, dampings)
 
-    def _visits(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        """``*keys, group, vector`` for the shards in which a chunk may reach a question's ``bar``.
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "_Postings":
+        """The reverse of ``packed``."""
+        return cls(**np.load(io.BytesIO(packed)))
 
-        A chunk's strongest word has to bring what all weaker words together cannot: the entry's ``needed`` score.
-        """
-        weaker = Window.partitionBy(*keys).orderBy("bound", "term").rowsBetween(Window.unboundedPreceding, -1)
-        entries = queries.select(*keys, "scope", "bar", F.inline("entries")).where("bound > 0")
-        entries = entries.withColumn("needed", F.col("bar") - F.zeroifnull(F.sum("bound").over(weaker)))
-        vectors = entries.groupBy(*keys).agg(F.collect_list(F.struct("term", "weight", "needed")).alias("vector"))
-        met = skew_safe_join(entries.where("bound >= needed"), self.shard_peaks, ["scope", "term"])
-        return met.where("weight * shard_peak >= needed").select(*keys, "group").distinct().join(vectors, keys)
+    def packed(self) -> bytes:
+        """One value that Spark can move without looking at each posting."""
+        content = io.BytesIO()
+        np.savez(content, **self._asdict())
+        return content.getvalue()
 
+    def scores(self, terms: np.ndarray, places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What each term adds to the score of a chunk that holds it so many times."""
+        return self.weights[terms] * ((_SATURATION + 1) * counts / (counts + self.dampings[places]))
 
-class _Shard:
-    """The posting lists of the chunks that one task holds."""
 
-    def __init__(self, vectors: pa.Array, scored_pairs: Accumulator | None):
-        entries, self._n_chunks, self._scored_pairs = vectors.flatten(), len(vectors), scored_pairs
-        encoded = entries.field("term").dictionary_encode()
-        postings = encoded.indices.to_numpy().astype(np.int64) * self._n_chunks + _owners(vectors)
-        order = np.argsort(postings)
-        self._terms, self._postings = encoded.dictionary, postings[order]
-        self._gains = entries.field("gain").to_numpy()[order]
-        self._starts = np.searchsorted(self._postings, np.arange(len(self._terms) + 1) * self._n_chunks)
+class _Shard:
+    """Scores questions against the posting lists that one task holds."""
+
+    def __init__(self, postings: _Postings, k: int, scored_pairs: Accumulator | None):
+        self._postings, self._k, self._scored_pairs = postings, k, scored_pairs
+        self._n_chunks, self._terms = len(postings.dampings), postings.terms
+        self._lanes = max(k, min(_LANES, self._n_chunks))
+        self._width = -(-self._n_chunks // self._lanes) * self._lanes
+        self._is_common = np.diff(postings.starts) > _COMMON * max(self._n_chunks, _LANES)
+        self._slots = np.cumsum(self._is_common) - 1
+
+        self._codes = np.empty(len(postings.places), np.min_scalar_type(len(self._terms) * self._n_chunks))
+        self._steps = np.empty(len(postings.places), np.uint16)
+        self._common_steps = np.zeros((self._is_common.sum(), self._width), np.uint16)
+        self._common_counts = np.zeros(self._common_steps.shape, postings.counts.dtype)
+        for terms, some in _expand(postings.starts, np.arange(len(self._terms))):
+            places, counts, common = postings.places[some], postings.counts[some], self._is_common[terms]
+            steps = np.ceil(postings.scores(terms, places, counts) * _STEPS_PER_POINT)
+            self._codes[some], self._steps[some] = terms * self._n_chunks + places, steps
+            cells = self._slots[terms[common]], places[common]
+            self._common_steps[cells], self._common_counts[cells] = steps[common], counts[common]
 
     def __call__(self, queries: pa.Array) -> SomeScores:
-        """The full scores of the chunks that have a posting with its word's needed score."""
-        entries = queries.flatten()
-        columns = [_owners(queries), pc.index_in(entries.field("term"), self._terms), *entries.flatten()[1:]]
-        known = pa.table(columns, ["row", "term", "weight", "needed"]).drop_null()
-        rows, terms, weights, needed = (column.to_numpy() for column in known.columns)
-
-        peaks = np.maximum.reduceat(self._gains, self._starts[:-1])
-        leading = np.flatnonzero(weights * peaks[terms] >= needed)
-        entry, posting = _expand(self._starts, terms[leading])
-        entry = leading[entry]
-        strong = weights[entry] * self._gains[posting] >= needed[entry]
-        pairs = np.unique(rows[entry[strong]] * self._n_chunks + self._postings[posting[strong]] % self._n_chunks)
-        pair_rows, chunks = np.divmod(pairs, self._n_chunks)
+        """The full scores of the chunks that can be among a question's best ``k``."""
+        rows, terms = _known(queries, self._terms)
+        starts = np.searchsorted(rows, np.arange(len(queries) + 1))
+        pair_rows, places = self._contenders(self._bounds(rows, terms, len(queries)), np.diff(starts))
         if self._scored_pairs:
-            self._scored_pairs.add(len(pairs))
+            self._scored_pairs.add(len(places))
+
+        scores = np.zeros(len(places))
+        for pair, entry in _expand(starts, pair_rows):
+            wanted = terms[entry], places[pair]
+            np.add.at(scores, pair, self._postings.scores(*wanted, self._counts(*wanted)))
+        return SomeScores(pair_rows, places, scores)
+
+    def _counts(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How often each chunk holds the term beside it."""
+        counts, common = np.empty(len(terms), self._common_counts.dtype), self._is_common[terms]
+        counts[common] = self._common_counts[self._slots[terms[common]], places[common]]
+        codes = (terms[~common] * self._n_chunks + places[~common]).astype(self._codes.dtype)
+        nearest = np.searchsorted(self._codes, codes).clip(max=len(self._codes) - 1)
+        counts[~common] = np.where(self._codes[nearest] == codes, self._postings.counts[nearest], 0)
+        return counts
+
+    def _bounds(self, rows: np.ndarray, terms: np.ndarray, n_queries: int) -> np.ndarray:
+        """Per question and chunk, the score in steps, too high by less than one step for each of its words."""
+        peaks = np.ceil(self._postings.weights[terms] * (_SATURATION + 1) * _STEPS_PER_POINT)
+        kind = np.promote_types(np.min_scalar_type(int(np.bincount(rows, peaks, 1).max())), np.uint16)
+        bounds, common = np.zeros((n_queries, self._width), kind), self._is_common[terms]
+        for row, slot in zip(rows[common].tolist(), self._slots[terms[common]].tolist()):
+            bound = bounds[row]
+            bound += self._common_steps[slot]
+        offsets = rows[~common] * self._width
+        for entry, some in _expand(self._postings.starts, terms[~common]):
+            np.add.at(bounds.ravel(), offsets[entry] + self._postings.places[some], self._steps[some].astype(kind))
+        return bounds
+
+    def _contenders(self, bounds: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a question and a chunk whose bound reaches what ``k`` chunks are sure to score.
+
+        Those are the best chunks of the best ``k`` lanes. One more step allows for ties of rounded scores. Where a
+        score of 0 may do, the chunks with the smallest ids fill the list.
+        """
+        folded = bounds.reshape(len(bounds), -1, self._lanes)
+        maxima = folded.max(axis=1)
+        bars = np.partition(maxima, -self._k, axis=1)[:, -self._k].astype(np.int64) - n_words - 1
+        needed = bars.clip(1).astype(bounds.dtype)[:, None]
+        rows, lanes = np.nonzero(maxima >= needed)
+        lane, folds = np.nonzero(folded[rows, :, lanes] >= needed[rows])
+        short, fillers = np.nonzero((bounds[:, : min(self._k, self._n_chunks)] == 0) & (bars <= 0)[:, None])
+        return np.concatenate([rows[lane], short]), np.concatenate([folds * self._lanes + lanes[lane], fillers])
 
-        pair, entry = _expand(np.searchsorted(rows, np.arange(len(queries) + 1)), pair_rows)
-        wanted = terms[entry].astype(np.int64) * self._n_chunks + chunks[pair]
-        posting = np.searchsorted(self._postings, wanted).clip(max=len(self._postings) - 1)
-        gains = np.where(self._postings[posting] == wanted, self._gains[posting], 0)
-        return SomeScores(pair_rows, chunks, np.bincount(pair, weights[entry] * gains, len(pairs)))
 
+def _expand(starts: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each chosen ``c``, its place in ``chosen`` with every position from ``starts[c]`` to ``starts[c + 1]``.
 
-def _expand(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each chosen ``c``, its place in ``chosen`` with every position from ``starts[c]`` to ``starts[c + 1]``."""
+    They come in portions, since long questions that tie on many chunks would fill any memory.
+    """
     sizes = starts[chosen + 1] - starts[chosen]
-    numbers = np.repeat(np.arange(len(chosen)), sizes)
-    return numbers, (starts[chosen + 1] - np.cumsum(sizes))[numbers] + np.arange(len(numbers))
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _LOOKUPS_AT_ONCE)) + 1
+    for some in np.split(np.arange(len(chosen)), cuts):
+        shifts = np.repeat(starts[chosen[some] + 1] - np.cumsum(sizes[some]), sizes[some])
+        yield np.repeat(some, sizes[some]), shifts + np.arange(len(shifts))
+
+
+def _known(lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value of the lists that is among the sorted ``terms``, the number of its list and its place there."""
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+    values = lists.flatten().to_numpy()
+    places = np.searchsorted(terms, values)
+    known = places < len(terms)
+    known[known] = terms[places[known]] == values[known]
+    return owners[known], places[known]
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The groups with every column aliased, as Spark confuses two sides of a cogroup that stem from one table."""
+    return rows.toDF(*rows.columns).groupBy(*keys)
 
 
-def _owners(lists: pa.Array) -> np.ndarray:
-    """For each value of the flattened lists, the number of its list."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+def _each_of(count: str, name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(name)
 
 
 def _each_and_null(listed: Column) -> Column:
     return F.explode(F.array_append(listed, F.lit(None))).alias("word")
 
 
-def _term() -> Column:
-    return F.xxhash64("word").alias("term")
+def _terms(listed: Column) -> Column:
+    return F.transform(listed, lambda word: F.xxhash64(word)).alias("terms")

@@ -33,7 +33,8 @@ class SomeScores(NamedTuple):
 
 # A scorer is given the vectors of some items. It returns a function from the vectors of some queries to
 # their scores, with one row per query and one column per item.
-Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray | SomeScores]]
+Score = Callable[[pa.Array], np.ndarray | SomeScores]
+Scorer = Callable[[pa.Array], Score]
 
 # Scores are ranked at this many decimals and then by id, so that rounding noise cannot reorder equal items.
 _SCORE_DECIMALS = 6
@@ -72,7 +73,10 @@ def top_k(
     schema = StructType([*queries.select(*keys).schema, items.schema["id"]]).add("score", "double").toNullable()
 
     def best(some_queries: pa.Table, some_items: pa.Table) -> Iterator[pa.RecordBatch]:
-        return _best_of_tile(some_queries, some_items, scorer, keys, k)
+        if some_items.num_rows:
+            by_id = some_items.sort_by("id")
+            ids, score = by_id["id"].combine_chunks(), scorer(by_id["vector"].combine_chunks())
+            yield from best_of_tile(some_queries, ids, score, keys, k)
 
     if _size_in_bytes(queries) <= limits.broadcast_bytes:
         finalists = _search_in_place(_present(queries), _present(items), best, schema)
@@ -152,14 +156,11 @@ def _search_in_tiles(
     return tiles.applyInArrow(search, schema)
 
 
-def _best_of_tile(
-    queries: pa.Table, items: pa.Table, scorer: Scorer, keys: Sequence[str], k: int
+def best_of_tile(
+    queries: pa.Table, ids: pa.Array, score: Score, keys: Sequence[str], k: int
 ) -> Iterator[pa.RecordBatch]:
-    if not items.num_rows:
-        return
-    items = items.sort_by("id")
-    ids, score = items["id"].combine_chunks(), scorer(items["vector"].combine_chunks())
-    for block in queries.combine_chunks().to_batches(max(_SCORES_AT_ONCE // items.num_rows, 1)):
+    """Inside a task, ``*keys, id, score`` of each query's best ``k`` among the items with these ascending ``ids``."""
+    for block in queries.combine_chunks().to_batches(max(_SCORES_AT_ONCE // len(ids), 1)):
         rows, columns, scores = _best_pairs(score(block["vector"]), k)
         found = {"id": ids.take(columns), "score": pa.array(scores, pa.float64())}
         yield pa.record_batch({key: block[key].take(rows) for key in keys} | found)
