@@ -1,6 +1,7 @@
 """Prediction jobs: ask a language model about every row of a table, and store each reply once."""
 
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,16 +31,20 @@ _ASKER = "asker"
 class Persistence:
     """How the results of costly calls are stored.
 
-    They are asked for and stored in parts of about ``part_rows``, but in no more than ``max_parts``, so a stop loses
-    one part at most. A failed call is stored with its error, and is made again only with ``retry_failed``.
+    They are asked for and stored in parts of about ``part_rows``, but in no more than ``max_parts``. Every write has a
+    fixed cost, such as a pass over an agent's corpus, so parts that prove quick are taken together: as many as fit
+    into ``write_seconds`` at the last write's pace. A stop thus loses one part, or about that many seconds of work.
+    A failed call is stored with its error, and is made again only with ``retry_failed``.
     """
 
     part_rows: int = 20_000
     max_parts: int = 100
     retry_failed: bool = False
+    write_seconds: int = 120
 
     def __post_init__(self) -> None:
         require_at_least(1, part_rows=self.part_rows, max_parts=self.max_parts)
+        require_at_least(0, write_seconds=self.write_seconds)
 
 
 def store_replies(
@@ -62,10 +67,14 @@ def store_replies(
     with workspace(rows.sparkSession) as store:
         missing = store(missing)
         parts = min(persistence.max_parts, -(-missing.count() // persistence.part_rows))
+        part, done, together = F.pmod(F.xxhash64(*keys), F.lit(parts)), 0, 1
         # Even no rows at all create the table.
-        for part in range(parts if state else max(parts, 1)):
-            due = missing.where(F.pmod(F.xxhash64(*keys), F.lit(parts)) == part) if parts > 1 else missing
+        while done < (parts if state else max(parts, 1)):
+            began = time.perf_counter()
+            due = missing.where(part.between(done, done + together - 1)) if parts > 1 else missing
             table.append(ask(due).withColumn(_ASKER, F.lit(asker)))
+            done += together
+            together = max(1, int(together * persistence.write_seconds / (time.perf_counter() - began)))
     stored = table.read().where(is_own).drop(_ASKER)
     return stored.join(rows, keys, "left_semi").select(stored.columns) if state else stored
 
