@@ -12,7 +12,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,7 @@ _NODE_COLUMNS = "scope string, cell bigint, span bigint"
 # What some rows of a cell come to around its ``centres``, and how many are nearest to another one than before.
 _TALLY = f"{_NODE_COLUMNS}, block bigint, centres array<double>, sums array<double>, sizes array<double>, moved bigint"
 
+_LEAST_CELL_ROWS = 64
 _SEED_CANDIDATES = 6
 _LOCAL_ITERATIONS = 100
 # Refinement ends when at most this share of the rows is nearer to another cell's mean than to its own.
@@ -37,17 +38,28 @@ _ROUNDING_NOISE = 1e-12
 
 @dataclass(frozen=True)
 class CellShape:
-    """The rows that a cell is meant to hold, the most cells below one, and the rows that a task clusters at once."""
+    """The rows that a cell is meant to hold, the most cells below one, and the rows that a task clusters at once.
 
-    cell_rows: int = 64
+    Without ``cell_rows``, cells grow with their index. At a fixed size, a question's neighbours are spread over ever
+    more of them, and sending it to a small cell costs far more than scoring that cell's rows.
+    """
+
+    cell_rows: int | None = None
     fan_out: int = 256
     block_rows: int = 2048
 
     def __post_init__(self) -> None:
-        require_at_least(1, cell_rows=self.cell_rows)
+        if self.cell_rows is not None:
+            require_at_least(1, cell_rows=self.cell_rows)
         require_at_least(2, fan_out=self.fan_out)
         require_at_least(2 * self.fan_out, block_rows=self.block_rows)
 
+    def n_cells(self, n_rows: Column) -> Column:
+        """How many cells so many rows end up in."""
+        if self.cell_rows:
+            return F.ceil(n_rows / self.cell_rows)
+        return F.ceil(F.least(n_rows / _LEAST_CELL_ROWS, F.cbrt(n_rows * _LEAST_CELL_ROWS)))
+
     def parts(self, span: int) -> int:
         """Into how many cells one is divided that has to end up as ``span`` of them."""
         return span if span <= self.fan_out else min(self.fan_out, -(-4 * span // self.fan_out))
@@ -65,7 +77,7 @@ def divide(vectors: DataFrame, n_cells: int | None, shape: CellShape, store: Sto
     on the last level, numbered from 0 within its scope, that ``cell_size`` and its squared ``distance`` from the mean.
     """
     members = vectors.withColumn("cell", F.lit(0).cast("bigint"))
-    span = F.lit(n_cells).cast("bigint") if n_cells else F.ceil(F.count("*") / shape.cell_rows)
+    span = F.lit(n_cells).cast("bigint") if n_cells else shape.n_cells(F.count("*"))
     nodes, levels = store(members.groupBy("scope", "cell").agg(span.alias("span"), F.count("*").alias("size"))), []
     while True:
         n_rows, largest, widest = nodes.agg(F.sum("size"), F.max("size"), F.max("span")).fillna(0).first()
