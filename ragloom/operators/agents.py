@@ -18,7 +18,7 @@ from ragloom.functions.guarded import guarded, guarded_batches
 from ragloom.functions.tools import Tool
 from ragloom.identity import code_identity, identity_of
 from ragloom.models.chat import ChatModel, attempt_all, require_text
-from ragloom.operators.joins import skew_safe_join
+from ragloom.operators.joins import never_broadcast, skew_safe_join
 from ragloom.operators.prediction import with_context
 from ragloom.operators.retrievers import Retriever
 from ragloom.operators.routing import named_branch
@@ -104,7 +104,7 @@ class RetrieverTool:
         """A call without a query fails."""
         asked = calls.withColumn("query", F.get_json_object("arguments", "$.query"))
         queries = asked.select("query").dropna().distinct()
-        found = with_context(queries, self.retriever(queries), "query")
+        found = never_broadcast(with_context(queries, self.retriever(queries), "query"))
         hits = {name: F.col(name) for name in _HIT_FIELDS if name in found.columns}
         shown = hits.get("passages", hits.get("urls", F.col("chunk_ids").cast("array<string>")))
         outcome = _outcome(F.array_join(shown, "\n\n"), F.when(F.isnull("query"), "a query is required"), **hits)
@@ -276,7 +276,7 @@ def _run_tools(step: DataFrame, tools: Mapping[tuple[str, str], AgentTool]) -> D
     outcomes = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), answered)
     responses = outcomes.groupBy("question").agg(in_order.alias("responses"))
     messages = F.concat("messages", F.coalesce("responses", F.array()))
-    joined = step.join(responses, "question", "left")
+    joined = step.join(never_broadcast(responses), "question", "left")
     return joined.select("question", F.col("next_agent").alias("agent"), messages.alias("messages"))
 
 

@@ -27,6 +27,14 @@ def skew_safe_join(
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """The rows as a side of a join that is shuffled however small it is.
+
+    A broadcast is collected on one machine. In a job whose parts are each small enough for one, all rows would be.
+    """
+    return rows.hint("merge")
+
+
 def narrowed(table: DataFrame, key: str, values: Collection) -> DataFrame:
     """The table without rows that cannot have one of the values, if these are few enough to push into its scan.
 

@@ -9,6 +9,7 @@ from ragloom.functions.payloads import message, user_message
 from ragloom.functions.text import first_tokens, is_blank
 from ragloom.models import prompts
 from ragloom.models.chat import ChatModel
+from ragloom.operators.joins import never_broadcast
 from ragloom.validation import require_at_least, require_names
 
 _HIT_LISTS = {"id": "chunk_ids", "content": "passages", "url": "urls"}
@@ -18,7 +19,7 @@ def with_context(questions: DataFrame, hits: DataFrame, key: str) -> DataFrame:
     """Add each question's top-k ``hits``, best first: ``chunk_ids``, and ``passages`` and ``urls`` if given."""
     names = {column: name for column, name in _HIT_LISTS.items() if column in hits.columns}
     ranked = F.sort_array(F.collect_list(F.struct("rank", *names))).alias("ranked")
-    joined = questions.join(hits.groupBy(key).agg(ranked), key, "left")
+    joined = questions.join(never_broadcast(hits.groupBy(key).agg(ranked)), key, "left")
     lists = {name: F.coalesce(F.col("ranked")[column], F.array()) for column, name in names.items()}
     return joined.withColumns(lists).drop("ranked")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ragloom.models.embedding import Embedder
 from ragloom.operators.cell_search import CellIndex
 from ragloom.operators.indexing import with_embeddings
+from ragloom.operators.joins import never_broadcast
 from ragloom.operators.keyword_search import KeywordIndex, learn_vocabulary
 from ragloom.operators.vector_search import NUM_RESULTS, NamedRetriever, nearest_chunks, with_chunk_columns
 from ragloom.sources.scratch import materialize, workspace
@@ -56,7 +57,7 @@ class KeywordRetriever:
         keyed = queries.select("query", F.sha2("query", 256).alias("key"))
         asking = keyed.withColumn(self.index.within, F.lit(self.name)) if self.index.within else keyed
         hits = self.index.search(asking, text="query", k=self.num_results, columns=self.columns, keys=["key"])
-        return keyed.join(hits, "key").drop("key")
+        return keyed.join(never_broadcast(hits), "key").drop("key")
 
 
 @dataclass(frozen=True)
