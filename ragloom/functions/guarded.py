@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+# A page and its result take several times their bytes as Python objects, so only so many exist at once.
+_VALUES_AT_ONCE = 256
+
 
 def attempt(helper: Callable[..., Any], *arguments: Any) -> tuple[Any, str | None]:
     """``(result, None)``, or ``(None, reason)`` if the helper raises."""
@@ -20,18 +23,28 @@ def attempt(helper: Callable[..., Any], *arguments: Any) -> tuple[Any, str | Non
 
 def guarded(helper: Callable[[Any], Any], value: Column, result_type: str) -> Column:
     """``struct(result, error)`` of ``helper`` on each value. A null value is skipped and gives two nulls."""
-    return guarded_batches(lambda values: [attempt(helper, value) for value in values], value, result_type)
+    return guarded_batches(lambda items: [attempt(helper, item) for item in items], value, result_type, _VALUES_AT_ONCE)
+
 
+def guarded_batches(
+    outcomes: Callable[[list], list[tuple]], value: Column, result_type: str, at_once: int | None = None
+) -> Column:
+    """Like ``guarded``, for a function that gives ``(result, error)`` for all non-null values of an Arrow batch.
 
-def guarded_batches(outcomes: Callable[[list], list[tuple]], value: Column, result_type: str) -> Column:
-    """Like ``guarded``, for a function that gives ``(result, error)`` for all non-null values of an Arrow batch."""
+    With ``at_once``, it is given a batch in portions of that many rows.
+    """
     schema = StructType.fromDDL(f"result {result_type}, error string")
     arrow_type = to_arrow_type(schema)
 
-    def run(batch: pa.Array) -> pa.Array:
-        values = batch.to_pylist()
+    def run_portion(portion: pa.Array) -> pa.Array:
+        values = portion.to_pylist()
         results = iter(outcomes([item for item in values if item is not None]))
         return pa.array([(None, None) if item is None else next(results) for item in values], arrow_type)
 
+    def run(batch: pa.Array) -> pa.Array:
+        if at_once is None or len(batch) <= at_once:
+            return run_portion(batch)
+        return pa.concat_arrays([run_portion(batch.slice(start, at_once)) for start in range(0, len(batch), at_once)])
+
     # Unless it is marked so, Spark runs the function a second time for a filter on its result.
     return F.arrow_udf(run, schema).asNondeterministic()(value)

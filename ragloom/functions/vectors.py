@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 USABLE = "usable"
 
+# Scaling a whole matrix in one go would take further copies of it.
+_ROWS_AT_ONCE = 1024
+
 
 def verdict(vector: Column, dimensions: int) -> Column:
     """The first flaw of a vector among missing, wrong_length, not_finite and zero, or else usable."""
@@ -42,7 +45,10 @@ def scaled(vector: Column, length: Column) -> Column:
 def unit_rows(vectors: pa.Array) -> np.ndarray:
     """A non-empty Arrow array of usable vectors as a double-precision matrix with rows of length 1."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    for start in range(0, len(matrix), _ROWS_AT_ONCE):
+        rows = matrix[start : start + _ROWS_AT_ONCE]
+        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    return matrix
 
 
 def as_vectors(matrix: np.ndarray) -> pa.Array:

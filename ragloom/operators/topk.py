@@ -40,6 +40,7 @@ Scorer = Callable[[pa.Array], Score]
 _SCORE_DECIMALS = 6
 
 _SCORES_AT_ONCE = 2 << 20
+_ITEM_BYTES_AT_ONCE = 5 << 20
 _SEGMENT = 64
 _MAX_BROADCAST_GROUPS = 100_000
 
@@ -73,8 +74,8 @@ def top_k(
     schema = StructType([*queries.select(*keys).schema, items.schema["id"]]).add("score", "double").toNullable()
 
     def best(some_queries: pa.Table, some_items: pa.Table) -> Iterator[pa.RecordBatch]:
-        if some_items.num_rows:
-            by_id = some_items.sort_by("id")
+        for portion in _portions(some_items):
+            by_id = portion.sort_by("id")
             ids, score = by_id["id"].combine_chunks(), scorer(by_id["vector"].combine_chunks())
             yield from best_of_tile(some_queries, ids, score, keys, k)
 
@@ -156,6 +157,12 @@ def _search_in_tiles(
     return tiles.applyInArrow(search, schema)
 
 
+def _portions(items: pa.Table) -> Iterator[pa.Table]:
+    """A tile is sized by its rows, so long vectors are scored in portions that bound a scorer's copies of them."""
+    size = max(items.num_rows * _ITEM_BYTES_AT_ONCE // items["vector"].nbytes, 1) if items.num_rows else 1
+    return (items.slice(start, size) for start in range(0, items.num_rows, size))
+
+
 def best_of_tile(
     queries: pa.Table, ids: pa.Array, score: Score, keys: Sequence[str], k: int
 ) -> Iterator[pa.RecordBatch]:
