@@ -1,14 +1,16 @@
 """Exact retrieval for questions without a vector: BM25 (Robertson and Zaragoza, 2009), learned from the corpus.
 
 The chunks are dealt into shards of a bounded size, whose posting lists are built once and stored as one row each.
-A search joins tiles of questions to the shards of their scope. There, sums of small integers bound every chunk's score
-(Anh et al., 2001), and only the chunks that can win are scored in full. No word is dropped, and nothing but a shard's
-best ``k`` per question becomes a row.
+A search joins tiles of questions to shelves of a few shards of their scope. There, sums of small integers bound every
+chunk's score (Anh et al., 2001), and only the chunks that can beat a question's hits so far are scored in full. No word
+is dropped, and nothing but a shelf's best ``k`` per question, and their ties, becomes a row.
 """
 
 import io
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from ragloom.functions.text import word_sequence, words
 from ragloom.operators.joins import skew_safe_join
-from ragloom.operators.topk import SearchLimits, SomeScores, best_of_tile, ranked, ranking_score
+from ragloom.operators.topk import SearchLimits, SomeScores, best_pairs, ranked, ranking_score
 from ragloom.operators.vector_search import NUM_RESULTS, scope_of, with_chunk_columns
 from ragloom.sources.scratch import materialize, workspace
 from ragloom.validation import require_at_least
@@ -34,12 +36,19 @@ _LENGTH_WEIGHT = 0.75
 # These bear on the work and the memory of a task, and never on the hits.
 _SHARD_TEXT_BYTES = 16 << 20
 _LOOKUPS_AT_ONCE = 1 << 17
+_SHELF_SHARDS = 8
 _STEPS_PER_POINT = 256
+# With this many steps taken as one, the bounds of most questions fit a byte.
+_STRIDE = 64
 _LANES = 512
 # A word in more than this share of a shard's chunks is added up as a whole row, not posting by posting.
 _COMMON = 1 / 32
 
+# Scores that are further apart than this cannot tie when they are rounded for ranking.
+_TIE = 1e-5
+
 _SHARD = ["scope", "shard"]
+_MEETING = ["scope", "shelf", "tile"]
 
 
 def learn_vocabulary(chunks: DataFrame) -> DataFrame:
@@ -129,21 +138,23 @@ class KeywordIndex:
         labels = StructType([*asking.select(*keys).schema, self.chunks.schema["id"]])
         schema = labels.add("score", "double").toNullable()
 
-        def best(queries: pa.Table, shard: pa.Table) -> pa.Table:
-            if not (queries.num_rows and shard.num_rows):
+        def best(queries: pa.Table, shelf: pa.Table) -> pa.Table:
+            if not (queries.num_rows and shelf.num_rows):
                 return to_arrow_schema(schema).empty_table()
-            score = _Shard(_Postings.unpacked(shard["postings"][0].as_py()), k, scored_pairs)
-            return pa.Table.from_batches(best_of_tile(queries, shard["ids"][0].values, score, keys, k))
+            found = _best_of_shelf(queries["vector"].combine_chunks(), shelf, k, scored_pairs)
+            askers = {key: queries[key].take(found["row"]) for key in keys}
+            return pa.table(askers | {"id": found["id"], "score": found["score"]})
 
         with workspace(questions.sparkSession) as store:
             asked = store(asking.groupBy(*keys, "scope").agg(F.flatten(F.collect_list("terms")).alias("vector")))
             demand = asked.groupBy("scope").agg(F.ceil(F.count("*") / limits.tile_queries).alias("n_tiles"))
-            grids = store(demand.join(self.scopes, "scope"))
+            n_shelves = F.ceil(F.col("n_shards") / _SHELF_SHARDS).alias("n_shelves")
+            grids = store(demand.join(self.scopes.select("scope", n_shelves), "scope"))
             tile = F.pmod(F.xxhash64(*keys), F.col("n_tiles")).alias("tile")
-            visits = skew_safe_join(asked, grids, "scope").select(*asked.columns, _each_of("n_shards", "shard"), tile)
-            copies = skew_safe_join(self.shards, grids, "scope").select("*", _each_of("n_tiles", "tile"))
-            meetings = _grouped(visits, [*_SHARD, "tile"]).cogroup(_grouped(copies, [*_SHARD, "tile"]))
-            finalists = meetings.applyInArrow(best, schema)
+            shelf = (F.col("shard") % F.col("n_shelves")).alias("shelf")
+            visits = skew_safe_join(asked, grids, "scope").select(*asked.columns, _each_of("n_shelves", "shelf"), tile)
+            copies = skew_safe_join(self.shards, grids, "scope").select("*", shelf, _each_of("n_tiles", "tile"))
+            finalists = _grouped(visits, _MEETING).cogroup(_grouped(copies, _MEETING)).applyInArrow(best, schema)
             hits = materialize(ranked(finalists, keys, k).withColumn("score", ranking_score()))
         return with_chunk_columns(hits, self.chunks, columns)
 
@@ -196,6 +207,21 @@ class _Postings(NamedTuple):
         return self.weights[terms] * ((_SATURATION + 1) * counts / (counts + self.dampings[places]))
 
 
+class _Steps(NamedTuple):
+    """What words add to scores, rounded up to whole steps: posting by posting, and as a row for each common word."""
+
+    by_posting: np.ndarray
+    rows: list[np.ndarray]
+
+    def coarse(self) -> "_Steps":
+        """The same in strides of several steps."""
+
+        def strides(steps: np.ndarray) -> np.ndarray:
+            return _narrow((steps + (_STRIDE - 1)) // _STRIDE)
+
+        return _Steps(strides(self.by_posting), [*map(strides, self.rows)])
+
+
 class _Shard:
     """Scores questions against the posting lists that one task holds."""
 
@@ -205,24 +231,40 @@ class _Shard:
         self._lanes = max(k, min(_LANES, self._n_chunks))
         self._width = -(-self._n_chunks // self._lanes) * self._lanes
         self._is_common = np.diff(postings.starts) > _COMMON * max(self._n_chunks, _LANES)
-        self._slots = np.cumsum(self._is_common) - 1
+        self._slots = np.where(self._is_common, np.cumsum(self._is_common) - 1, -1)
 
         self._codes = np.empty(len(postings.places), np.min_scalar_type(len(self._terms) * self._n_chunks))
-        self._steps = np.empty(len(postings.places), np.uint16)
-        self._common_steps = np.zeros((self._is_common.sum(), self._width), np.uint16)
-        self._common_counts = np.zeros(self._common_steps.shape, postings.counts.dtype)
-        for terms, some in _expand(postings.starts, np.arange(len(self._terms))):
-            places, counts, common = postings.places[some], postings.counts[some], self._is_common[terms]
-            steps = np.ceil(postings.scores(terms, places, counts) * _STEPS_PER_POINT)
-            self._codes[some], self._steps[some] = terms * self._n_chunks + places, steps
-            cells = self._slots[terms[common]], places[common]
-            self._common_steps[cells], self._common_counts[cells] = steps[common], counts[common]
-
-    def __call__(self, queries: pa.Array) -> SomeScores:
-        """The full scores of the chunks that can be among a question's best ``k``."""
+        steps = np.empty(len(postings.places), np.uint16)
+        rows = np.zeros((self._is_common.sum(), self._width), np.uint16)
+        self._common_counts = np.zeros(rows.shape, postings.counts.dtype)
+
+        def note(terms: np.ndarray, some: np.ndarray | slice) -> np.ndarray:
+            places = postings.places[some].astype(np.intp)
+            steps[some] = np.ceil(postings.scores(terms, places, postings.counts[some]) * _STEPS_PER_POINT)
+            self._codes[some] = terms * self._n_chunks + places
+            return places
+
+        for terms, some in _expand(postings.starts, rare := np.flatnonzero(~self._is_common)):
+            note(rare[terms], some)
+        for term, row, counts in zip(np.flatnonzero(self._is_common), rows, self._common_counts):
+            places = note(term, some := slice(*postings.starts[term : term + 2]))
+            row[places], counts[places] = steps[some], postings.counts[some]
+        self._peaks = np.maximum.reduceat(np.append(steps, np.uint16(0)), postings.starts)[:-1]
+        self._steps = _Steps(steps, list(rows))
+
+    @cached_property
+    def _strides(self) -> _Steps:
+        return self._steps.coarse()
+
+    def __call__(self, queries: pa.Array, floors: np.ndarray | None = None) -> SomeScores:
+        """The full scores of each question's best ``k`` chunks. Those under its floor may be left out."""
         rows, terms = _known(queries, self._terms)
         starts = np.searchsorted(rows, np.arange(len(queries) + 1))
-        pair_rows, places = self._contenders(self._bounds(rows, terms, len(queries)), np.diff(starts))
+        contenders = self._contenders(rows, terms, starts, np.zeros(len(queries)) if floors is None else floors)
+        best = [best_pairs(self._scores(terms, starts, *pairs), self._k) for pairs in _paired(contenders)]
+        return SomeScores(*map(np.concatenate, zip(*best)))
+
+    def _scores(self, terms: np.ndarray, starts: np.ndarray, pair_rows: np.ndarray, places: np.ndarray) -> SomeScores:
         if self._scored_pairs:
             self._scored_pairs.add(len(places))
 
@@ -241,33 +283,90 @@ class _Shard:
         counts[~common] = np.where(self._codes[nearest] == codes, self._postings.counts[nearest], 0)
         return counts
 
-    def _bounds(self, rows: np.ndarray, terms: np.ndarray, n_queries: int) -> np.ndarray:
-        """Per question and chunk, the score in steps, too high by less than one step for each of its words."""
-        peaks = np.ceil(self._postings.weights[terms] * (_SATURATION + 1) * _STEPS_PER_POINT)
-        kind = np.promote_types(np.min_scalar_type(int(np.bincount(rows, peaks, 1).max())), np.uint16)
-        bounds, common = np.zeros((n_queries, self._width), kind), self._is_common[terms]
-        for row, slot in zip(rows[common].tolist(), self._slots[terms[common]].tolist()):
-            bound = bounds[row]
-            bound += self._common_steps[slot]
-        offsets = rows[~common] * self._width
-        for entry, some in _expand(self._postings.starts, terms[~common]):
-            np.add.at(bounds.ravel(), offsets[entry] + self._postings.places[some], self._steps[some].astype(kind))
+    def _contenders(
+        self, rows: np.ndarray, terms: np.ndarray, starts: np.ndarray, floors: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Question by question, the chunks that its bounds do not rule out.
+
+        Strides are quicker to add up than steps, and tell enough where the floor is above their rounding error.
+        """
+        lists = np.column_stack([self._slots[terms], self._postings.starts[terms], self._postings.starts[terms + 1]])
+        peaks = np.bincount(rows, self._peaks[terms], len(floors)).astype(np.int64).tolist()
+        bars = np.ceil(floors * _STEPS_PER_POINT).astype(np.int64).tolist()
+        for (start, end), peak, bar in zip(pairwise(starts.tolist()), peaks, bars):
+            error = (end - start) * (_STRIDE - 1)
+            if bar > peak:
+                yield np.empty(0, np.intp)
+            elif bar > error and peak + error < 256 * _STRIDE:
+                yield _true_places(self._bounds(self._strides, lists[start:end], np.uint8) >= -(-bar // _STRIDE))
+            else:
+                kind = np.promote_types(np.min_scalar_type(peak), np.uint16)
+                yield self._leaders(self._bounds(self._steps, lists[start:end], kind), end - start, bar)
+
+    def _bounds(self, steps: _Steps, lists: np.ndarray, kind: np.dtype) -> np.ndarray:
+        """One question's score for each chunk in these steps, too high by less than one for each of its words.
+
+        Questions are added up one at a time, so that the sums stay in the processor's cache.
+        """
+        bounds, places = np.zeros(self._width, kind), self._postings.places
+        for slot, start, end in lists.tolist():
+            if slot >= 0:
+                bounds += steps.rows[slot]
+            else:
+                np.add.at(bounds, places[start:end], steps.by_posting[start:end].astype(kind, copy=False))
         return bounds
 
-    def _contenders(self, bounds: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a question and a chunk whose bound reaches what ``k`` chunks are sure to score.
+    def _leaders(self, bounds: np.ndarray, n_words: int, bar: int) -> np.ndarray:
+        """The chunks whose bound reaches ``bar``, and what ``k`` chunks are sure to score.
 
         Those are the best chunks of the best ``k`` lanes. One more step allows for ties of rounded scores. Where a
         score of 0 may do, the chunks with the smallest ids fill the list.
         """
-        folded = bounds.reshape(len(bounds), -1, self._lanes)
-        maxima = folded.max(axis=1)
-        bars = np.partition(maxima, -self._k, axis=1)[:, -self._k].astype(np.int64) - n_words - 1
-        needed = bars.clip(1).astype(bounds.dtype)[:, None]
-        rows, lanes = np.nonzero(maxima >= needed)
-        lane, folds = np.nonzero(folded[rows, :, lanes] >= needed[rows])
-        short, fillers = np.nonzero((bounds[:, : min(self._k, self._n_chunks)] == 0) & (bars <= 0)[:, None])
-        return np.concatenate([rows[lane], short]), np.concatenate([folds * self._lanes + lanes[lane], fillers])
+        maxima = bounds.reshape(-1, self._lanes).max(axis=0).astype(np.int64)
+        maxima.partition(-self._k)
+        bar = max(bar, int(maxima[-self._k]) - n_words - 1)
+        reaching = bounds >= max(bar, 1)
+        if bar <= 0:
+            reaching[: min(self._k, self._n_chunks)] = True
+        return _true_places(reaching)
+
+
+def _best_of_shelf(queries: pa.Array, shelf: pa.Table, k: int, scored_pairs: Accumulator | None) -> pa.Table:
+    """``row, id, score`` of each question's best ``k`` in some shards, and of hits that may tie with them.
+
+    One shard is unpacked at a time. A question's ``k``-th score so far is the floor for the next.
+    """
+    floors, found = np.zeros(len(queries)), []
+    for ids, packed in zip(shelf["ids"], shelf["postings"]):
+        rows, places, scores = _Shard(_Postings.unpacked(packed.as_py()), k, scored_pairs)(queries, floors)
+        found.append(pa.record_batch({"row": rows, "id": ids.values.take(places), "score": scores}))
+        hits = pa.concat_batches(found)
+        hits = hits.take(np.lexsort((-hits["score"].to_numpy(), hits["row"].to_numpy())))
+        rows, scores = hits["row"].to_numpy(), hits["score"].to_numpy()
+        is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+        floors[rows[is_last]] = scores[is_last] - _TIE
+        found = [hits.filter(scores >= floors[rows])]
+    return pa.Table.from_batches(found)
+
+
+def _true_places(mask: np.ndarray) -> np.ndarray:
+    """Like ``np.flatnonzero``, but several times quicker for a long mask that is nearly all false."""
+    flags, places, place = mask.tobytes(), [], -1
+    while (place := flags.find(1, place + 1)) >= 0:
+        places.append(place)
+    return np.array(places, np.intp)
+
+
+def _paired(lists: Iterator[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of its list with every value of the lists, in portions of whole lists."""
+    first, size, held = 0, 0, []
+    for values in lists:
+        if size >= _LOOKUPS_AT_ONCE:
+            yield first + np.repeat(np.arange(len(held)), [*map(len, held)]), np.concatenate(held)
+            first, size, held = first + len(held), 0, []
+        held.append(values)
+        size += len(values)
+    yield first + np.repeat(np.arange(len(held)), [*map(len, held)]), np.concatenate(held)
 
 
 def _expand(starts: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

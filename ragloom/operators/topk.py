@@ -168,12 +168,13 @@ def best_of_tile(
 ) -> Iterator[pa.RecordBatch]:
     """Inside a task, ``*keys, id, score`` of each query's best ``k`` among the items with these ascending ``ids``."""
     for block in queries.combine_chunks().to_batches(max(_SCORES_AT_ONCE // len(ids), 1)):
-        rows, columns, scores = _best_pairs(score(block["vector"]), k)
+        rows, columns, scores = best_pairs(score(block["vector"]), k)
         found = {"id": ids.take(columns), "score": pa.array(scores, pa.float64())}
         yield pa.record_batch({key: block[key].take(rows) for key in keys} | found)
 
 
-def _best_pairs(scores: np.ndarray | SomeScores, k: int) -> SomeScores:
+def best_pairs(scores: np.ndarray | SomeScores, k: int) -> SomeScores:
+    """Each row's ``k`` greatest rounded scores. Ties go to the smaller column."""
     if isinstance(scores, SomeScores):
         order = np.lexsort((scores.columns, -np.rint(scores.scores * 10**_SCORE_DECIMALS), scores.rows))
         rows = scores.rows[order]
