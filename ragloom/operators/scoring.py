@@ -99,7 +99,8 @@ class RetrievalGroundedness:
 
     def __call__(self, records: DataFrame) -> DataFrame:
         answers = records.select("record_id", F.col("outputs.response").alias("answer"))
-        judged = self.judge(answers, records.select("record_id", F.explode("passages").alias("content")))
+        counted = records.withColumn("n_passages", F.size("passages"))
+        judged = self.judge(answers, counted.select("record_id", F.explode("passages").alias("content"), "n_passages"))
         return judged.select("record_id", F.col("grounded").alias("score"), "error")
 
 
