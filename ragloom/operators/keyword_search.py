@@ -35,6 +35,7 @@ _LENGTH_WEIGHT = 0.75
 
 # These bear on the work and the memory of a task, and never on the hits.
 _SHARD_TEXT_BYTES = 16 << 20
+_TILE_WORDS = 1 << 18
 _LOOKUPS_AT_ONCE = 1 << 17
 _SHELF_SHARDS = 8
 _STEPS_PER_POINT = 256
@@ -43,6 +44,8 @@ _STRIDE = 64
 _LANES = 512
 # A word in more than this share of a shard's chunks is added up as a whole row, not posting by posting.
 _COMMON = 1 / 32
+# Such rows take up to 32 times the room of their postings, so the most common words share this many cells.
+_COMMON_CELLS = 1 << 23
 
 # Scores that are further apart than this cannot tie when they are rounded for ranking.
 _TIE = 1e-5
@@ -147,7 +150,8 @@ class KeywordIndex:
 
         with workspace(questions.sparkSession) as store:
             asked = store(asking.groupBy(*keys, "scope").agg(F.flatten(F.collect_list("terms")).alias("vector")))
-            demand = asked.groupBy("scope").agg(F.ceil(F.count("*") / limits.tile_queries).alias("n_tiles"))
+            fill = F.greatest(F.count("*") / limits.tile_queries, F.sum(F.size("vector")) / _TILE_WORDS)
+            demand = asked.groupBy("scope").agg(F.ceil(fill).alias("n_tiles"))
             n_shelves = F.ceil(F.col("n_shards") / _SHELF_SHARDS).alias("n_shelves")
             grids = store(demand.join(self.scopes.select("scope", n_shelves), "scope"))
             tile = F.pmod(F.xxhash64(*keys), F.col("n_tiles")).alias("tile")
@@ -230,7 +234,9 @@ class _Shard:
         self._n_chunks, self._terms = len(postings.dampings), postings.terms
         self._lanes = max(k, min(_LANES, self._n_chunks))
         self._width = -(-self._n_chunks // self._lanes) * self._lanes
-        self._is_common = np.diff(postings.starts) > _COMMON * max(self._n_chunks, _LANES)
+        holders = np.diff(postings.starts)
+        self._is_common = holders > _COMMON * max(self._n_chunks, _LANES)
+        self._is_common[np.argsort(-holders)[_COMMON_CELLS // self._width :]] = False
         self._slots = np.where(self._is_common, np.cumsum(self._is_common) - 1, -1)
 
         self._codes = np.empty(len(postings.places), np.min_scalar_type(len(self._terms) * self._n_chunks))

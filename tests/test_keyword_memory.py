@@ -2,9 +2,12 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from ragloom.operators.keyword_search import _Postings, _Shard
+from ragloom.operators import keyword_search
+from ragloom.operators.keyword_search import KeywordIndex, _Postings, _Shard, learn_vocabulary
 from ragloom.operators.topk import best_of_tile
+from tests.support import tuples
 
 
 def test_long_questions_that_tie_on_every_chunk_take_bounded_memory():
@@ -21,3 +24,36 @@ def test_long_questions_that_tie_on_every_chunk_take_bounded_memory():
     assert hits["id"].to_pylist() == list(range(5)) * 50
     np.testing.assert_allclose(hits["score"], 600)
     assert peak < 40 << 20
+
+
+def test_a_shard_of_many_common_words_takes_bounded_memory():
+    ids, weights = pa.array(range(32_000)), pa.table({"term": range(1000), "weight": [3.0] * 1000})
+    terms = pa.ListArray.from_arrays(np.arange(32_001) * 40, np.arange(32_000 * 40) % 1000)
+    postings = _Postings.of(pa.table({"id": ids, "terms": terms}), ids, weights, 40.0)
+    questions = pa.table({"key": range(25), "vector": [list(range(40 * key, 40 * key + 4)) for key in range(25)]})
+    tracemalloc.start()
+    try:
+        hits = pa.Table.from_batches(best_of_tile(questions, ids, _Shard(postings, 5, None), ["key"], 5))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert hits["id"].to_pylist() == [key + 25 * place for key in range(25) for place in range(5)]
+    np.testing.assert_allclose(hits["score"], 12)
+    assert peak < 60 << 20
+
+
+def test_few_but_long_questions_are_shared_between_tasks(table, monkeypatch):
+    def recording(rows, keys):
+        if "vector" in rows.columns:
+            loads.extend(row[-1] for row in grouped(rows, keys).agg(F.sum(F.size("vector"))).collect())
+        return grouped(rows, keys)
+
+    loads, grouped = [], keyword_search._grouped
+    monkeypatch.setattr(keyword_search, "_grouped", recording)
+    # The questions are made up for the test.
+    pasted = " ".join(f"w{number}" for number in range(2000))
+    questions = table("eval_questions", [(key, f"{pasted} topic{key % 2}", None, "r") for key in range(300)])
+    chunks = table("doc_chunks", [(key, "r", None, f"w1 topic{key}") for key in range(2)])
+    hits = KeywordIndex.build(chunks, learn_vocabulary(chunks)).search(questions, k=1)
+    assert tuples(hits, "question_id", "id") == [(key, key % 2) for key in range(300)]
+    assert sum(loads) == 300 * 2001 and max(loads) < 300_000
