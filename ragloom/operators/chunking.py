@@ -75,7 +75,7 @@ def chunk_rows(pages: DataFrame) -> DataFrame:
 def with_unique_ids(rows: DataFrame) -> DataFrame:
     """Check the ids of stored chunks, and give those that share one another hash. All other ids stay as they are.
 
-    With 64 bits, a few clashes are to be expected among billions of chunks.
+    With 64 bits, a few clashes are to be expected among billions of chunks. Without any, ``rows`` itself is returned.
     """
     for _ in range(1 + _MAX_REHASHES):
         clashes = rows.groupBy("id").count().where(F.col("count") > 1)

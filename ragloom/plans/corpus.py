@@ -134,11 +134,17 @@ def chunk_documents(
     due = documents if only is None else documents.join(only, "url", "left_semi")
     with workspace(warehouse.spark) as store:
         pages = store(chunking.chunk_pages(due, settings))
-        failed = failures.replace(with_untouched(pages.select("url", "error").dropna(), failures))
-        if only is None and pages.where(F.isnull("error")).isEmpty() and (example := failed.first()):
+        # Unlike dropna, these conditions reach the scan, which then skips every row group without an error.
+        errors = pages.select("url", "error").where(F.isnotnull("url") & F.isnotnull("error"))
+        failed = failures.replace(with_untouched(errors, failures) if failures.has_rows() else errors)
+        if only is None and (example := failed.first()) and pages.where(F.isnull("error")).isEmpty():
             raise RuntimeError(f"no document could be chunked, for example {example.url}: {example.error}")
         redone = _laid_out_for(table, chunking.chunk_rows(pages).drop("n_tokens"))
-        draft = table.draft(chunking.with_unique_ids(with_untouched(redone, table)), grouped=True)
+        draft = table.draft(with_untouched(redone, table), grouped=True)
+    # Written ids are checked by reading one column. Only a clash, which is rare, costs a second write.
+    unique = chunking.with_unique_ids(draft.rows)
+    if unique is not draft.rows:
+        draft = table.draft(unique, grouped=True)
     return table.replace(draft, {_SOURCE_VERSION: state.number, _SETTINGS: settings.identity})
 
 
@@ -226,7 +232,8 @@ def _crawl(
 
 
 def _require_documents(draft: Draft, crawl: Crawl) -> Draft:
-    if draft.rows.isEmpty():
+    # isEmpty would open every file, while this stops at the first one with a row.
+    if draft.rows.select("url").first() is None:
         raise EmptyCrawlError(f"no page listed by {crawl.source} could be fetched and matched {crawl.selector}")
     return draft
 

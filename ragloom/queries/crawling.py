@@ -77,9 +77,9 @@ def refresh_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     before = index.update_index(warehouse, model, tables.chunks).select("id", "url", "chunk_no")
     after = index.refresh_corpus(warehouse, recorded_crawl(spark, data_dir), model, run_id="first")
 
-    actions = index.last_sync(warehouse)
-    deleted = before.join(actions.where(F.col("action") == "deleted"), "id")
-    chunks = after.join(actions, "id", "left").unionByName(deleted, allowMissingColumns=True)
+    both = after.withColumn("is_current", F.lit(True)).unionByName(before, allowMissingColumns=True)
+    is_listed = F.col("is_current") | (F.col("action") == "deleted")
+    chunks = both.join(index.last_sync(warehouse), "id", "left").where(is_listed)
     explained = skew_safe_join(chunks, warehouse.read(tables.outdated), "url", "left")
     columns = ["url", "chunk_no", "change", "action", "content", "embedding"]
     return explained.fillna({"change": "unchanged", "action": KEPT}).select(columns)

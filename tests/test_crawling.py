@@ -15,7 +15,7 @@ from ragloom.sources import sitemaps
 from ragloom.sources.web import HttpTransport, RecordedTransport, RetryPolicy, fetch_pages
 from tests import brute_force
 from tests.builders import strict_model
-from tests.support import Stop, assert_same_rows, read_rows, tuples
+from tests.support import Stop, assert_same_rows, final_plan, read_rows, tuples
 
 ALL_CHUNKS = ChunkSettings(min_tokens=0)
 
@@ -227,6 +227,8 @@ def test_refresh_corpus(spark, folder, responses):
         expected.append((*key, change, action, after.get(key), key in after))
     refreshed = crawling.refresh_corpus(spark, folder)
     assert_same_rows(refreshed.withColumn("embedding", refreshed.embedding.isNotNull()), expected)
+    scans = [line for line in final_plan(refreshed).splitlines() if "FileScan" in line]
+    assert sum("action#" in scan for scan in scans) == 1
 
 
 def test_a_refresh_cuts_only_the_pages_that_changed(warehouse, site):
