stream_dedup_messages: keep seen messages in the table only

Symptom: The message stream spent most of its CPU on a RocksDB copy of every message that its table holds as well.
Evidence: On 26 MB of input it took 550 CPU seconds a GB (JVM 528, GC 16). The stateful stages used 8.5 of 12.7 JVM seconds, and the plans had 17 sorts.
Fix: Each batch stores its own first sightings, and the table takes the earliest per message when it is read or merged, so the stream needs no state. The table's columns stay; an existing stream needs a new checkpoint.
Effect: at 1 GB of input CPU 503 -> 264 s, shuffle 0.60 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.46 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 75 MB; at 6 GB of input CPU 1183 -> 617 s, shuffle 3.56 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.77 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 567 -> 257 s, shuffle 0.62 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 135 -> 75 MB.

@@ -21,16 +21,27 @@ EVENT_KEY = ["request_id", "seq"]
 MESSAGE_KEY = ["request_id", "message_id", "unnamed_seq"]
 
 
-def first_sightings(events: DataFrame) -> DataFrame:
+def all_sightings(events: DataFrame) -> DataFrame:
+    """``*MESSAGE_KEY, seq, role, content, is_input`` of every input and report. Works on streams."""
+    is_input = F.col("event_type") == INPUT
+    columns = {
+        "unnamed_seq": F.when(F.isnull("message_id"), F.col("seq")),
+        "content": F.when(~is_input, F.col("content")),
+        "is_input": is_input,
+    }
+    return _whole_messages(events).withColumns(columns).select(*MESSAGE_KEY, "seq", "role", "content", "is_input")
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
     """Per ``MESSAGE_KEY``, its first report and whether it ``is_input``. Works on streams.
 
+    The rows are events or sightings, so the results for parts of a log can be reduced to that of the whole.
     Inputs sort before reports, so one minimum decides both without a join or a window.
     """
-    reported = F.col("event_type") == REPORTED
-    sighting = F.struct(reported.alias("reported"), "seq", "role", F.when(reported, F.col("content")).alias("content"))
+    sightings = all_sightings(rows) if "event_type" in rows.columns else rows
+    sighting = F.struct((~F.col("is_input")).alias("reported"), "seq", "role", "content")
     return (
-        _whole_messages(events)
-        .groupBy("request_id", "message_id", F.when(F.isnull("message_id"), F.col("seq")).alias("unnamed_seq"))
+        sightings.groupBy(MESSAGE_KEY)
         .agg(F.min(sighting).alias("first"))
         .select(*MESSAGE_KEY, "first.seq", "first.role", "first.content", (~F.col("first.reported")).alias("is_input"))
     )

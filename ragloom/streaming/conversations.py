@@ -6,7 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from ragloom.operators import messages
 from ragloom.operators.joins import matching
 from ragloom.sources.tables import Version, Warehouse
-from ragloom.streaming.sinks import Batch, KeyedTable, StreamOptions, append_and_merge, start, start_upserts
+from ragloom.streaming.sinks import (
+    Batch,
+    KeyedTable,
+    ReducedTable,
+    StreamOptions,
+    append_and_merge,
+    start,
+    start_upserts,
+)
 from ragloom.validation import require_at_least
 
 _EVENTS_VERSION = "events_version"
@@ -15,16 +23,16 @@ _EVENTS_VERSION = "events_version"
 class LiveMessages:
     """The messages that the agent itself produced, from a stream of its log.
 
-    The stream's state holds the first sighting of each message id. A late input or an earlier report changes
-    that sighting, which takes back the message that was stored for it.
+    Each batch stores its first sighting of each message id, and the earliest of those counts. So a late input or an
+    earlier report takes back the message that was stored, and a restart finds the ids seen in the table itself.
     """
 
     def __init__(self, warehouse: Warehouse, table: str = "live_messages"):
-        self._sightings = KeyedTable(warehouse.table(table), messages.MESSAGE_KEY)
+        self._sightings = ReducedTable(warehouse.table(table), messages.MESSAGE_KEY, messages.first_sightings)
 
     def start(self, events: DataFrame, options: StreamOptions) -> StreamingQuery:
         """Update the sightings that each batch touches."""
-        return start_upserts(messages.first_sightings(events), self._sightings, options)
+        return start_upserts(messages.all_sightings(events), self._sightings, options)
 
     def read(self) -> DataFrame:
         """The current result of ``messages.new_messages``."""

@@ -134,6 +134,27 @@ class KeyedTable:
         return rows.groupBy(self._keys).agg(*[latest(name) for name in rows.columns if name not in self._keys])
 
 
+class ReducedTable(KeyedTable):
+    """A keyed table in which the rows' values, and not the order of the batches, decide each key's current row.
+
+    ``reduce`` gives one row per key, and must come to the same rows when some of its input is reduced already, as a
+    minimum does. The table then holds all that later batches are compared with, so its stream needs no state.
+    """
+
+    def __init__(
+        self, table: Table, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], fan_in: int = FAN_IN
+    ):
+        super().__init__(table, keys, fan_in=fan_in)
+        self._reduce = reduce
+
+    def upsert(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Let ``rows``, whose keys may repeat, compete with the stored rows of those keys."""
+        super().upsert(self._reduce(rows), notes)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return self._reduce(rows.drop(_REVISION)).withColumn(_REVISION, F.lit(None).cast("long"))
+
+
 def start(
     stream: DataFrame, last_table: Table, write: Callable[[Batch], None], options: StreamOptions, mode: str = "append"
 ) -> StreamingQuery:
@@ -160,6 +181,9 @@ def start(
 
 
 def start_upserts(updates: DataFrame, target: KeyedTable, options: StreamOptions) -> StreamingQuery:
-    """Keep a keyed table equal to a streaming aggregation, writing only the keys that each batch touched."""
+    """Keep a keyed table equal to a streaming aggregation, writing only the keys that each batch touched.
+
+    A ``ReducedTable`` does the aggregation itself, and takes the plain rows.
+    """
     target.create(updates)
     return start(updates, target.table, lambda batch: target.upsert(batch.rows, batch.receipt), options, "update")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ragloom.operators.messages import INPUT
+from ragloom.operators.messages import INPUT, MESSAGE_KEY, all_sightings, first_sightings, without_echoes
 from ragloom.sources.schemas import SCHEMAS
 from ragloom.sources.tables import Table
 from ragloom.streaming.conversations import LiveMessages, LiveThreads
@@ -15,7 +15,7 @@ from ragloom.streaming.corpus import LiveChunks, LiveChunkTable, LiveHits, LiveI
 from ragloom.streaming.curation import LiveConsensus, LiveTraces
 from ragloom.streaming.feeds import arriving_files, replay
 from ragloom.streaming.monitoring import LiveToolFailures, LiveToolUsage
-from ragloom.streaming.sinks import KeyedTable, StreamOptions
+from ragloom.streaming.sinks import KeyedTable, ReducedTable, StreamOptions
 from tests.builders import event, judged_trace, strict_model, tool_span
 from tests.support import Stop, arrow_table, at, read_rows, rows_scanned, tuples
 
@@ -194,6 +194,33 @@ def test_messages(warehouse, deliver, options):
     assert tuples(live.read(), "seq", "content") == [(2, "original"), (5, "x"), (6, "x")]
 
 
+# Deliveries with nulls, repeats and ties. The chat turns are made up for the tests.
+ODD_LOG = [
+    [event("r", 1, "m", None), event("r", 9, "echo", "hi", kind=INPUT), event(None, 2, "m", "b")],
+    [event("r", 2, "m", "again"), event("r", 3, "echo", "hi"), event(None, 2, "m", "a"), event("r", 5, None, "")],
+    [event(None, 2, "m", "c"), event("r", 5, None, ""), event("r", None, None, "x"), event("r", 0, "m", "", kind=None)],
+]
+ODD_MESSAGES = [(None, 2, "a"), ("r", None, "x"), ("r", 1, None), ("r", 5, "")]
+
+
+def test_messages_are_known_after_a_restart_without_stream_state(warehouse, deliver, options, crashing):
+    first = deliver("agent_events", ODD_LOG[0])
+    crashing(lambda: LiveMessages(warehouse).start(first, options))
+    for events in ODD_LOG[1:]:
+        stream = LiveMessages(warehouse).start(deliver("agent_events", events), options)
+        stream.awaitTermination()
+    assert tuples(LiveMessages(warehouse).read(), "request_id", "seq", "content") == ODD_MESSAGES
+    assert not stream.lastProgress["stateOperators"]
+
+
+def test_merging_folders_keeps_the_first_sighting_of_each_message(warehouse, table):
+    stored = ReducedTable(warehouse.table("sightings"), MESSAGE_KEY, first_sightings, fan_in=3)
+    for events in (ODD_LOG[0], [], *ODD_LOG[1:]):
+        stored.upsert(all_sightings(table("agent_events", events)))
+    assert len(stored.table.version().folders) == 2
+    assert tuples(without_echoes(stored.read()), "request_id", "seq", "content") == ODD_MESSAGES
+
+
 @pytest.mark.parametrize("summarize_every", [1, 2, 16])
 def test_threads(warehouse, deliver, options, crashing, summarize_every):
     live = LiveThreads(warehouse, summarize_every=summarize_every)
